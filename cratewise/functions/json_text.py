@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end_of_document"
+_SEAL, _DAMAGE = "_seal", "_damage"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -19,17 +19,19 @@ def json_object(text: Column, *keys: str) -> Column:
     """A struct of the given top-level values, as variants; null unless the text is one valid JSON object.
 
     `from_json` stops after the first value and ignores what follows. The text is therefore read as the
-    first element of an array whose second is the text's own hash, which the text cannot have forged.
+    middle element of an array, between two copies of its own hash, which it cannot have forged.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), seal.cast("string"), F.lit("}]"))
-    fields = [*(T.StructField(key, T.VariantType()) for key in keys), T.StructField(_END, T.VariantType())]
-    return _once(
-        F.from_json(sealed, T.ArrayType(T.StructType(fields)), _STRICT),
-        lambda parsed: F.when(
-            F.try_variant_get(F.get(parsed, 1)[_END], "$", "bigint") == seal, F.get(parsed, 0).dropFields(_END)
-        ),
-    )
+    sealed = F.format_string(f'{{"items":[{{"{_SEAL}":%1$d}},%2$s,{{"{_SEAL}":%1$d}}]}}', seal, text)
+    item = T.StructType([T.StructField(key, T.VariantType()) for key in (*keys, _SEAL)])
+    layout = T.StructType().add("items", T.ArrayType(item)).add(_DAMAGE, T.StringType())
+
+    def unsealed(parsed: Column) -> Column:
+        before, document, after = (F.get(parsed["items"], position) for position in range(3))
+        opens, closes = (F.try_variant_get(end[_SEAL], "$", "bigint") == seal for end in (before, after))
+        return F.when(parsed[_DAMAGE].isNull() & opens & closes, document.dropFields(_SEAL))
+
+    return _once(F.from_json(sealed, layout, _STRICT), unsealed)
 
 
 def string_value(value: Column) -> Column:

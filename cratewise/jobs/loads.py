@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratewise import schemas
 from cratewise.calendars import Calendar
@@ -31,7 +32,7 @@ def load_calendar(warehouse: Warehouse, calendar: Calendar) -> Snapshot:
 def _stage_dimension(draft: Draft, name: str, feed: DataFrame) -> None:
     key = schemas.primary_key(name)
     draft.clear(name, schemas.extended(schemas.TABLES[name], feed_id=schemas.BIGINT))
-    draft.append(name, assign_keys(feed.withColumnRenamed(key, "feed_id"), key, ["feed_id"]))
+    draft.append(name, assign_keys(feed.withColumn("feed_id", F.col(key).cast("bigint")), key, ["feed_id"]))
 
 
 def load_dimensions(

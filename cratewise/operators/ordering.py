@@ -31,13 +31,9 @@ def in_order(frame: DataFrame, order: Order, amount: str | None = None) -> Order
     Sorted ranges are numbered independently and written down. One count and sum for each range then
     tells where each range starts; there are at most `spark.sql.shuffle.partitions` of them.
     """
-    slot = F.monotonically_increasing_id()
-    ranges = materialize(
-        frame.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_row": slot.bitwiseAND((1 << _ROW_BITS) - 1)}
-        ),
-        "ordered",
-    )
+    row_in_range = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_row": row_in_range}), "ordered")
     value = F.coalesce(F.col(amount), F.lit(0)) if amount else F.lit(0)
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(value).alias("sum"))
     sizes = sizes.toArrow().sort_by("_range")

@@ -13,11 +13,14 @@ from cratewise.schemas import EMBEDDING_WIDTH, VECTOR
 
 Encoder = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
 
+# A small public sentence model whose vectors have the width of the product table's.
+DEFAULT_MODEL = "all-MiniLM-L6-v2"
+
 
 class SentenceEncoder:
     """A pretrained model from the `sentence-transformers` package, which executors must have installed."""
 
-    def __init__(self, model_name: str = "all-MiniLM-L6-v2"):
+    def __init__(self, model_name: str = DEFAULT_MODEL):
         self.model_name = model_name
 
     @cached_property

@@ -18,7 +18,7 @@ def duckdb_table(folder: str | Path, sql: str) -> pa.Table:
             if (path := Path(folder) / f"{name}.parquet").exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _comparable(value: object) -> object:
