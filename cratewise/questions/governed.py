@@ -7,6 +7,7 @@ job's own credentials, which should be limited to what the job needs.
 import json
 import re
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -122,7 +123,7 @@ class GovernedViews:
         attempt = {"result_id": identifier, "statement": statement}
         try:
             result = self.query(statement)
-            with self._deadline(identifier):
+            with self._deadline():
                 _as_text_rows(result).write.parquet(f"{folder}/result_id={identifier}")
         except (AccessDenied, PySparkException, Py4JJavaError) as failure:
             reason = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
@@ -130,19 +131,24 @@ class GovernedViews:
         return attempt | {"columns": result.columns}
 
     @contextmanager
-    def _deadline(self, tag: str) -> Iterator[None]:
+    def _deadline(self) -> Iterator[None]:
         """Cancel the jobs that this thread starts if they outlast the time limit."""
-        if self._time_limit is None:
-            yield
-            return
-        self._session.addTag(tag)
-        timer = threading.Timer(self._time_limit, self._session.interruptTag, [tag])
-        timer.start()
+        context, tag, finished = self.spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+        def watch() -> None:
+            patience = self._time_limit
+            while not finished.wait(patience):
+                context.cancelJobsWithTag(tag)
+                # A statement that was between two of its jobs has to be caught again.
+                patience = 1.0
+
+        context.addJobTag(tag)
+        threading.Thread(target=watch, daemon=True).start()
         try:
             yield
         finally:
-            timer.cancel()
-            self._session.removeTag(tag)
+            finished.set()
+            context.removeJobTag(tag)
 
 
 def result_id() -> Column:
