@@ -1,7 +1,8 @@
 """Submitting independent Spark actions at the same time, so that one's idle cores serve the others."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +13,8 @@ Result = TypeVar("Result")
 _AT_ONCE = 8
 
 
-def together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run actions side by side, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -11,10 +11,7 @@ ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 SLASH_DATE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 LONG_DATE = r"\A[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
 
-# Groups: sign, whole digits, fraction digits, exponent.
-DECIMAL_NUMBER = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
-
-_INT_DIGITS = 10
+DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
 def parse_date(cell: Column) -> Column:
@@ -48,18 +45,9 @@ def parse_money(cell: Column) -> Column:
 
 def parse_quantity(cell: Column) -> Column:
     """A decimal number cut toward zero, if that fits an int."""
-    return F.when(cell.rlike(r"\A[0-9]{1,9}\z"), cell.try_cast("int")).when(
-        cell.rlike(DECIMAL_NUMBER), _whole_part(cell)
-    )
-
-
-def _whole_part(number: Column) -> Column:
-    """Cut the digits as text, since a double would turn `0.99999999999999999` into 1."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, DECIMAL_NUMBER, n) for n in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    width = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    width = F.greatest(F.least(width, F.lit(_INT_DIGITS + 1)), F.lit(0)).cast("int")
-    return F.concat(sign, F.lit("0"), F.rpad(digits, width, F.lit("0"))).try_cast("int")
+    # A closing fraction is dropped as text, since a double would turn 0.99999999999999999 into 1.
+    whole = F.regexp_replace(cell, r"\.[0-9]+ *\z", ".0")
+    return F.when(cell.rlike(r"\A[0-9]+\z"), cell.try_cast("int")).otherwise(parse_number(whole).try_cast("int"))
 
 
 def parse_number(cell: Column) -> Column:

@@ -67,5 +67,4 @@ def stage_records(draft: Draft, answers: DataFrame) -> None:
         F.when(answered, details).alias("details"),
     )
     numbered = assign_keys(records, "id", ["asked_at", "run_id"], after=largest_key(draft[LOG], "id"))
-    draft.append(LOG, numbered)
-    draft.append(AUDITED_RUNS, numbered.select("run_id", F.col("id").alias("audit_id")))
+    draft.append_all({LOG: numbered, AUDITED_RUNS: numbered.select("run_id", F.col("id").alias("audit_id"))})

@@ -16,7 +16,7 @@ WORKBOOK_LIST = "workbook_list"
 
 
 def export_workbooks(
-    warehouse: Warehouse, target_lines: int = 100_000, render: Callable[[DataFrame], DataFrame] | None = None
+    warehouse: Warehouse, target_lines: int = 50_000, render: Callable[[DataFrame], DataFrame] | None = None
 ) -> Snapshot:
     """Publish all order lines as a folder of workbooks, which takes the place of the last one.
 

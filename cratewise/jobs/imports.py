@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise import schemas
+from cratewise.concurrency import together
 from cratewise.operators import cleaning, export_files
 from cratewise.operators.ordering import assign_keys, in_order, largest_key
 from cratewise.operators.relational import count_sum, union_all
@@ -132,9 +133,12 @@ def _next_order_id(draft: Draft) -> int:
 
 def _take_in(draft: Draft, export: DataFrame) -> Incoming:
     incoming = receive(export, draft)
-    stage_rejects(draft, incoming.rows)
-    draft.replace(FILE_VERDICTS, incoming.verdicts)
-    open_order_tables(draft, incoming)
+    together(
+        draft.spark,
+        lambda: stage_rejects(draft, incoming.rows),
+        lambda: draft.replace(FILE_VERDICTS, incoming.verdicts),
+        lambda: open_order_tables(draft, incoming),
+    )
     return incoming
 
 
@@ -143,8 +147,8 @@ def _stage_rebuild(draft: Draft, export: DataFrame) -> None:
         draft.clear(name)
     draft.notes["next_order_id"] = 1
     incoming = _take_in(draft, export)
-    draft.append("order_headers", incoming.orders)
-    draft.append("order_lines", incoming.lines().withColumnRenamed("line_no", "order_line_id"))
+    lines = incoming.lines().withColumnRenamed("line_no", "order_line_id")
+    draft.append_all({"order_headers": incoming.orders, "order_lines": lines})
     draft.notes["next_line_id"] = incoming.last_line_no + 1
 
 
@@ -179,9 +183,12 @@ def stage_merge(draft: Draft, incoming: Incoming, orders: DataFrame, parts: set[
         .join(lines.select(*sheet_row, "order_line_id"), sheet_row, "left")
         .withColumn("order_line_id", F.coalesce("order_line_id", F.col("line_no") + (next_id - 1)))
     )
-    for name, stored, new in (("order_headers", headers, orders), ("order_lines", lines, new_lines)):
+
+    def swap(name: str, stored: DataFrame, new: DataFrame) -> None:
         kept = stored.join(orders, "order_id", "left_anti")
         draft.replace(name, union_all([kept, new]), draft.key_part("order_id"), parts)
+
+    together(draft.spark, lambda: swap("order_headers", headers, orders), lambda: swap("order_lines", lines, new_lines))
     draft.notes["next_line_id"] = next_id + incoming.last_line_no
 
 
@@ -216,8 +223,8 @@ def append_with_new_keys(warehouse: Warehouse, export: DataFrame) -> Snapshot:
         .withColumnsRenamed(as_foreign)
         .join(headers.select("source_order_ref", "order_id"), "source_order_ref")
     )
-    draft.append("order_headers", headers)
-    draft.append("order_lines", assign_keys(lines, "order_line_id", ["line_no"], after=last_line))
+    lines = assign_keys(lines, "order_line_id", ["line_no"], after=last_line)
+    draft.append_all({"order_headers": headers, "order_lines": lines})
     record_next_ids(draft)
     return draft.publish()
 

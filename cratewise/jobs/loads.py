@@ -1,12 +1,14 @@
 """Full reloads of the dimensions and of the facts."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise import schemas
 from cratewise.calendars import Calendar
+from cratewise.concurrency import together
 from cratewise.jobs.imports import record_next_ids
 from cratewise.operators.ordering import assign_keys
 from cratewise.operators.quality import enforce
@@ -49,10 +51,13 @@ def load_dimensions(
     the load like any other missing value.
     """
     draft = warehouse.draft()
-    _stage_dimension(draft, "suppliers", suppliers)
-    _stage_dimension(draft, "customers", customers)
+    together(
+        draft.spark,
+        lambda: _stage_dimension(draft, "suppliers", suppliers),
+        lambda: _stage_dimension(draft, "customers", customers),
+        lambda: _stage_calendar(draft, calendar or draft.calendar),
+    )
     _stage_dimension(draft, "products", resolve_name(products, draft["suppliers"], "supplier_name", "supplier_id"))
-    _stage_calendar(draft, calendar or draft.calendar)
     for name in schemas.FACTS:
         draft.clear(name)
     draft.notes.update(next_order_id=1, next_line_id=1)
@@ -64,9 +69,12 @@ def load_dimensions(
 def reload_facts(warehouse: Warehouse, source: Tables) -> Snapshot:
     """Replace all four fact tables together, unless a key repeats or a required value is missing."""
     draft = warehouse.draft()
-    for name in schemas.FACTS:
+
+    def reload(name: str) -> None:
         draft.clear(name)
         draft.append(name, source[name])
+
+    together(draft.spark, *(partial(reload, name) for name in schemas.FACTS))
     enforce(draft, *schemas.FACTS)
     record_next_ids(draft)
     log.info("facts reloaded")

@@ -81,6 +81,6 @@ def assign_workbooks(lines: DataFrame, capacity: int, target: int) -> DataFrame:
     )
     if orders.total > capacity and not orders.rows.where(size > capacity).isEmpty():
         oversized = in_order(placed.where(size > capacity), ["order_id", "order_line_id"]).rows
-        piece = F.format_string("%s_%06d", "stem", int_div(F.col("position") - 1, capacity))
+        piece = F.format_string("%s_%06d", "stem", int_div(F.col("position") - 1, target))
         placed = placed.where(size <= capacity).unionByName(oversized.withColumn("stem", piece).drop("position"))
     return placed.select(F.concat("stem", F.lit(".xlsx")).alias("workbook"), *lines.columns)

@@ -77,7 +77,7 @@ class GovernedViews:
             self._session.read.schema(view.schema).parquet(path).createTempView(name)
             return self.spark.read.schema(view.schema).parquet(path)
 
-        stored = together(self.spark, (partial(store, name) for name in views.BUILDERS))
+        stored = together(self.spark, *(partial(store, name) for name in views.BUILDERS))
         self.views = dict(zip(views.BUILDERS, stored))
 
     def query(self, statement: str) -> DataFrame:
@@ -100,7 +100,7 @@ class GovernedViews:
         attempts_folder = scratch_folder(self.spark, "attempts")
         waiting = statements.select(result_id(), "statement").distinct().toLocalIterator()
         while page := list(islice(waiting, _STATEMENTS_PER_PAGE)):
-            attempts = together(self.spark, (partial(self._attempt, *row, rows_folder) for row in page))
+            attempts = together(self.spark, *(partial(self._attempt, *row, rows_folder) for row in page))
             self.spark.createDataFrame(pa.Table.from_pylist(attempts, _ATTEMPTS)).coalesce(1).write.parquet(
                 attempts_folder, mode="append"
             )

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Collection, Mapping
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from cratewise import schemas
+from cratewise.concurrency import together
 from cratewise.sources.files import Folder
 from cratewise.sources.scratch import scratch_folder
 from cratewise.sources.tables import Segment, StoredTable, Tables
@@ -72,6 +74,10 @@ class Draft(Snapshot):
         written = self._write(name, conform(rows, table.schema, schemas.DEFAULTS.get(name, {})), part_by)
         self.stored[name] = StoredTable(table.schema, table.segments + written)
 
+    def append_all(self, rows: Mapping[str, DataFrame]) -> None:
+        """`append` to several tables, writing them side by side."""
+        together(self.spark, *(partial(self.append, name, frame) for name, frame in rows.items()))
+
     def replace(
         self, name: str, rows: DataFrame, part_by: Column | None = None, parts: Collection[str] | None = None
     ) -> None:

@@ -6,7 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from functools import reduce
+from string import ascii_uppercase
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
@@ -63,22 +63,30 @@ def _elements(archive: zipfile.ZipFile, path: str, tag: str) -> Iterator[Element
 
 def _text(item: ElementTree.Element) -> str:
     """A string item's plain text or its styled runs, without pronunciation hints."""
-    runs = (run if run.tag.endswith("}r") else [run] for run in item)
-    text = "".join(piece.text or "" for run in runs for piece in run if piece.tag.endswith("}t"))
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text)
+    text = ""
+    for piece in item:
+        if piece.tag.endswith("}t"):
+            text += piece.text or ""
+        elif piece.tag.endswith("}r"):
+            text += piece.findtext("{*}t", "")
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _filled_cells(row: ElementTree.Element, shared: Sequence[str]) -> dict[int, str]:
     cells, column = {}, 0
     for cell in row:
-        letters = cell.get("r", "").rstrip("0123456789")
-        column = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or column + 1
+        addressed = 0
+        for letter in cell.get("r", "").rstrip("0123456789"):
+            addressed = addressed * 26 + ord(letter) - ord("A") + 1
+        column = addressed or column + 1
         for child in cell:
-            if child.tag.endswith("}v") and child.text:
-                cells[column] = shared[int(child.text)] if cell.get("t") == "s" else child.text
-            elif child.tag.endswith("}is"):
-                cells[column] = _text(child)
-    return {column: text for column, text in cells.items() if text}
+            if child.tag.endswith("}v"):
+                text = shared[int(child.text)] if child.text and cell.get("t") == "s" else child.text
+            else:
+                text = _text(child) if child.tag.endswith("}is") else None
+            if text:
+                cells[column] = text
+    return cells
 
 
 def write_sheet(sheet: str, rows: Iterable[Sequence[str | int | Decimal | None]]) -> bytes:
@@ -121,7 +129,7 @@ def _link(kind: str, target: str) -> str:
 def _row_xml(number: int, row: Sequence[str | int | Decimal | None]) -> str:
     if number > MAX_SHEET_ROWS:
         raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} rows")
-    cells = (_cell_xml(f"{chr(65 + i)}{number}", value) for i, value in enumerate(row) if value is not None)
+    cells = [_cell_xml(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, row) if value is not None]
     return f'<row r="{number}">{"".join(cells)}</row>'
 
 

@@ -28,8 +28,7 @@ def import_orders(export: DataFrame, warehouse: Warehouse, every: str | None = N
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         incoming = imports.receive(batch, draft)
-        draft.append(QUARANTINE, cleaning.rejects(incoming.rows))
-        draft.append(imports.FILE_VERDICTS, incoming.verdicts)
+        draft.append_all({QUARANTINE: cleaning.rejects(incoming.rows), imports.FILE_VERDICTS: incoming.verdicts})
         imports.open_order_tables(draft, incoming)
         parts = parts_of(incoming.orders, draft.key_part("order_id"))
         stored = draft.read("order_headers", parts).select("order_id", F.col("source_file").alias("stored_file"))

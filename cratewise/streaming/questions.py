@@ -34,8 +34,8 @@ def screen_questions(runs: DataFrame, warehouse: Warehouse, every: str | None =
             new = new.join(union_all([draft[ACCEPTED_RUNS], draft[REFUSED_RUNS]]).where(ids), "run_id", "left_anti")
         replies = ask(new, RECORDED_SQL, system_prompt="", reply_key="sql", keep=keep)
         screened = materialize(replies.withColumnRenamed("text", "statement").select(*keep, "statement", verdict), "runs")
-        draft.append(ACCEPTED_RUNS, screened.where(F.col("verdict") == ACCEPTED))
-        draft.append(REFUSED_RUNS, screened.where(F.col("verdict") != ACCEPTED))
+        accepted = F.col("verdict") == ACCEPTED
+        draft.append_all({ACCEPTED_RUNS: screened.where(accepted), REFUSED_RUNS: screened.where(~accepted)})
 
     responses = runs.select(*keep, "backend", RECORDED_SQL.statuses, RECORDED_SQL.reply)
     return maintain(responses, warehouse, "screen_questions", stage, every)
