@@ -107,13 +107,13 @@ def _report(warehouse: Warehouse, args: Args) -> None:
 )
 def _adopt(warehouse: Warehouse, args: Args) -> None:
     """Take existing tables into the warehouse with their keys, without copying their files."""
-    draft = warehouse.draft()
-    draft.clone(open_tables(warehouse.spark, args.source), *args.tables)
-    draft.publish()
+    loads.adopt_tables(warehouse, open_tables(warehouse.spark, args.source), *args.tables)
 
 
 @_command(
-    "load-dimensions", *(_option(name, f"the {name} feed, as Parquet or .csv") for name in schemas.DIMENSIONS), _CALENDAR
+    "load-dimensions",
+    *(_option(name, f"the {name} feed, as Parquet or .csv") for name in schemas.DIMENSIONS),
+    _CALENDAR,
 )
 def _load_dimensions(warehouse: Warehouse, args: Args) -> None:
     """Rebuild the dimensions and the calendar from feeds, leaving the facts empty."""

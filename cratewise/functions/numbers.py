@@ -30,7 +30,7 @@ def difference(left: Column, right: Column, scale: int) -> Column:
 def ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """A quotient of counts or money, with halves rounded away from zero; null if the denominator is 0.
 
-    Decimal division rounds at the sixth place by itself, and rounding that again can be off by one.
+    A decimal quotient is already rounded at the sixth place, and rounding that again can be off by one.
     The quotient is therefore cut off exactly, one place beyond those wanted, and rounded once.
     """
     shift = 10 ** (places + 1)

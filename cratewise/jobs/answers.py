@@ -10,14 +10,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.functions.screening import ACCEPTED, screen_verdict
 from cratewise.functions.text import row_text
 from cratewise.jobs import audit_log
-from cratewise.operators.relational import splittable
 from cratewise.questions import narration, prompts, scoring
-from cratewise.questions.governed import GovernedViews, Results, result_id
+from cratewise.questions.governed import GovernedViews, result_id
 from cratewise.questions.models import Model
-from cratewise.questions.replies import ask_for_sql
+from cratewise.questions.replies import ask_for_sql, is_accepted
 from cratewise.sources.scratch import materialize, scratch_folder
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import Snapshot, Warehouse
@@ -30,9 +28,9 @@ RESULTS = "results"
 EVALUATION = "evaluation"
 MISSES = "evaluation_misses"
 
-_ANSWER_COLUMNS = (
-    "run_id asked_at question model statement outcome error columns header row_count figure result_folder"
-).split()
+_QUESTION = ("run_id", "asked_at", "question", "model")
+_ANSWER = (*_QUESTION, "statement", "outcome", "error", "columns", "header", "row_count", "figure", "result_folder")
+_MISS = ("run_id", "model", "eval_case", "statement", "outcome", "target", "figure", "row_count", "error")
 
 
 def _not_in(tables: Tables, name: str, runs: DataFrame) -> DataFrame:
@@ -40,54 +38,38 @@ def _not_in(tables: Tables, name: str, runs: DataFrame) -> DataFrame:
 
 
 def generate_sql(warehouse: Warehouse, questions: DataFrame, model: Model, system_prompt: str) -> Snapshot:
-    """Store the model's reply, and its `statement` or `error`, for each question that has none yet."""
+    """Store the model's reply, with its `statement` or `error`, for each question that has none yet."""
     draft = warehouse.draft()
     unasked = _not_in(draft, REPLIES, questions.distinct())
-    draft.append(REPLIES, ask_for_sql(unasked, model, system_prompt, keep=["run_id"]))
+    draft.append(REPLIES, ask_for_sql(unasked, model, system_prompt, keep=(*_QUESTION, "backend")))
     return draft.publish()
 
 
-def _answer(
-    warehouse: Warehouse, governed: GovernedViews, runs: DataFrame, model: Model, folder: str
-) -> tuple[DataFrame, Results]:
-    """Take distinct runs through the model, the screen and the views."""
-    prompt = prompts.system_prompt(prompts.allowed_lines(governed.views))
-    replies = generate_sql(warehouse, runs, model, prompt)[REPLIES]
-    verdict = F.coalesce("error", screen_verdict(F.col("statement"))).alias("verdict")
-    screened = runs.join(replies.select("run_id", "statement", verdict), "run_id")
-    accepted = F.col("verdict") == ACCEPTED
-    results = governed.run_all(screened.where(accepted), folder)
+def _with_outcomes(replies: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each run with what became of its statement. A statement is run once, however many runs wrote it."""
     answered = F.col("row_count").isNotNull()
     outcome = (
         F.when(F.col("statement").isNull(), "no_statement")
-        .when(~accepted, "refused")
+        .when(~is_accepted(), "refused")
         .when(answered, "answered")
         .otherwise("failed")
     )
-    answers = (
-        screened.withColumn("result_id", result_id())
-        .join(results.outcomes.drop("statement"), "result_id", "left")
-        .withColumns(
-            {
-                "outcome": outcome,
-                "error": F.when(accepted, F.col("error")).otherwise(F.concat_ws(": ", outcome, "verdict")),
-                "header": F.when(answered, row_text(F.col("columns"))),
-                "result_folder": F.when(answered, F.concat(F.lit(f"{folder}/result_id="), "result_id")),
-            }
-        )
+    error = F.when(is_accepted(), F.col("error")).otherwise(F.concat_ws(": ", outcome, "verdict"))
+    return (
+        replies.drop("error")
+        .withColumn("result_id", result_id())
+        .join(outcomes.drop("statement"), "result_id", "left")
+        .withColumns({"outcome": outcome, "error": error, "header": F.when(answered, row_text(F.col("columns")))})
     )
-    return answers, results
 
 
-def _narrated(answers: DataFrame, results: Results, narrator: Model | None) -> DataFrame:
-    nothing = F.lit(None).cast("string")
-    plain = answers.select(*_ANSWER_COLUMNS, nothing.alias("narration_outcome"), nothing.alias("narration"))
+def _narrated(answers: DataFrame, narrator: Model | None) -> DataFrame:
+    nothing, answered = F.lit(None).cast("string"), F.col("outcome") == "answered"
+    silent = answers.select(*_ANSWER, nothing.alias("narration_outcome"), nothing.alias("narration"))
     if narrator is None:
-        return plain
-    requests = answers.join(splittable(narration.result_texts(results)), "result_id")
-    keep = [name for name in _ANSWER_COLUMNS if name != "outcome"]
-    narrated = narration.narrate(requests, narrator, keep).withColumnRenamed("outcome", "narration_outcome")
-    return plain.where(F.col("outcome") != "answered").unionByName(narrated.withColumn("outcome", F.lit("answered")))
+        return silent
+    requests = answers.where(answered).select(*_ANSWER, "backend", "result_text")
+    return silent.where(~answered).unionByName(narration.narrate(requests, narrator, keep=_ANSWER))
 
 
 def answer_questions(
@@ -102,13 +84,14 @@ def answer_questions(
     The table `answers` gets each run's `outcome` (`no_statement`, `refused`, `failed` or `answered`),
     and for an answered one the folder with its whole result. A narrator's failure costs only the words.
     """
-    before = warehouse.snapshot()
-    runs = materialize(_not_in(before, ANSWERS, questions.distinct()), "questions")
-    folder = warehouse.new_folder(RESULTS)
-    answers, results = _answer(warehouse, GovernedViews(before, statement_seconds), runs, model, folder)
+    governed = GovernedViews(warehouse.snapshot(), statement_seconds)
+    generate_sql(warehouse, questions, model, prompts.live_prompt(governed.views))
 
     draft = warehouse.draft()
-    draft.append(ANSWERS, _narrated(answers, results, narrator))
+    replies = _not_in(draft, ANSWERS, draft[REPLIES])
+    results = governed.run_all(replies.where(is_accepted()), warehouse.new_folder(RESULTS))
+    outcomes = materialize(narration.with_result_texts(results), "outcomes") if narrator else results.outcomes
+    draft.append(ANSWERS, _narrated(_with_outcomes(replies, outcomes), narrator))
     draft.publish()
 
     draft = warehouse.draft()
@@ -123,20 +106,21 @@ def evaluate_answers(
     tolerance: float = scoring.TOLERANCE,
     statement_seconds: float | None = None,
 ) -> Snapshot:
-    """Answer the questions whose `eval_case` is a gold metric and publish pass rates and misses.
+    """Put the questions whose `eval_case` is a gold metric to the model, and publish pass rates and misses.
 
-    Statements are screened and confined as usual, but nothing is audited or narrated.
+    The model is asked afresh on every call. Its statements are screened and confined as usual, but
+    nothing is audited or narrated.
     """
-    governed = GovernedViews(warehouse.snapshot(), statement_seconds)
-    targets = materialize(scoring.gold_metrics(governed.views).toDF("eval_case", "target"), "targets")
-    runs = materialize(questions.join(targets, "eval_case", "left_semi").distinct(), "questions")
-    answers, _ = _answer(warehouse, governed, runs, model, scratch_folder(warehouse.spark, RESULTS))
-    scored = answers.join(targets, "eval_case").withColumn(
-        "hit", scoring.hits(F.col("figure"), F.col("target"), tolerance)
-    )
-    about_miss = ("run_id", "model", "eval_case", "statement", "outcome", "target", "figure", "row_count", "error")
     draft = warehouse.draft()
+    governed = GovernedViews(draft, statement_seconds)
+    targets = materialize(scoring.gold_metrics(governed.views).toDF("eval_case", "target"), "targets")
+    tests = questions.join(targets, "eval_case", "left_semi").distinct()
+    replies = ask_for_sql(tests, model, prompts.live_prompt(governed.views), keep=("run_id", "model", "eval_case"))
+    replies = materialize(replies, "replies")
+    results = governed.run_all(replies.where(is_accepted()), scratch_folder(draft.spark, RESULTS))
+    scored = _with_outcomes(replies, results.outcomes).join(targets, "eval_case")
+    scored = scored.withColumn("hit", scoring.hits(F.col("figure"), F.col("target"), tolerance))
     draft.replace(EVALUATION, scoring.pass_rates(scored, ["model"], ["eval_case", "target"]))
-    draft.replace(MISSES, scored.where(~F.col("hit")).select(*about_miss))
+    draft.replace(MISSES, scored.where(~F.col("hit")).select(*_MISS))
     log.info("%d test runs missed; the table %s lists them", draft[MISSES].count(), MISSES)
     return draft.publish()

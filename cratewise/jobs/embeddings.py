@@ -61,7 +61,8 @@ def normalize_embeddings(warehouse: Warehouse, tolerance: float = LENGTH_TOLERAN
     )
     measured = draft["products"].withColumn("length", vectors.length(vector))
     repaired = F.when(action == "scaled", vectors.divided(vector, length)).otherwise(vector)
-    draft.replace(REPAIRS, measured.select("product_id", action.alias("action"), F.when(usable, length).alias("old_length")))
+    old_length = F.when(usable, length).alias("old_length")
+    draft.replace(REPAIRS, measured.select("product_id", action.alias("action"), old_length))
     draft.replace("products", measured.withColumn("embedding", repaired))
     return draft.publish()
 

@@ -19,6 +19,15 @@ from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 
+def adopt_tables(warehouse: Warehouse, source: Tables, *names: str) -> Snapshot:
+    """Publish existing tables as they are, with their own keys and without copying their files."""
+    draft = warehouse.draft()
+    draft.clone(source, *names)
+    # The next import works these out from the adopted rows.
+    draft.notes.update(next_order_id=None, next_line_id=None)
+    return draft.publish()
+
+
 def _stage_calendar(draft: Draft, calendar: Calendar) -> None:
     draft.replace("dates", calendar.table(draft.spark))
     draft.notes["calendar"] = str(calendar)

@@ -63,6 +63,9 @@ def segment_cube(sales: DataFrame, keys: tuple[str, ...] = ("channel", "region",
 
 def _order_sums(tables: Tables) -> DataFrame:
     """Lines are summed before they meet their header, so a huge order is one row in every join."""
+    # Counting the join key itself would tie the aggregate to the join's partitions and keep a hot product
+    # in one task. Its complement has the same number of distinct values.
+    product_count = F.count_distinct(F.bitwise_not("product_id"))
     sums = (
         tables["order_lines"]
         .join(tables["products"], "product_id", "left_semi")
@@ -70,7 +73,7 @@ def _order_sums(tables: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(
             *_line_sums(),
-            F.count_distinct("product_id").alias("product_count"),
+            product_count.alias("product_count"),
             F.count_if(F.col("unit_price") < F.col("unit_cost")).alias("below_cost_lines"),
         )
     )

@@ -27,7 +27,8 @@ def check_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each export file's faults, and whether it may load."""
     tables = open_tables(spark, folder)
     file_orders = export_files.file_orders(_tagged_rows(tables), tables["customers"], tables.calendar)
-    return export_files.verdicts(file_orders, tables["products"]).select("source_file", *export_files.FAULTS, "accepted")
+    verdicts = export_files.verdicts(file_orders, tables["products"])
+    return verdicts.select("source_file", *export_files.FAULTS, "accepted")
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +84,7 @@ def append_with_new_keys(spark: SparkSession, folder: str) -> DataFrame:
     appended = grown["order_headers"].where(F.col("source_order_ref").isNotNull())
     return (
         grown["order_lines"]
+        .where(F.col("source_file").isNotNull())
         .join(appended, "order_id")
         .select("order_line_id", "order_id", "source_order_ref", "customer_id", "order_date", *_LINE_VALUES)
     )

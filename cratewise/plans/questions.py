@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.json_text import json_string
-from cratewise.functions.screening import ACCEPTED
 from cratewise.functions.text import table_text
 from cratewise.jobs import answers
 from cratewise.operators import audit, views
@@ -12,7 +11,7 @@ from cratewise.operators.relational import required
 from cratewise.questions import narration, prompts, scoring
 from cratewise.questions.governed import GovernedViews, result_listing
 from cratewise.questions.models import RECORDED_NARRATION, RECORDED_SQL, Model, plain_narrator
-from cratewise.questions.replies import logged_statements
+from cratewise.questions.replies import is_accepted, logged_statements
 from cratewise.sources.scratch import scratch_folder
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import open_tables, scratch_warehouse
@@ -36,7 +35,8 @@ def gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """Each question with the prompt that a model gets for it."""
     tables = open_tables(spark, folder)
-    return prompts.with_prompts(tables["question_runs"].select("run_id", "question").distinct(), views.all_views(tables))
+    questions = tables["question_runs"].select("run_id", "question").distinct()
+    return prompts.with_prompts(questions, views.all_views(tables))
 
 
 def generate_sql(spark: SparkSession, folder: str, model: Model = RECORDED_SQL) -> DataFrame:
@@ -55,7 +55,7 @@ def run_governed_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The result of each distinct accepted statement when it can see only the reporting views."""
     tables = open_tables(spark, folder)
     replies = tables["question_runs"].select("sql_reply").distinct()
-    accepted = logged_statements(replies).where(F.col("verdict") == ACCEPTED)
+    accepted = logged_statements(replies).where(is_accepted())
     return result_listing(GovernedViews(tables).run_all(accepted, scratch_folder(spark, "results")))
 
 
@@ -64,17 +64,26 @@ def answer_questions(
 ) -> DataFrame:
     """Each question taken through the model, the screen, the views, the narrator and the audit log."""
     tables = open_tables(spark, folder)
-    published = answers.answer_questions(scratch_warehouse(tables, *views.BASE_TABLES), _questions(tables), model, narrator)
+    warehouse = scratch_warehouse(tables, *views.BASE_TABLES)
+    published = answers.answer_questions(warehouse, _questions(tables), model, narrator)
     return published[answers.ANSWERS].select(
         "run_id", "question", "model", "statement", "outcome", "header", "row_count", "figure", "narration"
     )
 
 
+def _evaluated(tables: Tables, model: Model) -> Tables:
+    warehouse = scratch_warehouse(tables, *views.BASE_TABLES)
+    return answers.evaluate_answers(warehouse, _questions(tables, "eval_case"), model)
+
+
 def evaluate_answers(spark: SparkSession, folder: str, model: Model = RECORDED_SQL) -> DataFrame:
     """Each model's pass rate on the test questions, against today's true figures."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables, *views.BASE_TABLES)
-    return answers.evaluate_answers(warehouse, _questions(tables, "eval_case"), model)[answers.EVALUATION]
+    return _evaluated(open_tables(spark, folder), model)[answers.EVALUATION]
+
+
+def evaluation_misses(spark: SparkSession, folder: str, model: Model = RECORDED_SQL) -> DataFrame:
+    """Each test run that missed its true figure, with its statement and the value or error it gave."""
+    return _evaluated(open_tables(spark, folder), model)[answers.MISSES]
 
 
 def append_audit_records(spark: SparkSession, folder: str, model: Model = RECORDED_SQL) -> DataFrame:
@@ -92,7 +101,8 @@ def narrate_results(spark: SparkSession, folder: str, narrator: Model = RECORDED
     recorded = (RECORDED_NARRATION.statuses, RECORDED_NARRATION.reply)
     statement = json_string(F.col("sql_reply"), "sql").alias("statement")
     shown = runs.select("run_id", "question", "backend", statement, result_text, *recorded).distinct()
-    return narration.narrate(shown, narrator, keep=["run_id", "result_text"])
+    narrated = narration.narrate(shown, narrator, keep=["run_id", "result_text"])
+    return narrated.withColumnRenamed("narration_outcome", "outcome")
 
 
 def check_grounded(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratewise.calendars import Calendar
 from cratewise.jobs.loads import load_calendar
 from cratewise.operators import orders, sales, views
 from cratewise.operators.ordering import in_order
 from cratewise.operators.relational import where_equal
+from cratewise.schemas import IMPORT_SOURCE
 from cratewise.sources.warehouse import open_tables, scratch_warehouse
 
 
@@ -78,10 +80,22 @@ def orders_by_source_region(spark: SparkSession, folder: str) -> DataFrame:
     return orders.counts_by_source_and_region(tables["order_headers"], tables["customers"])
 
 
-def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar table, written and read back, with each day's number of orders."""
+def orders_with_region(spark: SparkSession, folder: str, source: str = IMPORT_SOURCE) -> DataFrame:
+    """The orders of one provenance with their customer's region, from which shipments are planned."""
     tables = open_tables(spark, folder)
-    published = load_calendar(scratch_warehouse(tables), tables.calendar)
+    placed = orders.with_region(where_equal(tables["order_headers"], source=source), tables["customers"])
+    return placed.select("order_id", "order_date", "region")
+
+
+def flat_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its header values and product name, as the accounting system lays them out."""
+    return orders.flatten(open_tables(spark, folder))
+
+
+def date_dimension(spark: SparkSession, folder: str, calendar: Calendar | None = None) -> DataFrame:
+    """The table of a calendar, by default the folder's own, written and read back with daily order counts."""
+    tables = open_tables(spark, folder)
+    published = load_calendar(scratch_warehouse(tables), calendar or tables.calendar)
     return orders.counts_by_day(published["dates"], tables["order_headers"])
 
 

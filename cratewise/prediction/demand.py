@@ -1,66 +1,82 @@
-"""Daily cartons for each category over the coming weeks."""
+"""Daily cartons for each category over the coming weeks.
+
+A forecast is the recent weekly volume, times the weekday's usual share of a week, times the change
+that the same weeks saw a year earlier. Days are counted from the first forecast day, so history is negative.
+"""
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.numbers import clamp
 from cratewise.operators.relational import count_sum
 
 _LEVEL_WEEKS = 4
-_PATTERN_WEEKS = 26
+_LEVEL_DAYS = 7 * _LEVEL_WEEKS
+_PATTERN_DAYS = 26 * 7
 _YEAR_DAYS = 52 * 7
 
 # Last year's change is a noisy guide, so only its square root counts, and only this far either way.
 _MAX_SEASON_CHANGE = 1.2
 
 
-def forecast(sales: DataFrame, start: dt.date, days: int = 28) -> DataFrame:
-    """`forecast_cartons` from `start` on for each category sold before it, learnt only from those sales.
-
-    A forecast is the recent weekly volume, times the weekday's usual share of a week, times the change
-    that the same weeks saw a year earlier. `actual_cartons` and `baseline_cartons`, which repeats the
-    last week, stand beside it. Sales are reduced to daily sums, and those to one row for each category.
-    """
-    age, cartons = F.col("age"), F.col("cartons")
-    sold = F.greatest(cartons, F.lit(0))
+def _history(sales: DataFrame, start: dt.date, days: int) -> DataFrame:
+    """One row of sums for each category that was sold before the start."""
+    day, sold = F.col("day"), F.greatest("cartons", F.lit(0))
 
-    def between(youngest: int, oldest: int, amount: Column = sold) -> Column:
-        return count_sum(F.when(age.between(youngest, oldest), amount))
+    def sum_from(first: int, length: int, amount: Column = sold) -> Column:
+        return count_sum(F.when(day.between(first, min(first + length, 0) - 1), amount))
 
-    level_days = 7 * _LEVEL_WEEKS
-    recency = _LEVEL_WEEKS - F.floor((age - 1) / 7)
-    categories = (
-        sales.groupBy("category", F.datediff(F.lit(start), "order_date").alias("age"))
+    recency = _LEVEL_WEEKS + 1 + F.floor(day / 7)
+    by_weekday = [sum_from(-_PATTERN_DAYS, _PATTERN_DAYS, F.when(F.pmod(day, 7) == n, sold)) for n in range(7)]
+    around_start = F.when(day.between(-7, days - 1), F.struct(day, "cartons"))
+    return (
+        sales.groupBy("category", F.datediff("order_date", F.lit(start)).alias("day"))
         .agg(F.sum("qty_cartons").alias("cartons"))
         .groupBy("category")
         .agg(
-            F.max(age).alias("history"),
-            between(1, level_days, sold * recency).alias("recent"),
-            between(_YEAR_DAYS + 1, _YEAR_DAYS + level_days).alias("year_ago_before"),
-            between(max(_YEAR_DAYS - days, 0) + 1, _YEAR_DAYS).alias("year_ago_after"),
-            F.array(
-                *(between(1, 7 * _PATTERN_WEEKS, F.when(F.pmod(-age, 7) == day, sold)) for day in range(7))
-            ).alias("by_weekday"),
-            F.map_from_entries(F.collect_list(F.when(age.between(1 - days, 7), F.struct(-age, cartons)))).alias("near"),
+            (-F.min(day)).alias("days_known"),
+            sum_from(-_LEVEL_DAYS, _LEVEL_DAYS, sold * recency).alias("recent"),
+            (sum_from(-_YEAR_DAYS - _LEVEL_DAYS, _LEVEL_DAYS) / _LEVEL_DAYS).alias("year_ago_before"),
+            (sum_from(-_YEAR_DAYS, days) / min(days, _YEAR_DAYS)).alias("year_ago_after"),
+            F.array(*by_weekday).alias("by_weekday"),
+            sum_from(-_PATTERN_DAYS, _PATTERN_DAYS).alias("all_weekdays"),
+            F.map_from_entries(F.collect_list(around_start)).alias("by_day"),
         )
-        .where(F.col("history") > 0)
+        .where(F.col("days_known") > 0)
     )
-    weeks = F.least(F.ceil(F.col("history") / 7), F.lit(_LEVEL_WEEKS))
-    weekly = F.col("recent") / (weeks * (2 * _LEVEL_WEEKS + 1 - weeks) / 2)
-    ahead = F.col("ahead")
-    usual_week = F.aggregate("by_weekday", F.lit(0.0), lambda so_far, day: so_far + day)
-    weekday_share = F.coalesce(F.try_divide(F.get("by_weekday", ahead % 7), usual_week), F.lit(0.0))
-    change = F.try_divide(F.col("year_ago_after") / min(days, _YEAR_DAYS), F.col("year_ago_before") / level_days)
-    change = F.coalesce(F.when(F.col("history") >= _YEAR_DAYS + level_days, F.sqrt(change)), F.lit(1.0))
-    season = clamp(change, 1 / _MAX_SEASON_CHANGE, _MAX_SEASON_CHANGE)
-    return categories.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
-        "category",
-        F.date_add(F.lit(start), ahead).alias("forecast_date"),
-        F.coalesce(F.try_element_at("near", ahead), F.lit(0)).alias("actual_cartons"),
-        (weekly * weekday_share * season).alias("forecast_cartons"),
-        F.greatest(F.try_element_at("near", ahead % 7 - 7), F.lit(0)).alias("baseline_cartons"),
+
+
+def _weekly_volume() -> Column:
+    """The mean of the last weeks, weighted 4, 3, 2, 1, over as many of them as the category has seen."""
+    weeks = F.least(F.ceil(F.col("days_known") / 7), F.lit(_LEVEL_WEEKS))
+    return F.col("recent") / (weeks * (2 * _LEVEL_WEEKS + 1 - weeks) / 2)
+
+
+def _season_change() -> Column:
+    has_a_year = F.col("days_known") >= _YEAR_DAYS + _LEVEL_DAYS
+    change = F.when(has_a_year, F.sqrt(F.try_divide("year_ago_after", "year_ago_before")))
+    return clamp(F.coalesce(change, F.lit(1.0)), 1 / _MAX_SEASON_CHANGE, _MAX_SEASON_CHANGE)
+
+
+def forecast(sales: DataFrame, start: dt.date, days: int = 28) -> DataFrame:
+    """`forecast_cartons` from `start` on, learnt only from earlier sales.
+
+    `actual_cartons` and `baseline_cartons`, which repeats the last week, stand beside it.
+    """
+    day = F.col("day")
+    weekday_share = F.coalesce(F.try_divide(F.get("by_weekday", day % 7), "all_weekdays"), F.lit(0.0))
+    return (
+        _history(sales, start, days)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .select(
+            "category",
+            F.date_add(F.lit(start), day).alias("forecast_date"),
+            F.coalesce(F.try_element_at("by_day", day), F.lit(0)).alias("actual_cartons"),
+            (_weekly_volume() * weekday_share * _season_change()).alias("forecast_cartons"),
+            F.greatest(F.try_element_at("by_day", day % 7 - 7), F.lit(0)).alias("baseline_cartons"),
+        )
     )
 
 

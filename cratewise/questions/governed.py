@@ -54,7 +54,7 @@ class Results(NamedTuple):
     """What a set of statements returned.
 
     `outcomes` has a row per statement: `result_id`, `statement`, and either an `error` or the result's
-    `columns`, `row_count` and `figure` (the first cell of a single row, if that is a number).
+    `result_folder`, `columns`, `row_count` and `figure` (the first cell of a single row, if that is a number).
     `rows` has every result row: `result_id`, `position`, its `cells` as exact text, and `row_text`.
     """
 
@@ -115,6 +115,7 @@ class GovernedViews:
                 *_ATTEMPTS.names,
                 F.when(ran, F.coalesce("size", F.lit(0))).alias("row_count"),
                 F.when(ran & (F.col("size") == 1), F.col("number")).alias("figure"),
+                F.when(ran, F.concat(F.lit(f"{rows_folder}/result_id="), "result_id")).alias("result_folder"),
             )
         )
         return Results(materialize(outcomes, "outcomes"), rows)

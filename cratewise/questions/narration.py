@@ -15,27 +15,30 @@ from cratewise.questions.replies import ask
 MAX_NARRATED_ROWS = 200
 
 
-def result_texts(results: Results, max_rows: int = MAX_NARRATED_ROWS) -> DataFrame:
-    """For each statement that ran, the `result_text` that a narrator gets."""
-    ran = results.outcomes.where(F.col("error").isNull())
+def with_result_texts(results: Results, max_rows: int = MAX_NARRATED_ROWS) -> DataFrame:
+    """The outcomes, each with the `result_text` that a narrator gets if the statement ran."""
     fits = F.col("row_count") <= max_rows
+    # The rebalance leaves Spark free to spread a long result's rows while it filters them out.
     tables = (
-        results.rows.join(ran.where(fits), "result_id", "left_semi")
+        results.rows.join(results.outcomes.where(fits), "result_id", "left_semi")
+        .hint("rebalance")
         .groupBy("result_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "cells")))["cells"].alias("rows"))
     )
     too_long = F.array(F.array(F.format_string("(%d rows, too many to show)", "row_count")))
-    rows = F.when(fits, F.coalesce("rows", F.array())).otherwise(too_long)
-    return ran.join(tables, "result_id", "left").select(
-        "result_id", table_text(F.col("columns"), rows).alias("result_text")
+    text = table_text(F.col("columns"), F.when(fits, F.coalesce("rows", F.array())).otherwise(too_long))
+    return (
+        results.outcomes.join(tables, "result_id", "left")
+        .withColumn("result_text", F.when(F.col("error").isNull(), text))
+        .drop("rows")
     )
 
 
 def narrate(results: DataFrame, narrator: Model, keep: Sequence[str]) -> DataFrame:
     """Have each row's `result_text` put into words, given its `question` and `statement`.
 
-    Returns the `keep` columns, the `narration`, and an `outcome` that tells an outage (`unavailable`)
-    from a malformed reply (`empty_reply`, `bad_reply`). No row is lost either way.
+    Returns the `keep` columns, the `narration`, and a `narration_outcome` that tells an outage
+    (`unavailable`) from a malformed reply (`empty_reply`, `bad_reply`). No row is lost either way.
     """
     message = F.format_string(
         "Question: %s\n\nStatement: %s\n\nResult:\n%s",
@@ -45,7 +48,7 @@ def narrate(results: DataFrame, narrator: Model, keep: Sequence[str]) -> DataFra
     )
     replies = ask(results.withColumn("message", message), narrator, NARRATOR_PROMPT, "answer", keep)
     return replies.select(
-        *keep, F.coalesce("error", F.lit("narrated")).alias("outcome"), F.col("text").alias("narration")
+        *keep, F.coalesce("error", F.lit("narrated")).alias("narration_outcome"), F.col("text").alias("narration")
     )
 
 

@@ -63,11 +63,11 @@ def enum_domains(
         .groupBy("column_name")
         .agg(F.sort_array(F.collect_list("value")).alias("values"))
     )
-    listed = [F.struct(F.lit(view).alias("view_name"), F.lit(name).alias("column_name")) for name, view in columns.items()]
+    listed = [F.struct(F.lit(view), F.lit(name)) for name, view in columns.items()]
     values = F.coalesce("values", F.array())
     return (
         stacked.sparkSession.range(1, numPartitions=1)
-        .select(F.inline(F.array(*listed)))
+        .select(F.inline(F.array(*listed)).alias("view_name", "column_name"))
         .join(found, "column_name", "left")
         .select(
             "view_name",
@@ -94,6 +94,11 @@ def system_prompt(allowed: str = "") -> str:
     return f"{_SQL_RULES}{described}\n{allowed}"
 
 
+def live_prompt(views: Mapping[str, DataFrame]) -> str:
+    """The `system_prompt` with the values that the views hold now."""
+    return system_prompt(allowed_lines(views))
+
+
 def with_prompts(questions: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
     """Questions with the `allowed_lines` and `system_prompt`, which are worked out once for all."""
     allowed = allowed_lines(views)

@@ -3,12 +3,12 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise import schemas
 from cratewise.functions.json_text import json_string
-from cratewise.functions.screening import screen_verdict
+from cratewise.functions.screening import ACCEPTED, screen_verdict
 from cratewise.operators.relational import required
 from cratewise.questions.models import OK, Model, Request
 
@@ -67,9 +67,18 @@ def ask(requests: DataFrame, model: Model, system_prompt: str, reply_key: str, k
 
 
 def ask_for_sql(questions: DataFrame, model: Model, system_prompt: str, keep: Sequence[str]) -> DataFrame:
-    """`ask` with each `question`, giving a `statement`."""
+    """`ask` with each `question`. Gives a `statement`, and as `verdict` the error or the screen's verdict."""
     requests = questions.withColumn("message", F.col("question"))
-    return ask(requests, model, system_prompt, "sql", keep).withColumnRenamed("text", "statement")
+    return (
+        ask(requests, model, system_prompt, "sql", keep)
+        .withColumnRenamed("text", "statement")
+        .withColumn("verdict", F.coalesce("error", screen_verdict(F.col("statement"))))
+    )
+
+
+def is_accepted() -> Column:
+    """Whether a row's `verdict` lets its statement run."""
+    return F.col("verdict") == ACCEPTED
 
 
 def logged_statements(runs: DataFrame, *keep: str) -> DataFrame:

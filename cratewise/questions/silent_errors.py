@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cratewise.operators.relational import splittable, union_all
 from cratewise.operators.views import COLUMNS
+from cratewise.sources.scratch import materialize
 
 _RECORD = ("id", "asked_at", "model", "question", "generated_sql")
 _LABELS = ("channel", "region", "city", "category", "product_name", "brand", "route", "month_name")
@@ -44,15 +45,11 @@ def _finding(rows: DataFrame, finding: str, evidence: Column) -> DataFrame:
 
 def guessed_values(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
     """Filters that ask for an exact value which none of the statement's views holds."""
-    occurring = (
-        union_all(
-            view.unpivot([], [c for c in _LABELS if c in view.columns], "field", "value").withColumn("view", F.lit(name))
-            for name, view in views.items()
-        )
-        .distinct()
-        .groupBy("field", "value")
-        .agg(F.collect_list("view").alias("held_by"))
+    cells = union_all(
+        view.withColumn("view", F.lit(name)).unpivot("view", sorted({*_LABELS} & {*view.columns}), "field", "value")
+        for name, view in views.items()
     )
+    occurring = cells.distinct().groupBy("field", "value").agg(F.collect_list("view").alias("held_by"))
     literal = F.col("literal")
     suspects = (
         answers.withColumn("filter", F.explode(_all("generated_sql", _EXACT_FILTER, 0)))
@@ -115,7 +112,8 @@ def inflating_joins(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataF
         F.when(F.arrays_overlap(summed, F.array_append(left_columns, "*")), F.col("left_times")),
         F.when(F.arrays_overlap(summed, right_columns), F.col("right_times")),
     )
-    measured = suspects.join(union_all(_repetition(views, *join) for join in joins), ["left", "right", "keys"])
+    repetitions = materialize(union_all(_repetition(views, *join) for join in joins), "repetitions")
+    measured = suspects.join(repetitions, ["left", "right", "keys"])
     evidence = F.format_string(
         "joining %s to %s on %s counts a row %.2f times on average", "left", "right", F.array_join("keys", ", "), times
     )

@@ -10,6 +10,7 @@ from cratewise.search.encoders import Encoder, embedded
 from cratewise.search.index import similar_points
 from cratewise.search.neighbours import nearest
 from cratewise.search.points import to_points
+from cratewise.search.tiles import TILE_ROWS
 from cratewise.sources.scratch import materialize
 
 RESULTS = 5
@@ -53,9 +54,9 @@ def search_by_text(searches: DataFrame, products: DataFrame, encoder: Encoder, l
     return search(queries, vectors, limit)
 
 
-def substitutes(products: DataFrame, limit: int = RESULTS, **tuning) -> DataFrame:
+def substitutes(products: DataFrame, limit: int = RESULTS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """About the nearest other products for every product that has a usable vector."""
-    return similar_points(stored_points(products), limit, **tuning).withColumnRenamed("id", "product_id")
+    return similar_points(stored_points(products), limit, tile_rows=tile_rows).withColumnRenamed("id", "product_id")
 
 
 def stored_points(products: DataFrame, *keep: str) -> DataFrame:
@@ -63,10 +64,12 @@ def stored_points(products: DataFrame, *keep: str) -> DataFrame:
     return materialize(to_points(products, "product_id", *keep), "points")
 
 
-def near_duplicates(products: DataFrame, max_distance: float = DUPLICATE_DISTANCE, **tuning) -> DataFrame:
+def near_duplicates(
+    products: DataFrame, max_distance: float = DUPLICATE_DISTANCE, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Every product with the id and size of its group of near copies from the same supplier."""
     points = stored_points(products, "supplier_id")
-    links = materialize(close_groups(points, "supplier_id", max_distance, **tuning), "links")
+    links = materialize(close_groups(points, "supplier_id", max_distance, tile_rows), "links")
     sizes = links.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     return (
         products.join(links.withColumnRenamed("id", "product_id"), "product_id", "left")

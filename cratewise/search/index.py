@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cratewise.schemas import EMBEDDING_WIDTH
 from cratewise.search import kmeans
-from cratewise.search.neighbours import nearest, nearest_in_cells
+from cratewise.search.neighbours import nearest, nearest_by_shuffle
 from cratewise.search.points import to_unit, unit_vectors
+from cratewise.search.tiles import TILE_ROWS
 from cratewise.sources.scratch import materialize
 
 RECALL = 0.98
@@ -82,7 +83,7 @@ def _trial_queries(vectors: np.ndarray, vague: bool) -> list[np.ndarray]:
     return [own, to_unit(own + 0.9 * other), to_unit(own + noise)]
 
 
-def similar_points(points: DataFrame, limit: int, recall: float = RECALL, **sizes: int) -> DataFrame:
+def similar_points(points: DataFrame, limit: int, recall: float = RECALL, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For each stored point, the `rank`, `similar_id` and `distance` of about the nearest other points.
 
     Copies of a vector are searched for once, and only as many of them are filed as can be an answer.
@@ -90,7 +91,7 @@ def similar_points(points: DataFrame, limit: int, recall: float = RECALL, **size
     copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
     filed = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= limit + 1), "filed")
     routed = materialize(fit_cells(filed, limit + 1, False, recall).route(filed, limit + 1), "routed")
-    hits = nearest_in_cells(routed.where(F.col("copy_no") == 1), routed, limit + 1, **sizes)
+    hits = nearest_by_shuffle(routed.where(F.col("copy_no") == 1), routed, limit + 1, tile_rows)
     lists = (
         hits.groupBy(F.col("query_id").alias("id"))
         .agg(F.sort_array(F.collect_list(F.struct("distance", F.col("id").alias("similar_id")))).alias("hits"))

@@ -80,6 +80,21 @@ def _scan(queries: pa.Table, points: DataFrame, limit: int) -> DataFrame:
     return points.select("cell", "id", "vector", "fingerprint").mapInArrow(scan, _HITS_DDL)
 
 
+def _ranked(hits: DataFrame, limit: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
+    return hits.select("query_id", rank.alias("rank"), "id", "distance").where(F.col("rank") <= limit)
+
+
+def nearest_by_shuffle(queries: DataFrame, points: DataFrame, limit: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """`nearest_in_cells` for any number of queries."""
+
+    def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _closest(asking["id"].to_numpy(), unit_vectors(asking), offered, limit)
+
+    probing = queries.withColumn("cell", F.explode("probes"))
+    return _ranked(compare_in_tiles(probing, points, ["cell"], compare, _HITS_DDL, tile_rows), limit)
+
+
 def nearest_in_cells(
     queries: DataFrame,
     points: DataFrame,
@@ -88,17 +103,9 @@ def nearest_in_cells(
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """`query_id`, `rank`, `id` and `distance` of the nearest points whose `cell` is in a query's `probes`."""
-    if queries.limit(max_broadcast + 1).count() <= max_broadcast:
-        hits = _scan(queries.select("id", "vector", "probes").toArrow(), points, limit)
-    else:
-
-        def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            return _closest(asking["id"].to_numpy(), unit_vectors(asking), offered, limit)
-
-        probing = queries.withColumn("cell", F.explode("probes"))
-        hits = compare_in_tiles(probing, points, ["cell"], compare, _HITS_DDL, tile_rows)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    return hits.select("query_id", rank.alias("rank"), "id", "distance").where(F.col("rank") <= limit)
+    if queries.count() > max_broadcast:
+        return nearest_by_shuffle(queries, points, limit, tile_rows)
+    return _ranked(_scan(queries.select("id", "vector", "probes").toArrow(), points, limit), limit)
 
 
 def nearest(queries: DataFrame, points: DataFrame, limit: int, **sizes: int) -> DataFrame:

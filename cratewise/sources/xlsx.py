@@ -17,7 +17,7 @@ _EXACT_DIGITS = 15
 
 # The format spells characters that XML cannot carry as `_x000D_`.
 _ESCAPED = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 # Namespaces and content types of Office Open XML.
 _SCHEMAS = "http://schemas.openxmlformats.org"

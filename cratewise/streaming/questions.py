@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cratewise.functions.screening import ACCEPTED, screen_verdict
 from cratewise.functions.times import MICROS_PER_MINUTE, micros_between, period_number
 from cratewise.operators.audit import failed
 from cratewise.operators.relational import union_all
 from cratewise.questions.models import RECORDED_SQL
-from cratewise.questions.replies import ask
+from cratewise.questions.replies import ask_for_sql, is_accepted
 from cratewise.sources.scratch import materialize
 from cratewise.sources.warehouse import Draft, Warehouse
 from cratewise.streaming.sink import fold, maintain
@@ -24,7 +23,6 @@ _EPISODE_PARTS = 16
 def screen_questions(runs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each run once, with its verdict, to the accepted or the refused runs. Nothing is executed."""
     keep = ["run_id", "asked_at", "model"]
-    verdict = F.coalesce("error", screen_verdict(F.col("statement"))).alias("verdict")
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         new = batch.distinct()
@@ -32,12 +30,11 @@ def screen_questions(runs: DataFrame, warehouse: Warehouse, every: str | None =
             # The range lets the scan skip the files of runs that are older than any in this batch.
             ids = F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
             new = new.join(union_all([draft[ACCEPTED_RUNS], draft[REFUSED_RUNS]]).where(ids), "run_id", "left_anti")
-        replies = ask(new, RECORDED_SQL, system_prompt="", reply_key="sql", keep=keep)
-        screened = materialize(replies.withColumnRenamed("text", "statement").select(*keep, "statement", verdict), "runs")
-        accepted = F.col("verdict") == ACCEPTED
-        draft.append_all({ACCEPTED_RUNS: screened.where(accepted), REFUSED_RUNS: screened.where(~accepted)})
+        replies = ask_for_sql(new, RECORDED_SQL, system_prompt="", keep=keep)
+        screened = materialize(replies.select(*keep, "statement", "verdict"), "runs")
+        draft.append_all({ACCEPTED_RUNS: screened.where(is_accepted()), REFUSED_RUNS: screened.where(~is_accepted())})
 
-    responses = runs.select(*keep, "backend", RECORDED_SQL.statuses, RECORDED_SQL.reply)
+    responses = runs.select(*keep, "question", "backend", RECORDED_SQL.statuses, RECORDED_SQL.reply)
     return maintain(responses, warehouse, "screen_questions", stage, every)
 
 

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from cratewise import schemas
+from cratewise.jobs.loads import adopt_tables
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import Warehouse
 from tests.odd_tables import ODD_TABLES
@@ -75,9 +76,7 @@ def warehouse_from(spark, tmp_path_factory) -> Callable[[str], Warehouse]:
 
     def make(folder: str) -> Warehouse:
         warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-        draft = warehouse.draft()
-        draft.clone(Tables.in_folder(spark, folder), *schemas.TABLES)
-        draft.publish()
+        adopt_tables(warehouse, Tables.in_folder(spark, folder), *schemas.TABLES)
         return warehouse
 
     return make

@@ -133,7 +133,7 @@ def _told(text: str) -> dict:
 
 _RUNS = [
     *[run(1, _TOTAL, eval_case="total_margin", expected=1.79, shown_columns=["total"], shown_rows=[["1.80"]])] * 2,
-    run(2, f" {_TOTAL};; ", eval_case="total_margin", expected=12.0, shown_rows=[[" +1.2e1 "]]),
+    run(2, f"\u00a0{_TOTAL};;\u2003", eval_case="total_margin", expected=12.0, shown_rows=[[" +1.2e1 "]]),
     run(3, "SELECT 1; ;", sql_statuses=[503] * 4 + [200], eval_case="other", expected=math.nan, shown_rows=[["1"]]),
     run(4, "SELECT 1", sql_statuses=[503] * 5 + [200], eval_case="other", expected=1.0, shown_rows=[]),
     run(5, "SELECT 1", sql_statuses=[429, 200], backend="local", model="small", asked_at="2025-02-01 00:00"),

@@ -10,11 +10,10 @@ from pyspark.ml import PipelineModel
 
 from cratewise.jobs import predictions
 from cratewise.operators import sales, views
-from cratewise.plans.definitions import sql_for, sql_with
+from cratewise.plans.definitions import sql_for
 from cratewise.plans.listing import PLANS
 from cratewise.plans.predictions import TRAINING_CUTOFF
 from cratewise.prediction import shipments
-from cratewise.sources.warehouse import open_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_table, row_counts
 from tests.rows import customer, delivery, header, instant, line, product, read_rows, records
 
@@ -48,17 +47,15 @@ def test_totals_are_present_without_any_rows(spark, empty_folder):
 @pytest.mark.parametrize("tables", ["large_folder", "odd_folder"])
 def test_buyer_estimates_are_exact_for_small_counts(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    exact = """
-        SELECT category, month_start, count(*) AS line_count,
-               count(DISTINCT customer_id) AS customer_estimate, count(DISTINCT product_id) AS product_estimate
-        FROM sales GROUP BY ROLLUP (category, month_start)
-    """
-    assert_matches_sql(PLANS["distinct_buyers_estimate"](spark, folder), folder, sql_with(exact, "sales"))
+    assert_matches_sql(PLANS["distinct_buyers_estimate"](spark, folder), folder, sql_for("exact_buyer_counts"))
 
 
 def test_large_buyer_estimates_are_close_and_ignore_repeats(spark):
     sold = spark.range(240_000).selectExpr(
-        "id AS customer_id", "id DIV 4 AS product_id", "'Pome' AS category", "make_date(2024, id % 2 + 1, 1) AS order_date"
+        "id AS customer_id",
+        "id DIV 4 AS product_id",
+        "'Pome' AS category",
+        "make_date(2024, id % 2 + 1, 1) AS order_date",
     )
     estimates = sales.buyer_estimates(sold)
     for row in records(estimates):
@@ -105,7 +102,9 @@ def test_the_delay_model_beats_route_means_on_later_shipments(request, warehouse
     assert report["model_error"] < report["baseline_error"]
 
 
-@pytest.mark.parametrize(("plan", "outcome"), [("breach_risk_model", "temp_excursion"), ("delivery_delay_model", "delay_hours")])
+@pytest.mark.parametrize(
+    ("plan", "outcome"), [("breach_risk_model", "temp_excursion"), ("delivery_delay_model", "delay_hours")]
+)
 def test_what_happens_after_the_cutoff_changes_no_score(spark, small_folder, folder_of, plan, outcome):
     def altered(row: dict) -> dict:
         if row["dispatched_at"] and row["dispatched_at"] >= TRAINING_CUTOFF:
@@ -149,7 +148,7 @@ def test_a_steady_week_is_forecast_to_go_on_whatever_is_sold_later(spark, folder
         order_lines=[*(line(n, n, qty=10 if n < 3 else 999) for n in range(5)), line(8, 4, 2), line(9, 2, 3, -4)],
     )
     forecasts = records(PLANS["demand_forecast"](spark, folder))
-    assert len(forecasts) == 56 and open_tables(spark, folder).calendar.last == max(r["forecast_date"] for r in forecasts)
+    assert len(forecasts) == 56 and max(row["forecast_date"] for row in forecasts) == dt.date(2025, 12, 31)
     for row in forecasts:
         usual = row["category"] == "Citrus" and row["forecast_date"].weekday() == 0
         assert row["forecast_cartons"] == pytest.approx(10 if usual else 0)

@@ -169,21 +169,22 @@ def test_json_strings_agree_with_a_strict_parser(spark):
         "{'sql': 'a'}",
         '{"sql": "a",}',
         '{"sql": "a\tb"}',
-        '﻿{"sql": "a"}',
+        '\ufeff{"sql": "a"}',
         '"sql"',
         "null",
     ]
     draw = random.Random(2)
     for original in draw.choices(replies, k=6000):
         at = draw.randrange(len(original) + 1)
-        replies.append(original[:at] + draw.choice([*'{}[]",:\\ 0a/\n\x00\x0c', ""]) + original[at + draw.randint(0, 2) :])
+        inserted = draw.choice([*'{}[]",:\\ 0a/\n\x00\x0c', ""])
+        replies.append(original[:at] + inserted + original[at + draw.randint(0, 2) :])
     assert_maps(spark, lambda reply: json_string(reply, "sql"), {reply: _strictly_parsed(reply) for reply in replies})
 
 
 @pytest.mark.parametrize(
     ("verdict", "statements"),
     [
-        ("accepted", ["SELECT 1;;", " select updated_at;\n", "selection", "SELECT é_drop, drop1, 𝐀drop, drop𝐀"]),
+        ("accepted", ["SELECT 1;;", "\u2003select updated_at;\n", "selection", "SELECT é_drop, drop1, 𝐀drop, drop𝐀"]),
         ("multiple_statements", ["SELECT 1; SELECT 2", "SELECT ';'", "SELECT 1; ;", "DROP a; DROP b"]),
         ("not_select", ["", ";", "DROP TABLE t", "-- hi\nSELECT 1", "(SELECT 1)", "WITH a AS (SELECT 1) TABLE a"]),
         ("banned_word", ["SELECT 'drop'", "SELECT a FROM b FOR Update", "SELECT 🚚grant", "select a-truncate;"]),

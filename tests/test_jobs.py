@@ -142,7 +142,8 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_unwritten(small_fold
     tables, is_earlier = warehouse.snapshot(), F.col("order_date") < dt.date(2025, 10, 15)
     earlier = tables.using(order_headers=tables["order_headers"].where(is_earlier))
     first = summaries.refresh_monthly_sales(warehouse, earlier)
-    refreshes = [summaries.refresh_monthly_sales(warehouse, tables, views.sales(tables).where(~is_earlier)) for _ in "12"]
+    new_sales = views.sales(tables).where(~is_earlier)
+    refreshes = [summaries.refresh_monthly_sales(warehouse, tables, new_sales) for _ in range(2)]
     rebuilt = summaries.refresh_monthly_sales(warehouse, tables)
 
     for refreshed in refreshes:

@@ -206,7 +206,8 @@ QUESTIONS = [
 def test_every_question_is_answered_narrated_and_audited(spark, folder_of, warehouse_from):
     warehouse = warehouse_from(folder_of(**STAR, query_audit=[audit_record(40, row_count=1)]))
     earlier_files = set(warehouse.snapshot()[audit_log.LOG].inputFiles())
-    published = answers.answer_questions(warehouse, frame(spark, "question_runs", QUESTIONS), RECORDED_SQL, echo("message"))
+    questions = frame(spark, "question_runs", QUESTIONS)
+    published = answers.answer_questions(warehouse, questions, RECORDED_SQL, echo("message"))
 
     found = sorted(records(published[answers.ANSWERS]), key=lambda row: row["run_id"])
     assert [(row["outcome"], row["header"], row["row_count"], row["figure"]) for row in found] == [
@@ -240,7 +241,7 @@ def test_a_restart_neither_asks_again_nor_audits_twice(spark, star, warehouse_fr
         patched.setattr(owner, step, lambda *_: 1 / 0)
         answers.answer_questions(warehouse, questions, RECORDED_SQL, plain_narrator)
 
-    once, twice = (answers.answer_questions(warehouse, questions, echo("message"), plain_narrator) for _ in "12")
+    once, twice = (answers.answer_questions(warehouse, questions, echo("message"), plain_narrator) for _ in range(2))
     assert once[answers.ANSWERS].where("run_id = 1").first().narration == "The result for total is 1020.00."
     for table in (answers.REPLIES, answers.ANSWERS, audit_log.LOG):
         assert once[table].count() == 6
@@ -260,7 +261,7 @@ def test_the_model_sees_live_values_and_a_lost_narrator_loses_no_result(spark, s
 
 def test_a_long_result_is_described_to_the_narrator_rather_than_cut(spark, governed, tmp_path):
     results = governed.run_all(statements(spark, LISTING), str(tmp_path))
-    assert narration.result_texts(results, max_rows=2).first().result_text.endswith("\n(3 rows, too many to show)")
+    assert narration.with_result_texts(results, max_rows=2).first().result_text.endswith("\n(3 rows, too many to show)")
 
 
 def test_evaluation_scores_against_current_figures_and_audits_nothing(spark, star, warehouse_from):
@@ -281,6 +282,7 @@ def test_evaluation_scores_against_current_figures_and_audits_nothing(spark, sta
 
 def test_silent_errors_are_confirmed_against_the_views(spark, folder_of):
     different, sales = "How many different products?", "FROM v_sales_margin"
+    by_order = "ON s.order_id = d.order_id"
     cases = [
         ("guessed_value", "", f"{TOTAL} WHERE channel = 'Wholesalers'"),
         ("guessed_value", "", f"{TOTAL} s WHERE s.Category IN ('Citrus', 'Orange')"),
@@ -291,7 +293,7 @@ def test_silent_errors_are_confirmed_against_the_views(spark, folder_of):
         (None, different, f"SELECT count(*) FROM (SELECT DISTINCT product_name {sales})"),
         (None, "How many lines?", f"SELECT count(*) {sales}"),
         ("inflating_join", "", f"SELECT sum(a.margin) {sales} a JOIN v_storage_cost b USING (product_name)"),
-        ("inflating_join", "", f"SELECT avg(delay_hours) {sales} s LEFT JOIN v_delivery_performance d ON s.order_id = d.order_id"),
+        ("inflating_join", "", f"SELECT avg(delay_hours) {sales} s LEFT JOIN v_delivery_performance d {by_order}"),
         (None, "", f"SELECT sum(margin) {sales} JOIN v_delivery_performance USING (order_id)"),
         (None, "", f"SELECT count(DISTINCT brand) {sales} JOIN v_storage_cost USING (product_name)"),
     ]

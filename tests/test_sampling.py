@@ -41,7 +41,8 @@ def test_row_order_and_partitioning_do_not_matter(spark, small_folder, folder_of
 
 def test_customers_and_days_are_drawn_by_weight(spark, large_folder):
     known = {row["customer_id"] for row in read_rows(large_folder, "customers")}
-    weights = Counter(row["customer_id"] for row in read_rows(large_folder, "order_headers") if row["customer_id"] in known)
+    headers = read_rows(large_folder, "order_headers")
+    weights = Counter(row["customer_id"] for row in headers if row["customer_id"] in known)
     draws = records(plans.weighted_sample(spark, large_folder))
     customers, days = (Counter(row[column] for row in draws) for column in ("customer_id", "sample_date"))
 
@@ -91,9 +92,9 @@ def test_blanks_are_exact_in_number_and_evenly_spread(spark, large_folder):
         assert_near(blanks[tenth], blanks.total() / 10)
 
 
-@pytest.mark.parametrize(("share", "blanks"), [(Fraction(0), 0), (Fraction(3, 100), 0), (Fraction(1, 3), 11), (Fraction(1), 33)])
+@pytest.mark.parametrize(("share", "blanks"), [("0", 0), ("3/100", 0), ("1/3", 11), ("1", 33)])
 def test_any_share_can_be_blanked(spark, share, blanks):
-    rows = sampling.blank_exact_share(spark.range(33).withColumn("value", F.lit(1)), "id", "value", share)
+    rows = sampling.blank_exact_share(spark.range(33).withColumn("value", F.lit(1)), "id", "value", Fraction(share))
     assert tuple(rows.agg(F.count("*"), F.count("value")).first()) == (33, 33 - blanks)
 
 

@@ -82,4 +82,5 @@ def test_filters_and_column_lists_reach_the_scans(spark, small_folder, capsys):
 
 
 def test_picks_per_customer_are_limited_before_the_shuffle(spark, small_folder, capsys):
-    assert re.search("WindowGroupLimit.*Partial", plan_text(PLANS["sample_products_per_customer"](spark, small_folder), capsys))
+    picks = PLANS["sample_products_per_customer"](spark, small_folder)
+    assert re.search("WindowGroupLimit.*Partial", plan_text(picks, capsys))

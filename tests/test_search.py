@@ -20,8 +20,6 @@ from cratewise.sources.warehouse import open_tables
 from tests.comparison import assert_same_rows
 from tests.rows import export_row, frame, product, read_rows, records, vector, write_tables
 
-SHUFFLED_IN_SMALL_TILES = {"max_broadcast": 0, "tile_rows": 37}
-
 
 def unit_vectors(folder: str, table: str) -> dict[int, np.ndarray]:
     usable = {}
@@ -91,11 +89,11 @@ def test_exact_search_equals_brute_force_by_either_route(spark, folder):
 
     tables = open_tables(spark, folder)
     sides = to_points(tables["product_searches"], "search_id"), to_points(tables["products"], "product_id")
-    assert hit_lists(nearest(*sides, 5, **SHUFFLED_IN_SMALL_TILES), "query_id", "id") == lists
+    assert hit_lists(nearest(*sides, 5, max_broadcast=0, tile_rows=37), "query_id", "id") == lists
 
 
 def test_the_index_finds_nearly_all_neighbours_and_always_the_same(spark, folder):
-    lists, again = (hit_lists(plans.indexed_product_search(spark, folder), "search_id", "product_id") for _ in "12")
+    lists, again = (hit_lists(plans.indexed_product_search(spark, folder), "search_id", "product_id") for _ in range(2))
     assert recall(lists, unit_vectors(folder, "product_searches"), unit_vectors(folder, "products")) >= 0.93
     assert lists == again
 
@@ -111,11 +109,11 @@ def test_a_later_search_reads_only_a_few_cells_of_the_stored_index(large_folder,
     assert 0 < len(cells & set(hits.inputFiles())) <= len(cells) / 4
 
 
-def test_substitutes_are_nearly_the_nearest_by_either_route(spark, folder):
+def test_substitutes_are_nearly_the_nearest_whatever_the_tile_size(spark, folder):
     points = unit_vectors(folder, "products")
     lists = hit_lists(plans.similar_products(spark, folder), "product_id", "similar_id")
     assert recall(lists, points, points, exclude_self=True) >= 0.93
-    shuffled = catalogue.substitutes(open_tables(spark, folder)["products"].repartition(7), **SHUFFLED_IN_SMALL_TILES)
+    shuffled = catalogue.substitutes(open_tables(spark, folder)["products"].repartition(7), tile_rows=37)
     assert hit_lists(shuffled, "product_id", "similar_id") == lists
 
 

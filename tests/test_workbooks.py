@@ -11,18 +11,15 @@ from hypothesis import strategies as st
 
 from cratewise.jobs import exports, imports
 from cratewise.operators import orders, sampling
+from cratewise.plans.definitions import sql_for
 from cratewise.schemas import EXPORT_COLUMNS
 from cratewise.sources import xlsx
 from cratewise.sources.files import arrow_location
 from cratewise.sources.warehouse import open_tables
 from cratewise.sources.workbooks import read_workbooks
-from tests.comparison import assert_matches_sql, assert_same_rows, row_counts
+from tests.comparison import assert_same_rows, duckdb_table, row_counts
 from tests.rows import customer, header, line, product, records
 
-FLAT_LINES = """
-SELECT order_date, customer_id, product_name AS product, qty_cartons, unit_price, unit_cost, order_id
-FROM order_lines JOIN order_headers USING (order_id) JOIN products USING (product_id)
-"""
 LINE = ("2024-03-15", 1, "Fruit 1", 10, "RM 5", 4, 100)
 
 
@@ -104,7 +101,7 @@ def test_every_workbook_gives_its_rows_or_its_fault(spark, inbox):
 def test_faulty_workbooks_are_reported_and_the_rest_load(inbox, folder_of, warehouse_from):
     warehouse = warehouse_from(folder_of(products=[product(1)], customers=[customer(1)]))
     published = imports.import_workbooks(warehouse, str(inbox))
-    assert [(row["source_file"], row["order_id"]) for row in records(published["order_lines"])] == [("reversed.xlsx", 100)]
+    assert list(row_counts(published["order_lines"].select("source_file", "order_id"))) == [("reversed.xlsx", 100)]
     assert published[imports.FAULTY_WORKBOOKS].count() == 6
     assert imports.read_rejects(published).count() == 2
 
@@ -120,7 +117,8 @@ def test_exported_workbooks_read_back_exactly_and_a_rerun_adds_no_copies(request
     folder = request.getfixturevalue(tables)
     warehouse = warehouse_from(folder)
     runs = [exports.export_workbooks(warehouse, target_lines=40) for _ in range(2)]
-    assert_matches_sql(exports.read_exported(runs[1]).drop("workbook"), folder, FLAT_LINES)
+    expected = duckdb_table(folder, sql_for("flat_order_lines")).drop_columns("order_line_id")
+    assert_same_rows(exports.read_exported(runs[1]).drop("workbook"), expected)
     first, second = (Path(arrow_location(run.folder(exports.WORKBOOKS))[1]) for run in runs)
     assert {f.name: f.read_bytes() for f in first.iterdir()} == {f.name: f.read_bytes() for f in second.iterdir()}
 
