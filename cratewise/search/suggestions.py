@@ -39,51 +39,70 @@ def _names(export: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_tokens(names: DataFrame) -> DataFrame:
-    """Add `tokens`: a number for each trigram, sorted from rarest in the catalogue. Empty names drop out."""
+    """Add `tokens`, a number for each trigram sorted from rarest in the catalogue, and a 64-bit `mask` of them.
+
+    Null and empty names have no trigrams and drop out.
+    """
     pieces = names.withColumn("trigram", F.explode(_trigrams("canon")))
     code = F.conv(F.hex("trigram"), 16, 10).cast("bigint")
     # Canonical names have 37 different characters, so there are fewer than 50,000 trigrams to broadcast.
-    tokens = pieces.groupBy("trigram").agg((F.shiftleft(F.count("product_id"), 24) + code).alias("token"))
+    vocabulary = pieces.groupBy("trigram").agg(
+        (F.shiftleft(F.count("product_id"), 24) + code).alias("token"),
+        F.expr("shiftleft(1L, hash(trigram) & 63)").alias("bit"),
+    )
     return (
-        pieces.join(F.broadcast(tokens), "trigram")
+        pieces.join(F.broadcast(vocabulary), "trigram")
         .groupBy(*names.columns)
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"), F.bit_or("bit").alias("mask"))
     )
 
 
-def _keys(names: DataFrame, threshold: Column, pairs: Column, singles: Column) -> DataFrame:
-    """A row for each pair (or single) of a name's prefix, with its `size` and how many tokens `remain`."""
-    size, second = F.array_size("tokens"), F.col("second_at")
-    prefix = F.least(size, size - F.ceil(threshold * size - _SLACK) + 2).cast("int")
-    firsts = F.sequence(F.when(pairs, 0).otherwise(second), second)
+def _keys(names: DataFrame, depth: Column, pairs: Column, singles: Column) -> DataFrame:
+    """A row for each pair, or single token, of the prefix that a similarity of `depth` must touch twice."""
+    size, second_at = F.array_size("tokens"), F.col("second_at")
+    prefix = F.least(size, size - F.ceil(depth * size - _SLACK) + 2).cast("int")
     return (
         names.select("*", F.posexplode(F.slice("tokens", 1, prefix)).alias("second_at", "second"))
-        .withColumn("first_at", F.explode(firsts))
-        .where(singles | (F.col("first_at") < second))
-        .withColumns({"first": F.get("tokens", "first_at"), "size": size, "remain": size - second - 1})
+        .withColumn("first_at", F.explode(F.sequence(F.when(pairs, 0).otherwise(second_at), second_at)))
+        .where(singles | (F.col("first_at") < second_at))
+        .withColumn("key", F.xxhash64(F.get("tokens", "first_at"), "second"))
+        .withColumns({"size": size, "remaining": size - second_at - 1})
     )
 
 
-def _best_matches(unknown: DataFrame, catalogue: DataFrame, depth: Column, least_depth: float) -> DataFrame:
-    """For each name, the best product that reaches its `floor`. None that reaches `depth` is missed."""
+def _candidates(unknown: DataFrame, catalogue: DataFrame, depth: Column, least_depth: float) -> DataFrame:
+    """Names with products that might reach their `floor`. None that reaches `depth` is missed."""
     size = F.array_size("tokens")
-    asked = _keys(unknown, depth, size <= _MAX_PAIRED, (size == 1) | (size > _MAX_PAIRED)).alias("asked")
+    asked = _keys(unknown, depth, pairs=size <= _MAX_PAIRED, singles=(size == 1) | (size > _MAX_PAIRED))
     offered = _keys(
         catalogue,
         F.lit(least_depth),
-        size * least_depth <= _MAX_PAIRED + _SLACK,
-        (size == 1) | (size > _MAX_PAIRED * least_depth),
-    ).alias("offered")
-    # Were these the first shared tokens, at most the shorter remainder could be shared besides.
-    most = F.least(F.least("asked.remain", "offered.remain") + 2, "asked.size", "offered.size")
-    reachable = most / (F.col("asked.size") + F.col("offered.size") - most) >= F.col("floor") - _SLACK
-    candidates = asked.join(offered, ["first", "second"]).where(reachable).select("asked.canon", "offered.product_id")
+        pairs=size * least_depth <= _MAX_PAIRED + _SLACK,
+        singles=(size == 1) | (size > _MAX_PAIRED * least_depth),
+    )
+    # Two bounds on the shared tokens: each differing mask bit is a token that only one name has, and
+    # after the first two shared tokens only the shorter remainder can still be shared.
+    sizes = F.col("asked.size") + F.col("offered.size")
+    by_mask = (sizes - F.bit_count(F.col("asked.mask").bitwiseXOR(F.col("offered.mask")))) / 2
+    most = F.least(by_mask, F.least("asked.remaining", "offered.remaining") + 2)
+    # Spark's size estimates ignore exploding, so it must not be left to choose a broadcast.
+    return (
+        asked.alias("asked")
+        .join(offered.alias("offered").hint("merge"), "key")
+        .where(most / (sizes - most) >= F.col("floor") - _SLACK)
+        .select("asked.canon", "offered.product_id")
+        .distinct()
+    )
+
+
+def _best_of(candidates: DataFrame, unknown: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each name's most similar candidate. Ties go to the lower product id."""
     shared = F.array_size(F.array_intersect("tokens", "product_tokens"))
+    either = F.array_size("tokens") + F.array_size("product_tokens") - shared
     return (
-        candidates.distinct()
-        .join(unknown.select("canon", "tokens"), "canon")
+        candidates.join(unknown.select("canon", "tokens"), "canon")
         .join(catalogue.select("product_id", F.col("tokens").alias("product_tokens")), "product_id")
-        .withColumn("similarity", shared / (size + F.array_size("product_tokens") - shared))
+        .withColumn("similarity", shared / either)
         .groupBy("canon")
         .agg(F.min(F.struct(-F.col("similarity"), "product_id", "similarity")).alias("best"))
         .select("canon", "best.product_id", "best.similarity")
@@ -94,17 +113,17 @@ def suggest_products(export: DataFrame, products: DataFrame, min_similarity: flo
     """Each unmatched canonical name with its row count and, if similar enough, the closest product."""
     names = materialize(_with_tokens(materialize(_names(export, products), "names")), "tokens")
     catalogue = names.where(F.col("product_id").isNotNull())
-    unknown = names.where(F.col("product_id").isNull()).drop("product_id")
+    unknown = names.where(F.col("product_id").isNull()).drop("product_id").withColumn("floor", F.lit(min_similarity))
     first_try, similarity = max(_FIRST_TRY, min_similarity), F.col("similarity")
 
-    quick = _best_matches(unknown.withColumn("floor", F.lit(min_similarity)), catalogue, F.lit(first_try), first_try)
+    quick = _best_of(_candidates(unknown, catalogue, F.lit(first_try), first_try), unknown, catalogue)
     quick = materialize(quick, "first-try")
-    # The rest search just deep enough to equal what the first try found for them.
-    rest = unknown.join(quick.drop("product_id"), "canon", "left").withColumn(
-        "floor", F.greatest(similarity, F.lit(min_similarity))
-    )
-    rest = rest.where(F.coalesce(similarity, F.lit(0)) < first_try).drop("similarity")
-    best = quick.where(similarity >= first_try).unionByName(
-        _best_matches(rest, catalogue, F.col("floor"), min_similarity)
+    # The other names search just deep enough to equal what the first try found for them.
+    rest = (
+        unknown.join(quick.select("canon", similarity.alias("found")), "canon", "left")
+        .where(F.coalesce("found", F.lit(0)) < first_try)
+        .withColumn("floor", F.greatest("found", "floor"))
     )
-    return unknown.select("canon", "row_count").join(best.where(similarity >= min_similarity), "canon", "left")
+    deep = _best_of(_candidates(rest, catalogue, F.col("floor"), min_similarity), unknown, catalogue)
+    best = quick.where(similarity >= first_try).unionByName(deep.where(similarity >= min_similarity))
+    return unknown.select("canon", "row_count").join(best, "canon", "left")
