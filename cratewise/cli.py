@@ -71,7 +71,7 @@ _CALENDAR = _option("--calendar", "first and last day, as 2024-01-01/2025-12-31"
 _CUTOFF = _option("cutoff", "learn from before this day (UTC) and score the rest", type=_utc_midnight)
 _ENCODER_HELP = "a sentence-transformers model, or 'spelling' for the encoder that needs none"
 _MODEL = (
-    _option("questions", "Parquet questions: run_id, asked_at, question, model, backend"),
+    _option("questions", "Parquet questions: run_id, asked_at, question, model, backend", nargs="?"),
     _option("--url", "a chat-completions URL; without it the questions' recorded responses are replayed"),
     _option("--model", "the model to ask for at that URL", default=""),
     _option("--key-variable", "the executors' environment variable that holds the API key"),
@@ -91,6 +91,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _live_model(args: Args) -> Model | None:
+    if not (args.url or args.questions):
+        raise ValueError("give the --url of a model, or a table of questions with recorded responses")
     return ChatEndpoint(args.url, args.model, args.key_variable) if args.url else None
 
 
@@ -202,7 +204,8 @@ def _build_index(warehouse: Warehouse, _: Args) -> None:
 
 @_command(
     "search",
-    _option("searches", "Parquet searches: search_id, query_text and perhaps embedding"),
+    _option("searches", "Parquet searches: search_id, query_text and perhaps embedding", nargs="?"),
+    _option("--text", "search for these texts instead, which needs --encoder", nargs="+"),
     _option("--results", "products for each search", type=int, default=catalogue.RESULTS),
     _option("--encoder", f"encode query_text with the products' encoder: {_ENCODER_HELP}", type=_encoder),
     _option("--indexed", "use the index instead of scanning all products", action="store_true"),
@@ -210,19 +213,30 @@ def _build_index(warehouse: Warehouse, _: Args) -> None:
 )
 def _search(warehouse: Warehouse, args: Args) -> None:
     """Find the nearest products for a table of searches."""
-    tables, searches = warehouse.snapshot(), _read(warehouse.spark, args.searches, "product_searches")
+    tables = warehouse.snapshot()
+    if args.searches:
+        searches = _read(warehouse.spark, args.searches, "product_searches")
+    elif args.text and args.encoder:
+        searches = warehouse.spark.createDataFrame(enumerate(args.text, 1), "search_id bigint, query_text string")
+    else:
+        raise ValueError("give a table of searches, or --text with --encoder")
     if args.encoder:
         searches = searches.withColumn("embedding", embedded(F.col("query_text"), args.encoder))
     if args.indexed:
-        _deliver(embeddings.search_index(tables, searches, args.results), args.output)
+        hits = catalogue.described(embeddings.search_index(tables, searches, args.results), tables["products"])
     else:
-        _deliver(catalogue.search(searches, tables["products"], args.results), args.output)
+        hits = catalogue.search(searches, tables["products"], args.results)
+    _deliver(hits.orderBy("search_id", "rank"), args.output)
 
 
-@_command("answer", *_MODEL, _OUTPUT)
+@_command("answer", *_MODEL, _option("--ask", "ask these questions instead", nargs="+", default=[]), _OUTPUT)
 def _answer(warehouse: Warehouse, args: Args) -> None:
     """Answer, narrate and audit a table of questions."""
-    questions, live = _read(warehouse.spark, args.questions, "question_runs"), _live_model(args)
+    live = _live_model(args)
+    if args.questions:
+        questions = _read(warehouse.spark, args.questions, "question_runs")
+    else:
+        questions = answers.new_questions(warehouse.snapshot(), args.ask, args.model)
     published = answers.answer_questions(
         warehouse, questions, live or RECORDED_SQL, live or plain_narrator, args.statement_seconds
     )
@@ -231,8 +245,12 @@ def _answer(warehouse: Warehouse, args: Args) -> None:
 
 @_command("evaluate", *_MODEL, _OUTPUT)
 def _evaluate(warehouse: Warehouse, args: Args) -> None:
-    """Score a model on the questions that have an eval_case. A low score is not a failure."""
-    questions, model = _read(warehouse.spark, args.questions, "question_runs"), _live_model(args) or RECORDED_SQL
+    """Score a model on questions with an eval_case, by default the built-in ones. A low score is no failure."""
+    model = _live_model(args) or RECORDED_SQL
+    if args.questions:
+        questions = _read(warehouse.spark, args.questions, "question_runs")
+    else:
+        questions = answers.standard_tests(warehouse.snapshot(), args.model)
     published = answers.evaluate_answers(warehouse, questions, model, statement_seconds=args.statement_seconds)
     _deliver(published[answers.EVALUATION], args.output)
 
@@ -279,6 +297,12 @@ def _stream(warehouse: Warehouse, args: Args) -> None:
     start(*streams, warehouse, args.every).awaitTermination()
 
 
+@_command("compact", _option("tables", "tables that grow by appending, such as quarantine", nargs="+"))
+def _compact(warehouse: Warehouse, args: Args) -> None:
+    """Rewrite tables of many small appends as a few large files."""
+    loads.compact(warehouse, *args.tables)
+
+
 @_command("show", _option("table", "a published table, such as file_verdicts"), _OUTPUT)
 def _show(warehouse: Warehouse, args: Args) -> None:
     """Show or copy a table of the newest version."""

@@ -6,17 +6,19 @@ after the last of them instead of paying for the same model calls again.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.text import row_text
 from cratewise.jobs import audit_log
+from cratewise.operators.ordering import largest_key
 from cratewise.questions import narration, prompts, scoring
 from cratewise.questions.governed import GovernedViews, result_id
 from cratewise.questions.models import Model
 from cratewise.questions.replies import ask_for_sql, is_accepted
-from cratewise.sources.scratch import materialize, scratch_folder
+from cratewise.sources.scratch import materialize, scratch_folder, scratch_scope
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import Snapshot, Warehouse
 
@@ -33,6 +35,22 @@ _ANSWER = (*_QUESTION, "statement", "outcome", "error", "columns", "header", "ro
 _MISS = ("run_id", "model", "eval_case", "statement", "outcome", "target", "figure", "row_count", "error")
 
 
+def new_questions(tables: Tables, texts: Sequence[str], model_name: str) -> DataFrame:
+    """Texts as questions that are asked now, numbered on from the runs that a warehouse already knows."""
+    last_run = largest_key(tables[REPLIES], "run_id") if REPLIES in tables else 0
+    numbered = tables.spark.createDataFrame(enumerate(texts, last_run + 1), "run_id bigint, question string")
+    return numbered.withColumns(
+        {"asked_at": F.current_timestamp(), "model": F.lit(model_name), "backend": F.lit("hosted")}
+    )
+
+
+def standard_tests(tables: Tables, model_name: str, repeats: int = 3) -> DataFrame:
+    """The built-in test questions with their `eval_case`, each several times because models vary."""
+    case_of = F.create_map(*(F.lit(item) for case, text in scoring.TEST_QUESTIONS.items() for item in (text, case)))
+    questions = new_questions(tables, [*scoring.TEST_QUESTIONS.values()] * repeats, model_name)
+    return questions.withColumn("eval_case", case_of[F.col("question")])
+
+
 def _not_in(tables: Tables, name: str, runs: DataFrame) -> DataFrame:
     return runs.join(tables[name], "run_id", "left_anti") if name in tables else runs
 
@@ -72,6 +90,7 @@ def _narrated(answers: DataFrame, narrator: Model | None) -> DataFrame:
     return silent.where(~answered).unionByName(narration.narrate(requests, narrator, keep=_ANSWER))
 
 
+@scratch_scope()
 def answer_questions(
     warehouse: Warehouse,
     questions: DataFrame,
@@ -99,6 +118,7 @@ def answer_questions(
     return draft.publish()
 
 
+@scratch_scope()
 def evaluate_answers(
     warehouse: Warehouse,
     questions: DataFrame,

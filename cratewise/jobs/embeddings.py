@@ -16,7 +16,7 @@ from cratewise.search.encoders import Encoder, embedded
 from cratewise.search.index import Cells, fit_cells
 from cratewise.search.neighbours import nearest_in_cells
 from cratewise.search.points import to_points
-from cratewise.sources.scratch import materialize
+from cratewise.sources.scratch import materialize, scratch_scope
 from cratewise.sources.warehouse import Snapshot, Warehouse, parts_of
 
 log = logging.getLogger(__name__)
@@ -67,6 +67,7 @@ def normalize_embeddings(warehouse: Warehouse, tolerance: float = LENGTH_TOLERAN
     return draft.publish()
 
 
+@scratch_scope()
 def cluster_products(warehouse: Warehouse, clusters: int = 32) -> Snapshot:
     """Publish each product's cluster of similar vectors, and the clusters' centres."""
     draft = warehouse.draft()
@@ -76,6 +77,7 @@ def cluster_products(warehouse: Warehouse, clusters: int = 32) -> Snapshot:
     return draft.publish()
 
 
+@scratch_scope()
 def build_index(warehouse: Warehouse, limit: int = catalogue.RESULTS) -> Snapshot:
     """Publish the product vectors filed by cell, tuned for searches that want `limit` results."""
     draft = warehouse.draft()

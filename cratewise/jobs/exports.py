@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from cratewise import schemas
 from cratewise.operators.orders import assign_workbooks, flatten
 from cratewise.sources import workbooks
-from cratewise.sources.scratch import materialize
+from cratewise.sources.scratch import materialize, scratch_scope
 from cratewise.sources.warehouse import Snapshot, Warehouse
 
 WORKBOOKS = "workbooks"
 WORKBOOK_LIST = "workbook_list"
 
 
+@scratch_scope()
 def export_workbooks(
     warehouse: Warehouse, target_lines: int = 50_000, render: Callable[[DataFrame], DataFrame] | None = None
 ) -> Snapshot:

@@ -13,7 +13,7 @@ from cratewise.operators.ordering import assign_keys, in_order, largest_key
 from cratewise.operators.relational import count_sum, union_all
 from cratewise.sources import workbooks
 from cratewise.sources.csv_files import read_csv, write_csv
-from cratewise.sources.scratch import materialize
+from cratewise.sources.scratch import materialize, scratch_scope
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import Draft, Snapshot, Warehouse, parts_of
 
@@ -152,6 +152,7 @@ def _stage_rebuild(draft: Draft, export: DataFrame) -> None:
     draft.notes["next_line_id"] = incoming.last_line_no + 1
 
 
+@scratch_scope()
 def import_orders(warehouse: Warehouse, export: DataFrame) -> Snapshot:
     """Rebuild the order and line tables from an export. A file loads all its clean rows or none."""
     draft = warehouse.draft()
@@ -159,6 +160,7 @@ def import_orders(warehouse: Warehouse, export: DataFrame) -> Snapshot:
     return draft.publish()
 
 
+@scratch_scope()
 def import_workbooks(warehouse: Warehouse, folder: str, pattern: str = "*.xlsx") -> Snapshot:
     """`import_orders` from a folder of spreadsheets. Faulty ones are reported and stop nothing."""
     draft = warehouse.draft()
@@ -192,6 +194,7 @@ def stage_merge(draft: Draft, incoming: Incoming, orders: DataFrame, parts: set[
     draft.notes["next_line_id"] = next_id + incoming.last_line_no
 
 
+@scratch_scope()
 def upsert_orders(warehouse: Warehouse, export: DataFrame) -> Snapshot:
     """Merge an export into the stored orders. An order that comes again is replaced with all its lines."""
     draft = warehouse.draft()
@@ -204,6 +207,7 @@ def upsert_orders(warehouse: Warehouse, export: DataFrame) -> Snapshot:
     return draft.publish()
 
 
+@scratch_scope()
 def append_with_new_keys(warehouse: Warehouse, export: DataFrame) -> Snapshot:
     """Append an export's orders under the warehouse's own keys, keeping its numbers as `source_order_ref`.
 

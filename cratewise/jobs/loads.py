@@ -1,4 +1,4 @@
-"""Full reloads of the dimensions and of the facts."""
+"""Whole-table loads: adopting, rebuilding and compacting."""
 
 import logging
 from functools import partial
@@ -13,6 +13,7 @@ from cratewise.jobs.imports import record_next_ids
 from cratewise.operators.ordering import assign_keys
 from cratewise.operators.quality import enforce
 from cratewise.operators.relational import resolve_name
+from cratewise.sources.scratch import scratch_scope
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -46,6 +47,7 @@ def _stage_dimension(draft: Draft, name: str, feed: DataFrame) -> None:
     draft.append(name, assign_keys(feed.withColumn("feed_id", F.col(key).cast("bigint")), key, ["feed_id"]))
 
 
+@scratch_scope()
 def load_dimensions(
     warehouse: Warehouse,
     suppliers: DataFrame,
@@ -88,3 +90,11 @@ def reload_facts(warehouse: Warehouse, source: Tables) -> Snapshot:
     record_next_ids(draft)
     log.info("facts reloaded")
     return draft.publish()
+
+
+def compact(warehouse: Warehouse, *names: str) -> Snapshot:
+    """Publish the same rows in well-sized files, for tables that have grown by many small appends."""
+    draft = warehouse.draft()
+    for name in names:
+        draft.replace(name, draft[name].hint("rebalance"))
+    return draft.publish()

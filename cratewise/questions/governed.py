@@ -35,8 +35,9 @@ _SESSION_RULES = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# What `java_method`, `reflect`, `TRANSFORM ... USING`, `input_file_name` and Hive functions resolve to.
-_HOST_ACCESS = re.compile(r"CallMethodViaReflection|TryReflect|ScriptTransformation|InputFile|\.hive\.")
+# What `java_method`, `reflect`, `TRANSFORM ... USING`, `input_file_name`, `from_protobuf` and Hive
+# functions resolve to.
+_HOST_ACCESS = re.compile(r"CallMethodViaReflection|TryReflect|ScriptTransformation|InputFile|Protobuf|\.hive\.")
 
 _STATEMENTS_PER_PAGE = 1000
 _ATTEMPTS = pa.schema(

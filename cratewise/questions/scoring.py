@@ -17,6 +17,20 @@ from cratewise.questions.replies import logged_statements
 # How far an answer may lie from the true figure.
 TOLERANCE = 0.01
 
+# A question for each gold metric, for testing a model without a table of one's own.
+TEST_QUESTIONS = {
+    "total_margin": "What margin have all sales earned together?",
+    "orange_products": "Count the different products sold that have orange in their name.",
+    "wholesale_revenue": "How much revenue has the Wholesale channel brought in?",
+    "south_margin": "What margin have customers in the South earned us?",
+    "ecommerce_products": "Count the different products that Ecommerce customers have bought.",
+    "cartons": "Add up all cartons sold.",
+    "on_time_pct": "In percent, how many of the deliveries that arrived were punctual?",
+    "excursions": "Count the deliveries on which the load got too warm.",
+    "central_delay_hours": "By how many hours are deliveries to the Central region late on average?",
+    "storage_cost": "How much has storage cost altogether?",
+}
+
 
 def _where(column: str, value: str, amount: str) -> Column:
     return F.when(F.col(column) == value, F.col(amount))

@@ -27,20 +27,17 @@ def as_search_hits(hits: DataFrame) -> DataFrame:
     return hits.withColumnsRenamed({"query_id": "search_id", "id": "product_id"})
 
 
-def _described(hits: DataFrame, products: DataFrame) -> DataFrame:
-    about = ("product_name", "category", "brand")
-    return (
-        as_search_hits(hits)
-        .join(products.select("product_id", *about), "product_id")
-        .select("search_id", "rank", "product_id", *about, "distance")
-    )
+def described(hits: DataFrame, products: DataFrame) -> DataFrame:
+    """Search hits with their products' name, category and brand."""
+    about = ("product_id", "product_name", "category", "brand")
+    return hits.join(products.select(*about), "product_id").select("search_id", "rank", *about, "distance")
 
 
 def search(searches: DataFrame, products: DataFrame, limit: int = RESULTS) -> DataFrame:
     """The exactly nearest products for each search, by their `embedding`s."""
     queries = materialize(to_points(searches, "search_id"), "queries")
     hits = materialize(nearest(queries, to_points(products, "product_id"), limit), "hits")
-    return _described(hits, products)
+    return described(as_search_hits(hits), products)
 
 
 def search_by_text(searches: DataFrame, products: DataFrame, encoder: Encoder, limit: int = RESULTS) -> DataFrame:

@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a stream piles none up."""
+    """Remove the scratch folders made inside a block or function when it ends. Frames that read them die too."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

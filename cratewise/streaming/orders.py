@@ -95,8 +95,10 @@ def unshipped_orders(
         events, part = materialize(batch, "batch"), draft.key_part("order_id")
         is_order = F.col("dispatch_day").isNull()
         parts = parts_of(events, part)
-        draft.append(DISPATCH_DAYS, events.where(~is_order).select(*sent.columns).distinct(), part)
+        draft.declare(DISPATCH_DAYS, sent.schema)
         draft.declare(UNSHIPPED, due.schema)
+        days = draft.read(DISPATCH_DAYS, parts).unionByName(events.where(~is_order).select(*sent.columns))
+        draft.replace(DISPATCH_DAYS, days.distinct(), part, parts)
         in_time_for = F.array(*(F.date_sub("dispatch_day", days) for days in range(DISPATCH_WITHIN_DAYS)))
         served = draft.read(DISPATCH_DAYS, parts).withColumn("order_date", F.explode(in_time_for))
         waiting = draft.read(UNSHIPPED, parts).unionByName(events.where(is_order).select(*due.columns))

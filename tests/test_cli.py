@@ -55,6 +55,7 @@ def test_dimensions_load_from_csv_feeds(warehouse, tmp_path):
         ("cluster-products --clusters 2", "cluster_centres"),
         ("answer {tables}/question_runs.parquet --statement-seconds 60", "answers"),
         ("evaluate {tables}/question_runs.parquet", "evaluation"),
+        ("compact query_audit", "query_audit"),
         ("migrate-audit", "query_audit"),
         ("score-breach-risk 2025-01-01", "breach_scores"),
         ("predict-delays 2025-01-01", "delay_scores"),
@@ -71,9 +72,27 @@ def test_a_command_publishes_its_table(warehouse, odd_folder, command, table):
 def test_products_are_embedded_indexed_and_searched(warehouse, odd_folder, capsys):
     assert main(["embed-products", warehouse.root, "--encoder", "spelling"]) == 0
     assert main(["build-index", warehouse.root]) == 0
-    search = ["search", warehouse.root, f"{odd_folder}/product_searches.parquet", "--encoder", "spelling"]
-    assert main([*search, "--results", "1"]) == main([*search, "--indexed"]) == 0
-    assert "ORANGE, Bitter" in capsys.readouterr().out
+    for searches in ([f"{odd_folder}/product_searches.parquet"], ["--text", "bitter orange", "--indexed"]):
+        assert main(["search", warehouse.root, *searches, "--encoder", "spelling", "--results", "1"]) == 0
+        assert "ORANGE, Bitter" in capsys.readouterr().out
+
+
+def test_a_live_model_is_asked_and_tested(warehouse, monkeypatch):
+    def canned(request):
+        # A made-up reply, in place of the endpoint's.
+        yield 200, '{"sql": "SELECT count_if(temp_excursion) AS n FROM v_delivery_performance", "answer": "Three."}'
+
+    monkeypatch.setattr("cratewise.cli.ChatEndpoint", lambda *_: canned)
+    live = ["--url", "https://model.invalid", "--model", "large"]
+    for question in ("First?", "Second?"):
+        assert main(["answer", warehouse.root, "--ask", question, *live]) == 0
+    assert main(["evaluate", warehouse.root, *live]) == 0
+
+    published = warehouse.snapshot()
+    answered = published["answers"].select("run_id", "question", "figure", "narration")
+    assert set(row_counts(answered)) == {(1, "First?", "3", "Three."), (2, "Second?", "3", "Three.")}
+    overall = published["evaluation"].where("eval_case IS NULL").first()
+    assert (overall.runs, overall.passed) == (30, 3)
 
 
 def test_a_stream_catches_up_with_its_inbox(warehouse, tmp_path, capsys):
