@@ -27,7 +27,7 @@ def refresh_monthly_sales(warehouse: Warehouse, source: Tables, new_sales: DataF
     months = None
     if new_sales is not None and MONTHLY_SALES in draft:
         months = parts_of(new_sales, month_start("order_date"))
-        source = source.using(order_headers=_within_months(source["order_headers"], months))
+        source = _within_months(source, months)
     summary = sales_by(views.sales(source), month_start("order_date"), "channel", "category")
     draft.replace(MONTHLY_SALES, summary, F.col("month_start"), months)
     draft.notes["refreshed_months"] = None if months is None else sorted(months)
@@ -35,11 +35,13 @@ def refresh_monthly_sales(warehouse: Warehouse, source: Tables, new_sales: DataF
     return draft.publish()
 
 
-def _within_months(headers: DataFrame, months: set[str]) -> DataFrame:
+def _within_months(source: Tables, months: set[str]) -> Tables:
+    """The orders of some months. The bounds on date and id are redundant, but let the scans skip files."""
     starts = [dt.date.fromisoformat(month) for month in months]
-    # The plain lower bound is redundant, but it lets the scan skip older files.
-    recent = headers.where(F.col("order_date") >= min(starts, default=dt.date.max))
-    return recent.where(month_start("order_date").isin(starts))
+    recent = source["order_headers"].where(F.col("order_date") >= min(starts, default=dt.date.max))
+    headers = recent.where(month_start("order_date").isin(starts))
+    ids = F.col("order_id").between(*headers.agg(F.min("order_id"), F.max("order_id")).first())
+    return source.using(order_headers=headers, order_lines=source["order_lines"].where(ids))
 
 
 def read_monthly_sales(snapshot: Snapshot) -> DataFrame:

@@ -25,7 +25,9 @@ _FEATURE_SLOTS = 1 << 15
 _LONGEST_TRIP_HOURS = 48
 _LONGEST_DELAY_HOURS = 240
 
-# Optimizers differ in their last digits from run to run; scores are rounded to hide that.
+# The last digits of a fit depend on the order of summing. Up to this many weighted rows are summed in
+# a fixed order, and for more the rounding of scores hides the difference.
+_ROWS_IN_FIXED_ORDER = 200_000
 _PLACES = 6
 _SURE = 10.0**-_PLACES
 
@@ -57,10 +59,12 @@ def split(deliveries: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFr
 
 def _fit(cells: DataFrame, features: tuple[str, ...], learner: Estimator, prior: float) -> PipelineModel | None:
     """Fit on weighted rows. The penalty is worth a fixed `prior` of evidence, so it fades as data grows."""
-    cells = materialize(cells.sortWithinPartitions(*cells.columns), "training")
-    shipments = cells.agg(F.sum("weight")).first()[0]
-    if not shipments:
+    cells = materialize(cells, "training")
+    rows, shipments = cells.agg(F.count("*"), F.sum("weight")).first()
+    if not rows:
         return None
+    if rows <= _ROWS_IN_FIXED_ORDER:
+        cells = cells.coalesce(1).sortWithinPartitions(*cells.columns)
     learner.setParams(weightCol="weight", regParam=prior / shipments, standardization=False, tol=1e-5)
     hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features")
     return Pipeline(stages=[hasher, learner]).fit(cells)

@@ -68,6 +68,7 @@ def _gaps_to_answers(kinds: list[np.ndarray], points: DataFrame, centres: np.nda
     trials = np.concatenate(kinds)
     packed = pa.table({"id": np.arange(len(trials)), "vector": [row.tobytes() for row in trials.astype(np.float32)]})
     answers = nearest(points.sparkSession.createDataFrame(packed), points, limit).select("query_id", "id")
+    # There are `limit` answers for each of a few hundred trials, however many points there are.
     found = points.join(F.broadcast(answers), "id").select("query_id", "vector").toArrow()
     trial = found["query_id"].to_numpy()
     needed = kmeans.gaps(trials, centres)[trial, kmeans.nearest_centre(unit_vectors(found), centres)]

@@ -23,6 +23,8 @@ from cratewise.sources.files import Folder
 from cratewise.sources.scratch import scratch_folder
 from cratewise.sources.tables import Segment, StoredTable, Tables
 
+MAX_PARTS = 65_536
+
 _PART = "table_part"
 _NEIGHBOUR_BITS = 20
 
@@ -200,7 +202,10 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any]) ->
 
 def parts_of(rows: DataFrame, part_by: Column) -> set[str]:
     """The parts that rows belong to. `part_by` must have few values, as a month or a `key_part` has."""
-    return {row[0] for row in rows.select(part_by.cast("string")).distinct().collect()}
+    found = rows.select(part_by.cast("string")).distinct().orderBy(1).take(MAX_PARTS + 1)
+    if len(found) > MAX_PARTS:
+        raise ValueError(f"a table may have at most {MAX_PARTS} parts")
+    return {part for (part,) in found}
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
