@@ -30,6 +30,7 @@ RESULTS = "results"
 EVALUATION = "evaluation"
 MISSES = "evaluation_misses"
 
+_FEW_QUESTIONS = 3
 _QUESTION = ("run_id", "asked_at", "question", "model")
 _ANSWER = (*_QUESTION, "statement", "outcome", "error", "columns", "header", "row_count", "figure", "result_folder")
 _MISS = ("run_id", "model", "eval_case", "statement", "outcome", "target", "figure", "row_count", "error")
@@ -103,7 +104,7 @@ def answer_questions(
     The table `answers` gets each run's `outcome` (`no_statement`, `refused`, `failed` or `answered`),
     and for an answered one the folder with its whole result. A narrator's failure costs only the words.
     """
-    governed = GovernedViews(warehouse.snapshot(), statement_seconds)
+    governed = GovernedViews(warehouse.snapshot(), statement_seconds, precompute=questions.count() > _FEW_QUESTIONS)
     generate_sql(warehouse, questions, model, prompts.live_prompt(governed.views))
 
     draft = warehouse.draft()

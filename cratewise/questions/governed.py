@@ -27,6 +27,7 @@ from cratewise.operators import views
 from cratewise.sources.files import Folder
 from cratewise.sources.scratch import materialize, scratch_folder
 from cratewise.sources.tables import Tables
+from cratewise.sources.warehouse import Warehouse
 
 _SESSION_RULES = {
     "spark.sql.runSQLOnFiles": "false",
@@ -39,6 +40,7 @@ _SESSION_RULES = {
 # functions resolve to.
 _HOST_ACCESS = re.compile(r"CallMethodViaReflection|TryReflect|ScriptTransformation|InputFile|Protobuf|\.hive\.")
 
+_ERROR_CONDITION = re.compile(r"\[[A-Z][A-Z_.]+\]")
 _STATEMENTS_PER_PAGE = 1000
 _ATTEMPTS = pa.schema(
     [("result_id", pa.string()), ("statement", pa.string()), ("columns", pa.list_(pa.string())), ("error", pa.string())]
@@ -64,22 +66,21 @@ class Results(NamedTuple):
 
 
 class GovernedViews:
-    """The reporting views, computed once and shown to a session of their own."""
+    """The reporting views over stored tables, shown to a session of their own.
 
-    def __init__(self, tables: Tables, time_limit_seconds: float | None = None):
+    With `precompute` each view is written down once, so that many statements share its joins. For only a
+    few statements it is cheaper that each joins just the columns it needs.
+    """
+
+    def __init__(self, tables: Tables, time_limit_seconds: float | None = None, precompute: bool = True):
         self.spark = tables.spark
         self._time_limit = time_limit_seconds
         self._session = _restricted_session(self.spark)
-        folder = scratch_folder(self.spark, "views")
-
-        def store(name: str) -> DataFrame:
-            view, path = views.BUILDERS[name](tables), f"{folder}/{name}"
-            view.write.parquet(path)
-            self._session.read.schema(view.schema).parquet(path).createTempView(name)
-            return self.spark.read.schema(view.schema).parquet(path)
-
-        stored = together(self.spark, *(partial(store, name) for name in views.BUILDERS))
-        self.views = dict(zip(views.BUILDERS, stored))
+        if precompute:
+            tables = _precomputed(tables)
+        self.views = _views_of(tables)
+        for name, view in _views_of(Tables(self._session, tables.stored, tables.notes)).items():
+            view.createTempView(name)
 
     def query(self, statement: str) -> DataFrame:
         """A SELECT's lazy result. Raises `AccessDenied`, or Spark's own error, before anything has run."""
@@ -102,10 +103,9 @@ class GovernedViews:
         waiting = statements.select(result_id(), "statement").distinct().toLocalIterator()
         while page := list(islice(waiting, _STATEMENTS_PER_PAGE)):
             attempts = together(self.spark, *(partial(self._attempt, *row, rows_folder) for row in page))
-            self.spark.createDataFrame(pa.Table.from_pylist(attempts, _ATTEMPTS)).coalesce(1).write.parquet(
-                attempts_folder, mode="append"
-            )
-        rows = read_results(self.spark, rows_folder)
+            logged = self.spark.createDataFrame(pa.Table.from_pylist(attempts, _ATTEMPTS))
+            logged.write.parquet(attempts_folder, mode="append")
+        rows = self.spark.read.schema(_ROWS_DDL).parquet(rows_folder)
         sizes = rows.groupBy("result_id").agg(F.count("*").alias("size"), F.max("first_number").alias("number"))
         ran = F.col("error").isNull()
         outcomes = (
@@ -125,11 +125,15 @@ class GovernedViews:
         attempt = {"result_id": identifier, "statement": statement}
         try:
             result = self.query(statement)
+        except (AccessDenied, PySparkException, Py4JJavaError) as refusal:
+            return attempt | {"error": str(refusal).strip().partition("\n")[0]}
+        try:
             with self._deadline():
                 _as_text_rows(result).write.parquet(f"{folder}/result_id={identifier}")
-        except (AccessDenied, PySparkException, Py4JJavaError) as failure:
-            reason = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
-            return attempt | {"error": reason.strip().partition("\n")[0]}
+        except (PySparkException, Py4JJavaError) as failure:
+            # The full message may quote cells, which must not end up in the audit log.
+            condition = _ERROR_CONDITION.search(str(failure))
+            return attempt | {"error": f"failed while running: {condition[0] if condition else 'see the Spark log'}"}
         return attempt | {"columns": result.columns}
 
     @contextmanager
@@ -158,11 +162,6 @@ def result_id() -> Column:
     return F.sha2("statement", 256).alias("result_id")
 
 
-def read_results(spark: SparkSession, folder: str) -> DataFrame:
-    """The result rows that `run_all` wrote to a folder."""
-    return spark.read.schema(_ROWS_DDL).parquet(folder)
-
-
 def result_listing(results: Results) -> DataFrame:
     """Every result row as text beside its statement, and one row for each empty or failed statement."""
     ran = F.col("error").isNull()
@@ -176,6 +175,16 @@ def result_listing(results: Results) -> DataFrame:
     )
 
 
+def _precomputed(tables: Tables) -> Tables:
+    stored = Warehouse(tables.spark, scratch_folder(tables.spark, "views")).draft()
+    stored.append_all(views.all_views(tables))
+    return stored
+
+
+def _views_of(tables: Tables) -> dict[str, DataFrame]:
+    return {name: tables[name] if name in tables else build(tables) for name, build in views.BUILDERS.items()}
+
+
 def _restricted_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's tuning but none of its temporary views or functions."""
     session = spark.newSession()

@@ -50,7 +50,8 @@ class Folder:
         finally:
             stream.close()
         if self.holds(name) or not self._fs.rename(pending, self._entry(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+            failure = FileExistsError if self.holds(name) else OSError
+            raise failure(f"cannot create {self.uri}/{name}")
 
     def _entry(self, name: str):
         return self._path_class(self._location, name)

@@ -2,13 +2,15 @@
 
 Every write goes to a new folder under `data/<table>/`. It reaches readers only when a numbered
 manifest under `versions/` names it, so a job that stops halfway changes nothing for them. Nothing is
-overwritten or deleted. One job writes to a warehouse at a time; a second one fails when it publishes.
+overwritten or deleted. Jobs that change different tables may run at the same time.
 """
 
 import datetime as dt
 import json
+import threading
 import uuid
 from collections.abc import Collection, Mapping
+from contextlib import suppress
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -27,6 +29,11 @@ MAX_PARTS = 65_536
 
 _PART = "table_part"
 _NEIGHBOUR_BITS = 20
+_PUBLISHING = threading.Lock()
+
+
+class ConflictError(RuntimeError):
+    """Another job changed the same table first. Running the job again builds on that change."""
 
 
 class Snapshot(Tables):
@@ -51,6 +58,10 @@ class Snapshot(Tables):
 class Draft(Snapshot):
     """The next version in the making. It reads its own staged writes, so they can be checked first."""
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.warehouse, base.version, base.stored, base.notes)
+        self._base = base
+
     def declare(self, name: str, schema: StructType) -> None:
         """Set a table's layout. Stored files stay as they are and read null for columns they lack."""
         self.stored[name] = StoredTable(schema, self.stored[name].segments if name in self else ())
@@ -97,10 +108,15 @@ class Draft(Snapshot):
         return folder
 
     def publish(self) -> Snapshot:
-        """Switch readers to everything staged here, in one step."""
-        published = Snapshot(self.warehouse, self.version + 1, self.stored, self.notes)
-        self.warehouse.record(published)
-        return published
+        """Switch readers to everything staged here in one step, on top of what others published meanwhile."""
+        while True:
+            with _PUBLISHING, suppress(FileExistsError):
+                newest = self.warehouse.snapshot()
+                stored = _merged(self._base.stored, self.stored, newest.stored)
+                notes = _merged(self._base.notes, self.notes, newest.notes)
+                published = Snapshot(self.warehouse, newest.version + 1, stored, notes)
+                self.warehouse.record(published)
+                return published
 
     def _write(self, name: str, rows: DataFrame, part_by: Column | None) -> tuple[Segment, ...]:
         path = self.warehouse.new_folder(name)
@@ -162,8 +178,7 @@ class Warehouse:
 
     def draft(self) -> Draft:
         """Start the next version from the newest one."""
-        base = self.snapshot()
-        return Draft(self, base.version, base.stored, base.notes)
+        return Draft(self.snapshot())
 
     def new_folder(self, name: str) -> str:
         """An unused path for one write to a table or set of files."""
@@ -189,6 +204,13 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _merged(base: dict, ours: dict, theirs: dict) -> dict:
+    changed = {name: value for name, value in ours.items() if name not in base or value != base[name]}
+    if clashes := [name for name in changed if theirs.get(name) != base.get(name)]:
+        raise ConflictError(f"changed by another job meanwhile: {', '.join(clashes)}")
+    return theirs | changed
+
+
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any]) -> DataFrame:
     """Bring rows into a layout. An absent column takes its default or null; null values stay null."""
     present = set(rows.columns)

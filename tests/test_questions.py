@@ -47,9 +47,9 @@ def star(folder_of) -> str:
     return folder_of(**STAR)
 
 
-@pytest.fixture
-def governed(spark, star) -> GovernedViews:
-    return GovernedViews(open_tables(spark, star))
+@pytest.fixture(params=["precomputed", "lazy"])
+def governed(spark, star, request) -> GovernedViews:
+    return GovernedViews(open_tables(spark, star), precompute=request.param == "precomputed")
 
 
 def statements(spark, *texts: str):
@@ -106,6 +106,11 @@ def test_results_are_listed_and_failures_stop_nothing(spark, star, tmp_path):
     assert (spark.conf.getAll, spark.catalog.listTables()) == (settings, visible)
 
 
+def test_an_error_quotes_no_cell(spark, governed, tmp_path):
+    results = governed.run_all(statements(spark, "SELECT product_name::int FROM v_storage_cost"), str(tmp_path))
+    assert results.outcomes.first().error == "failed while running: [CAST_INVALID_INPUT]"
+
+
 def test_a_runaway_statement_is_cancelled(spark, star, tmp_path):
     slow = "SELECT max(hash(id)) AS n FROM range(0, 20000000000, 1, 1)"
     results = GovernedViews(open_tables(spark, star), 3).run_all(statements(spark, slow, TOTAL), str(tmp_path))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cratewise.plans.definitions import sql_for
 from cratewise.plans.listing import PLANS
 from tests.comparison import assert_matches_sql
-from tests.rows import read_rows, write_tables
+from tests.rows import export_row, read_rows, write_tables
 from tests.sessions import NO_BROADCAST, configured
 
 AS_IF_LARGE = NO_BROADCAST | {
@@ -33,6 +33,8 @@ def skewed_folder(spark, medium_folder, tmp_path_factory) -> str:
         for offset, column in enumerate(columns):
             for row in tables[name][offset::3]:
                 row[column] = tables[name][0][column]
+    sound = export_row("zz", 0, product=tables["products"][0]["product_name"])
+    tables["accounting_export"] += [sound | {"source_row": n} for n in range(len(tables["accounting_export"]) // 2)]
     single_files, folder = write_tables(tmp_path_factory.mktemp("hot"), **tables), tmp_path_factory.mktemp("split")
     for name in tables:
         spark.read.parquet(f"{single_files}/{name}.parquet").repartition(6).write.parquet(f"{folder}/{name}.parquet")
@@ -64,6 +66,12 @@ def test_hot_keys_are_split_and_results_stay_whole(spark, skewed_folder, capsys,
     assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_text(result, capsys))) >= hot_joins
 
 
+@pytest.mark.parametrize("name", ["import_orders", "upsert_orders", "append_with_new_keys"])
+def test_loads_are_whole_when_one_order_of_one_file_is_a_third_of_the_export(spark, skewed_folder, name):
+    with configured(spark, AS_IF_LARGE):
+        assert_matches_sql(PLANS[name](spark, skewed_folder), skewed_folder, sql_for(name))
+
+
 @pytest.mark.parametrize(
     "name",
     ["clean_export_rows", "check_export_files", "sales_margin_view", "product_day_stock", "join_fanout", "screen_sql"],

@@ -14,7 +14,7 @@ from cratewise.operators.orders import with_line_totals
 from cratewise.plans.definitions import sql_for
 from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 from cratewise.streaming import logistics, orders, questions
-from cratewise.streaming.sink import arrivals
+from cratewise.streaming.sink import arrivals, replay
 from tests.comparison import assert_matches_sql, row_counts
 from tests.rows import arrow_table, audit_record, delivery, export_row, header, instant, read_rows
 
@@ -113,6 +113,19 @@ def test_each_run_is_routed_once(after_two_crashes, medium_folder):
         assert_matches_sql(published[table], medium_folder, routed)
 
 
+def test_streams_share_a_warehouse(small_folder, warehouse_from):
+    warehouse = warehouse_from(small_folder)
+    tables = warehouse.snapshot()
+    running = [
+        orders.daily_margin(replay(tables, "order_lines"), warehouse),
+        logistics.stock_levels(replay(tables, "storage_costs"), warehouse),
+    ]
+    for query in running:
+        query.awaitTermination()
+    assert_matches_sql(warehouse.snapshot()[orders.DAILY_MARGIN], small_folder, sql_for("stream_daily_margin"))
+    assert_matches_sql(warehouse.snapshot()[logistics.STOCK_LEVELS], small_folder, sql_for("stream_stock_levels"))
+
+
 def test_an_older_file_that_arrives_late_corrects_nothing(odd_folder, warehouse_from, tmp_path):
     feed = Feed(warehouse_from(odd_folder), tmp_path, orders.import_orders, ("accounting_export",))
     for file, lines, expected in (("b", 2, {("b",): 2}), ("a", 3, {("b",): 2}), ("c", 1, {("c",): 1})):

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratewise import schemas
+from cratewise.concurrency import together
 from cratewise.sources import scratch
 from cratewise.sources.csv_files import read_csv, write_csv
 from cratewise.sources.files import arrow_location
-from cratewise.sources.warehouse import Warehouse, open_tables, parts_of
+from cratewise.sources.warehouse import ConflictError, Warehouse, open_tables, parts_of
 from tests.comparison import assert_same_rows
 from tests.rows import records
 
@@ -43,13 +44,17 @@ def test_staged_tables_appear_together_and_old_versions_stay_readable(spark, war
     assert ids(earlier["a"]) == ids(warehouse.snapshot(1)["a"]) == [0, 1]
 
 
-def test_the_second_of_two_writers_fails(warehouse):
-    one, other = warehouse.draft(), warehouse.draft()
-    one.notes["by"], other.notes["by"] = "one", "other"
-    one.publish()
-    with pytest.raises(FileExistsError):
-        other.publish()
-    assert warehouse.snapshot().notes["by"] == "one"
+def test_writers_of_different_tables_all_publish_but_not_two_of_the_same(spark, warehouse):
+    drafts = {name: warehouse.draft() for name in "abcdef"}
+    rival = warehouse.draft()
+    rival.replace("a", spark.range(5))
+    for name, draft in drafts.items():
+        draft.replace(name, spark.range(1))
+
+    together(spark, *(draft.publish for draft in drafts.values()))
+    with pytest.raises(ConflictError, match="meanwhile: a"):
+        rival.publish()
+    assert {name: ids(warehouse.snapshot()[name]) for name in drafts} == dict.fromkeys(drafts, [0])
 
 
 def test_the_newest_version_is_found_at_any_length_of_history(warehouse):
