@@ -1,75 +1,67 @@
-"""The streaming jobs, each run over a whole table until it has caught up."""
+"""The streaming jobs, each run over whole tables until it has caught up."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cratewise.operators.orders import with_line_totals
-from cratewise.sources.warehouse import open_tables, scratch_warehouse
+from cratewise.sources.warehouse import Snapshot, open_tables, scratch_warehouse
 from cratewise.streaming import logistics, orders, questions
 from cratewise.streaming.sink import replay
 
 
+def _caught_up(
+    spark: SparkSession, folder: str, job: Callable[..., StreamingQuery], *streamed: str, static: Sequence[str] = ()
+) -> Snapshot:
+    tables = open_tables(spark, folder)
+    warehouse = scratch_warehouse(tables, *static)
+    job(*(replay(tables, name) for name in streamed), warehouse).awaitTermination()
+    return warehouse.snapshot()
+
+
 def stream_import_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order that the continuous import ends up with, and the totals of its lines."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables, "products", "customers")
-    orders.import_orders(replay(tables, "accounting_export"), warehouse).awaitTermination()
-    return with_line_totals(warehouse.snapshot()).select(
+    imported = _caught_up(spark, folder, orders.import_orders, "accounting_export", static=["products", "customers"])
+    return with_line_totals(imported).select(
         "order_id", "source_file", "customer_id", "order_date", "line_count", "cartons", "revenue"
     )
 
 
 def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's clean and rejected export rows."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables, "products")
-    orders.count_rejects(replay(tables, "accounting_export"), warehouse).awaitTermination()
-    return warehouse.snapshot()[orders.REJECT_COUNTS]
+    counted = _caught_up(spark, folder, orders.count_rejects, "accounting_export", static=["products"])
+    return counted[orders.REJECT_COUNTS]
 
 
 def stream_daily_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and margin by day, channel and category."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables, "order_headers", "customers", "products")
-    orders.daily_margin(replay(tables, "order_lines"), warehouse).awaitTermination()
-    return warehouse.snapshot()[orders.DAILY_MARGIN]
+    static = ["order_headers", "customers", "products"]
+    return _caught_up(spark, folder, orders.daily_margin, "order_lines", static=static)[orders.DAILY_MARGIN]
 
 
 def stream_unshipped_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that were not dispatched within two days."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables)
-    orders.unshipped_orders(replay(tables, "order_headers"), replay(tables, "deliveries"), warehouse).awaitTermination()
-    return warehouse.snapshot()[orders.UNSHIPPED]
+    return _caught_up(spark, folder, orders.unshipped_orders, "order_headers", "deliveries")[orders.UNSHIPPED]
 
 
 def stream_delivery_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Lateness and breaches on each route over rolling seven-day windows."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables)
-    logistics.route_windows(replay(tables, "deliveries"), warehouse).awaitTermination()
-    return warehouse.snapshot()[logistics.ROUTE_WINDOWS]
+    return _caught_up(spark, folder, logistics.route_windows, "deliveries")[logistics.ROUTE_WINDOWS]
 
 
 def stream_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's latest stock level and its storage cost so far."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables, "products")
-    logistics.stock_levels(replay(tables, "storage_costs"), warehouse).awaitTermination()
-    return warehouse.snapshot()[logistics.STOCK_LEVELS]
+    counted = _caught_up(spark, folder, logistics.stock_levels, "storage_costs", static=["products"])
+    return counted[logistics.STOCK_LEVELS]
 
 
 def stream_screen_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Every run once, accepted or refused, with its verdict."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables)
-    questions.screen_questions(replay(tables, "question_runs"), warehouse).awaitTermination()
-    routed = warehouse.snapshot()
+    routed = _caught_up(spark, folder, questions.screen_questions, "question_runs")
     return routed[questions.ACCEPTED_RUNS].unionByName(routed[questions.REFUSED_RUNS])
 
 
 def stream_audit_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's failures, grouped into episodes that show outages."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables)
-    questions.failure_episodes(replay(tables, "query_audit"), warehouse).awaitTermination()
-    return warehouse.snapshot()[questions.FAILURE_EPISODES]
+    return _caught_up(spark, folder, questions.failure_episodes, "query_audit")[questions.FAILURE_EPISODES]

@@ -43,13 +43,18 @@ def _finding(rows: DataFrame, finding: str, evidence: Column) -> DataFrame:
     return rows.select(*_RECORD, F.lit(finding).alias("finding"), evidence.alias("evidence"))
 
 
-def guessed_values(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
-    """Filters that ask for an exact value which none of the statement's views holds."""
+def _occurring(views: Mapping[str, DataFrame], fields: set[str]) -> DataFrame:
+    """Each `field` and `value` with the views that hold it."""
     cells = union_all(
-        view.withColumn("view", F.lit(name)).unpivot("view", sorted({*_LABELS} & {*view.columns}), "field", "value")
+        view.withColumn("view", F.lit(name)).unpivot("view", columns, "field", "value")
         for name, view in views.items()
+        if (columns := sorted(fields.intersection(view.columns)))
     )
-    occurring = cells.distinct().groupBy("field", "value").agg(F.collect_list("view").alias("held_by"))
+    return cells.distinct().groupBy("field", "value").agg(F.collect_list("view").alias("held_by"))
+
+
+def guessed_values(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
+    """Filters that ask for an exact value which none of the statement's views holds."""
     literal = F.col("literal")
     suspects = (
         answers.withColumn("filter", F.explode(_all("generated_sql", _EXACT_FILTER, 0)))
@@ -57,8 +62,12 @@ def guessed_values(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFr
         .withColumn("field", F.lower(F.regexp_extract("filter", r"\A\w+", 0)))
         .withColumn("value", F.replace(literal.substr(F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'")))
     )
+    # Only the columns that some statement filters on are read from the views.
+    fields = {row.field for row in suspects.select("field").distinct().collect()}
+    if not fields:
+        return _finding(suspects.limit(0), "guessed_value", literal)
     occurs = F.arrays_overlap("held_by", _all(_code(), _VIEW, 1)).eqNullSafe(True)
-    guessed = suspects.join(splittable(occurring), ["field", "value"], "left").where(~occurs)
+    guessed = suspects.join(splittable(_occurring(views, fields)), ["field", "value"], "left").where(~occurs)
     return _finding(guessed, "guessed_value", F.format_string("no row has %s = %s", "field", literal)).distinct()
 
 
