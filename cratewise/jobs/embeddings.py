@@ -79,12 +79,12 @@ def cluster_products(warehouse: Warehouse, clusters: int = 32) -> Snapshot:
 
 @scratch_scope()
 def build_index(warehouse: Warehouse, limit: int = catalogue.RESULTS) -> Snapshot:
-    """Publish the product vectors filed by cell, tuned for searches that want `limit` results."""
+    """Publish the product vectors filed by cell, tuned for `limit` results. Rebuild it when vectors change."""
     draft = warehouse.draft()
     points = catalogue.stored_points(draft["products"])
     cells = fit_cells(points, limit, vague_queries=True)
     described = {"cell": np.arange(len(cells.centres)), "centre": list(cells.centres), "known_size": cells.known_sizes}
-    draft.replace(INDEX_POINTS, cells.route(points, limit).drop("probes"), F.col("cell"))
+    draft.replace(INDEX_POINTS, cells.route(points, limit).drop("offset", "probes"), F.col("cell"))
     draft.replace(INDEX_CELLS, draft.spark.createDataFrame(pa.table(described)).coalesce(1))
     draft.notes["index_margin"] = cells.margin
     return draft.publish()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.operators.components import connected_components
+from cratewise.operators.relational import splittable, union_all
 from cratewise.search import kmeans
 from cratewise.search.points import unit_vectors
 from cratewise.search.tiles import TILE_ROWS, compare_in_tiles
@@ -40,32 +41,55 @@ def _spanning_links(left: pa.Table, right: pa.Table, max_distance: float) -> pa.
     return pa.table({"id": ids[linked], "root": ids[parents[linked]]})
 
 
-def _link_large_scopes(points: DataFrame, scope: str, max_distance: float, cells: int, tile_rows: int) -> DataFrame:
-    """Copies are linked without comparing. The rest are split into cells, and large cells into tiles.
+def _in_cells(points: DataFrame, cells: int, half_reach: float) -> DataFrame:
+    """Route points so that any two within twice `half_reach` meet in the cell of one of them.
 
-    Of two close points in different cells, one lies within half their distance of the plane between
-    those cells. Every point visits the cells whose plane is that near, so no close pair is missed.
+    If their cells differ, one lies within `half_reach` of the plane between those cells. Every point
+    therefore probes the cells whose plane is that near.
     """
-    originals = materialize(
-        points.groupBy(scope, "fingerprint").agg(F.min("id").alias("id"), F.min("vector").alias("vector")),
-        "originals",
-    )
-    copies = points.join(originals.select(scope, "fingerprint", F.col("id").alias("root")), [scope, "fingerprint"])
-    half_reach = math.sqrt(2 * max_distance) / 2
 
     def near_planes(gaps: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        own = centres[gaps.argmin(axis=1)]
-        squared = (own * own).sum(axis=1, keepdims=True) + (centres * centres).sum(axis=1) - 2 * own @ centres.T
-        return gaps <= half_reach * np.sqrt(np.abs(squared)) + _ROUNDING_NOISE
+        return gaps <= half_reach * _distances(centres[gaps.argmin(axis=1)], centres) + _ROUNDING_NOISE
+
+    proposed = kmeans.propose(kmeans.sample_for(points, cells), cells).centres
+    # Centres this close would only cut one crowd into cells that all probe each other.
+    redundant = np.tril(_distances(proposed, proposed) < half_reach, -1).any(axis=1)
+    return materialize(kmeans.route(points, proposed[~redundant], near_planes), "routed")
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    squared = (left * left).sum(axis=1, keepdims=True) + (right * right).sum(axis=1) - 2 * left @ right.T
+    return np.sqrt(np.abs(squared))
+
+
+def _link_all(points: DataFrame, *group: str) -> DataFrame:
+    """Link each point to the lowest of its group."""
+    lowest = points.groupBy(*group).agg(F.min("id").alias("root"))
+    return points.join(splittable(lowest), list(group)).select("id", "root")
+
+
+def _link_large_scopes(points: DataFrame, scope: str, max_distance: float, cells: int, tile_rows: int) -> DataFrame:
+    """Compare within cells, and within tiles of large cells.
+
+    Two kinds of crowd are linked without any comparing: exact copies, and points so near one centre
+    that they must all be close to one another.
+    """
 
     def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _spanning_links(visitors, residents, max_distance)
 
-    centres = kmeans.propose(kmeans.sample_for(originals, cells), cells).centres
-    routed = materialize(kmeans.route(originals, centres, near_planes), "routed")
-    visits = routed.withColumn("cell", F.explode("probes"))
-    links = compare_in_tiles(visits, routed, [scope, "cell"], compare, _LINKS, tile_rows)
-    return connected_components(links.unionByName(copies.select("id", "root"))).toDF("id", "root")
+    half_reach = math.sqrt(2 * max_distance) / 2
+    originals = points.groupBy(scope, "fingerprint").agg(F.min("id").alias("id"), F.min("vector").alias("vector"))
+    routed = _in_cells(materialize(originals, "originals"), cells, half_reach)
+    central = F.col("offset") < half_reach - _ROUNDING_NOISE
+    to_visit = F.when(central, F.array_remove("probes", F.col("cell"))).otherwise(F.col("probes"))
+    visits = routed.withColumn("cell", F.explode(to_visit))
+    links = [
+        _link_all(points, scope, "fingerprint"),
+        _link_all(routed.where(central), scope, "cell"),
+        compare_in_tiles(visits, routed, [scope, "cell"], compare, _LINKS, tile_rows),
+    ]
+    return connected_components(union_all(links)).toDF("id", "root")
 
 
 def close_groups(points: DataFrame, scope: str, max_distance: float, tile_rows: int = TILE_ROWS) -> DataFrame:

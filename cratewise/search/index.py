@@ -91,7 +91,8 @@ def similar_points(points: DataFrame, limit: int, recall: float = RECALL, tile_r
     """
     copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
     filed = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= limit + 1), "filed")
-    routed = materialize(fit_cells(filed, limit + 1, False, recall).route(filed, limit + 1), "routed")
+    cells = fit_cells(filed, limit + 1, vague_queries=False, recall=recall)
+    routed = materialize(cells.route(filed, limit + 1), "routed")
     hits = nearest_by_shuffle(routed.where(F.col("copy_no") == 1), routed, limit + 1, tile_rows)
     lists = (
         hits.groupBy(F.col("query_id").alias("id"))

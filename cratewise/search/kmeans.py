@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cratewise.schemas import EMBEDDING_WIDTH, INT, extended
 from cratewise.search.points import sample_points, unit_vectors
@@ -30,7 +30,7 @@ _VECTORS_AT_ONCE = 2048
 
 
 def gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector and centre, half of what their squared distance exceeds that to the nearest centre by."""
+    """How much farther each centre is from each vector than its nearest one, in half squared distance."""
     scores = np.round(vectors @ centres.T - (centres * centres).sum(axis=1) / 2, 12)
     return scores.max(axis=1, keepdims=True) - scores
 
@@ -44,7 +44,7 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def route(
     points: DataFrame, centres: np.ndarray, probed: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Add the number of each point's nearest centre as its `cell`, and a list of cells as its `probes`.
+    """Add each point's `cell` (its nearest centre), its `offset` from that centre, and the cells it `probes`.
 
     `probed` gets the `gaps` of some points and the centres, and flags the cells that each point probes.
     """
@@ -52,14 +52,17 @@ def route(
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(pa.table(batch).to_batches(_VECTORS_AT_ONCE) for batch in batches):
-            batch_gaps = gaps(unit_vectors(batch), shared.value)
-            flags = probed(batch_gaps, shared.value)
+            vectors = unit_vectors(batch)
+            batch_gaps = gaps(vectors, shared.value)
+            cells, flags = batch_gaps.argmin(axis=1), probed(batch_gaps, shared.value)
             ends = np.concatenate([[0], flags.sum(axis=1).cumsum()]).astype(np.int32)
-            probes = pa.ListArray.from_arrays(ends, flags.nonzero()[1].astype(np.int32))
-            cells = pa.array(batch_gaps.argmin(axis=1), pa.int32())
-            yield batch.append_column("cell", cells).append_column("probes", probes)
+            yield (
+                batch.append_column("cell", pa.array(cells, pa.int32()))
+                .append_column("offset", pa.array(np.linalg.norm(vectors - shared.value[cells], axis=1)))
+                .append_column("probes", pa.ListArray.from_arrays(ends, flags.nonzero()[1].astype(np.int32)))
+            )
 
-    return points.mapInArrow(add_cells, extended(points.schema, cell=INT, probes=ArrayType(INT)))
+    return points.mapInArrow(add_cells, extended(points.schema, cell=INT, offset=DoubleType(), probes=ArrayType(INT)))
 
 
 class Clustering(NamedTuple):
@@ -104,21 +107,21 @@ def propose(sample: pa.Table, clusters: int) -> Clustering:
         labels[anchors] = np.arange(len(anchors))
         if np.array_equal(previous, labels):
             break
-        for cluster in range(len(anchors)):
-            members = np.flatnonzero(labels == cluster)
-            centres[cluster] = vectors[members].mean(axis=0)
-            anchors[cluster] = members[(vectors[members] @ centres[cluster]).argmax()]
+        for label in range(len(anchors)):
+            rows = np.flatnonzero(labels == label)
+            centres[label] = vectors[rows].mean(axis=0)
+            anchors[label] = rows[(vectors[rows] @ centres[label]).argmax()]
     return Clustering(centres, sample["fingerprint"].take(anchors).to_pylist())
 
 
 def _spread_out(vectors: np.ndarray, count: int) -> list[int]:
     """Pick rows by k-means++: each with a chance that grows with its distance from those picked so far."""
     random = np.random.default_rng(0)
-    picked, gaps = [], np.full(len(vectors), 2.0)
+    picked, odds = [], np.full(len(vectors), 2.0)
     for _ in range(count):
-        picked.append(int(random.choice(len(vectors), p=gaps / gaps.sum())))
-        gaps = np.minimum(gaps, np.maximum(1 - vectors @ vectors[picked[-1]], 1e-30))
-        gaps[picked[-1]] = 0
+        picked.append(int(random.choice(len(vectors), p=odds / odds.sum())))
+        odds = np.minimum(odds, np.maximum(1 - vectors @ vectors[picked[-1]], 1e-30))
+        odds[picked[-1]] = 0
     return picked
 
 

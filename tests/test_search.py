@@ -56,13 +56,14 @@ def recall(lists: dict, queries: dict, points: dict, exclude_self: bool = False)
 
 @pytest.fixture(scope="module")
 def hostile_folder(tmp_path_factory) -> str:
-    """Vectors without any clusters, a third that are copies of one, and a chain that leads far round."""
+    """Vectors without any clusters, many exact copies of one and near copies of another, and a long chain."""
     draw = np.random.default_rng(6)
     scattered = draw.normal(size=(300, EMBEDDING_WIDTH))
     copies = [scattered[0] * 2.0 ** (n % 5) for n in range(200)]
     near = scattered[:60] + draw.normal(size=(60, EMBEDDING_WIDTH)) * 0.33
+    crowd = scattered[1] + draw.normal(size=(120, EMBEDDING_WIDTH)) * np.linspace(0.01, 0.4, 120)[:, None]
     chain = [vector(math.cos(step * 0.3), math.sin(step * 0.3)) for step in range(19)]
-    vectors = [list(values) for values in (*scattered, *copies, *near, *chain)] + [None, vector(), [1.0]]
+    vectors = [list(values) for values in (*scattered, *copies, *near, *crowd, *chain)] + [None, vector(), [1.0]]
     ids = draw.permutation(len(vectors)) * 2**40
     searches = [*draw.normal(size=(40, EMBEDDING_WIDTH)), scattered[0], scattered[0]]
     return write_tables(
