@@ -129,13 +129,13 @@ def customer_concentration(tables: Tables) -> DataFrame:
     )
 
 
-def names_sold(sales: DataFrame, customers: DataFrame, text: str) -> DataFrame:
-    """For every channel, the different product names containing `text` that it bought.
+def names_sold(sales: DataFrame, customers: DataFrame, wanted: Column) -> DataFrame:
+    """For every channel, the different product names among its `wanted` sales.
 
     Sales are reduced to one row per name first, so a list grows with the catalogue and not with sales.
     """
     sold = (
-        sales.where(contains_ignoring_case("product_name", text))
+        sales.where(wanted)
         .groupBy("channel", "product_name")
         .agg(F.count("*").alias("line_count"))
     )

@@ -16,6 +16,10 @@ SALES = "v_sales_margin"
 DELIVERIES = "v_delivery_performance"
 STORAGE = "v_storage_cost"
 
+# Spark keeps joins in the order written. Customers beyond this size will not be broadcast, so they meet
+# the headers first, which spares the far more numerous lines one shuffle.
+SMALL_DIMENSION_BYTES = 32 << 20
+
 BASE_TABLES = ("customers", "products", *schemas.FACTS)
 
 # The columns of each view, in order. The first identifies a row.
@@ -48,14 +52,15 @@ def daily_cost() -> Column:
 
 def customer_lines(tables: Tables, any_date: bool = False) -> DataFrame:
     """Lines with their amounts, header and customer, within the calendar unless `any_date` is set."""
-    headers = tables["order_headers"]
-    return (
-        tables["order_lines"]
-        .select(*schemas.ORDER_LINES.names)
-        .join(headers if any_date else headers.where(tables.calendar.covers("order_date")), "order_id")
-        .join(tables["customers"].select("customer_id", "channel", "region", "city"), "customer_id")
-        .withColumns(line_amounts())
-    )
+    lines, headers = tables["order_lines"].select(*schemas.ORDER_LINES.names), tables["order_headers"]
+    customers = tables["customers"].select("customer_id", "channel", "region", "city")
+    if not any_date:
+        headers = headers.where(tables.calendar.covers("order_date"))
+    if tables.stored_bytes("customers") <= SMALL_DIMENSION_BYTES:
+        joined = lines.join(headers, "order_id").join(customers, "customer_id")
+    else:
+        joined = lines.join(headers.join(customers, "customer_id"), "order_id")
+    return joined.withColumns(line_amounts())
 
 
 def with_product(facts: DataFrame, tables: Tables) -> DataFrame:

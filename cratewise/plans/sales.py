@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.calendars import Calendar
+from cratewise.functions.text import contains_ignoring_case
 from cratewise.jobs.loads import load_calendar
 from cratewise.operators import orders, sales, views
 from cratewise.operators.ordering import in_order
@@ -61,7 +62,7 @@ def search_by_substring(
 def product_names_sold(spark: SparkSession, folder: str, text: str = "orange") -> DataFrame:
     """For each channel, how many and which different products with a text in their name it bought."""
     tables = open_tables(spark, folder)
-    return sales.names_sold(views.sales(tables), tables["customers"], text)
+    return sales.names_sold(views.sales(tables), tables["customers"], contains_ignoring_case("product_name", text))
 
 
 def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether an entry of this name exists."""
         return self._fs.exists(self._entry(name))

@@ -75,6 +75,11 @@ class Tables:
         tables._frames = {**self._frames, **frames}
         return tables
 
+    def stored_bytes(self, name: str) -> int:
+        """A table's size on storage, or 0 if it is not stored."""
+        segments = self.stored[name].segments if name in self.stored else ()
+        return sum(Folder(self.spark, segment.path).size() for segment in segments)
+
     def __contains__(self, name: str) -> bool:
         return name in self.stored or name in self._frames
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from cratewise.operators import views
 from cratewise.plans.definitions import sql_for
 from cratewise.plans.listing import PLANS
 from tests.comparison import assert_matches_sql
@@ -15,6 +16,7 @@ AS_IF_LARGE = NO_BROADCAST | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 _HOT_COLUMNS = {
@@ -41,6 +43,11 @@ def skewed_folder(spark, medium_folder, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def no_dimension_is_small(monkeypatch):
+    monkeypatch.setattr(views, "SMALL_DIMENSION_BYTES", 0)
+
+
 def plan_text(result: DataFrame, capsys, mode: str = "simple") -> str:
     capsys.readouterr()
     result.explain(mode)

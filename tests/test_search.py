@@ -3,7 +3,9 @@
 import math
 import random
 import re
+import sys
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from cratewise.operators.quality import ConstraintError
 from cratewise.plans import search as plans
 from cratewise.schemas import EMBEDDING_WIDTH
 from cratewise.search import catalogue
-from cratewise.search.encoders import spelling_encoder
+from cratewise.search.encoders import SentenceEncoder, spelling_encoder
 from cratewise.search.neighbours import nearest
 from cratewise.search.points import to_points
 from cratewise.sources.warehouse import open_tables
@@ -172,6 +174,15 @@ def test_misshapen_vectors_are_never_published(odd_folder, warehouse_from, value
     assert warehouse.current_version() == 1
 
 
+def test_a_pretrained_model_is_loaded_once_and_only_when_needed(monkeypatch):
+    package = Mock()
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    encoder = SentenceEncoder("some-model")
+    package.SentenceTransformer.assert_not_called()
+    assert encoder(["a"]) is encoder(["b"]) is package.SentenceTransformer.return_value.encode.return_value
+    package.SentenceTransformer.assert_called_once_with("some-model")
+
+
 def test_vectors_from_elsewhere_replace_only_their_products(spark, folder_of, warehouse_from):
     warehouse = warehouse_from(folder_of(products=[product(1, embedding=vector(1.0)), product(2)]))
     published = embeddings.store_embeddings(warehouse, frame(spark, "products", [product(2, embedding=vector(2.0))]))

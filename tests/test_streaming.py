@@ -16,7 +16,7 @@ from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 from cratewise.streaming import logistics, orders, questions
 from cratewise.streaming.sink import arrivals, replay
 from tests.comparison import assert_matches_sql, row_counts
-from tests.rows import arrow_table, audit_record, delivery, export_row, header, instant, read_rows
+from tests.rows import arrow_table, audit_record, delivery, export_row, header, instant, read_rows, stored
 
 
 class Feed(NamedTuple):
@@ -30,7 +30,8 @@ class Feed(NamedTuple):
     def drop(self, **rows: list[dict]) -> "Feed":
         for table in self.tables:
             (folder := self.inbox / table).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(table, rows.get(table, [])), folder / f"{len(list(folder.iterdir()))}.parquet")
+            pq.write_table(arrow_table(table, rows.get(table, [])), hidden := folder / ".arriving")
+            hidden.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return self
 
     def catch_up(self) -> Snapshot:
@@ -113,6 +114,20 @@ def test_each_run_is_routed_once(after_two_crashes, medium_folder):
         assert_matches_sql(published[table], medium_folder, routed)
 
 
+def test_a_running_stream_picks_up_new_files(spark, odd_folder, warehouse_from, tmp_path):
+    warehouse = warehouse_from(odd_folder)
+    feed = Feed(warehouse, tmp_path, logistics.stock_levels, ("storage_costs",)).drop()
+    query = logistics.stock_levels(arrivals(spark, "storage_costs", f"{tmp_path}/storage_costs"), warehouse, "1 second")
+    try:
+        for count, day in enumerate(["2024-05-02", "2024-05-01"], start=1):
+            feed.drop(storage_costs=[stored(count, day)])
+            query.processAllAvailable()
+            level = warehouse.snapshot()[logistics.STOCK_LEVELS].first()
+            assert (level.last_date.day, level.pallets, level.row_count) == (2, 12, count)
+    finally:
+        query.stop()
+
+
 def test_streams_share_a_warehouse(small_folder, warehouse_from):
     warehouse = warehouse_from(small_folder)
     tables = warehouse.snapshot()
