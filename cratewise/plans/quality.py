@@ -41,8 +41,10 @@ def reconcile_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of rows in each warehouse table."""
-    return quality.row_counts(open_tables(spark, folder), (*schemas.DIMENSIONS, *schemas.FACTS, "query_audit"))
+    """The number of rows in each dimension and fact, and in the audit log once there is one."""
+    tables = open_tables(spark, folder)
+    names = (*schemas.DIMENSIONS, *schemas.FACTS, "query_audit")
+    return quality.row_counts(tables, [name for name in names if name in tables])
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

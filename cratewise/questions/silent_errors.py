@@ -97,29 +97,37 @@ def _repetition(views: Mapping[str, DataFrame], left: str, right: str, keys: lis
     )
 
 
-def inflating_joins(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
-    """Totals over a direct join of two views in which the summed view's rows really are repeated."""
-    columns_of = F.create_map(*(F.lit(item) for name in COLUMNS for item in (name, COLUMNS[name])))
-    left_columns, right_columns = columns_of[F.col("left")], columns_of[F.col("right")]
+def _columns_of(view: str) -> Column:
+    return F.create_map(*(F.lit(item) for entry in COLUMNS.items() for item in entry))[F.col(view)]
+
+
+def _direct_joins(answers: DataFrame) -> DataFrame:
+    """The records that join one view straight to another, with the `left` and `right` view and their `keys`."""
+    shared_columns = F.array_intersect(_columns_of("left"), _columns_of("right"))
     named_keys = F.concat(
         _all(F.regexp_extract(_code(), r"\busing\s*\(([^)]*)\)", 1), r"\w+", 0),
         _all(_code(), r"\b\w+\.(\w+)\s*=\s*\w+\.\1\b", 1),
     )
-    suspects = (
+    return (
         answers.where(F.col("generated_sql").rlike(r"(?i)\bjoin\b"))
         .withColumns({side: F.regexp_extract(_code(), _DIRECT_JOIN, n) for side, n in (("left", 1), ("right", 2))})
         .where(F.col("left") != F.col("right"))
-        .withColumn("keys", F.sort_array(F.array_intersect(named_keys, F.array_intersect(left_columns, right_columns))))
+        .withColumn("keys", F.sort_array(F.array_intersect(named_keys, shared_columns)))
         .where(F.array_size("keys") > 0)
     )
+
+
+def inflating_joins(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
+    """Totals over a direct join of two views in which the summed view's rows really are repeated."""
+    suspects = _direct_joins(answers)
     # Two views share at most five columns, so there are few possible joins however long the log is.
     joins = suspects.select("left", "right", "keys").distinct().collect()
     if not joins:
         return _finding(suspects.limit(0), "inflating_join", F.lit(""))
     summed = _all(_code(), _SUMMED, 1)
     times = F.greatest(
-        F.when(F.arrays_overlap(summed, F.array_append(left_columns, "*")), F.col("left_times")),
-        F.when(F.arrays_overlap(summed, right_columns), F.col("right_times")),
+        F.when(F.arrays_overlap(summed, F.array_append(_columns_of("left"), "*")), F.col("left_times")),
+        F.when(F.arrays_overlap(summed, _columns_of("right")), F.col("right_times")),
     )
     repetitions = materialize(union_all(_repetition(views, *join) for join in joins), "repetitions")
     measured = suspects.join(repetitions, ["left", "right", "keys"])

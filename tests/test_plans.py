@@ -2,12 +2,18 @@
 
 import pytest
 
+from cratewise.jobs import imports, loads
 from cratewise.plans.definitions import has_sql, sql_for
 from cratewise.plans.listing import PLANS
+from cratewise.sources.warehouse import Warehouse, open_tables
 from tests.comparison import assert_matches_sql
 
 WITH_SQL = [name for name in PLANS if has_sql(name)]
 WITHOUT_SQL = [name for name in PLANS if not has_sql(name)]
+STAR_REPORTS = [
+    *(name for name, plan in PLANS.items() if plan.__module__.endswith(("sales", "logistics", "sampling"))),
+    *("verify_load", "check_unique_keys", "check_foreign_keys", "reconcile_views", "table_row_counts", "gold_metrics"),
+]
 
 
 @pytest.mark.parametrize("tables", ["small_folder", "odd_folder", "empty_folder"])
@@ -17,6 +23,22 @@ def test_plan_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(PLANS[name](spark, folder), folder, sql_for(name))
 
 
+@pytest.fixture(scope="module")
+def loaded_warehouse(spark, small_folder, tmp_path_factory) -> str:
+    """A warehouse that the jobs have filled, so that its tables carry their extra provenance columns."""
+    tables, warehouse = open_tables(spark, small_folder), Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
+    products = tables["products"].join(tables["suppliers"], "supplier_id").drop("supplier_id")
+    loads.load_dimensions(warehouse, tables["suppliers"], products, tables["customers"])
+    loads.reload_facts(warehouse, tables)
+    imports.append_with_new_keys(warehouse, tables["accounting_export"])
+    return warehouse.root
+
+
+@pytest.mark.parametrize("name", STAR_REPORTS)
+def test_report_runs_on_a_published_warehouse(spark, loaded_warehouse, empty_folder, name):
+    assert PLANS[name](spark, loaded_warehouse).toArrow().column_names == PLANS[name](spark, empty_folder).columns
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_plan_copes_with_odd_and_empty_tables(spark, odd_folder, empty_folder, name):
     odd, empty = (PLANS[name](spark, folder).toArrow() for folder in (odd_folder, empty_folder))
