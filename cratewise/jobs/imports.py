@@ -39,14 +39,14 @@ class Incoming:
     orders: DataFrame
     last_line_no: int
 
-    def lines(self, orders: DataFrame | None = None) -> DataFrame:
-        """The lines of all or some of the orders, with a `line_no` that rises with file and sheet row."""
-        starts = (self.orders if orders is None else orders).select("order_id", "source_file", "line_offset")
+    def lines(self, orders: DataFrame, *carried: str) -> DataFrame:
+        """Some orders' lines, with their `carried` columns and a `line_no` that rises with file and sheet row."""
+        starts = orders.select("order_id", "source_file", "line_offset", *carried)
         return (
             self.rows.where(cleaning.is_clean())
             .join(starts, ["order_id", "source_file"])
             .withColumn("line_no", F.col("line_offset") + F.col("source_row"))
-            .select("line_no", *schemas.ORDER_LINES.names[1:], "source_file", "source_row")
+            .select("line_no", *schemas.ORDER_LINES.names[1:], "source_file", "source_row", *carried)
         )
 
 
@@ -147,7 +147,7 @@ def _stage_rebuild(draft: Draft, export: DataFrame) -> None:
         draft.clear(name)
     draft.notes["next_order_id"] = 1
     incoming = _take_in(draft, export)
-    lines = incoming.lines().withColumnRenamed("line_no", "order_line_id")
+    lines = incoming.lines(incoming.orders).withColumnRenamed("line_no", "order_line_id")
     draft.append_all({"order_headers": incoming.orders, "order_lines": lines})
     draft.notes["next_line_id"] = incoming.last_line_no + 1
 
@@ -218,17 +218,11 @@ def append_with_new_keys(warehouse: Warehouse, export: DataFrame) -> Snapshot:
     last_line = largest_key(draft["order_lines"], "order_line_id")
     incoming = _take_in(draft, export)
     draft.add_columns("order_headers", source_order_ref=schemas.BIGINT)
-    as_foreign = {"order_id": "source_order_ref"}
-    seen = draft["order_headers"].select("source_order_ref")
-    unseen = incoming.orders.withColumnsRenamed(as_foreign).join(seen, "source_order_ref", "left_anti")
-    headers = assign_keys(unseen, "order_id", ["source_order_ref"], after=last_order)
-    lines = (
-        incoming.lines()
-        .withColumnsRenamed(as_foreign)
-        .join(headers.select("source_order_ref", "order_id"), "source_order_ref")
-    )
-    lines = assign_keys(lines, "order_line_id", ["line_no"], after=last_line)
-    draft.append_all({"order_headers": headers, "order_lines": lines})
+    seen = draft["order_headers"].select(F.col("source_order_ref").alias("order_id"))
+    headers = assign_keys(incoming.orders.join(seen, "order_id", "left_anti"), "new_id", ["order_id"], after=last_order)
+    lines = assign_keys(incoming.lines(headers, "new_id"), "order_line_id", ["line_no"], after=last_line)
+    rekeyed = {"source_order_ref": F.col("order_id"), "order_id": F.col("new_id")}
+    draft.append_all({"order_headers": headers.withColumns(rekeyed), "order_lines": lines.withColumns(rekeyed)})
     record_next_ids(draft)
     return draft.publish()
 

@@ -49,8 +49,8 @@ class Cells(NamedTuple):
 def fit_cells(points: DataFrame, limit: int, vague_queries: bool, recall: float = RECALL) -> Cells:
     """Cells for stored points, with the margin that finds a `recall` share of the `limit` nearest.
 
-    The trials are points themselves. With `vague_queries` the margin must also serve blends of two
-    points and points drowned in noise, which is what broad and off-topic searches look like.
+    The trials are points themselves. With `vague_queries` the margin must also serve blends of
+    points and mere noise, which is what broad and off-topic searches look like.
     """
     count = int(np.clip(points.count() // _CELL_ROWS, _MIN_CELLS, kmeans.MAX_CLUSTERS))
     sample = kmeans.sample_for(points, count)
@@ -68,7 +68,7 @@ def _gaps_to_answers(kinds: list[np.ndarray], points: DataFrame, centres: np.nda
     trials = np.concatenate(kinds)
     packed = pa.table({"id": np.arange(len(trials)), "vector": [row.tobytes() for row in trials.astype(np.float32)]})
     answers = nearest(points.sparkSession.createDataFrame(packed), points, limit).select("query_id", "id")
-    # There are `limit` answers for each of a few hundred trials, however many points there are.
+    # There are `limit` answers for each of a fixed number of trials, however many points there are.
     found = points.join(F.broadcast(answers), "id").select("query_id", "vector").toArrow()
     trial = found["query_id"].to_numpy()
     needed = kmeans.gaps(trials, centres)[trial, kmeans.nearest_centre(unit_vectors(found), centres)]
@@ -80,8 +80,9 @@ def _trial_queries(vectors: np.ndarray, vague: bool) -> list[np.ndarray]:
         return [vectors]
     random = np.random.default_rng(0)
     own, other = vectors[random.integers(len(vectors), size=(2, _TRIALS))]
-    noise = to_unit(random.normal(size=own.shape)) * np.linspace(0, 8, _TRIALS)[:, None]
-    return [own, to_unit(own + 0.9 * other), to_unit(own + noise)]
+    noise = to_unit(random.normal(size=own.shape))
+    blend, faint, generic = own + 0.9 * other, own + 3 * noise, vectors.mean(axis=0) + 0.2 * noise
+    return [own, noise, to_unit(blend), to_unit(faint), to_unit(generic)]
 
 
 def similar_points(points: DataFrame, limit: int, recall: float = RECALL, tile_rows: int = TILE_ROWS) -> DataFrame:

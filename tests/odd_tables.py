@@ -111,7 +111,7 @@ _EXPORT = [
     export_row("b", 13, HUGE_ID, customer_id=HUGE_ID, product="a a ros", unit_price="0.005"),
     export_row("é resent", 4, customer_id=None, qty_cartons="11"),
     export_row("é resent", 5, customer_id=2, qty_cartons="11"),
-    export_row("é resent", 6, 101, product=""),
+    export_row("é resent", 6, 101, product="", order_date="10/10/1582"),
     export_row("é resent, two dates", 4),
     export_row("é resent, two dates", 5, order_date="2024-03-16"),
     export_row("Two customers", 4, 104, customer_id=0),
