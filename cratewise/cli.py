@@ -171,6 +171,12 @@ def _refresh_sales(warehouse: Warehouse, args: Args) -> None:
     summaries.refresh_monthly_sales(warehouse, tables, new_sales)
 
 
+@_command("join-facts")
+def _join_facts(warehouse: Warehouse, _: Args) -> None:
+    """Store the facts joined to their dimensions, so that views and reports need not join them."""
+    summaries.store_joined_facts(warehouse)
+
+
 @_command("export-workbooks", _option("--messy", "mix the formats as clerks do", action="store_true"))
 def _export_workbooks(warehouse: Warehouse, args: Args) -> None:
     """Write all order lines as monthly spreadsheets, and print their folder."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.text import row_text
 from cratewise.jobs import audit_log
+from cratewise.jobs.summaries import with_joined_facts
 from cratewise.operators.ordering import largest_key
 from cratewise.questions import narration, prompts, scoring
 from cratewise.questions.governed import GovernedViews, result_id
@@ -30,7 +31,9 @@ RESULTS = "results"
 EVALUATION = "evaluation"
 MISSES = "evaluation_misses"
 
+# So few statements are cheaper with their own narrow joins than with a shared wide copy.
 _FEW_QUESTIONS = 3
+
 _QUESTION = ("run_id", "asked_at", "question", "model")
 _ANSWER = (*_QUESTION, "statement", "outcome", "error", "columns", "header", "row_count", "figure", "result_folder")
 _MISS = ("run_id", "model", "eval_case", "statement", "outcome", "target", "figure", "row_count", "error")
@@ -104,7 +107,10 @@ def answer_questions(
     The table `answers` gets each run's `outcome` (`no_statement`, `refused`, `failed` or `answered`),
     and for an answered one the folder with its whole result. A narrator's failure costs only the words.
     """
-    governed = GovernedViews(warehouse.snapshot(), statement_seconds, precompute=questions.count() > _FEW_QUESTIONS)
+    tables = warehouse.snapshot()
+    if questions.count() > _FEW_QUESTIONS:
+        tables = with_joined_facts(tables)
+    governed = GovernedViews(tables, statement_seconds)
     generate_sql(warehouse, questions, model, prompts.live_prompt(governed.views))
 
     draft = warehouse.draft()
@@ -133,7 +139,7 @@ def evaluate_answers(
     nothing is audited or narrated.
     """
     draft = warehouse.draft()
-    governed = GovernedViews(draft, statement_seconds)
+    governed = GovernedViews(with_joined_facts(draft), statement_seconds)
     targets = materialize(scoring.gold_metrics(governed.views).toDF("eval_case", "target"), "targets")
     tests = questions.join(targets, "eval_case", "left_semi").distinct()
     replies = ask_for_sql(tests, model, prompts.live_prompt(governed.views), keep=("run_id", "model", "eval_case"))

@@ -56,7 +56,7 @@ def join_fanout(sales: DataFrame, storage: DataFrame, on: str = "product_name",
 
 def product_net_margin(tables: Tables) -> DataFrame:
     """Each product's monthly margin after storage cost, and its running total over the months."""
-    sold = views.customer_lines(tables).select("product_id", month_start("order_date"), "qty_cartons", "margin")
+    sold = views.dated_lines(tables).select("product_id", month_start("order_date"), "qty_cartons", "margin")
     stored = views.dated_storage(tables).select("product_id", month_start("cost_date"), "daily_cost")
     months_so_far = Window.partitionBy("product_id").orderBy("month_start")
     return (
@@ -83,9 +83,10 @@ def supplier_scorecard(tables: Tables) -> DataFrame:
         .agg(F.max("temp_excursion").alias("breached"), F.max(late).alias("late"))
     )
     headers = splittable(tables["order_headers"].join(troubled, "order_id", "left"))
+    sold = views.dated_lines(tables.using(order_headers=headers), "breached", "late")
     facts = [
         tables["products"].select("supplier_id", "product_id"),
-        views.sales(tables.using(order_headers=headers)).select("supplier_id", "revenue", "margin", "breached", "late"),
+        views.with_product(sold, tables).select("supplier_id", "revenue", "margin", "breached", "late"),
         views.storage(tables).select("supplier_id", "daily_cost"),
     ]
     sums = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.json_text import json_string
 from cratewise.functions.text import table_text
 from cratewise.jobs import answers
+from cratewise.jobs.summaries import with_joined_facts
 from cratewise.operators import audit, views
 from cratewise.operators.relational import required
 from cratewise.questions import narration, prompts, scoring
@@ -56,7 +57,8 @@ def run_governed_sql(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     replies = tables["question_runs"].select("sql_reply").distinct()
     accepted = logged_statements(replies).where(is_accepted())
-    return result_listing(GovernedViews(tables).run_all(accepted, scratch_folder(spark, "results")))
+    governed = GovernedViews(with_joined_facts(tables))
+    return result_listing(governed.run_all(accepted, scratch_folder(spark, "results")))
 
 
 def answer_questions(

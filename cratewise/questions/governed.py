@@ -27,7 +27,6 @@ from cratewise.operators import views
 from cratewise.sources.files import Folder
 from cratewise.sources.scratch import materialize, scratch_folder
 from cratewise.sources.tables import Tables
-from cratewise.sources.warehouse import Warehouse
 
 _SESSION_RULES = {
     "spark.sql.runSQLOnFiles": "false",
@@ -66,20 +65,14 @@ class Results(NamedTuple):
 
 
 class GovernedViews:
-    """The reporting views over stored tables, shown to a session of their own.
+    """The reporting views over stored tables, shown to a session of their own."""
 
-    With `precompute` each view is written down once, so that many statements share its joins. For only a
-    few statements it is cheaper that each joins just the columns it needs.
-    """
-
-    def __init__(self, tables: Tables, time_limit_seconds: float | None = None, precompute: bool = True):
+    def __init__(self, tables: Tables, time_limit_seconds: float | None = None):
         self.spark = tables.spark
         self._time_limit = time_limit_seconds
         self._session = _restricted_session(self.spark)
-        if precompute:
-            tables = _precomputed(tables)
-        self.views = _views_of(tables)
-        for name, view in _views_of(Tables(self._session, tables.stored, tables.notes)).items():
+        self.views = views.all_views(tables)
+        for name, view in views.all_views(Tables(self._session, tables.stored, tables.notes)).items():
             view.createTempView(name)
 
     def query(self, statement: str) -> DataFrame:
@@ -175,16 +168,6 @@ def result_listing(results: Results) -> DataFrame:
     )
 
 
-def _precomputed(tables: Tables) -> Tables:
-    stored = Warehouse(tables.spark, scratch_folder(tables.spark, "views")).draft()
-    stored.append_all(views.all_views(tables))
-    return stored
-
-
-def _views_of(tables: Tables) -> dict[str, DataFrame]:
-    return {name: tables[name] if name in tables else build(tables) for name, build in views.BUILDERS.items()}
-
-
 def _restricted_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's tuning but none of its temporary views or functions."""
     session = spark.newSession()

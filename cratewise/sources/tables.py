@@ -1,5 +1,7 @@
 """A fixed set of named tables, each a list of folders read with a declared schema."""
 
+import hashlib
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -80,6 +82,11 @@ class Tables:
         segments = self.stored[name].segments if name in self.stored else ()
         return sum(Folder(self.spark, segment.path).size() for segment in segments)
 
+    def state_of(self, *names: str) -> str:
+        """A digest that changes whenever one of these tables does. A supplied frame is never the same twice."""
+        paths = [uuid.uuid4() if name in self._frames else self.stored[name].segments for name in names]
+        return hashlib.sha256(repr(paths).encode()).hexdigest()
+
     def __contains__(self, name: str) -> bool:
         return name in self.stored or name in self._frames
 

@@ -55,6 +55,7 @@ def test_dimensions_load_from_csv_feeds(warehouse, tmp_path):
         ("cluster-products --clusters 2", "cluster_centres"),
         ("answer {tables}/question_runs.parquet --statement-seconds 60", "answers"),
         ("evaluate {tables}/question_runs.parquet", "evaluation"),
+        ("join-facts", "joined_sales"),
         ("compact query_audit", "query_audit"),
         ("migrate-audit", "query_audit"),
         ("score-breach-risk 2025-01-01", "breach_scores"),

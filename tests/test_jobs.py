@@ -152,6 +152,24 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_unwritten(small_fold
         assert sorted(segment.part for segment in after - before) == ["2025-10-01", "2025-11-01", "2025-12-01"]
 
 
+def test_stored_joins_serve_the_views_until_a_source_changes(odd_folder, warehouse_from):
+    def served_from_copies(tables) -> set[str]:
+        found = views.all_views(tables)
+        return {name for name in found if all("/joined_" in file for file in found[name].inputFiles())}
+
+    warehouse = warehouse_from(odd_folder)
+    plain, joined = warehouse.snapshot(), summaries.store_joined_facts(warehouse)
+    for build in views.BUILDERS.values():
+        assert_same_rows(build(joined), build(plain))
+    assert served_from_copies(joined) == set(views.BUILDERS)
+    assert served_from_copies(joined.using(products=plain["products"])) == {views.DELIVERIES}
+
+    assert served_from_copies(imports.import_orders(warehouse, plain["accounting_export"])) == {views.STORAGE}
+    again = summaries.store_joined_facts(warehouse)
+    assert served_from_copies(again) == set(views.BUILDERS)
+    assert again.stored["joined_storage"] == joined.stored["joined_storage"]
+
+
 def test_the_audit_log_migrates_once_and_rolls_back(odd_folder, warehouse_from):
     warehouse = warehouse_from(odd_folder)
     history = warehouse.snapshot()[audit_log.LOG]

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 
 from cratewise import schemas
 from cratewise.jobs import answers, audit_log
+from cratewise.jobs.summaries import with_joined_facts
 from cratewise.operators import views
 from cratewise.plans import audit as audit_plans
 from cratewise.plans import questions as plans
@@ -47,9 +48,10 @@ def star(folder_of) -> str:
     return folder_of(**STAR)
 
 
-@pytest.fixture(params=["precomputed", "lazy"])
+@pytest.fixture(params=["joined in advance", "joined on demand"])
 def governed(spark, star, request) -> GovernedViews:
-    return GovernedViews(open_tables(spark, star), precompute=request.param == "precomputed")
+    tables = open_tables(spark, star)
+    return GovernedViews(with_joined_facts(tables) if request.param == "joined in advance" else tables)
 
 
 def statements(spark, *texts: str):
