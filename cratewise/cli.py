@@ -90,6 +90,12 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(50, truncate=100)
 
 
+def _stored_questions(spark: SparkSession, args: Args) -> DataFrame:
+    """The table of questions, credited to the model that will really answer them."""
+    questions = _read(spark, args.questions, "question_runs")
+    return questions.withColumn("model", F.lit(args.model)) if args.url else questions
+
+
 def _live_model(args: Args) -> Model | None:
     if not (args.url or args.questions):
         raise ValueError("give the --url of a model, or a table of questions with recorded responses")
@@ -240,7 +246,7 @@ def _answer(warehouse: Warehouse, args: Args) -> None:
     """Answer, narrate and audit a table of questions."""
     live = _live_model(args)
     if args.questions:
-        questions = _read(warehouse.spark, args.questions, "question_runs")
+        questions = _stored_questions(warehouse.spark, args)
     else:
         questions = answers.new_questions(warehouse.snapshot(), args.ask, args.model)
     published = answers.answer_questions(
@@ -254,7 +260,7 @@ def _evaluate(warehouse: Warehouse, args: Args) -> None:
     """Score a model on questions with an eval_case, by default the built-in ones. A low score is no failure."""
     model = _live_model(args) or RECORDED_SQL
     if args.questions:
-        questions = _read(warehouse.spark, args.questions, "question_runs")
+        questions = _stored_questions(warehouse.spark, args)
     else:
         questions = answers.standard_tests(warehouse.snapshot(), args.model)
     published = answers.evaluate_answers(warehouse, questions, model, statement_seconds=args.statement_seconds)

@@ -86,8 +86,13 @@ def uncovered_orders(tables: Tables) -> DataFrame:
     )
 
 
-def load_report(tables: Tables) -> DataFrame:
-    """The one-row check after a load. Headers and lines are matched by one aggregation, without a join."""
+def _load_counts() -> list[Column]:
+    names = ("order_count", "imported_orders", "dates_missing", "line_count", "null_money")
+    return [count_sum(name).alias(name) for name in names]
+
+
+def _counts_per_order_id(tables: Tables) -> DataFrame:
+    """Headers and lines are matched by one aggregation, which finds the strays of both without a join."""
     headers = tables["order_headers"].select(
         "order_id",
         F.lit(1).alias("order_count"),
@@ -100,22 +105,20 @@ def load_report(tables: Tables) -> DataFrame:
         (F.col("unit_price").isNull() | F.col("unit_cost").isNull()).cast("int").alias("null_money"),
         views.line_amounts()["margin"].alias("margin"),
     )
-    counts = [
-        count_sum(name).alias(name)
-        for name in ("order_count", "imported_orders", "dates_missing", "line_count", "null_money")
-    ]
-    per_order = (
-        union_all([headers, lines])
-        .groupBy("order_id")
-        .agg(*counts, F.min("margin").alias("least"), F.sum("margin").alias("sum"), F.count("margin").alias("priced"))
-    )
-    report = per_order.agg(
-        *counts,
+    margins = [F.min("margin").alias("least"), F.sum("margin").alias("sum"), F.count("margin").alias("priced")]
+    return union_all([headers, lines]).groupBy("order_id").agg(*_load_counts(), *margins)
+
+
+def load_report(tables: Tables) -> DataFrame:
+    """The one-row check after a load, which has `passed` if nothing is amiss."""
+    totals = _counts_per_order_id(tables).agg(
+        *_load_counts(),
         count_sum(F.when(F.col("order_count") == 0, F.col("line_count"))).alias("orphan_lines"),
         count_sum(F.when(F.col("line_count") == 0, F.col("order_count"))).alias("empty_orders"),
         F.min("least").alias("min_margin"),
         ratio(F.sum("sum"), F.sum("priced"), 2).cast("decimal(24,2)").alias("avg_margin"),
-    ).select(
+    )
+    report = totals.select(
         "order_count",
         "imported_orders",
         "line_count",

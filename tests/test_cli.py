@@ -78,7 +78,7 @@ def test_products_are_embedded_indexed_and_searched(warehouse, odd_folder, capsy
         assert "ORANGE, Bitter" in capsys.readouterr().out
 
 
-def test_a_live_model_is_asked_and_tested(warehouse, monkeypatch):
+def test_a_live_model_is_asked_and_tested(warehouse, odd_folder, monkeypatch):
     def canned(request):
         # A made-up reply, in place of the endpoint's.
         yield 200, '{"sql": "SELECT count_if(temp_excursion) AS n FROM v_delivery_performance", "answer": "Three."}'
@@ -95,6 +95,9 @@ def test_a_live_model_is_asked_and_tested(warehouse, monkeypatch):
     overall = published["evaluation"].where("eval_case IS NULL").first()
     assert (overall.runs, overall.passed) == (30, 3)
 
+    assert main(["evaluate", warehouse.root, f"{odd_folder}/question_runs.parquet", *live[:-1], "newcomer"]) == 0
+    assert {row.model for row in warehouse.snapshot()["evaluation"].collect()} == {"newcomer"}
+
 
 def test_a_stream_catches_up_with_its_inbox(warehouse, tmp_path, capsys):
     warehouse.snapshot()["storage_costs"].repartition(2).write.parquet(str(tmp_path / "inbox" / "storage_costs"))
