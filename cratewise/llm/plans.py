@@ -7,12 +7,25 @@ The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality), `
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.llm import near_duplicates, packing, repeats
-from cratewise.llm.corpus import read_table
+from cratewise.llm import (
+    decontamination,
+    languages,
+    licenses,
+    line_rules,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_model,
+    repeats,
+    warc,
+)
+from cratewise.llm.corpus import is_held_out, read_table
+from cratewise.sources.scratch import materialize, scratch_folder
 
+QUALITY_THRESHOLD = 0.7
 SEQUENCE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "bucket", "batch")
 
 
@@ -47,3 +60,82 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word statistics, its failing lines by rule, and whether enough is left to keep it."""
+    cleaned = line_rules.clean_lines(read_table(spark, folder, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    by_fault = (f"n_{fault}_lines" for fault in line_rules.FAULTS)
+    return cleaned.select("doc_id", *counts, "base_failed", "kept", "lost_chars", "n_lines", *by_fault)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels outside the held-out fold."""
+    return read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, and whether its label was held out from learning."""
+    statistics = materialize(quality_model.document_statistics(read_table(spark, folder, "documents")), "statistics")
+    model = quality_model.fit_quality_model(statistics, training_labels(spark, folder))
+    scored = statistics.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("statistics")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families whose notices each document carries."""
+    model = licenses.fit_license_model(licenses.standard_examples(spark))
+    return licenses.scan_licenses(read_table(spark, folder, "documents"), model)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items."""
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontamination.find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in scratch space, and report each page's record as it reads back."""
+    archives = scratch_folder(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    records = warc.read_archives(spark, archives).withColumn("payload_bytes", F.length("payload").cast("long"))
+    records = materialize(records.drop("path", "fields", "payload", "url"), "records")
+    resolved = warc.resolve_revisits(records, "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and mixture of languages, and whether it was held out from learning."""
+    documents, held_out = read_table(spark, folder, "documents"), is_held_out(F.col("doc_id"))
+    found = languages.identify_languages(documents, languages.fit_language_model(documents.where(~held_out)))
+    shares = F.transform("mixture", lambda part: F.format_string("%s:%.3f", part["lang"], part["share"]))
+    mixture = F.array_join(shares, ",").alias("mixture")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture)
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _spelled(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.format_string("%s:%d:%d", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data by kind, a digest of those spans, and all spans with the revealing terms."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(_spelled(_spans_of(*personal_data.KINDS)), 256).alias("base_sha256"),
+        _spelled(F.col("spans")).alias("spans"),
+    )
