@@ -4,10 +4,13 @@ import random
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.comparison import assert_same_rows
+
 SCHEMAS = {
     "documents": {
         "doc_id": pa.int64(),
@@ -27,7 +30,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c ",
     "x",
-    "Ünï ÇÖDÉ 😀 漢字 no break \x00 nul\x85next﻿",
+    "Ünï ÇÖDÉ 😀 漢字\xa0no\u2003break \x00 nul\x85next\ufeff",
     "a" * 70_000,
     "again and " * 6_000,
     "again and " * 6_000,
@@ -76,3 +79,13 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict[int, dict]:
     found = {row.pop(key): row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def assert_matches_corpus_sql(result: DataFrame, folder: str, sql: str) -> None:
+    """A result has the column names, types and rows of a statement's over the corpus tables of a folder."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        actual, expected = result.toArrow(), database.sql(sql).to_arrow_table()
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert_same_rows(actual, expected)

@@ -22,7 +22,7 @@ from tests.sessions import configured
 
 BYTE_LEVEL = str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
 WORD_LEVEL = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　|'aZ7é漢😀.", "  ", "'s", "'ll", "| |", "<|endoftext|>", "the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000|'aZ7é漢😀.", "  ", "'s", "'ll", "| |", "<|endoftext|>", "the"]
 
 
 def true_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
