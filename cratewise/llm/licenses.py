@@ -82,6 +82,9 @@ def standard_examples(spark: SparkSession, per_class: int = 300) -> DataFrame:
     def draw(place: Column, choices: Column | int) -> Column:
         return F.pmod(F.xxhash64("wording", "variant", place), choices).cast("int")
 
+    def thinned(words: Column) -> Column:
+        return F.filter(words, lambda _, place: (draw(place, 25) > 0) | (F.size(words) < 5))
+
     wordings = {name: [*granted(family.names), *family.notices * len(GRANTS)] for name, family in FAMILIES.items()}
     lone_words = sorted({word for texts in wordings.values() for text in texts for word in re.findall(r"\w+", text)})
     wordings[UNKNOWN] = [*granted(OTHER_LICENSES) * 2, *LOOKALIKES * 4, *lone_words]
@@ -92,11 +95,11 @@ def standard_examples(spark: SparkSession, per_class: int = 300) -> DataFrame:
     ]
     notices = [text for family in FAMILIES.values() for text in family.notices]
     strays = F.split(F.lit(" ".join(sorted(set(" ".join([*LOOKALIKES, *notices]).split())))), " ")
-    remaining = let(terms_of("wording"), lambda own: F.filter(own, lambda _, at: (draw(at, 25) > 0) | (F.size(own) < 5)))
     how_many = F.greatest(draw(F.lit(-1), 30) - 15, F.lit(0))
     added = F.transform(F.array_repeat(F.lit(0), how_many), lambda _, place: strays[draw(-2 - place, F.size(strays))])
+    paragraph = F.concat_ws(" ", let(terms_of("wording"), thinned), added)
     variants = _constant_table(spark, rows, family="string", wording="string", variant="int")
-    return variants.select(F.concat_ws(" ", remaining, added).alias("paragraph"), "family", "variant")
+    return variants.select(paragraph.alias("paragraph"), "family", "variant")
 
 
 def _calibration(held_out: DataFrame) -> tuple[float, float]:
