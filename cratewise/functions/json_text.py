@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SEAL, _DAMAGE = "_seal", "_damage"
+_STRING, _MARK = r'(?s)"((?:[^"\\]++|\\.)*+"?)', "~"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 
@@ -15,15 +16,15 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def json_object(text: Column, *keys: str) -> Column:
-    """A struct of the given top-level values, as variants; null unless the text is one valid JSON object.
+def json_object(text: Column, *keys: str, kind: T.DataType = T.VariantType()) -> Column:
+    """A struct of the given top-level values, read as `kind`; null unless the text is one valid JSON object.
 
     `from_json` stops after the first value and ignores what follows. The text is therefore read as the
     middle element of an array, between two copies of its own hash, which it cannot have forged.
     """
     seal = F.xxhash64(text)
     sealed = F.format_string(f'{{"items":[{{"{_SEAL}":%1$d}},%2$s,{{"{_SEAL}":%1$d}}]}}', seal, text)
-    item = T.StructType([T.StructField(key, T.VariantType()) for key in (*keys, _SEAL)])
+    item = T.StructType([T.StructField(key, kind) for key in keys]).add(_SEAL, T.VariantType())
     layout = T.StructType().add("items", T.ArrayType(item)).add(_DAMAGE, T.StringType())
 
     def unsealed(parsed: Column) -> Column:
@@ -40,5 +41,10 @@ def string_value(value: Column) -> Column:
 
 
 def json_string(text: Column, key: str) -> Column:
-    """The string under a top-level key of a JSON object (the last, if the key repeats), else null."""
-    return _once(json_object(text, key)[key], string_value)
+    """The string under a top-level key of a JSON object (the last, if the key repeats), else null.
+
+    Values are read as text, which unlike a variant allows repeated keys inside them. A mark that is first put at
+    the start of every string then tells a string from the text of any other value.
+    """
+    marked = json_object(F.regexp_replace(text, _STRING, f'"{_MARK}$1'), _MARK + key, kind=T.StringType())
+    return _once(marked[_MARK + key], lambda value: F.when(value.startswith(_MARK), F.substr(value, F.lit(2))))

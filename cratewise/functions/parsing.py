@@ -12,6 +12,7 @@ SLASH_DATE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 LONG_DATE = r"\A[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
 
 DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_NUMBER_PARTS = r"\A *[+-]?([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)"
 
 
 def parse_date(cell: Column) -> Column:
@@ -43,11 +44,21 @@ def parse_money(cell: Column) -> Column:
     return F.regexp_replace(cell, r"[^0-9.\-]+", "").try_cast(MONEY)
 
 
+def _whole_part(number: Column) -> Column:
+    """The sign and digits before the point of a `DECIMAL_NUMBER`, once its exponent has moved the point.
+
+    This is done on the text, since a double would turn 0.99999999999999999 into 1. The point moves at most
+    eleven places past the last digit, which is enough to overflow an int.
+    """
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    shift = F.least(F.coalesce(exponent.try_cast("double"), F.lit(0)), F.length(fraction) + 11)
+    digits = F.rpad(F.concat(whole, fraction), F.greatest(F.length(whole) + shift, F.lit(0)).cast("int"), "0")
+    return F.concat(F.when(F.ltrim(number).startswith("-"), "-0").otherwise("0"), digits)
+
+
 def parse_quantity(cell: Column) -> Column:
     """A decimal number cut toward zero, if that fits an int."""
-    # A closing fraction is dropped as text, since a double would turn 0.99999999999999999 into 1.
-    whole = F.regexp_replace(cell, r"\.[0-9]+ *\z", ".0")
-    return F.when(cell.rlike(r"\A[0-9]+\z"), cell.try_cast("int")).otherwise(parse_number(whole).try_cast("int"))
+    return F.when(cell.rlike(r"\A[0-9]+\z"), cell).when(cell.rlike(DECIMAL_NUMBER), _whole_part(cell)).try_cast("int")
 
 
 def parse_number(cell: Column) -> Column:

@@ -77,6 +77,7 @@ def test_quantities_are_cut_toward_zero(spark):
         ".5": 0,
         "1.25e2": 125,
         "125E-2": 1,
+        "2.99999999999999999E1": 29,
         "0.99999999999999999999": 0,
         "0e99999999999999999999": 0,
         "1e-99999999999999999999": 0,
@@ -160,6 +161,8 @@ def test_json_strings_agree_with_a_strict_parser(spark):
         '{"sql": [1], "s\\u0071l": "last"}',
         '{"SQL": "a", "sql": "b", "Sql": "c"}',
         '{"sql": "a", "x": {"k": 1, "k": 2}}',
+        '{"sql": {"a": 1, "a": 2}, "sql": "x"}',
+        '{"sql": "~", "~sql": "b"}',
         '{"sql": "a", "x": NaN}',
         '{"sql": "a"} {"sql": "b"}',
         '{"sql": "a"}, {"sql": "b"}',
