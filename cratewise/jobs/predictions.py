@@ -3,11 +3,13 @@
 import datetime as dt
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from cratewise.operators import views
 from cratewise.prediction import demand, shipments
+from cratewise.prediction.linear import LinearModel
+from cratewise.sources.files import Folder
+from cratewise.sources.scratch import scratch_scope
 from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -16,13 +18,18 @@ BREACH_MODEL, BREACH_SCORES = "breach_model", "breach_scores"
 DELAY_MODEL, DELAY_SCORES = "delay_model", "delay_scores"
 DEMAND_FORECAST = "demand_forecast"
 
+_MODEL_FILE = "model.json"
 
-def _stored(draft: Draft, name: str, model: PipelineModel | None) -> PipelineModel | None:
+
+def read_model(snapshot: Snapshot, name: str) -> LinearModel:
+    """A stored model."""
+    return LinearModel.from_json(Folder(snapshot.spark, snapshot.folder(name)).read_text(_MODEL_FILE))
+
+
+def _stored(draft: Draft, name: str, model: LinearModel) -> LinearModel:
     """Save a model and return the copy that was read back, so that scores prove the stored one."""
-    if model is None:
-        return None
-    model.save(draft.replace_folder(name))
-    return PipelineModel.load(draft.folder(name))
+    Folder(draft.spark, draft.replace_folder(name)).create_text(_MODEL_FILE, model.to_json())
+    return read_model(draft, name)
 
 
 def _report(draft: Draft, table: str, measure: str, errors: DataFrame) -> None:
@@ -31,21 +38,30 @@ def _report(draft: Draft, table: str, measure: str, errors: DataFrame) -> None:
     log.info("%s: %s %s against a baseline of %s", table, measure, report["model_error"], report["baseline_error"])
 
 
-def score_breach_risk(warehouse: Warehouse, cutoff: dt.datetime) -> Snapshot:
+@scratch_scope()
+def score_breach_risk(
+    warehouse: Warehouse, cutoff: dt.datetime, longest_trip_hours: float = shipments.LONGEST_TRIP_HOURS
+) -> Snapshot:
     """Learn from shipments dispatched before the cutoff, and publish the breach risk of later ones."""
     draft = warehouse.draft()
-    past, later = shipments.split(draft["deliveries"], cutoff)
+    past, later = shipments.split(draft["deliveries"], cutoff, longest_trip_hours)
     model = _stored(draft, BREACH_MODEL, shipments.fit_breach_model(past))
     draft.replace(BREACH_SCORES, shipments.score_breaches(model, later))
     _report(draft, BREACH_SCORES, "mean log loss", shipments.breach_log_loss(draft[BREACH_SCORES], past))
     return draft.publish()
 
 
-def predict_delays(warehouse: Warehouse, cutoff: dt.datetime) -> Snapshot:
+@scratch_scope()
+def predict_delays(
+    warehouse: Warehouse,
+    cutoff: dt.datetime,
+    longest_trip_hours: float = shipments.LONGEST_TRIP_HOURS,
+    longest_delay_hours: float = shipments.LONGEST_DELAY_HOURS,
+) -> Snapshot:
     """Learn from shipments delivered before the cutoff, and publish the expected delay of later ones."""
     draft = warehouse.draft()
-    past, later = shipments.split(draft["deliveries"], cutoff)
-    model = _stored(draft, DELAY_MODEL, shipments.fit_delay_model(past))
+    past, later = shipments.split(draft["deliveries"], cutoff, longest_trip_hours)
+    model = _stored(draft, DELAY_MODEL, shipments.fit_delay_model(past, longest_delay_hours))
     draft.replace(DELAY_SCORES, shipments.score_delays(model, later))
     _report(draft, DELAY_SCORES, "mean absolute error", shipments.delay_error(draft[DELAY_SCORES], past))
     return draft.publish()

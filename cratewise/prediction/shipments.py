@@ -2,54 +2,50 @@
 
 Both are linear models over the route, the planned length of the trip and the date. Shipments that agree
 in these are counted into one weighted row first, so the optimizer never iterates over the deliveries.
-Routes are hashed into the feature vector, which needs no list of them and gives an unseen one no effect.
 """
 
 import datetime as dt
 import math
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.numbers import clamp
 from cratewise.functions.times import MICROS_PER_HOUR, delay_hours, micros_between, utc_date
 from cratewise.operators.relational import splittable
+from cratewise.prediction import linear
+from cratewise.prediction.linear import LinearModel
 from cratewise.sources.scratch import materialize
 
-_FEATURE_SLOTS = 1 << 15
-_LONGEST_TRIP_HOURS = 48
-_LONGEST_DELAY_HOURS = 240
+LONGEST_TRIP_HOURS = 48
+LONGEST_DELAY_HOURS = 240
 
-# The last digits of a fit depend on the order of summing. Up to this many weighted rows are summed in
-# a fixed order, and for more the rounding of scores hides the difference.
-_ROWS_IN_FIXED_ORDER = 200_000
 _PLACES = 6
 _SURE = 10.0**-_PLACES
 
-_BREACH_FEATURES = ("route", "trip", "season_sin", "season_cos")
-_DELAY_FEATURES = ("route", "trip", "weekday")
+_WEEKDAYS = tuple(f"weekday_{number}" for number in range(7))
+_BREACH_FEATURES = ("trip", "season_sin", "season_cos")
+_DELAY_FEATURES = ("trip", *_WEEKDAYS)
 
 
-def split(deliveries: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def split(
+    deliveries: DataFrame, cutoff: dt.datetime, longest_trip_hours: float = LONGEST_TRIP_HOURS
+) -> tuple[DataFrame, DataFrame]:
     """Planned shipments dispatched before the cutoff, and from then on, with their features and delay.
 
-    For the earlier ones, a delay that was not yet known at the cutoff is withheld.
+    For the earlier ones, a delay that was not yet known at the cutoff is withheld. A trip counts as at most
+    `longest_trip_hours` long, so that a mistyped arrival cannot tilt a model.
     """
     day = utc_date("dispatched_at")
     season = F.month(day) * (2 * math.pi / 12)
     hours = F.round(micros_between("dispatched_at", "planned_eta") / MICROS_PER_HOUR)
     shipments = deliveries.dropna(subset=["dispatched_at", "planned_eta"]).withColumns(
         {
-            "trip": clamp(hours, 0, _LONGEST_TRIP_HOURS) / 12,
-            "weekday": F.weekday(day).cast("string"),
+            "trip": clamp(hours, 0, longest_trip_hours) / 12,
             "season_sin": F.sin(season),
             "season_cos": F.cos(season),
             "delay_hours": delay_hours(),
+            **{name: (F.weekday(day) == number).cast("double") for number, name in enumerate(_WEEKDAYS)},
         }
     )
     earlier = F.col("dispatched_at") < cutoff
@@ -57,32 +53,17 @@ def split(deliveries: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFr
     return shipments.where(earlier).withColumn("delay_hours", known_delay), shipments.where(~earlier)
 
 
-def _fit(cells: DataFrame, features: tuple[str, ...], learner: Estimator, prior: float) -> PipelineModel | None:
-    """Fit on weighted rows. The penalty is worth a fixed `prior` of evidence, so it fades as data grows."""
-    cells = materialize(cells, "training")
-    rows, shipments = cells.agg(F.count("*"), F.sum("weight")).first()
-    if not rows:
-        return None
-    if rows <= _ROWS_IN_FIXED_ORDER:
-        cells = cells.coalesce(1).sortWithinPartitions(*cells.columns)
-    learner.setParams(weightCol="weight", regParam=prior / shipments, standardization=False, tol=1e-5)
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[hasher, learner]).fit(cells)
-
-
-def fit_breach_model(past: DataFrame) -> PipelineModel | None:
-    """A logistic regression for `temp_excursion`, or None without any shipment."""
+def fit_breach_model(past: DataFrame) -> LinearModel:
+    """A logistic regression for `temp_excursion`. Without any shipment it gives even odds."""
     label = F.col("temp_excursion").cast("double").alias("label")
-    cells = past.groupBy(*_BREACH_FEATURES, label).agg(F.count("*").alias("weight"))
-    return _fit(cells, _BREACH_FEATURES, LogisticRegression(family="binomial"), prior=1.0)
+    cells = past.groupBy("route", *_BREACH_FEATURES, label).agg(F.count("*").alias("weight"))
+    return linear.fit(materialize(cells, "training"), _BREACH_FEATURES, logistic=True, penalty=1.0)
 
 
-def score_breaches(model: PipelineModel | None, shipments: DataFrame) -> DataFrame:
-    """Each shipment's `breach_probability`, strictly between 0 and 1; even odds without a model."""
-    chance = F.round(vector_to_array(F.col("probability"))[1], _PLACES) if model else F.lit(0.5)
-    return (model.transform(shipments) if model else shipments).select(
-        "delivery_id", "route", "temp_excursion", clamp(chance, _SURE, 1 - _SURE).alias("breach_probability")
-    )
+def score_breaches(model: LinearModel, shipments: DataFrame) -> DataFrame:
+    """Each shipment's `breach_probability`, strictly between 0 and 1."""
+    chance = clamp(F.round("prediction", _PLACES), _SURE, 1 - _SURE).alias("breach_probability")
+    return model.predict(shipments).select("delivery_id", "route", "temp_excursion", chance)
 
 
 def breach_log_loss(scores: DataFrame, past: DataFrame) -> DataFrame:
@@ -99,26 +80,24 @@ def breach_log_loss(scores: DataFrame, past: DataFrame) -> DataFrame:
     )
 
 
-def fit_delay_model(past: DataFrame) -> PipelineModel | None:
-    """A linear regression on median delays, which the rare very late arrival cannot drag; None without any."""
-    # Clamping bounds the number of different values that an exact percentile has to keep.
-    delay = clamp(F.col("delay_hours").cast("double"), -_LONGEST_DELAY_HOURS, _LONGEST_DELAY_HOURS)
+def fit_delay_model(past: DataFrame, longest_delay_hours: float = LONGEST_DELAY_HOURS) -> LinearModel:
+    """A linear regression on median delays, which the rare very late arrival cannot drag. Without any it gives 0.
+
+    A delay counts as at most `longest_delay_hours` either way, which bounds the values that an exact median keeps.
+    """
+    delay = clamp(F.col("delay_hours").cast("double"), -longest_delay_hours, longest_delay_hours)
     arrived = past.where(F.col("delay_hours").isNotNull())
-    usual_range = arrived.agg(F.percentile(delay, [0.02, 0.98])).first()[0]
-    if usual_range is None:
-        return None
-    cells = arrived.groupBy(*_DELAY_FEATURES).agg(
+    usual_range = arrived.agg(F.percentile(delay, [0.02, 0.98])).first()[0] or (0, 0)
+    cells = arrived.groupBy("route", *_DELAY_FEATURES).agg(
         clamp(F.median(delay), *usual_range).alias("label"), F.count("*").alias("weight")
     )
-    return _fit(cells, _DELAY_FEATURES, LinearRegression(solver="l-bfgs"), prior=5.0)
+    return linear.fit(materialize(cells, "training"), _DELAY_FEATURES, logistic=False, penalty=5.0)
 
 
-def score_delays(model: PipelineModel | None, shipments: DataFrame) -> DataFrame:
-    """Each shipment's `predicted_hours` of delay; none without a model."""
-    hours = F.round("prediction", _PLACES) if model else F.lit(0.0)
-    return (model.transform(shipments) if model else shipments).select(
-        "delivery_id", "route", "delay_hours", hours.alias("predicted_hours")
-    )
+def score_delays(model: LinearModel, shipments: DataFrame) -> DataFrame:
+    """Each shipment's `predicted_hours` of delay."""
+    hours = F.round("prediction", _PLACES).alias("predicted_hours")
+    return model.predict(shipments).select("delivery_id", "route", "delay_hours", hours)
 
 
 def delay_error(scores: DataFrame, past: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from cratewise.jobs import predictions
 from cratewise.operators import sales, views
@@ -14,8 +13,10 @@ from cratewise.plans.definitions import sql_for
 from cratewise.plans.listing import PLANS
 from cratewise.plans.predictions import TRAINING_CUTOFF
 from cratewise.prediction import shipments
+from cratewise.sources.warehouse import open_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_table, row_counts
 from tests.rows import customer, delivery, header, instant, line, product, read_rows, records
+from tests.sessions import UNCOALESCED, configured
 
 FORECAST_START = dt.date(2025, 12, 4)
 LATER = {"dispatched_at": instant("2025-07-01 00:00"), "planned_eta": instant("2025-07-01 09:00")}
@@ -88,7 +89,7 @@ def test_the_breach_model_beats_route_rates_on_later_shipments(large_folder, war
     assert sum(losses) / len(losses) == pytest.approx(report["model_error"])
     assert report["model_error"] < report["baseline_error"]
 
-    stored_model = PipelineModel.load(published.folder(predictions.BREACH_MODEL))
+    stored_model = predictions.read_model(published, predictions.BREACH_MODEL)
     _, later = shipments.split(published["deliveries"], TRAINING_CUTOFF)
     assert_same_rows(shipments.score_breaches(stored_model, later), published[predictions.BREACH_SCORES])
 
@@ -115,6 +116,14 @@ def test_what_happens_after_the_cutoff_changes_no_score(spark, small_folder, fol
     assert_same_rows(*(PLANS[plan](spark, folder).drop(outcome) for folder in (small_folder, rewritten)))
 
 
+@pytest.mark.parametrize("fit", [shipments.fit_breach_model, shipments.fit_delay_model])
+def test_a_model_is_the_same_to_the_last_digit_under_any_partitioning(spark, medium_folder, fit):
+    past, _ = shipments.split(open_tables(spark, medium_folder)["deliveries"], TRAINING_CUTOFF)
+    with configured(spark, UNCOALESCED):
+        scattered = fit(past.repartition(5))
+    assert scattered == fit(past)
+
+
 def test_scores_without_history_and_with_one_sided_history(spark, folder_of):
     unseen = delivery(9, route="New", **LATER)
     without, one_sided = folder_of(deliveries=[unseen]), folder_of(deliveries=[unseen, delivery(1), delivery(2)])
