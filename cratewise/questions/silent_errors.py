@@ -4,7 +4,7 @@ Patterns pick out suspects in the statement's text, and the views then confirm o
 patterns cover the plain forms that models write; a statement that is not flagged may still be wrong.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,53 @@ from cratewise.sources.scratch import materialize
 _RECORD = ("id", "asked_at", "model", "question", "generated_sql")
 _LABELS = ("channel", "region", "city", "category", "product_name", "brand", "route", "month_name")
 
+# The column that a question means when it asks about different things of some kind.
+_SUBJECTS = {
+    "product": "product_name",
+    "fruit": "product_name",
+    "item": "product_name",
+    "kinds": "product_name",
+    "types": "product_name",
+    "varieties": "product_name",
+    "brand": "brand",
+    "categor": "category",
+    "channel": "channel",
+    "cit": "city",
+    "order": "order_id",
+    "region": "region",
+    "route": "route",
+}
+
+# How a filter may fold a column before it compares it.
+_FOLDS = {
+    "": lambda value: value,
+    "lower": F.lower,
+    "upper": F.upper,
+    "trim": F.trim,
+    "lower trim": lambda value: F.lower(F.trim(value)),
+    "trim upper": lambda value: F.upper(F.trim(value)),
+}
+
 _LITERAL = r"'(?:[^']++|'')*+'"
 _VIEW = rf"\b({'|'.join(COLUMNS)})\b"
 _QUALIFIER = r"(?:\w+\.)?"
-_EXACT_FILTER = rf"(?i)\b({'|'.join(_LABELS)})\s*(?:=\s*{_LITERAL}|\s+in\s*\((?:\s*{_LITERAL}\s*,?)++\))"
-_ASKS_FOR_DISTINCT = r"(?i)\b(?:different|distinct|unique|kinds|types|varieties)\b"
+_LABEL = rf"{_QUALIFIER}(?:{'|'.join(_LABELS)})\b"
+_FOLDED = rf"(?:(?:lower|upper|trim)\s*\(\s*)++{_LABEL}(?:\s*\)){{1,2}}"
+_EXACT_FILTER = rf"(?i)\b(?:{_FOLDED}|{_LABEL})\s*(?:=\s*{_LITERAL}|in\s*\((?:\s*{_LITERAL}\s*,?)++\))"
+_ASKS_FOR_DISTINCT = (
+    rf"\b(?:(?:different|distinct|unique)\s+(?:\w+\s+){{0,2}}?|(?=kinds|types|varieties))({'|'.join(_SUBJECTS)})"
+)
 _COUNTS_REPEATS = (
     rf"\b(?:count|string_agg|listagg|array_agg|collect_list)\s*\(\s*{_QUALIFIER}"
-    rf"(?:\*|1|order_id|product_id|{'|'.join(_LABELS)})\s*[,)]"
+    rf"(\*|1|order_id|product_id|{'|'.join(_LABELS)})\s*[,)]"
 )
 _REMOVES_REPEATS = r"\(\s*select\s+distinct\b|\bgroup\s+by\b[^()]*\)"
-_DIRECT_JOIN = rf"{_VIEW}(?:\s+(?:as\s+)?\w+)?(?:\s+(?:inner|left|right|full|outer))*\s+join\s+{_VIEW}"
-_SUMMED = rf"\b(?:sum|avg|count)\s*\(\s*(?!distinct\b){_QUALIFIER}(\w+|\*)"
+_GROUPING = r"(?s)\bgroup\s+by\b(.*?)(?:\b(?:having|order|limit)\b|\z)"
+_JOINING = r"(?:\s*,\s*|(?:\s+(?:natural|cross|inner|left|right|full|outer))*\s+join\s+)"
+_DIRECT_JOIN = rf"{_VIEW}(?:\s+(?:as\s+)?(?!semi\b|anti\b)\w+)?{_JOINING}{_VIEW}"
+_EQUALITY = rf"\b(\w+)\s*=\s*{_QUALIFIER}(\w+)"
+_ARGUMENT = r"(?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+"
+_SUMMED = rf"\b(?:sum|avg|count)\s*\((?!\s*distinct\b)({_ARGUMENT})"
 
 
 def _code() -> Column:
@@ -43,101 +78,138 @@ def _finding(rows: DataFrame, finding: str, evidence: Column) -> DataFrame:
     return rows.select(*_RECORD, F.lit(finding).alias("finding"), evidence.alias("evidence"))
 
 
+def _lookup(table: Mapping, key: Column) -> Column:
+    return F.create_map(*(F.lit(item) for entry in table.items() for item in entry))[key]
+
+
+def _measured(suspects: DataFrame, shape: Sequence[str], measure: Callable[..., DataFrame]) -> DataFrame | None:
+    """Suspects with the one row that `measure` gives for their values of `shape`; None without suspects.
+
+    A shape consists of names of views and their columns, so there are few however long the log is.
+    """
+    kinds = dict(suspects.dtypes)
+    rows = [
+        measure(*values).withColumns({name: F.lit(value).cast(kinds[name]) for name, value in zip(shape, values)})
+        for values in suspects.select(*shape).distinct().collect()
+    ]
+    return suspects.join(materialize(union_all(rows), "evidence"), list(shape)) if rows else None
+
+
 def _occurring(views: Mapping[str, DataFrame], fields: set[str]) -> DataFrame:
-    """Each `field` and `value` with the views that hold it."""
+    """Each `field`, `fold` and folded `value` with the views that hold it."""
     cells = union_all(
-        view.withColumn("view", F.lit(name)).unpivot("view", columns, "field", "value")
+        view.withColumn("view", F.lit(name)).unpivot("view", columns, "field", "cell")
         for name, view in views.items()
         if (columns := sorted(fields.intersection(view.columns)))
     )
-    return cells.distinct().groupBy("field", "value").agg(F.collect_list("view").alias("held_by"))
+    forms = [F.struct(F.lit(name).alias("fold"), fold(F.col("cell")).alias("value")) for name, fold in _FOLDS.items()]
+    folded = cells.distinct().select("view", "field", F.inline(F.array(*forms)))
+    return folded.groupBy("field", "fold", "value").agg(F.collect_set("view").alias("held_by"))
 
 
-def guessed_values(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
+def guessed_values(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame | None:
     """Filters that ask for an exact value which none of the statement's views holds."""
-    literal = F.col("literal")
+    literal, tested = F.col("literal"), F.lower(F.regexp_extract("filter", r"(?i)\A([^=']*?)\s*(?:=|\bin\s*\()", 1))
     suspects = (
         answers.withColumn("filter", F.explode(_all("generated_sql", _EXACT_FILTER, 0)))
         .withColumn("literal", F.explode(_all("filter", _LITERAL, 0)))
-        .withColumn("field", F.lower(F.regexp_extract("filter", r"\A\w+", 0)))
+        .withColumn("field", F.regexp_extract(tested, r"(\w+)\W*\z", 1))
+        .withColumn("fold", F.array_join(F.sort_array(F.array_distinct(_all(tested, r"(\w+)\s*\(", 1))), " "))
         .withColumn("value", F.replace(literal.substr(F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'")))
+        .where(F.col("fold").isin(*_FOLDS))
     )
     # Only the columns that some statement filters on are read from the views.
     fields = {row.field for row in suspects.select("field").distinct().collect()}
     if not fields:
-        return _finding(suspects.limit(0), "guessed_value", literal)
+        return None
     occurs = F.arrays_overlap("held_by", _all(_code(), _VIEW, 1)).eqNullSafe(True)
-    guessed = suspects.join(splittable(_occurring(views, fields)), ["field", "value"], "left").where(~occurs)
-    return _finding(guessed, "guessed_value", F.format_string("no row has %s = %s", "field", literal)).distinct()
+    guessed = suspects.join(splittable(_occurring(views, fields)), ["field", "fold", "value"], "left").where(~occurs)
+    return _finding(guessed, "guessed_value", F.format_string("no row has %s = %s", tested, literal)).distinct()
 
 
-def missing_distinct(answers: DataFrame) -> DataFrame:
-    """Questions about different things whose statement counts or lists one entry for every row."""
-    call = F.regexp_extract(_code(), _COUNTS_REPEATS, 0)
-    suspects = answers.where(F.col("question").rlike(_ASKS_FOR_DISTINCT))
-    repeating = suspects.where((call != "") & ~_code().rlike(_REMOVES_REPEATS))
-    return _finding(repeating, "missing_distinct", F.format_string("%s takes in every row, repeats included", call))
+def missing_distinct(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame | None:
+    """Questions about different things whose statement counts or lists them once for every row, where they do repeat.
 
+    A statement that groups by those very things has no repeats to remove.
+    """
 
-def _repetition(views: Mapping[str, DataFrame], left: str, right: str, keys: list[str]) -> DataFrame:
-    """How many times over a join on `keys` holds the matched rows of each side, from counts per key."""
-    sides = union_all(views[name].select(*keys, F.lit(name == left).alias("is_left")) for name in (left, right))
-    lefts, rights = F.col("lefts").cast("double"), F.col("rights").cast("double")
-    return (
-        sides.groupBy(*keys)
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .where(lefts * rights > 0)
-        .select(
-            F.lit(left).alias("left"),
-            F.lit(right).alias("right"),
-            F.lit(keys).cast("array<string>").alias("keys"),
-            (F.sum(lefts * rights) / F.sum(lefts)).alias("left_times"),
-            (F.sum(lefts * rights) / F.sum(rights)).alias("right_times"),
-        )
-    )
+    def repeats(view: str, thing: str, groups: list[str]) -> DataFrame:
+        different = F.count_distinct(F.struct(thing, *groups))
+        return views[view].dropna(subset=[thing]).agg(F.count("*").alias("entries"), different.alias("different"))
 
-
-def _columns_of(view: str) -> Column:
-    return F.create_map(*(F.lit(item) for entry in COLUMNS.items() for item in entry))[F.col(view)]
+    asked = F.regexp_extract(F.lower("question"), _ASKS_FOR_DISTINCT, 1)
+    counted, grouping = F.regexp_extract(_code(), _COUNTS_REPEATS, 1), F.regexp_extract(_code(), _GROUPING, 1)
+    selected = F.regexp_replace(F.regexp_extract(_code(), r"(?s)\bselect\b(.*?)\bfrom\b", 1), rf"\({_ARGUMENT}\)", "")
+    grouped = _all(F.when(grouping.rlike(r"\b(?:all|[0-9]+)\b"), selected).otherwise(grouping), r"\w+", 0)
+    columns = _lookup(COLUMNS, F.col("view"))
+    suspects = (
+        answers.where(F.col("question").rlike(r"(?i)\b(?:different|distinct|unique|kinds|types|varieties)\b"))
+        .where((counted != "") & ~_code().rlike(_REMOVES_REPEATS))
+        .withColumn("view", F.regexp_extract(_code(), _VIEW, 1))
+        .withColumn("thing", F.when(counted.isin("*", "1"), _lookup(_SUBJECTS, asked)).otherwise(counted))
+        .withColumn("groups", F.sort_array(F.array_intersect(grouped, columns)))
+        .where(F.array_contains(F.array_except(columns, "groups"), F.col("thing")))
+    )
+    if (measured := _measured(suspects, ["view", "thing", "groups"], repeats)) is None:
+        return None
+    evidence = F.format_string("%s has %s on %d rows, but only %d differ", "view", "thing", "entries", "different")
+    return _finding(measured.where(F.col("entries") > F.col("different")), "missing_distinct", evidence)
 
 
 def _direct_joins(answers: DataFrame) -> DataFrame:
-    """The records that join one view straight to another, with the `left` and `right` view and their `keys`."""
-    shared_columns = F.array_intersect(_columns_of("left"), _columns_of("right"))
-    named_keys = F.concat(
-        _all(F.regexp_extract(_code(), r"\busing\s*\(([^)]*)\)", 1), r"\w+", 0),
-        _all(_code(), r"\b\w+\.(\w+)\s*=\s*\w+\.\1\b", 1),
-    )
+    """The records that join one view straight to another, with `left`, `right` and `keys` such as `day=date`."""
+    left, right = _lookup(COLUMNS, F.col("left")), _lookup(COLUMNS, F.col("right"))
+
+    def oriented(one: Column, other: Column) -> Column:
+        fits = F.array_contains(left, one) & F.array_contains(right, other)
+        return F.when(fits, F.concat_ws("=", one, other))
+
+    using = _all(F.regexp_extract(_code(), r"\busing\s*\(([^)]*)\)", 1), r"\w+", 0)
+    shared = F.when(_code().rlike(r"\bnatural\b"), left).otherwise(using)
+    sides = (F.concat(shared, _all(_code(), _EQUALITY, group)) for group in (1, 2))
+    keys = F.zip_with(*sides, lambda one, other: F.coalesce(oriented(one, other), oriented(other, one)))
+    joined = {side: F.regexp_extract(_code(), _DIRECT_JOIN, group) for side, group in (("left", 1), ("right", 2))}
     return (
-        answers.where(F.col("generated_sql").rlike(r"(?i)\bjoin\b"))
-        .withColumns({side: F.regexp_extract(_code(), _DIRECT_JOIN, n) for side, n in (("left", 1), ("right", 2))})
+        answers.withColumns(joined)
         .where(F.col("left") != F.col("right"))
-        .withColumn("keys", F.sort_array(F.array_intersect(named_keys, shared_columns)))
-        .where(F.array_size("keys") > 0)
+        .withColumn("keys", F.sort_array(F.array_distinct(F.array_compact(keys))))
     )
 
 
-def inflating_joins(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
+def inflating_joins(answers: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame | None:
     """Totals over a direct join of two views in which the summed view's rows really are repeated."""
-    suspects = _direct_joins(answers)
-    # Two views share at most five columns, so there are few possible joins however long the log is.
-    joins = suspects.select("left", "right", "keys").distinct().collect()
-    if not joins:
-        return _finding(suspects.limit(0), "inflating_join", F.lit(""))
-    summed = _all(_code(), _SUMMED, 1)
+
+    def repetition(left: str, right: str, keys: list[str]) -> DataFrame:
+        """How many times over the join holds the matched rows of each side, from counts per key."""
+        sides = union_all(
+            views[name].select(*(F.col(key.split("=")[side]).alias(key) for key in keys), F.lit(side).alias("side"))
+            for side, name in enumerate((left, right))
+        )
+        lefts, rights = F.col("lefts").cast("double"), F.col("rights").cast("double")
+        pairs = F.sum(lefts * rights)
+        return (
+            sides.groupBy(*keys)
+            .agg(F.count_if(F.col("side") == 0).alias("lefts"), F.count_if(F.col("side") == 1).alias("rights"))
+            .where(lefts * rights > 0)
+            .agg((pairs / F.sum(lefts)).alias("left_times"), (pairs / F.sum(rights)).alias("right_times"))
+        )
+
+    if (measured := _measured(_direct_joins(answers), ["left", "right", "keys"], repetition)) is None:
+        return None
+    summed = _all(F.array_join(_all(_code(), _SUMMED, 1), " "), r"\w+", 0)
+    counts_rows = _code().rlike(r"\bcount\s*\(\s*[*1]\s*\)")
     times = F.greatest(
-        F.when(F.arrays_overlap(summed, F.array_append(_columns_of("left"), "*")), F.col("left_times")),
-        F.when(F.arrays_overlap(summed, _columns_of("right")), F.col("right_times")),
-    )
-    repetitions = materialize(union_all(_repetition(views, *join) for join in joins), "repetitions")
-    measured = suspects.join(repetitions, ["left", "right", "keys"])
-    evidence = F.format_string(
-        "joining %s to %s on %s counts a row %.2f times on average", "left", "right", F.array_join("keys", ", "), times
+        F.when(F.arrays_overlap(summed, _lookup(COLUMNS, F.col("left"))) | counts_rows, F.col("left_times")),
+        F.when(F.arrays_overlap(summed, _lookup(COLUMNS, F.col("right"))), F.col("right_times")),
     )
+    condition = F.when(F.size("keys") > 0, F.array_join("keys", ", ")).otherwise("nothing")
+    wording = "joining %s to %s on %s counts a row %.2f times on average"
+    evidence = F.format_string(wording, "left", "right", condition, times)
     return _finding(measured.where(times > 1), "inflating_join", evidence)
 
 
 def silent_errors(log: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each successful audit record and mistake, with its `finding` and the `evidence`."""
     answers = log.where(F.col("error").isNull() & F.col("generated_sql").isNotNull()).select(*_RECORD)
-    return union_all([guessed_values(answers, views), missing_distinct(answers), inflating_joins(answers, views)])
+    findings = [find(answers, views) for find in (guessed_values, missing_distinct, inflating_joins)]
+    return union_all([_finding(answers.limit(0), "", F.lit("")), *(found for found in findings if found is not None)])
