@@ -11,12 +11,24 @@ from pyspark.sql import functions as F
 
 from cratewise import schemas
 from cratewise.calendars import Calendar
-from cratewise.jobs import answers, audit_log, embeddings, exports, imports, loads, predictions, summaries
+from cratewise.concurrency import AT_ONCE
+from cratewise.jobs import (
+    answers,
+    audit_log,
+    embeddings,
+    exports,
+    imports,
+    loads,
+    logistics,
+    predictions,
+    run_log,
+    summaries,
+)
 from cratewise.operators import sampling
 from cratewise.plans.listing import PLANS
 from cratewise.questions.models import RECORDED_SQL, ChatEndpoint, Model, plain_narrator
 from cratewise.search import catalogue
-from cratewise.search.encoders import DEFAULT_MODEL, Encoder, SentenceEncoder, embedded, spelling_encoder
+from cratewise.search.encoders import DEFAULT_MODEL, Encoder, SentenceEncoder, spelling_encoder, with_embedding
 from cratewise.session import build_session
 from cratewise.sources.warehouse import Warehouse, open_tables
 from cratewise.streaming import logistics as logistics_streams
@@ -30,6 +42,7 @@ Args = argparse.Namespace
 Option = tuple[str, dict[str, Any]]
 Action = Callable[[Warehouse, Args], object]
 
+_SHOWN_ROWS = 50
 _COMMANDS: dict[str, tuple[Action, tuple[Option, ...]]] = {}
 
 # Each streaming job, followed by the tables whose arrivals it reads.
@@ -43,6 +56,7 @@ _STREAMS = {
     "screen-questions": (question_streams.screen_questions, "question_runs"),
     "failure-episodes": (question_streams.failure_episodes, "query_audit"),
 }
+_RUNNING_TOTALS = {totals.name: totals for totals in (order_streams.REJECT_COUNTS, logistics_streams.STOCK_LEVELS)}
 
 
 def _option(name: str, help_text: str, **settings: Any) -> Option:
@@ -76,6 +90,8 @@ _MODEL = (
     _option("--model", "the model to ask for at that URL", default=""),
     _option("--key-variable", "the executors' environment variable that holds the API key"),
     _option("--statement-seconds", "cancel any statement that runs longer", type=float),
+    _option("--statements-at-once", "how many statements run side by side", type=int, default=AT_ONCE),
+    _option("--model-tasks", "how many tasks share the model calls; by default one for each core", type=int),
 )
 
 
@@ -87,7 +103,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(50, truncate=100)
+        result.show(_SHOWN_ROWS, truncate=100)
 
 
 def _stored_questions(spark: SparkSession, args: Args) -> DataFrame:
@@ -96,6 +112,19 @@ def _stored_questions(spark: SparkSession, args: Args) -> DataFrame:
     return questions.withColumn("model", F.lit(args.model)) if args.url else questions
 
 
+def _limits(args: Args) -> answers.Limits:
+    return answers.Limits(args.statement_seconds, args.statements_at_once, args.model_tasks)
+
+
+def _print_answer(warehouse: Warehouse, run_id: int, shown_rows: int = _SHOWN_ROWS) -> None:
+    answer, rows = answers.read_answer(warehouse.snapshot(), run_id)
+    for name in ("question", "outcome", "statement", "error", "narration", "row_count"):
+        if answer[name] is not None:
+            print(f"{name}: {answer[name]}")
+    if rows is not None:
+        rows.show(shown_rows, truncate=False)
+
+
 def _live_model(args: Args) -> Model | None:
     if not (args.url or args.questions):
         raise ValueError("give the --url of a model, or a table of questions with recorded responses")
@@ -140,25 +169,40 @@ def _load_calendar(warehouse: Warehouse, args: Args) -> None:
 @_command("import-orders", _EXPORT)
 def _import_orders(warehouse: Warehouse, args: Args) -> None:
     """Rebuild orders and lines from the export."""
-    imports.import_orders(warehouse, _read(warehouse.spark, args.export, "accounting_export"))
+    imports.import_orders(warehouse, _read(warehouse.spark, args.export, "accounting_export"), log.level)
 
 
 @_command("import-workbooks", _option("folder", "a folder of .xlsx exports"))
 def _import_workbooks(warehouse: Warehouse, args: Args) -> None:
     """Rebuild orders and lines from spreadsheets."""
-    imports.import_workbooks(warehouse, args.folder)
+    imports.import_workbooks(warehouse, args.folder, log_level=log.level)
 
 
 @_command("upsert-orders", _EXPORT)
 def _upsert_orders(warehouse: Warehouse, args: Args) -> None:
     """Merge the export into the stored orders."""
-    imports.upsert_orders(warehouse, _read(warehouse.spark, args.export, "accounting_export"))
+    imports.upsert_orders(warehouse, _read(warehouse.spark, args.export, "accounting_export"), log.level)
 
 
 @_command("append-orders", _EXPORT)
 def _append_orders(warehouse: Warehouse, args: Args) -> None:
     """Append the export's orders under new keys."""
-    imports.append_with_new_keys(warehouse, _read(warehouse.spark, args.export, "accounting_export"))
+    imports.append_with_new_keys(warehouse, _read(warehouse.spark, args.export, "accounting_export"), log.level)
+
+
+@_command(
+    "append-logistics", _option("deliveries", "new deliveries, as Parquet"), _option("storage", "new storage rows")
+)
+def _append_logistics(warehouse: Warehouse, args: Args) -> None:
+    """Append a batch of deliveries and storage rows under new keys, and quarantine its orphans."""
+    deliveries = _read(warehouse.spark, args.deliveries, "deliveries")
+    logistics.append_logistics(warehouse, deliveries, _read(warehouse.spark, args.storage, "storage_costs"))
+
+
+@_command("load-star-schema", _option("source", "a folder that holds the three dimensions and four facts"))
+def _load_star_schema(warehouse: Warehouse, args: Args) -> None:
+    """Replace all tables at once, and quarantine the rows whose references do not hold."""
+    loads.load_star_schema(warehouse, open_tables(warehouse.spark, args.source))
 
 
 @_command("reload-facts", _option("source", "a folder that holds the four fact tables"))
@@ -177,12 +221,6 @@ def _refresh_sales(warehouse: Warehouse, args: Args) -> None:
     summaries.refresh_monthly_sales(warehouse, tables, new_sales)
 
 
-@_command("join-facts")
-def _join_facts(warehouse: Warehouse, _: Args) -> None:
-    """Store the facts joined to their dimensions, so that views and reports need not join them."""
-    summaries.store_joined_facts(warehouse)
-
-
 @_command("export-workbooks", _option("--messy", "mix the formats as clerks do", action="store_true"))
 def _export_workbooks(warehouse: Warehouse, args: Args) -> None:
     """Write all order lines as monthly spreadsheets, and print their folder."""
@@ -190,10 +228,14 @@ def _export_workbooks(warehouse: Warehouse, args: Args) -> None:
     print(published.folder(exports.WORKBOOKS))
 
 
-@_command("embed-products", _option("--encoder", _ENCODER_HELP, type=_encoder, default=DEFAULT_MODEL))
+@_command(
+    "embed-products",
+    _option("--encoder", _ENCODER_HELP, type=_encoder, default=DEFAULT_MODEL),
+    _option("--missing", "only the products without a usable vector", action="store_true"),
+)
 def _embed_products(warehouse: Warehouse, args: Args) -> None:
-    """Encode every product's description."""
-    embeddings.embed_products(warehouse, args.encoder)
+    """Encode the products' descriptions."""
+    (embeddings.embed_missing_products if args.missing else embeddings.embed_products)(warehouse, args.encoder)
 
 
 @_command("normalize-embeddings")
@@ -233,7 +275,7 @@ def _search(warehouse: Warehouse, args: Args) -> None:
     else:
         raise ValueError("give a table of searches, or --text with --encoder")
     if args.encoder:
-        searches = searches.withColumn("embedding", embedded(F.col("query_text"), args.encoder))
+        searches = with_embedding(searches, F.col("query_text"), args.encoder)
     if args.indexed:
         hits = catalogue.described(embeddings.search_index(tables, searches, args.results), tables["products"])
     else:
@@ -249,10 +291,23 @@ def _answer(warehouse: Warehouse, args: Args) -> None:
         questions = _stored_questions(warehouse.spark, args)
     else:
         questions = answers.new_questions(warehouse.snapshot(), args.ask, args.model)
-    published = answers.answer_questions(
-        warehouse, questions, live or RECORDED_SQL, live or plain_narrator, args.statement_seconds
-    )
-    _deliver(published[answers.ANSWERS].join(questions, "run_id", "left_semi"), args.output)
+    model, narrator = live or RECORDED_SQL, live or plain_narrator
+    published = answers.answer_questions(warehouse, questions, model, narrator, _limits(args))
+    if args.questions or args.output:
+        _deliver(published[answers.ANSWERS].join(questions, "run_id", "left_semi"), args.output)
+    else:
+        for question in questions.collect():
+            _print_answer(warehouse, question["run_id"])
+
+
+@_command(
+    "show-answer",
+    _option("run_id", "the run whose answer to show", type=int),
+    _option("--rows", "how many rows to show", type=int, default=_SHOWN_ROWS),
+)
+def _show_answer(warehouse: Warehouse, args: Args) -> None:
+    """Show a run's statement, narration and stored rows, without running anything again."""
+    _print_answer(warehouse, args.run_id, args.rows)
 
 
 @_command("evaluate", *_MODEL, _OUTPUT)
@@ -263,7 +318,7 @@ def _evaluate(warehouse: Warehouse, args: Args) -> None:
         questions = _stored_questions(warehouse.spark, args)
     else:
         questions = answers.standard_tests(warehouse.snapshot(), args.model)
-    published = answers.evaluate_answers(warehouse, questions, model, statement_seconds=args.statement_seconds)
+    published = answers.evaluate_answers(warehouse, questions, model, limits=_limits(args))
     _deliver(published[answers.EVALUATION], args.output)
 
 
@@ -318,7 +373,14 @@ def _compact(warehouse: Warehouse, args: Args) -> None:
 @_command("show", _option("table", "a published table, such as file_verdicts"), _OUTPUT)
 def _show(warehouse: Warehouse, args: Args) -> None:
     """Show or copy a table of the newest version."""
-    _deliver(warehouse.snapshot()[args.table], args.output)
+    tables, totals = warehouse.snapshot(), _RUNNING_TOTALS.get(args.table)
+    _deliver(totals.read(tables) if totals else tables[args.table], args.output)
+
+
+@_command("show-log", _OUTPUT)
+def _show_log(warehouse: Warehouse, args: Args) -> None:
+    """Show the log of the imports, newest entries first."""
+    _deliver(run_log.read_log(warehouse).orderBy(F.desc("logged_at")), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:

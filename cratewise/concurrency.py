@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_AT_ONCE = 8
+AT_ONCE = 8
 
 
-def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def together(spark: SparkSession, *actions: Callable[[], Result], at_once: int = AT_ONCE) -> list[Result]:
     """Run actions side by side, under the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -27,10 +27,10 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
-def as_display_text(value: Column, data_type: T.DataType) -> Column:
-    """`as_text`, except that numbers get exactly two decimals."""
+def as_display_text(value: Column, data_type: T.DataType, places: int = 2) -> Column:
+    """`as_text`, except that numbers get exactly so many decimals."""
     if isinstance(data_type, T.NumericType):
-        return F.coalesce(value.try_cast("decimal(38,2)").cast("string"), value.cast("string"))
+        return F.coalesce(value.try_cast(T.DecimalType(38, places)).cast("string"), value.cast("string"))
     return as_text(value, data_type)
 
 

@@ -27,6 +27,11 @@ def is_well_formed(vector: Column, width: int = EMBEDDING_WIDTH) -> Column:
     return F.coalesce((F.array_size(vector) == width) & (length(vector) < math.inf), F.lit(False))
 
 
+def is_usable(vector: Column) -> Column:
+    """Whether a vector is well formed and has a direction. Never null."""
+    return is_well_formed(vector) & F.exists(vector, lambda element: element != 0)
+
+
 def divided(vector: Column, divisor: Column) -> Column:
     """Every element over one number, which is computed once for the vector."""
     divisors = F.array_repeat(divisor, F.array_size(vector))

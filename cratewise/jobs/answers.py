@@ -1,24 +1,27 @@
 """Answering a table of questions, and testing models on questions whose answers are known.
 
 A question has a `run_id`, `asked_at`, `question`, `model` and `backend`. Repeated rows count once.
-Replies, answers and audit records are each published as soon as they exist, so a restart continues
-after the last of them instead of paying for the same model calls again.
+Replies, then outcomes with their audit records, then narrated answers are each published as soon as they
+exist, so a restart continues after the last of them instead of paying for the same model calls again.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cratewise.concurrency import AT_ONCE
 from cratewise.functions.text import row_text
 from cratewise.jobs import audit_log
-from cratewise.jobs.summaries import with_joined_facts
 from cratewise.operators.ordering import largest_key
+from cratewise.operators.relational import splittable
 from cratewise.questions import narration, prompts, scoring
 from cratewise.questions.governed import GovernedViews, result_id
 from cratewise.questions.models import Model
 from cratewise.questions.replies import ask_for_sql, is_accepted
+from cratewise.questions.results import read_result
 from cratewise.sources.scratch import materialize, scratch_folder, scratch_scope
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import Snapshot, Warehouse
@@ -26,19 +29,32 @@ from cratewise.sources.warehouse import Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 REPLIES = "model_replies"
+OUTCOMES = "run_outcomes"
 ANSWERS = "answers"
 RESULTS = "results"
 EVALUATION = "evaluation"
 MISSES = "evaluation_misses"
 
-# So few statements are cheaper with their own narrow joins than with a shared wide copy.
-_FEW_QUESTIONS = 3
-
-_QUESTION = ("run_id", "asked_at", "question", "model")
-_ANSWER = (*_QUESTION, "statement", "outcome", "error", "columns", "header", "row_count", "figure", "result_folder")
+_QUESTION = ("run_id", "asked_at", "question", "model", "backend")
+_RESULT = ("columns", "column_types", "header", "row_count", "figure", "result_folder", "result_schema")
+_OUTCOME = (*_QUESTION, "statement", "outcome", "error", *_RESULT)
 _MISS = ("run_id", "model", "eval_case", "statement", "outcome", "target", "figure", "row_count", "error")
 
 
+@dataclass(frozen=True)
+class Limits:
+    """How hard a batch of questions may press on the cluster and the model.
+
+    A statement that outlasts `statement_seconds` is cancelled and counts as failed. Model calls are spread over
+    `model_tasks` tasks, by default one for each core. A narrator sees `page_rows` rows in one request.
+    """
+
+    statement_seconds: float | None = None
+    statements_at_once: int = AT_ONCE
+    model_tasks: int | None = None
+    page_rows: int = narration.PAGE_ROWS
+
+
 def new_questions(tables: Tables, texts: Sequence[str], model_name: str) -> DataFrame:
     """Texts as questions that are asked now, numbered on from the runs that a warehouse already knows."""
     last_run = largest_key(tables[REPLIES], "run_id") if REPLIES in tables else 0
@@ -59,11 +75,13 @@ def _not_in(tables: Tables, name: str, runs: DataFrame) -> DataFrame:
     return runs.join(tables[name], "run_id", "left_anti") if name in tables else runs
 
 
-def generate_sql(warehouse: Warehouse, questions: DataFrame, model: Model, system_prompt: str) -> Snapshot:
+def generate_sql(
+    warehouse: Warehouse, questions: DataFrame, model: Model, system_prompt: str, tasks: int | None = None
+) -> Snapshot:
     """Store the model's reply, with its `statement` or `error`, for each question that has none yet."""
     draft = warehouse.draft()
     unasked = _not_in(draft, REPLIES, questions.distinct())
-    draft.append(REPLIES, ask_for_sql(unasked, model, system_prompt, keep=(*_QUESTION, "backend")))
+    draft.append(REPLIES, ask_for_sql(unasked, model, system_prompt, _QUESTION, tasks))
     return draft.publish()
 
 
@@ -85,44 +103,56 @@ def _with_outcomes(replies: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _narrated(answers: DataFrame, narrator: Model | None) -> DataFrame:
+def _pending(tables: Tables, done: str, following: str) -> DataFrame | None:
+    """The runs that one table has and the next one lacks, or None if there are none."""
+    runs = _not_in(tables, following, tables[done])
+    return None if following in tables and runs.isEmpty() else runs
+
+
+def _narrated(outcomes: DataFrame, narrator: Model | None, limits: Limits) -> DataFrame:
     nothing, answered = F.lit(None).cast("string"), F.col("outcome") == "answered"
-    silent = answers.select(*_ANSWER, nothing.alias("narration_outcome"), nothing.alias("narration"))
+    silent = outcomes.withColumns({"narration_outcome": nothing, "narration": nothing})
     if narrator is None:
         return silent
-    requests = answers.where(answered).select(*_ANSWER, "backend", "result_text")
-    return silent.where(~answered).unionByName(narration.narrate(requests, narrator, keep=_ANSWER))
+    words = narration.narrate_stored(outcomes.where(answered), narrator, limits.page_rows, limits.model_tasks)
+    return silent.where(~answered).unionByName(outcomes.join(splittable(words), list(narration.SUBJECT)))
 
 
 @scratch_scope()
 def answer_questions(
-    warehouse: Warehouse,
-    questions: DataFrame,
-    model: Model,
-    narrator: Model | None = None,
-    statement_seconds: float | None = None,
+    warehouse: Warehouse, questions: DataFrame, model: Model, narrator: Model | None = None, limits: Limits = Limits()
 ) -> Snapshot:
     """Answer the questions that have no answer yet, and append one audit record for each.
 
     The table `answers` gets each run's `outcome` (`no_statement`, `refused`, `failed` or `answered`),
     and for an answered one the folder with its whole result. A narrator's failure costs only the words.
+    Statements run on the lazy views, and a step that has nothing to do reads no facts.
     """
     tables = warehouse.snapshot()
-    if questions.count() > _FEW_QUESTIONS:
-        tables = with_joined_facts(tables)
-    governed = GovernedViews(tables, statement_seconds)
-    generate_sql(warehouse, questions, model, prompts.live_prompt(governed.views))
+    governed = GovernedViews(tables, limits.statement_seconds, limits.statements_at_once)
+    if REPLIES not in tables or not _not_in(tables, REPLIES, questions).isEmpty():
+        generate_sql(warehouse, questions, model, prompts.live_prompt(governed.views), limits.model_tasks)
 
     draft = warehouse.draft()
-    replies = _not_in(draft, ANSWERS, draft[REPLIES])
-    results = governed.run_all(replies.where(is_accepted()), warehouse.new_folder(RESULTS))
-    outcomes = materialize(narration.with_result_texts(results), "outcomes") if narrator else results.outcomes
-    draft.append(ANSWERS, _narrated(_with_outcomes(replies, outcomes), narrator))
-    draft.publish()
+    if (replies := _pending(draft, REPLIES, OUTCOMES)) is not None:
+        ran = governed.run_all(replies.where(is_accepted()), warehouse.new_folder(RESULTS))
+        draft.append(OUTCOMES, _with_outcomes(replies, ran).select(*_OUTCOME))
+        audit_log.stage_records(draft, draft[OUTCOMES])
+        draft.publish()
 
     draft = warehouse.draft()
-    audit_log.stage_records(draft, draft[ANSWERS])
-    return draft.publish()
+    if (outcomes := _pending(draft, OUTCOMES, ANSWERS)) is not None:
+        draft.append(ANSWERS, _narrated(materialize(outcomes, "outcomes"), narrator, limits))
+        draft.publish()
+    return warehouse.snapshot()
+
+
+def read_answer(tables: Tables, run_id: int) -> tuple[Row, DataFrame | None]:
+    """A run's row of `answers` and, if it was answered, its stored result as a typed table."""
+    answer = tables[ANSWERS].where(F.col("run_id") == run_id).first()
+    if answer is None:
+        raise KeyError(f"there is no answer for run {run_id}")
+    return answer, read_result(tables.spark, answer) if answer["result_folder"] else None
 
 
 @scratch_scope()
@@ -131,7 +161,7 @@ def evaluate_answers(
     questions: DataFrame,
     model: Model,
     tolerance: float = scoring.TOLERANCE,
-    statement_seconds: float | None = None,
+    limits: Limits = Limits(),
 ) -> Snapshot:
     """Put the questions whose `eval_case` is a gold metric to the model, and publish pass rates and misses.
 
@@ -139,13 +169,13 @@ def evaluate_answers(
     nothing is audited or narrated.
     """
     draft = warehouse.draft()
-    governed = GovernedViews(with_joined_facts(draft), statement_seconds)
+    governed = GovernedViews(draft, limits.statement_seconds, limits.statements_at_once)
     targets = materialize(scoring.gold_metrics(governed.views).toDF("eval_case", "target"), "targets")
     tests = questions.join(targets, "eval_case", "left_semi").distinct()
-    replies = ask_for_sql(tests, model, prompts.live_prompt(governed.views), keep=("run_id", "model", "eval_case"))
-    replies = materialize(replies, "replies")
-    results = governed.run_all(replies.where(is_accepted()), scratch_folder(draft.spark, RESULTS))
-    scored = _with_outcomes(replies, results.outcomes).join(targets, "eval_case")
+    prompt, keep = prompts.live_prompt(governed.views), ("run_id", "model", "eval_case")
+    replies = materialize(ask_for_sql(tests, model, prompt, keep, limits.model_tasks), "replies")
+    ran = governed.run_all(replies.where(is_accepted()), scratch_folder(draft.spark, RESULTS))
+    scored = _with_outcomes(replies, ran).join(targets, "eval_case")
     scored = scored.withColumn("hit", scoring.hits(F.col("figure"), F.col("target"), tolerance))
     draft.replace(EVALUATION, scoring.pass_rates(scored, ["model"], ["eval_case", "target"]))
     draft.replace(MISSES, scored.where(~F.col("hit")).select(*_MISS))

@@ -3,48 +3,74 @@
 import logging
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions import vectors
 from cratewise.operators.quality import enforce
 from cratewise.operators.relational import update_by_key
-from cratewise.schemas import EMBEDDING_WIDTH
-from cratewise.search import catalogue, kmeans
-from cratewise.search.encoders import Encoder, embedded
-from cratewise.search.index import Cells, fit_cells
+from cratewise.schemas import EMBEDDING_WIDTH, TEXT
+from cratewise.search import catalogue, index, kmeans
+from cratewise.search.encoders import Encoder, encoders_of, require_one_encoder, with_embedding
 from cratewise.search.neighbours import nearest_in_cells
 from cratewise.search.points import to_points
+from cratewise.sources.layouts import Layout
 from cratewise.sources.scratch import materialize, scratch_scope
-from cratewise.sources.warehouse import Snapshot, Warehouse, parts_of
+from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
+NEWLY_EMBEDDED = "newly_embedded"
 REPAIRS = "embedding_repairs"
 CLUSTERS = "product_clusters"
 CLUSTER_CENTRES = "cluster_centres"
 INDEX_POINTS = "index_points"
-INDEX_CELLS = "index_cells"
+INDEX_SPLIT = "index_split"
 
 LENGTH_TOLERANCE = 0.001
 
+_BY_CELL = Layout("pmod(cell, 16384)", ("cell",))
+
+
+class StaleIndexError(RuntimeError):
+    """The products have changed since the index was built."""
+
 
 def embed_products(warehouse: Warehouse, encoder: Encoder) -> Snapshot:
     """Give every product the unit vector of its description. Misshapen vectors stop the publishing."""
     draft = warehouse.draft()
-    draft.replace("products", draft["products"].withColumn("embedding", embedded(catalogue.description(), encoder)))
+    draft.add_columns("products", encoder=TEXT)
+    draft.replace("products", with_embedding(draft["products"], catalogue.description(), encoder))
     enforce(draft, "products")
     log.info("embedded %d products", draft["products"].count())
     return draft.publish()
 
 
-def store_embeddings(warehouse: Warehouse, embeddings: DataFrame) -> Snapshot:
-    """Set vectors that were made elsewhere, by `product_id`. Other products keep theirs."""
+def _stage_vectors(draft: Draft, vectors_by_id: DataFrame) -> None:
+    """Check the `embedding` and `encoder` of some products, and set them by `product_id`."""
+    draft.add_columns("products", encoder=TEXT)
+    updates = vectors_by_id.select("product_id", "embedding", "encoder")
+    changed = draft["products"].drop("embedding", "encoder").join(updates, "product_id")
+    enforce(draft.using(products=changed), "products")
+    if not updates.isEmpty():
+        draft.replace("products", update_by_key(draft["products"], updates, "product_id"))
+
+
+def store_embeddings(warehouse: Warehouse, embeddings: DataFrame, encoder: str | None = None) -> Snapshot:
+    """Set vectors that the named encoder made elsewhere, by `product_id`. Other products keep theirs."""
     draft = warehouse.draft()
-    updates = embeddings.select("product_id", "embedding")
-    draft.replace("products", update_by_key(draft["products"], updates, "product_id"))
-    enforce(draft, "products")
+    _stage_vectors(draft, embeddings.withColumn("encoder", F.lit(encoder).cast(TEXT)))
+    return draft.publish()
+
+
+def embed_missing_products(warehouse: Warehouse, encoder: Encoder) -> Snapshot:
+    """Encode only the products without a usable vector, and list them in the table `newly_embedded`."""
+    draft = warehouse.draft()
+    missing = draft["products"].where(~vectors.is_usable(F.col("embedding")))
+    described = missing.select("product_id", catalogue.description())
+    draft.replace(NEWLY_EMBEDDED, with_embedding(described, F.col("product_text"), encoder))
+    _stage_vectors(draft, draft[NEWLY_EMBEDDED])
+    log.info("embedded %d products", draft[NEWLY_EMBEDDED].count())
     return draft.publish()
 
 
@@ -77,24 +103,37 @@ def cluster_products(warehouse: Warehouse, clusters: int = 32) -> Snapshot:
     return draft.publish()
 
 
+def _product_files(tables: Snapshot) -> list[str]:
+    """The folders of the product table, which change exactly when it does."""
+    return [segment.path.removeprefix(tables.warehouse.root) for segment in tables.stored["products"].segments]
+
+
 @scratch_scope()
-def build_index(warehouse: Warehouse, limit: int = catalogue.RESULTS) -> Snapshot:
-    """Publish the product vectors filed by cell, tuned for `limit` results. Rebuild it when vectors change."""
+def build_index(warehouse: Warehouse, limit: int = catalogue.RESULTS, cell_rows: int = index.CELL_ROWS) -> Snapshot:
+    """Publish the product vectors filed by cell, tuned for `limit` results. It serves until the products change."""
     draft = warehouse.draft()
     points = catalogue.stored_points(draft["products"])
-    cells = fit_cells(points, limit, vague_queries=True)
-    described = {"cell": np.arange(len(cells.centres)), "centre": list(cells.centres), "known_size": cells.known_sizes}
-    draft.replace(INDEX_POINTS, cells.route(points, limit).drop("offset", "probes"), F.col("cell"))
-    draft.replace(INDEX_CELLS, draft.spark.createDataFrame(pa.table(described)).coalesce(1))
-    draft.notes["index_margin"] = cells.margin
+    placed, levels = index.build(points, limit, vague_queries=True, cell_rows=cell_rows)
+    draft.clear(INDEX_POINTS, placed.schema)
+    draft.lay_out(INDEX_POINTS, _BY_CELL)
+    draft.append(INDEX_POINTS, placed)
+    for depth, level in enumerate(levels):
+        draft.replace(f"{INDEX_SPLIT}_{depth}", level.split)
+    draft.notes["index"] = {
+        "margins": [level.margin for level in levels],
+        "encoders": list(encoders_of(draft["products"])),
+        "products": _product_files(draft),
+    }
     return draft.publish()
 
 
 def search_index(snapshot: Snapshot, searches: DataFrame, limit: int = catalogue.RESULTS) -> DataFrame:
     """About the nearest products for each search, reading only the index cells that are probed."""
-    described = snapshot[INDEX_CELLS].toArrow().sort_by("cell")
-    centres = described["centre"].combine_chunks().flatten().to_numpy().reshape(-1, EMBEDDING_WIDTH)
-    cells = Cells(centres, described["known_size"].to_numpy(), snapshot.notes["index_margin"])
-    queries = materialize(cells.route(to_points(searches, "search_id"), limit), "queries")
-    probed = parts_of(queries.select(F.explode("probes").alias("cell")), F.col("cell"))
+    built = snapshot.notes.get("index")
+    if not built or built["products"] != _product_files(snapshot):
+        raise StaleIndexError("there is no index of the current products; build it first")
+    require_one_encoder(encoders_of(searches).union(built["encoders"]))
+    levels = [index.Level(snapshot[f"{INDEX_SPLIT}_{depth}"], margin) for depth, margin in enumerate(built["margins"])]
+    queries = index.with_probes(materialize(to_points(searches, "search_id"), "queries"), levels, limit)
+    probed = _BY_CELL.parts_of(queries.select(F.explode("probes").alias("cell")))
     return catalogue.as_search_hits(nearest_in_cells(queries, snapshot.read(INDEX_POINTS, probed), limit))

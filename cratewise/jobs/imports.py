@@ -1,6 +1,7 @@
 """Loading the accounting export: as a rebuild, as a merge, or as an append under new keys."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from cratewise import schemas
 from cratewise.concurrency import together
+from cratewise.jobs.run_log import RunLog, logged_run
 from cratewise.operators import cleaning, export_files
 from cratewise.operators.ordering import assign_keys, in_order, largest_key
 from cratewise.operators.relational import count_sum, union_all
 from cratewise.sources import workbooks
 from cratewise.sources.csv_files import read_csv, write_csv
+from cratewise.sources.layouts import by_key_range
 from cratewise.sources.scratch import materialize, scratch_scope
 from cratewise.sources.tables import Tables
-from cratewise.sources.warehouse import Draft, Snapshot, Warehouse, parts_of
+from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +27,7 @@ FILE_VERDICTS = "file_verdicts"
 FAULTY_WORKBOOKS = "faulty_workbooks"
 MERGE_ACTIONS = "merge_actions"
 
+_UNMATCHED_NAMES_SHOWN = 10
 _PROVENANCE = {
     "order_headers": {"source_file": schemas.TEXT},
     "order_lines": {"source_file": schemas.TEXT, "source_row": schemas.INT},
@@ -56,7 +60,8 @@ def receive(export: DataFrame, tables: Tables) -> Incoming:
     Each file gets a block of line numbers as long as its span of sheet rows, so only the list of files
     is sorted and never the lines.
     """
-    tagged = cleaning.clean_rows(export, tables["products"]).select(*schemas.REJECTS.names)
+    tagged = cleaning.clean_rows(export, tables["products"])
+    tagged = tagged.select(*schemas.REJECTS.names, cleaning.date_shape().alias("date_shape"))
     for_clerks = ("product", "canon", "raw_order_date", "raw_qty_cartons")
     rows = materialize(
         tagged.withColumns({name: F.when(~cleaning.is_clean(), F.col(name)) for name in for_clerks}), "export-rows"
@@ -101,6 +106,27 @@ def log_summary(incoming: Incoming) -> dict[str, int]:
     return summary
 
 
+def _log_rows(entries: RunLog, rows: DataFrame) -> None:
+    """Account for an export's rows by date shape and reject reason, of which there are only a few kinds."""
+    missing = {"unparsed_dates": F.col("order_date").isNull(), "unmatched_rows": F.col("product_id").isNull()}
+    kinds = rows.withColumns(missing).groupBy("date_shape", "reject_reason", *missing).count()
+    totals, reasons = Counter(), Counter()
+    for kind in kinds.collect():
+        fate = "quarantined" if kind.reject_reason else "clean_rows"
+        events = ["rows_in", f"{kind.date_shape}_dates", fate, *(event for event in missing if kind[event])]
+        totals.update(dict.fromkeys(events, kind["count"]))
+        reasons[kind.reject_reason] += kind["count"]
+    for event in ("rows_in", "iso_dates", "slash_dates", "other_dates", "quarantined", "clean_rows"):
+        entries.add(event, totals[event])
+    for event in missing:
+        entries.warn_of(event, totals[event])
+    for reason in sorted(filter(None, reasons)):
+        entries.add("reject_reason", reasons[reason], reason)
+    if totals["unmatched_rows"]:
+        names = rows.where(missing["unmatched_rows"]).groupBy("product").count().orderBy(F.desc("count"), "product")
+        log.warning("the commonest unmatched product names: %s", dict(names.take(_UNMATCHED_NAMES_SHOWN)))
+
+
 def stage_rejects(draft: Draft, rows: DataFrame) -> None:
     """Stage the rejected ones among tagged rows as CSV, in place of the last run's."""
     write_csv(cleaning.rejects(rows), draft.replace_folder(REJECTS))
@@ -119,9 +145,13 @@ def quarantine(warehouse: Warehouse, export: DataFrame) -> Snapshot:
 
 
 def open_order_tables(draft: Draft, incoming: Incoming) -> None:
-    """Make sure that the order tables can record where rows came from, and note the next free order id."""
+    """Give the order tables columns for where rows came from and one common layout; note the next free order id."""
     for name, columns in _PROVENANCE.items():
         draft.add_columns(name, **columns)
+    all_orders = union_all([draft["order_headers"], incoming.orders])
+    layout = draft.stored["order_headers"].layout or by_key_range("order_id", all_orders)
+    for name in _PROVENANCE:
+        draft.lay_out(name, layout)
     summary = log_summary(incoming)
     draft.notes["last_import"] = summary
     draft.notes["next_order_id"] = max(_next_order_id(draft), summary["largest_order_id"] + 1)
@@ -131,45 +161,61 @@ def _next_order_id(draft: Draft) -> int:
     return draft.notes.get("next_order_id") or largest_key(draft["order_headers"], "order_id") + 1
 
 
-def _take_in(draft: Draft, export: DataFrame) -> Incoming:
+def _take_in(draft: Draft, export: DataFrame, entries: RunLog) -> Incoming:
     incoming = receive(export, draft)
     together(
         draft.spark,
         lambda: stage_rejects(draft, incoming.rows),
         lambda: draft.replace(FILE_VERDICTS, incoming.verdicts),
         lambda: open_order_tables(draft, incoming),
+        lambda: _log_rows(entries, incoming.rows),
     )
+    entries.warn_of("refused_files", draft.notes["last_import"]["refused_files"])
     return incoming
 
 
-def _stage_rebuild(draft: Draft, export: DataFrame) -> None:
+def _rebuild(draft: Draft, export: DataFrame, entries: RunLog) -> Snapshot:
     for name in _PROVENANCE:
         draft.clear(name)
     draft.notes["next_order_id"] = 1
-    incoming = _take_in(draft, export)
+    incoming = _take_in(draft, export, entries)
     lines = incoming.lines(incoming.orders).withColumnRenamed("line_no", "order_line_id")
     draft.append_all({"order_headers": incoming.orders, "order_lines": lines})
     draft.notes["next_line_id"] = incoming.last_line_no + 1
+    published = draft.publish()
+    entries.add("orders_loaded", published.notes["last_import"]["orders"])
+    entries.add("lines_loaded", published.notes["last_import"]["lines"])
+    return published
 
 
 @scratch_scope()
-def import_orders(warehouse: Warehouse, export: DataFrame) -> Snapshot:
-    """Rebuild the order and line tables from an export. A file loads all its clean rows or none."""
-    draft = warehouse.draft()
-    _stage_rebuild(draft, export)
-    return draft.publish()
+def import_orders(warehouse: Warehouse, export: DataFrame, log_level: int = logging.INFO) -> Snapshot:
+    """Rebuild the order and line tables from an export. A file loads all its clean rows or none.
+
+    Like every kind of import, it appends its entries of at least `log_level` to the warehouse's `run_log`.
+    """
+    with logged_run(warehouse, log_level) as entries:
+        return _rebuild(warehouse.draft(), export, entries)
 
 
 @scratch_scope()
-def import_workbooks(warehouse: Warehouse, folder: str, pattern: str = "*.xlsx") -> Snapshot:
-    """`import_orders` from a folder of spreadsheets. Faulty ones are reported and stop nothing."""
-    draft = warehouse.draft()
-    cells = materialize(workbooks.read_workbooks(warehouse.spark, folder, pattern=pattern), "cells")
-    draft.replace(FAULTY_WORKBOOKS, workbooks.faulty_workbooks(cells))
-    if faulty := draft[FAULTY_WORKBOOKS].count():
-        log.warning("%d workbooks could not be read; the table %s says why", faulty, FAULTY_WORKBOOKS)
-    _stage_rebuild(draft, workbooks.as_export(cells))
-    return draft.publish()
+def import_workbooks(
+    warehouse: Warehouse, folder: str, pattern: str = "*.xlsx", allow_empty: bool = False, log_level: int = logging.INFO
+) -> Snapshot:
+    """`import_orders` from the spreadsheets under a folder. Faulty ones are reported and stop nothing.
+
+    A folder without a single readable row would empty the order tables, so it is refused unless `allow_empty`.
+    """
+    with logged_run(warehouse, log_level) as entries:
+        draft = warehouse.draft()
+        cells = materialize(workbooks.read_workbooks(warehouse.spark, folder, pattern=pattern), "cells")
+        export = workbooks.as_export(cells)
+        if not allow_empty and export.isEmpty():
+            raise FileNotFoundError(f"no readable workbook with orders matches {pattern} under {folder}")
+        draft.replace(FAULTY_WORKBOOKS, workbooks.faulty_workbooks(cells))
+        if faulty := draft[FAULTY_WORKBOOKS].count():
+            log.warning("%d workbooks could not be read; the table %s says why", faulty, FAULTY_WORKBOOKS)
+        return _rebuild(draft, export, entries)
 
 
 def stage_merge(draft: Draft, incoming: Incoming, orders: DataFrame, parts: set[str]) -> None:
@@ -188,35 +234,29 @@ def stage_merge(draft: Draft, incoming: Incoming, orders: DataFrame, parts: set[
 
     def swap(name: str, stored: DataFrame, new: DataFrame) -> None:
         kept = stored.join(orders, "order_id", "left_anti")
-        draft.replace(name, union_all([kept, new]), draft.key_part("order_id"), parts)
+        draft.replace(name, union_all([kept, new]), parts)
 
     together(draft.spark, lambda: swap("order_headers", headers, orders), lambda: swap("order_lines", lines, new_lines))
     draft.notes["next_line_id"] = next_id + incoming.last_line_no
 
 
 @scratch_scope()
-def upsert_orders(warehouse: Warehouse, export: DataFrame) -> Snapshot:
+def upsert_orders(warehouse: Warehouse, export: DataFrame, log_level: int = logging.INFO) -> Snapshot:
     """Merge an export into the stored orders. An order that comes again is replaced with all its lines."""
-    draft = warehouse.draft()
-    incoming = _take_in(draft, export)
-    parts = parts_of(incoming.orders, draft.key_part("order_id"))
-    stored = draft.read("order_headers", parts).select("order_id", F.lit("updated").alias("action"))
-    actions = incoming.orders.select("order_id").join(stored, "order_id", "left").fillna({"action": "inserted"})
-    draft.replace(MERGE_ACTIONS, actions)
-    stage_merge(draft, incoming, incoming.orders, parts)
-    return draft.publish()
-
-
-@scratch_scope()
-def append_with_new_keys(warehouse: Warehouse, export: DataFrame) -> Snapshot:
-    """Append an export's orders under the warehouse's own keys, keeping its numbers as `source_order_ref`.
-
-    An order whose number was appended before is skipped.
-    """
-    draft = warehouse.draft()
+    with logged_run(warehouse, log_level) as entries:
+        draft = warehouse.draft()
+        incoming = _take_in(draft, export, entries)
+        parts = draft.parts_for("order_headers", incoming.orders)
+        stored = draft.read("order_headers", parts).select("order_id", F.lit("updated").alias("action"))
+        actions = incoming.orders.select("order_id").join(stored, "order_id", "left").fillna({"action": "inserted"})
+        draft.replace(MERGE_ACTIONS, actions)
+        stage_merge(draft, incoming, incoming.orders, parts)
+        return draft.publish()
+
+
+def _stage_under_new_keys(draft: Draft, incoming: Incoming) -> None:
     last_order = largest_key(draft["order_headers"], "order_id")
     last_line = largest_key(draft["order_lines"], "order_line_id")
-    incoming = _take_in(draft, export)
     draft.add_columns("order_headers", source_order_ref=schemas.BIGINT)
     seen = draft["order_headers"].select(F.col("source_order_ref").alias("order_id"))
     headers = assign_keys(incoming.orders.join(seen, "order_id", "left_anti"), "new_id", ["order_id"], after=last_order)
@@ -224,7 +264,18 @@ def append_with_new_keys(warehouse: Warehouse, export: DataFrame) -> Snapshot:
     rekeyed = {"source_order_ref": F.col("order_id"), "order_id": F.col("new_id")}
     draft.append_all({"order_headers": headers.withColumns(rekeyed), "order_lines": lines.withColumns(rekeyed)})
     record_next_ids(draft)
-    return draft.publish()
+
+
+@scratch_scope()
+def append_with_new_keys(warehouse: Warehouse, export: DataFrame, log_level: int = logging.INFO) -> Snapshot:
+    """Append an export's orders under the warehouse's own keys, keeping its numbers as `source_order_ref`.
+
+    An order whose number was appended before is skipped.
+    """
+    with logged_run(warehouse, log_level) as entries:
+        draft = warehouse.draft()
+        _stage_under_new_keys(draft, _take_in(draft, export, entries))
+        return draft.publish()
 
 
 def record_next_ids(draft: Draft) -> None:

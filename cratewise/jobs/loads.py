@@ -11,14 +11,22 @@ from cratewise.calendars import Calendar
 from cratewise.concurrency import together
 from cratewise.jobs.imports import record_next_ids
 from cratewise.operators.ordering import assign_keys
-from cratewise.operators.quality import enforce
+from cratewise.operators.quality import enforce, with_broken_links
 from cratewise.operators.relational import resolve_name
-from cratewise.sources.scratch import scratch_scope
+from cratewise.sources.layouts import fact_layout
+from cratewise.sources.scratch import materialize, scratch_scope
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each group of tables refers only to earlier groups.
+_PARENTS_FIRST = (
+    ("suppliers", "customers"),
+    ("products", "order_headers"),
+    ("order_lines", "deliveries", "storage_costs"),
+)
+
 
 def adopt_tables(warehouse: Warehouse, source: Tables, *names: str) -> Snapshot:
     """Publish existing tables as they are, with their own keys and without copying their files."""
@@ -77,12 +85,19 @@ def load_dimensions(
     return draft.publish()
 
 
+def _clear(draft: Draft, name: str, coming: DataFrame) -> None:
+    """Empty a table, and give a fact the layout that suits the rows to come."""
+    draft.clear(name)
+    if name in schemas.FACTS:
+        draft.lay_out(name, fact_layout(name, coming))
+
+
 def reload_facts(warehouse: Warehouse, source: Tables) -> Snapshot:
     """Replace all four fact tables together, unless a key repeats or a required value is missing."""
     draft = warehouse.draft()
 
     def reload(name: str) -> None:
-        draft.clear(name)
+        _clear(draft, name, source[name])
         draft.append(name, source[name])
 
     together(draft.spark, *(partial(reload, name) for name in schemas.FACTS))
@@ -92,9 +107,42 @@ def reload_facts(warehouse: Warehouse, source: Tables) -> Snapshot:
     return draft.publish()
 
 
+def refused(name: str) -> str:
+    """The table in which `load_star_schema` quarantines the rows that were meant for another."""
+    return f"refused_{name}"
+
+
+def _stage_checked(draft: Draft, name: str, rows: DataFrame) -> None:
+    checked = materialize(with_broken_links(rows.select(*schemas.TABLES[name].names), name, draft), "checked")
+    sound = F.size("broken_columns") == 0
+    _clear(draft, name, checked)
+    draft.clear(refused(name), checked.schema)
+    draft.append_all({name: checked.where(sound), refused(name): checked.where(~sound)})
+    counts = checked.agg(F.count("*"), F.count_if(sound), F.count_if(~sound)).first()
+    log.info("%s: %d rows in, %d loaded, %d refused", name, *counts)
+
+
+@scratch_scope()
+def load_star_schema(warehouse: Warehouse, source: Tables) -> Snapshot:
+    """Replace the calendar and all seven tables together, keeping their ids, so that every reference holds.
+
+    A row loads only if the rows it refers to load. Any other goes whole to the table's quarantine, `refused(name)`,
+    with its `broken_columns`. A repeated key or a missing required value refuses the load.
+    """
+    draft = warehouse.draft()
+    _stage_calendar(draft, source.calendar)
+    for names in _PARENTS_FIRST:
+        together(draft.spark, *(partial(_stage_checked, draft, name, source[name]) for name in names))
+    enforce(draft, *schemas.DIMENSIONS, *schemas.FACTS, vectors=False)
+    record_next_ids(draft)
+    return draft.publish()
+
+
 def compact(warehouse: Warehouse, *names: str) -> Snapshot:
-    """Publish the same rows in well-sized files, for tables that have grown by many small appends."""
+    """Publish the same rows in well-sized files. Layouts stay, and a fact that has none gets the standard one."""
     draft = warehouse.draft()
     for name in names:
-        draft.replace(name, draft[name].hint("rebalance"))
+        if name in schemas.FACTS and not draft.stored[name].layout:
+            draft.lay_out(name, fact_layout(name, draft[name]))
+        draft.replace(name, draft[name] if draft.stored[name].layout else draft[name].hint("rebalance"))
     return draft.publish()

@@ -1,48 +1,23 @@
-"""Stored results that spare later work: the joined facts and the monthly sales summary."""
+"""Keeping the monthly sales summary current."""
 
 import datetime as dt
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.calendars import month_start
-from cratewise.concurrency import together
 from cratewise.operators import views
 from cratewise.operators.sales import sales_by
+from cratewise.sources.layouts import by_month
 from cratewise.sources.tables import Tables
-from cratewise.sources.warehouse import Snapshot, Warehouse, parts_of, scratch_warehouse
+from cratewise.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 MONTHLY_SALES = "monthly_sales"
 
 
-def store_joined_facts(warehouse: Warehouse) -> Snapshot:
-    """Publish each fact joined to its dimensions, unless an up-to-date copy exists.
-
-    Views and most reports are then plain scans. After a load they go back to joining, until this runs again.
-    """
-    draft = warehouse.draft()
-
-    def store(fact: views.JoinedFact) -> None:
-        rows = fact.join(draft)
-        draft.clear(fact.name, rows.schema)
-        draft.append(fact.name, rows)
-        draft.notes[fact.note] = draft.state_of(*fact.sources)
-
-    together(draft.spark, *(partial(store, fact) for fact in views.JOINED_FACTS if not fact.is_stored(draft)))
-    return draft.publish()
-
-
-def with_joined_facts(tables: Tables) -> Tables:
-    """The same tables with their joins done, in scratch space if need be, for many queries to share."""
-    if all(fact.is_stored(tables) for fact in views.JOINED_FACTS):
-        return tables
-    return store_joined_facts(scratch_warehouse(tables, *views.BASE_TABLES))
-
-
 def refresh_monthly_sales(warehouse: Warehouse, source: Tables, new_sales: DataFrame | None = None) -> Snapshot:
     """Recompute from `source` the months of the `order_date`s in `new_sales`, or all months without it.
 
@@ -52,10 +27,12 @@ def refresh_monthly_sales(warehouse: Warehouse, source: Tables, new_sales: DataF
     draft = warehouse.draft()
     months = None
     if new_sales is not None and MONTHLY_SALES in draft:
-        months = parts_of(new_sales, month_start("order_date"))
+        months = by_month("order_date").parts_of(new_sales)
         source = _within_months(source, months)
     summary = sales_by(views.sales(source), month_start("order_date"), "channel", "category")
-    draft.replace(MONTHLY_SALES, summary, F.col("month_start"), months)
+    draft.declare(MONTHLY_SALES, summary.schema)
+    draft.lay_out(MONTHLY_SALES, by_month("month_start"))
+    draft.replace(MONTHLY_SALES, summary, months)
     draft.notes["refreshed_months"] = None if months is None else sorted(months)
     log.info("monthly sales refreshed for %s months", "all" if months is None else len(months))
     return draft.publish()

@@ -82,12 +82,19 @@ def spellings(export: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def date_shape() -> Column:
+    """How a row of `clean_rows` wrote its date: `iso`, `slash` or `other`, which includes not at all."""
+    typed = F.col("raw_order_date")
+    is_iso, is_slash = typed.rlike(parsing.ISO_DATE), typed.rlike(parsing.SLASH_DATE)
+    return F.when(is_iso, "iso").when(is_slash, "slash").otherwise("other")
+
+
 def reconciliation(rows: DataFrame) -> DataFrame:
     """For each file, where the rows of `clean_rows` went and how many orders survived."""
     counts = {
         "rows_in": F.count("*"),
-        "iso_dates": F.count_if(F.col("raw_order_date").rlike(parsing.ISO_DATE)),
-        "slash_dates": F.count_if(F.col("raw_order_date").rlike(parsing.SLASH_DATE)),
+        "iso_dates": F.count_if(date_shape() == "iso"),
+        "slash_dates": F.count_if(date_shape() == "slash"),
         "unparsed_dates": F.count_if(F.col("order_date").isNull()),
         "unmatched_rows": F.count_if(F.col("product_id").isNull()),
         "clean_rows": F.count_if(is_clean()),

@@ -51,6 +51,21 @@ def orphans(tables: Tables, link: schemas.ForeignKey) -> DataFrame:
     return children.join(parents, link.column, "left_anti")
 
 
+def with_broken_links(rows: DataFrame, name: str, parents: Tables) -> DataFrame:
+    """Add `broken_columns` to rows meant for a table: the sorted referring columns whose parent is missing."""
+    checked, broken = rows, []
+    for link in (link for link in schemas.FOREIGN_KEYS if link.table == name):
+        if link.parent == "dates":
+            holds = parents.calendar.covers(link.column).eqNullSafe(True)
+        else:
+            found = f"found_{link.column}"
+            keys = parents[link.parent].select(F.col(schemas.primary_key(link.parent)).alias(found))
+            checked, holds = checked.join(keys, F.col(link.column) == F.col(found), "left"), F.col(found).isNotNull()
+        broken.append(F.when(~holds, link.column))
+    listed = F.sort_array(F.array_compact(F.array(*broken).cast("array<string>")))
+    return checked.select(*rows.columns, listed.alias("broken_columns"))
+
+
 def foreign_key_violations(
     tables: Tables, links: Sequence[schemas.ForeignKey] = schemas.FOREIGN_KEYS
 ) -> DataFrame:
@@ -218,12 +233,12 @@ def profile(frame: DataFrame, table_name: str) -> DataFrame:
     return aggregate_rows(frame, [described(field) for field in frame.schema])
 
 
-def constraint_violations(frame: DataFrame, table: str) -> DataFrame:
+def constraint_violations(frame: DataFrame, table: str, vectors: bool = True) -> DataFrame:
     """For each rule of a table's layout that is broken, the number of rows that break it."""
     layout = schemas.TABLES[table]
     rules = {f"{f.name} is null": F.col(f.name).isNull() for f in layout if not f.nullable}
     for field in layout:
-        if field.dataType == schemas.VECTOR:
+        if vectors and field.dataType == schemas.VECTOR:
             vector = F.col(field.name)
             rule = f"{field.name} does not hold {schemas.EMBEDDING_WIDTH} finite numbers"
             rules[rule] = vector.isNotNull() & ~is_well_formed(vector)
@@ -233,8 +248,8 @@ def constraint_violations(frame: DataFrame, table: str) -> DataFrame:
     return by_row.unionByName(repeats).where(F.col("row_count") > 0).withColumn("table_name", F.lit(table))
 
 
-def enforce(tables: Tables, *names: str) -> None:
-    """Raise `ConstraintError` on a repeated primary key, a missing required value or a misshapen vector."""
-    broken = union_all(constraint_violations(tables[name], name) for name in names).collect()
+def enforce(tables: Tables, *names: str, vectors: bool = True) -> None:
+    """Raise `ConstraintError` on a repeated primary key, a missing required value or misshapen `vectors`."""
+    broken = union_all(constraint_violations(tables[name], name, vectors) for name in names).collect()
     if broken:
         raise ConstraintError("; ".join(f"{r.table_name}.{r.rule} in {r.row_count} rows" for r in broken))

@@ -4,9 +4,6 @@ No join carries a broadcast hint, because customers and products grow with the b
 broadcasts a side once it has measured it as small, and otherwise splits hot keys adaptively.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,55 +66,12 @@ def with_product(facts: DataFrame, tables: Tables) -> DataFrame:
     return facts.join(tables["products"].select("product_id", *attributes), "product_id")
 
 
-class JoinedFact(NamedTuple):
-    """A fact with its dimensions. A stored copy is read instead, for as long as its sources are unchanged."""
-
-    name: str
-    sources: tuple[str, ...]
-    join: Callable[[Tables], DataFrame]
-
-    @property
-    def note(self) -> str:
-        """The note that records the state of the sources from which the stored copy was made."""
-        return f"sources:{self.name}"
-
-    def is_stored(self, tables: Tables) -> bool:
-        """Whether there is a copy that is up to date."""
-        return self.name in tables and tables.notes.get(self.note) == tables.state_of(*self.sources)
-
-    def read(self, tables: Tables) -> DataFrame:
-        """The joined rows, by the cheaper way."""
-        return tables[self.name] if self.is_stored(tables) else self.join(tables)
-
-
-def _join_sales(tables: Tables) -> DataFrame:
-    return with_product(customer_lines(tables), tables)
-
-
-def _join_deliveries(tables: Tables) -> DataFrame:
-    return (
-        tables["deliveries"]
-        .join(tables["order_headers"].select("order_id", "customer_id", "order_date"), "order_id")
-        .join(tables["customers"].select("customer_id", "channel", "region"), "customer_id")
-    )
-
-
-def _join_storage(tables: Tables) -> DataFrame:
-    return with_product(tables["storage_costs"], tables)
-
-
-_JOINED_SALES = JoinedFact("joined_sales", ("order_lines", "order_headers", "customers", "products"), _join_sales)
-_JOINED_DELIVERIES = JoinedFact("joined_deliveries", ("deliveries", "order_headers", "customers"), _join_deliveries)
-_JOINED_STORAGE = JoinedFact("joined_storage", ("storage_costs", "products"), _join_storage)
-JOINED_FACTS = (_JOINED_SALES, _JOINED_DELIVERIES, _JOINED_STORAGE)
-
-
 def sales(tables: Tables, any_date: bool = False) -> DataFrame:
     """Lines whose order, customer and product exist, with their amounts, in the calendar unless `any_date`.
 
     Cancelled orders, returns and repeated lines all count.
     """
-    lines = _JOINED_SALES.read(tables).withColumns(line_amounts())
+    lines = with_product(customer_lines(tables), tables).withColumns(line_amounts())
     return lines if any_date else lines.where(tables.calendar.covers("order_date"))
 
 
@@ -127,18 +81,14 @@ def dated_lines(tables: Tables, *header_columns: str) -> DataFrame:
     return lines.where(tables.calendar.covers("order_date")).withColumns(line_amounts())
 
 
-def _dated_costs(rows: DataFrame, tables: Tables) -> DataFrame:
-    return rows.where(tables.calendar.covers("cost_date")).withColumn("daily_cost", daily_cost())
-
-
 def dated_storage(tables: Tables) -> DataFrame:
     """Storage rows within the calendar, with their `daily_cost`, whether or not the product exists."""
-    return _dated_costs(tables["storage_costs"], tables)
+    return tables["storage_costs"].where(tables.calendar.covers("cost_date")).withColumn("daily_cost", daily_cost())
 
 
 def storage(tables: Tables) -> DataFrame:
     """`dated_storage` of the products that exist, with their attributes."""
-    return _dated_costs(_JOINED_STORAGE.read(tables), tables)
+    return with_product(dated_storage(tables), tables)
 
 
 def sales_margin(tables: Tables) -> DataFrame:
@@ -148,8 +98,13 @@ def sales_margin(tables: Tables) -> DataFrame:
 
 def delivery_performance(tables: Tables, grace_hours: float = GRACE_HOURS) -> DataFrame:
     """`v_delivery_performance`: one row per shipment whose order and customer exist, of any date."""
-    outcome = {"delay_hours": delay_hours(), "on_time": is_on_time(grace_hours)}
-    return _JOINED_DELIVERIES.read(tables).withColumns(outcome).select(*COLUMNS[DELIVERIES])
+    return (
+        tables["deliveries"]
+        .join(tables["order_headers"].select("order_id", "customer_id", "order_date"), "order_id")
+        .join(tables["customers"].select("customer_id", "channel", "region"), "customer_id")
+        .withColumns({"delay_hours": delay_hours(), "on_time": is_on_time(grace_hours)})
+        .select(*COLUMNS[DELIVERIES])
+    )
 
 
 def storage_cost(tables: Tables) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.jobs import exports, imports
+from cratewise import schemas
+from cratewise.jobs import exports, imports, loads, run_log
 from cratewise.operators import cleaning, export_files, orders
+from cratewise.operators.relational import union_all
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import open_tables, scratch_warehouse
 
@@ -65,6 +67,29 @@ def import_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.imported_lines(imports.import_orders(warehouse, tables["accounting_export"]))
 
 
+def import_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What a rebuild from the export writes to the log: date shapes, rejects, loaded counts and warnings."""
+    tables = open_tables(spark, folder)
+    warehouse = scratch_warehouse(tables, "products", "customers")
+    imports.import_orders(warehouse, tables["accounting_export"])
+    return run_log.read_log(warehouse).select("event", "detail", "level", "amount")
+
+
+def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """For every row of the seven tables, whether it loads with all its references, and else which of them break."""
+    tables = open_tables(spark, folder)
+    published = loads.load_star_schema(scratch_warehouse(tables), tables)
+    return union_all(
+        union_all([published[name], published[loads.refused(name)]]).select(
+            F.lit(name).alias("table_name"),
+            F.col(schemas.primary_key(name)).alias("row_id"),
+            F.col("broken_columns").isNull().alias("loaded"),
+            F.array_join("broken_columns", "|").alias("broken_columns"),
+        )
+        for name in schemas.DIMENSIONS + schemas.FACTS
+    )
+
+
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every order after merging the export into the stored ones, marked inserted, updated or kept."""
     tables = open_tables(spark, folder)

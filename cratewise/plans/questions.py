@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cratewise.functions.json_text import json_string
 from cratewise.functions.text import table_text
 from cratewise.jobs import answers
-from cratewise.jobs.summaries import with_joined_facts
+from cratewise.jobs.answers import Limits
 from cratewise.operators import audit, views
 from cratewise.operators.relational import required
-from cratewise.questions import narration, prompts, scoring
-from cratewise.questions.governed import GovernedViews, result_listing
+from cratewise.questions import narration, prompts, results, scoring
+from cratewise.questions.governed import GovernedViews
 from cratewise.questions.models import RECORDED_NARRATION, RECORDED_SQL, Model, plain_narrator
 from cratewise.questions.replies import is_accepted, logged_statements
 from cratewise.sources.scratch import scratch_folder
@@ -52,47 +52,64 @@ def screen_sql(spark: SparkSession, folder: str) -> DataFrame:
     return logged_statements(open_tables(spark, folder)["question_runs"], "run_id")
 
 
-def run_governed_sql(spark: SparkSession, folder: str) -> DataFrame:
+def run_governed_sql(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """The result of each distinct accepted statement when it can see only the reporting views."""
     tables = open_tables(spark, folder)
     replies = tables["question_runs"].select("sql_reply").distinct()
     accepted = logged_statements(replies).where(is_accepted())
-    governed = GovernedViews(with_joined_facts(tables))
-    return result_listing(governed.run_all(accepted, scratch_folder(spark, "results")))
+    governed = GovernedViews(tables, limits.statement_seconds, limits.statements_at_once)
+    return results.result_listing(governed.run_all(accepted, scratch_folder(spark, "results")))
+
+
+def _answered(tables: Tables, model: Model, narrator: Model | None, limits: Limits, *further: str) -> Tables:
+    warehouse = scratch_warehouse(tables, *views.BASE_TABLES, *further)
+    return answers.answer_questions(warehouse, _questions(tables), model, narrator, limits)
 
 
 def answer_questions(
-    spark: SparkSession, folder: str, model: Model = RECORDED_SQL, narrator: Model = plain_narrator
+    spark: SparkSession,
+    folder: str,
+    model: Model = RECORDED_SQL,
+    narrator: Model = plain_narrator,
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """Each question taken through the model, the screen, the views, the narrator and the audit log."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables, *views.BASE_TABLES)
-    published = answers.answer_questions(warehouse, _questions(tables), model, narrator)
-    return published[answers.ANSWERS].select(
+    """Each question taken through the model, the screen, the views, the audit log and the narrator."""
+    return _answered(open_tables(spark, folder), model, narrator, limits)[answers.ANSWERS].select(
         "run_id", "question", "model", "statement", "outcome", "header", "row_count", "figure", "narration"
     )
 
 
-def _evaluated(tables: Tables, model: Model) -> Tables:
+def stored_answer_rows(
+    spark: SparkSession, folder: str, model: Model = RECORDED_SQL, limits: Limits = Limits()
+) -> DataFrame:
+    """The rows behind every answer as they are stored: in order, with their column names and types."""
+    return results.rows_by_statement(_answered(open_tables(spark, folder), model, None, limits)[answers.ANSWERS])
+
+
+def _evaluated(tables: Tables, model: Model, limits: Limits) -> Tables:
     warehouse = scratch_warehouse(tables, *views.BASE_TABLES)
-    return answers.evaluate_answers(warehouse, _questions(tables, "eval_case"), model)
+    return answers.evaluate_answers(warehouse, _questions(tables, "eval_case"), model, limits=limits)
 
 
-def evaluate_answers(spark: SparkSession, folder: str, model: Model = RECORDED_SQL) -> DataFrame:
+def evaluate_answers(
+    spark: SparkSession, folder: str, model: Model = RECORDED_SQL, limits: Limits = Limits()
+) -> DataFrame:
     """Each model's pass rate on the test questions, against today's true figures."""
-    return _evaluated(open_tables(spark, folder), model)[answers.EVALUATION]
+    return _evaluated(open_tables(spark, folder), model, limits)[answers.EVALUATION]
 
 
-def evaluation_misses(spark: SparkSession, folder: str, model: Model = RECORDED_SQL) -> DataFrame:
+def evaluation_misses(
+    spark: SparkSession, folder: str, model: Model = RECORDED_SQL, limits: Limits = Limits()
+) -> DataFrame:
     """Each test run that missed its true figure, with its statement and the value or error it gave."""
-    return _evaluated(open_tables(spark, folder), model)[answers.MISSES]
+    return _evaluated(open_tables(spark, folder), model, limits)[answers.MISSES]
 
 
-def append_audit_records(spark: SparkSession, folder: str, model: Model = RECORDED_SQL) -> DataFrame:
+def append_audit_records(
+    spark: SparkSession, folder: str, model: Model = RECORDED_SQL, limits: Limits = Limits()
+) -> DataFrame:
     """The whole audit log after a record has been appended for every question."""
-    tables = open_tables(spark, folder)
-    warehouse = scratch_warehouse(tables, *views.BASE_TABLES, "query_audit")
-    log = answers.answer_questions(warehouse, _questions(tables), model)["query_audit"]
+    log = _answered(open_tables(spark, folder), model, None, limits, "query_audit")["query_audit"]
     return log.select("id", "asked_at", "question", "model", "generated_sql", "details", "error", audit.failed())
 
 

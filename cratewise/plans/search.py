@@ -17,6 +17,15 @@ def embed_products(spark: SparkSession, folder: str, encoder: Encoder = spelling
     return published["products"].select("product_id", catalogue.description(), width, "embedding")
 
 
+def embed_missing_products(spark: SparkSession, folder: str, encoder: Encoder = spelling_encoder) -> DataFrame:
+    """Each product's vector after encoding only those that had no usable one, with the new ones' text and encoder."""
+    published = embeddings.embed_missing_products(scratch_warehouse(open_tables(spark, folder), "products"), encoder)
+    texts = published[embeddings.NEWLY_EMBEDDED].select("product_id", "product_text")
+    action = F.when(F.col("product_text").isNull(), "kept").otherwise("embedded").alias("action")
+    described = published["products"].join(texts, "product_id", "left")
+    return described.select("product_id", action, "product_text", "encoder", "embedding")
+
+
 def normalize_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's vector after repairing its length, and what was done to it."""
     published = embeddings.normalize_embeddings(scratch_warehouse(open_tables(spark, folder), "products"))

@@ -31,7 +31,7 @@ def stream_import_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's clean and rejected export rows."""
     counted = _caught_up(spark, folder, orders.count_rejects, "accounting_export", static=["products"])
-    return counted[orders.REJECT_COUNTS]
+    return orders.REJECT_COUNTS.read(counted)
 
 
 def stream_daily_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_delivery_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def stream_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's latest stock level and its storage cost so far."""
     counted = _caught_up(spark, folder, logistics.stock_levels, "storage_costs", static=["products"])
-    return counted[logistics.STOCK_LEVELS]
+    return logistics.STOCK_LEVELS.read(counted)
 
 
 def stream_screen_questions(spark: SparkSession, folder: str) -> DataFrame:

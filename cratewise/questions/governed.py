@@ -12,20 +12,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import islice
-from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cratewise.concurrency import together
-from cratewise.functions.text import as_display_text, as_text, row_text
+from cratewise.concurrency import AT_ONCE, together
 from cratewise.operators import views
+from cratewise.questions.results import write_result
 from cratewise.sources.files import Folder
-from cratewise.sources.scratch import materialize, scratch_folder
+from cratewise.sources.scratch import scratch_folder
 from cratewise.sources.tables import Tables
 
 _SESSION_RULES = {
@@ -39,37 +38,41 @@ _SESSION_RULES = {
 # functions resolve to.
 _HOST_ACCESS = re.compile(r"CallMethodViaReflection|TryReflect|ScriptTransformation|InputFile|Protobuf|\.hive\.")
 
+# How failures of storage and of the cluster announce themselves.
+_OUTAGE = re.compile(
+    r"IOException|FileNotFoundException|FAILED_READ_FILE|ExecutorLostFailure|FetchFailed"
+    r"|SparkContext was shut down|stopped SparkContext"
+)
+# The SQLSTATE classes of errors that a statement's own values cause, whatever their messages quote.
+_BAD_VALUE = re.compile(r"SQLSTATE: (?:2[123]|P0)")
 _ERROR_CONDITION = re.compile(r"\[[A-Z][A-Z_.]+\]")
+
 _STATEMENTS_PER_PAGE = 1000
-_ATTEMPTS = pa.schema(
-    [("result_id", pa.string()), ("statement", pa.string()), ("columns", pa.list_(pa.string())), ("error", pa.string())]
+_OUTCOMES = pa.schema(
+    {
+        "result_id": pa.string(),
+        "statement": pa.string(),
+        "error": pa.string(),
+        "result_folder": pa.string(),
+        "columns": pa.list_(pa.string()),
+        "column_types": pa.list_(pa.string()),
+        "result_schema": pa.string(),
+        "row_count": pa.int64(),
+        "figure": pa.float64(),
+    }
 )
-_ATTEMPTS_DDL = "result_id string, statement string, columns array<string>, error string"
-_ROWS_DDL = "position bigint, cells array<string>, row_text string, first_number double, result_id string"
 
 
 class AccessDenied(Exception):
     """A statement reaches for something other than the reporting views."""
 
 
-class Results(NamedTuple):
-    """What a set of statements returned.
-
-    `outcomes` has a row per statement: `result_id`, `statement`, and either an `error` or the result's
-    `result_folder`, `columns`, `row_count` and `figure` (the first cell of a single row, if that is a number).
-    `rows` has every result row: `result_id`, `position`, its `cells` as exact text, and `row_text`.
-    """
-
-    outcomes: DataFrame
-    rows: DataFrame
-
-
 class GovernedViews:
     """The reporting views over stored tables, shown to a session of their own."""
 
-    def __init__(self, tables: Tables, time_limit_seconds: float | None = None):
+    def __init__(self, tables: Tables, time_limit_seconds: float | None = None, at_once: int = AT_ONCE):
         self.spark = tables.spark
-        self._time_limit = time_limit_seconds
+        self._time_limit, self._at_once = time_limit_seconds, at_once
         self._session = _restricted_session(self.spark)
         self.views = views.all_views(tables)
         for name, view in views.all_views(Tables(self._session, tables.stored, tables.notes)).items():
@@ -85,34 +88,20 @@ class GovernedViews:
         json.loads(result._jdf.queryExecution().analyzed().toJSON(), object_hook=_refuse_outside_access)
         return result
 
-    def run_all(self, statements: DataFrame, folder: str) -> Results:
+    def run_all(self, statements: DataFrame, folder: str) -> DataFrame:
         """Run each distinct `statement` as its own Spark job and write its whole result under `folder`.
 
-        Tasks cannot submit SQL, so the texts are fetched a page at a time. Result rows never leave the
-        executors.
+        Gives a row per statement: its `result_id`, and either an `error` or the outcome of `write_result`. An outage
+        of storage or the cluster is raised instead. Tasks cannot submit SQL, so the texts are fetched a page at a
+        time; result rows never leave the executors.
         """
-        rows_folder = Folder(self.spark, folder).create().uri
-        attempts_folder = scratch_folder(self.spark, "attempts")
-        waiting = statements.select(result_id(), "statement").distinct().toLocalIterator()
+        results, outcomes = Folder(self.spark, folder).create().uri, scratch_folder(self.spark, "outcomes")
+        waiting = statements.select(result_id(), F.make_valid_utf8("statement")).distinct().toLocalIterator()
         while page := list(islice(waiting, _STATEMENTS_PER_PAGE)):
-            attempts = together(self.spark, *(partial(self._attempt, *row, rows_folder) for row in page))
-            logged = self.spark.createDataFrame(pa.Table.from_pylist(attempts, _ATTEMPTS))
-            logged.write.parquet(attempts_folder, mode="append")
-        rows = self.spark.read.schema(_ROWS_DDL).parquet(rows_folder)
-        sizes = rows.groupBy("result_id").agg(F.count("*").alias("size"), F.max("first_number").alias("number"))
-        ran = F.col("error").isNull()
-        outcomes = (
-            self.spark.read.schema(_ATTEMPTS_DDL)
-            .parquet(attempts_folder)
-            .join(sizes, "result_id", "left")
-            .select(
-                *_ATTEMPTS.names,
-                F.when(ran, F.coalesce("size", F.lit(0))).alias("row_count"),
-                F.when(ran & (F.col("size") == 1), F.col("number")).alias("figure"),
-                F.when(ran, F.concat(F.lit(f"{rows_folder}/result_id="), "result_id")).alias("result_folder"),
-            )
-        )
-        return Results(materialize(outcomes, "outcomes"), rows)
+            attempts = (partial(self._attempt, *row, results) for row in page)
+            done = pa.Table.from_pylist(together(self.spark, *attempts, at_once=self._at_once), _OUTCOMES)
+            self.spark.createDataFrame(done).coalesce(1).write.parquet(outcomes, mode="append")
+        return self.spark.read.schema(from_arrow_schema(_OUTCOMES)).parquet(outcomes)
 
     def _attempt(self, identifier: str, statement: str, folder: str) -> dict:
         attempt = {"result_id": identifier, "statement": statement}
@@ -122,12 +111,13 @@ class GovernedViews:
             return attempt | {"error": str(refusal).strip().partition("\n")[0]}
         try:
             with self._deadline():
-                _as_text_rows(result).write.parquet(f"{folder}/result_id={identifier}")
+                return attempt | write_result(result, folder, identifier)
         except (PySparkException, Py4JJavaError) as failure:
+            if _is_outage(str(failure)):
+                raise
             # The full message may quote cells, which must not end up in the audit log.
             condition = _ERROR_CONDITION.search(str(failure))
             return attempt | {"error": f"failed while running: {condition[0] if condition else 'see the Spark log'}"}
-        return attempt | {"columns": result.columns}
 
     @contextmanager
     def _deadline(self) -> Iterator[None]:
@@ -155,17 +145,9 @@ def result_id() -> Column:
     return F.sha2("statement", 256).alias("result_id")
 
 
-def result_listing(results: Results) -> DataFrame:
-    """Every result row as text beside its statement, and one row for each empty or failed statement."""
-    ran = F.col("error").isNull()
-    outcome = F.when(~ran, "failed").when(F.col("row_count") == 0, "empty").otherwise("rows")
-    outcomes = results.outcomes.withColumns({"outcome": outcome, "header": F.when(ran, row_text(F.col("columns")))})
-    has_rows = F.col("outcome") == "rows"
-    return (
-        results.rows.join(outcomes.where(has_rows), "result_id")
-        .unionByName(outcomes.where(~has_rows), allowMissingColumns=True)
-        .select("statement", "outcome", "header", "row_text")
-    )
+def _is_outage(message: str) -> bool:
+    """Whether a failure lies with storage or the cluster, so that the same statement may well succeed later."""
+    return bool(_OUTAGE.search(message)) and not _BAD_VALUE.search(message)
 
 
 def _restricted_session(spark: SparkSession) -> SparkSession:
@@ -185,16 +167,3 @@ def _refuse_outside_access(node: dict) -> dict:
     if kind.endswith(".SubqueryAlias") and node["identifier"]["qualifier"]:
         raise AccessDenied(f"{node['identifier']['name']} is not a reporting view")
     return node
-
-
-def _as_text_rows(result: DataFrame) -> DataFrame:
-    """A result of any shape in one layout, so that all results can be read as one table."""
-    fields = [(F.col(f"cell_{i}"), field.dataType) for i, field in enumerate(result.schema)]
-    first, first_type = fields[0] if fields else (None, None)
-    number = first if isinstance(first_type, T.NumericType) else F.lit(None)
-    return result.toDF(*(f"cell_{i}" for i in range(len(fields)))).select(
-        F.monotonically_increasing_id().alias("position"),
-        F.array(*(as_text(*field) for field in fields)).cast("array<string>").alias("cells"),
-        row_text(F.array(*(as_display_text(*field) for field in fields))).alias("row_text"),
-        number.cast("double").alias("first_number"),
-    )

@@ -2,56 +2,100 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.text import figures, table_text
-from cratewise.questions.governed import Results
+from cratewise.operators.relational import union_all
 from cratewise.questions.models import Model
 from cratewise.questions.prompts import NARRATOR_PROMPT
 from cratewise.questions.replies import ask
+from cratewise.questions.results import text_rows, with_positions
+from cratewise.sources.scratch import materialize
 
-# A longer result does not fit a prompt. The narrator is told its size instead of a misleading excerpt.
-MAX_NARRATED_ROWS = 200
+NARRATED = "narrated"
+PAGE_ROWS = 200
 
+# Answers that agree in these share one narration.
+SUBJECT = ("result_folder", "question", "backend")
 
-def with_result_texts(results: Results, max_rows: int = MAX_NARRATED_ROWS) -> DataFrame:
-    """The outcomes, each with the `result_text` that a narrator gets if the statement ran."""
-    fits = F.col("row_count") <= max_rows
-    # The rebalance leaves Spark free to spread a long result's rows while it filters them out.
-    tables = (
-        results.rows.join(results.outcomes.where(fits), "result_id", "left_semi")
-        .hint("rebalance")
-        .groupBy("result_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "cells")))["cells"].alias("rows"))
-    )
-    too_long = F.array(F.array(F.format_string("(%d rows, too many to show)", "row_count")))
-    text = table_text(F.col("columns"), F.when(fits, F.coalesce("rows", F.array())).otherwise(too_long))
-    return (
-        results.outcomes.join(tables, "result_id", "left")
-        .withColumn("result_text", F.when(F.col("error").isNull(), text))
-        .drop("rows")
-    )
+_ABOUT = (*SUBJECT, "statement", "row_count", "page", "pages")
 
 
-def narrate(results: DataFrame, narrator: Model, keep: Sequence[str]) -> DataFrame:
+def narrate(results: DataFrame, narrator: Model, keep: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Have each row's `result_text` put into words, given its `question` and `statement`.
 
     Returns the `keep` columns, the `narration`, and a `narration_outcome` that tells an outage
     (`unavailable`) from a malformed reply (`empty_reply`, `bad_reply`). No row is lost either way.
+    A `heading` column, if there is one, tells the narrator what the text is.
     """
     message = F.format_string(
-        "Question: %s\n\nStatement: %s\n\nResult:\n%s",
+        "Question: %s\n\nStatement: %s\n\n%s:\n%s",
         "question",
         F.coalesce("statement", F.lit("(not recorded)")),
+        "heading" if "heading" in results.columns else F.lit("Result"),
         "result_text",
     )
-    replies = ask(results.withColumn("message", message), narrator, NARRATOR_PROMPT, "answer", keep)
+    replies = ask(results.withColumn("message", message), narrator, NARRATOR_PROMPT, "answer", keep, tasks)
     return replies.select(
-        *keep, F.coalesce("error", F.lit("narrated")).alias("narration_outcome"), F.col("text").alias("narration")
+        *keep, F.coalesce("error", F.lit(NARRATED)).alias("narration_outcome"), F.col("text").alias("narration")
+    )
+
+
+def _in_order(value: str, order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
+def _pages_of_rows(answers: DataFrame, page_rows: int) -> DataFrame:
+    """One request for each subject and page of its result. An empty result has one page."""
+    subjects = materialize(answers.select(*SUBJECT, "statement", "row_count", "columns").distinct(), "subjects")
+    pages = (
+        with_positions(text_rows(answers))
+        .groupBy("result_folder", F.ceil(F.col("position") / page_rows).alias("page"))
+        .agg(_in_order("cells", "position").alias("rows"))
+    )
+    empty = subjects.where(F.col("row_count") == 0).withColumn("page", F.lit(1))
+    heading = F.when(F.col("pages") > 1, F.format_string("Result, page %d of %d", "page", "pages")).otherwise("Result")
+    return (
+        union_all([subjects.join(pages, "result_folder"), empty])
+        .withColumn("pages", F.greatest(F.ceil(F.col("row_count") / page_rows), F.lit(1)))
+        .withColumns({"heading": heading, "result_text": table_text(F.col("columns"), F.coalesce("rows", F.array()))})
+        .select(*_ABOUT, "heading", "result_text")
+    )
+
+
+def _pages_of_summaries(told: DataFrame, per_page: int) -> DataFrame:
+    """One request for each run of consecutive pages that have been put into words."""
+    heading = F.format_string("Summaries of consecutive parts of the result, page %d of %d", "page", "pages")
+    return (
+        told.withColumn("part", F.col("page"))
+        .withColumns({name: F.ceil(F.col(name) / per_page) for name in ("page", "pages")})
+        .groupBy(*_ABOUT)
+        .agg(F.array_join(_in_order("narration", "part"), "\n").alias("result_text"))
+        .withColumn("heading", heading)
     )
 
 
+def narrate_stored(
+    answers: DataFrame, narrator: Model, page_rows: int = PAGE_ROWS, tasks: int | None = None
+) -> DataFrame:
+    """Put stored results of any length into words: a `narration` and `narration_outcome` for each `SUBJECT`.
+
+    The narrator sees every row, at most `page_rows` in one request. Its words for several pages are put before it
+    again, as many at a time, until one text is left. If any request fails, the subject gets no narration.
+    """
+    requests, finished = _pages_of_rows(answers, page_rows), []
+    while True:
+        told = materialize(narrate(requests, narrator, _ABOUT, tasks), "narrations")
+        failed = F.col("narration_outcome") != NARRATED
+        finished.append(told.where(failed | (F.col("pages") == 1)))
+        unfinished = told.where(F.col("pages") > 1).join(told.where(failed), list(SUBJECT), "left_anti")
+        if unfinished.isEmpty():
+            outcome = (F.min(name).alias(name) for name in ("narration_outcome", "narration"))
+            return union_all(finished).groupBy(*SUBJECT).agg(*outcome)
+        requests = _pages_of_summaries(unfinished, max(page_rows, 2))
+
+
 def check_grounded(narrated: DataFrame, narration: str, rows: str) -> DataFrame:
     """Swap a narration and its result rows for counts of its figures and of those that no cell holds."""
     cells = F.array_compact(F.flatten(F.array_compact(rows)))

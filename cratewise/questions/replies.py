@@ -1,5 +1,6 @@
 """Asking a model once for every row of a table."""
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from cratewise import schemas
 from cratewise.functions.json_text import json_string
 from cratewise.functions.screening import ACCEPTED, screen_verdict
 from cratewise.operators.relational import required
-from cratewise.questions.models import OK, Model, Request
+from cratewise.questions.models import OK, RECORDED_SQL, Model, Request, Response
 
 # The HTTP statuses after which a call is worth repeating.
 TRANSIENT_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
@@ -18,9 +19,17 @@ TRANSIENT_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
 # Calls per request. A local model has no quota to wait out, so it gets no second try.
 LOCAL_ATTEMPTS, HOSTED_ATTEMPTS = 1, 5
 
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _CALL = pa.schema([("attempts", pa.int32()), ("status", pa.int32()), ("reply", pa.string())])
 
 
+def _storable(status: object, reply: object) -> Response:
+    """A response as it can be stored. A body that is not sound text is kept in escaped form, and so is no JSON."""
+    is_status = isinstance(status, int) and abs(status) < 1 << 31
+    is_text = reply is None or isinstance(reply, str) and not _SURROGATE.search(reply)
+    return status if is_status else None, reply if is_text else f"unreadable: {reply!a}"
+
+
 def _call(model: Model, request: Request) -> dict:
     limit = LOCAL_ATTEMPTS if request.get("backend") == "local" else HOSTED_ATTEMPTS
     attempts, status, reply = 0, None, None
@@ -32,15 +41,31 @@ def _call(model: Model, request: Request) -> dict:
     except Exception as failure:
         # The model is the caller's code. Whatever it raises concerns this row, not the batch.
         attempts, status, reply = attempts + 1, None, repr(failure)
-    return {"attempts": attempts, "status": status, "reply": reply}
+    return dict(zip(_CALL.names, (attempts, *_storable(status, reply))))
 
 
-def ask(requests: DataFrame, model: Model, system_prompt: str, reply_key: str, keep: Sequence[str]) -> DataFrame:
+def _read_replies(calls: DataFrame, reply_key: str) -> DataFrame:
+    """From each call's last `status` and `reply`, add either its `text` or an `error`."""
+    reached = F.col("status").eqNullSafe(OK)
+    error = (
+        F.when(~reached, "unavailable")
+        .when(F.coalesce("reply", F.lit("")) == "", "empty_reply")
+        .when(F.col("text").isNull(), "bad_reply")
+    )
+    return calls.withColumn("text", F.when(reached, json_string(F.col("reply"), reply_key))).withColumn("error", error)
+
+
+def ask(
+    requests: DataFrame, model: Model, system_prompt: str, reply_key: str, keep: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Send each row's `message` to a model, retrying transient failures.
 
     Returns the `keep` columns, `attempts`, the last `status` and `reply`, and either the `text` under
     `reply_key` or an `error`: `unavailable`, `empty_reply` or `bad_reply`. The calls are made whenever
     the result is computed, so write it down before using it twice.
+
+    Calls cost time rather than bytes, so the rows are dealt by their `keep` columns to a fixed number of
+    `tasks`, by default one for each core.
     """
     constants = {"system_prompt": system_prompt, "reply_key": reply_key}
     keep = list(keep)
@@ -50,30 +75,32 @@ def ask(requests: DataFrame, model: Model, system_prompt: str, reply_key: str, k
             calls = pa.RecordBatch.from_pylist([_call(model, row | constants) for row in batch.to_pylist()], _CALL)
             yield pa.record_batch(batch.select(keep).columns + calls.columns, names=keep + _CALL.names)
 
-    layout = schemas.extended(
-        requests.select(*keep).schema, attempts=schemas.INT, status=schemas.INT, reply=schemas.TEXT
-    )
-    reached = F.col("status").eqNullSafe(OK)
-    error = (
-        F.when(~reached, "unavailable")
-        .when(F.coalesce("reply", F.lit("")) == "", "empty_reply")
-        .when(F.col("text").isNull(), "bad_reply")
-    )
-    return (
-        requests.mapInArrow(call_all, layout)
-        .withColumn("text", F.when(reached, json_string(F.col("reply"), reply_key)))
-        .withColumn("error", error)
-    )
+    readable = {name: F.make_valid_utf8(name) for name, kind in requests.dtypes if kind == "string"}
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    dealt = requests.withColumns(readable).repartition(tasks, *keep)
+    layout = schemas.extended(dealt.select(*keep).schema, attempts=schemas.INT, status=schemas.INT, reply=schemas.TEXT)
+    return _read_replies(dealt.mapInArrow(call_all, layout), reply_key)
 
 
-def ask_for_sql(questions: DataFrame, model: Model, system_prompt: str, keep: Sequence[str]) -> DataFrame:
+def _screened(replies: DataFrame) -> DataFrame:
+    verdict = F.coalesce("error", screen_verdict(F.col("statement")))
+    return replies.withColumnRenamed("text", "statement").withColumn("verdict", verdict)
+
+
+def ask_for_sql(
+    questions: DataFrame, model: Model, system_prompt: str, keep: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """`ask` with each `question`. Gives a `statement`, and as `verdict` the error or the screen's verdict."""
-    requests = questions.withColumn("message", F.col("question"))
-    return (
-        ask(requests, model, system_prompt, "sql", keep)
-        .withColumnRenamed("text", "statement")
-        .withColumn("verdict", F.coalesce("error", screen_verdict(F.col("statement"))))
-    )
+    return _screened(ask(questions.withColumn("message", F.col("question")), model, system_prompt, "sql", keep, tasks))
+
+
+def recorded_statements(runs: DataFrame) -> DataFrame:
+    """Add the `statement` and `verdict` that `ask_for_sql` would get from each run's recording, without Python."""
+    limit = F.when(F.col("backend") == "local", LOCAL_ATTEMPTS).otherwise(HOSTED_ATTEMPTS)
+    tried = F.slice(RECORDED_SQL.statuses, 1, limit)
+    final = F.filter(tried, lambda status: ~status.isin(*TRANSIENT_STATUSES).eqNullSafe(True))
+    calls = runs.withColumns({"status": F.get(final, 0), "reply": F.col(RECORDED_SQL.reply)})
+    return _screened(_read_replies(calls, "sql"))
 
 
 def is_accepted() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.text import product_text
 from cratewise.operators.relational import splittable
 from cratewise.search.duplicates import close_groups
-from cratewise.search.encoders import Encoder, embedded
+from cratewise.search.encoders import Encoder, encoders_of, require_one_encoder, with_embedding
 from cratewise.search.index import similar_points
 from cratewise.search.neighbours import nearest
 from cratewise.search.points import to_points
@@ -34,7 +34,8 @@ def described(hits: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def search(searches: DataFrame, products: DataFrame, limit: int = RESULTS) -> DataFrame:
-    """The exactly nearest products for each search, by their `embedding`s."""
+    """The exactly nearest products for each search, by their `embedding`s, which one encoder must have made."""
+    require_one_encoder(encoders_of(searches) | encoders_of(products))
     queries = materialize(to_points(searches, "search_id"), "queries")
     hits = materialize(nearest(queries, to_points(products, "product_id"), limit), "hits")
     return described(as_search_hits(hits), products)
@@ -46,8 +47,8 @@ def search_by_text(searches: DataFrame, products: DataFrame, encoder: Encoder, l
     A blank `query_text` asks for nothing and gets no rows.
     """
     asked = searches.where(F.col("query_text").rlike(r"\P{IsWhite_Space}"))
-    queries = materialize(asked.select("search_id", embedded(F.col("query_text"), encoder).alias("embedding")), "asked")
-    vectors = materialize(products.withColumn("embedding", embedded(description(), encoder)), "encoded")
+    queries = materialize(with_embedding(asked, F.col("query_text"), encoder), "asked")
+    vectors = materialize(with_embedding(products, description(), encoder), "encoded")
     return search(queries, vectors, limit)
 
 
@@ -57,7 +58,8 @@ def substitutes(products: DataFrame, limit: int = RESULTS, tile_rows: int = TILE
 
 
 def stored_points(products: DataFrame, *keep: str) -> DataFrame:
-    """The products' points, written down for a job that reads them more than once."""
+    """The products' points, written down for a job that compares them with one another."""
+    require_one_encoder(encoders_of(products))
     return materialize(to_points(products, "product_id", *keep), "points")
 
 

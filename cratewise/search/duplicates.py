@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cratewise.operators.components import connected_components
 from cratewise.operators.relational import splittable, union_all
-from cratewise.search import kmeans
+from cratewise.search import cells
+from cratewise.search.cells import Children, distances
 from cratewise.search.points import unit_vectors
 from cratewise.search.tiles import TILE_ROWS, compare_in_tiles
 from cratewise.sources.scratch import materialize
@@ -17,7 +18,7 @@ from cratewise.sources.scratch import materialize
 _LINKS = "id bigint, root bigint"
 _ROWS_AT_ONCE = 256
 _CELLS_PER_TILE = 4
-_ROUNDING_NOISE = 1e-9
+_ROUNDING_NOISE = 1e-7
 
 
 def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -34,32 +35,35 @@ def _spanning_links(left: pa.Table, right: pa.Table, max_distance: float) -> pa.
     ids, nodes = np.unique(np.concatenate([left["id"].to_numpy(), right["id"].to_numpy()]), return_inverse=True)
     left_vectors, right_vectors, parents = unit_vectors(left), unit_vectors(right), np.arange(len(ids))
     for start in range(0, len(left), _ROWS_AT_ONCE):
-        distances = 1 - left_vectors[start : start + _ROWS_AT_ONCE] @ right_vectors.T
-        rows, columns = np.nonzero(distances <= max_distance)
+        similarities = left_vectors[start : start + _ROWS_AT_ONCE] @ right_vectors.T
+        rows, columns = np.nonzero(1 - similarities <= max_distance)
         _unite(parents, nodes[start + rows], nodes[len(left) + columns])
     linked = parents != np.arange(len(ids))
     return pa.table({"id": ids[linked], "root": ids[parents[linked]]})
 
 
-def _in_cells(points: DataFrame, cells: int, half_reach: float) -> DataFrame:
-    """Route points so that any two within twice `half_reach` meet in the cell of one of them.
+def meeting_places(points: DataFrame, reach: float, cell_rows: int, fan_out: int = cells.FAN_OUT) -> DataFrame:
+    """Visits to cells such that, of any two stored points within `reach`, one visits the home of the other.
 
-    If their cells differ, one lies within `half_reach` of the plane between those cells. Every point
-    therefore probes the cells whose plane is that near.
+    If two neighbours in one cell go to different children, one of them lies within half the reach of the plane
+    between those, so residents probe the children whose plane is that near. A mere visitor cannot count on being
+    visited in turn, and uses the whole reach. Nobody visits a cell from beyond its radius plus the reach.
     """
 
-    def near_planes(gaps: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return gaps <= half_reach * _distances(centres[gaps.argmin(axis=1)], centres) + _ROUNDING_NOISE
+    def near_planes(gaps: np.ndarray, children: Children, at_home: np.ndarray) -> np.ndarray:
+        apart = distances(children.centres[gaps.argmin(axis=1)], children.centres)
+        return gaps <= np.where(at_home, reach / 2, reach)[:, None] * apart + _ROUNDING_NOISE
 
-    proposed = kmeans.propose(kmeans.sample_for(points, cells), cells).centres
-    # Centres this close would only cut one crowd into cells that all probe each other.
-    redundant = np.tril(_distances(proposed, proposed) < half_reach, -1).any(axis=1)
-    return materialize(kmeans.route(points, proposed[~redundant], near_planes), "routed")
-
-
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squared = (left * left).sum(axis=1, keepdims=True) + (right * right).sum(axis=1) - 2 * left @ right.T
-    return np.sqrt(np.abs(squared))
+    visits = cells.at_root(points)
+    for _ in range(cells.LEVELS):
+        # Closer centres would only cut one crowd into cells that all probe each other.
+        if (split := cells.split_crowded(visits, cell_rows, fan_out, least_distance=reach / 2)) is None:
+            break
+        visits = cells.descend(visits, split, near_planes)
+        radii = materialize(visits.where("at_home").groupBy("cell").agg(F.max("offset").alias("radius")), "radii")
+        within_reach = F.col("offset") <= F.col("radius") + reach + _ROUNDING_NOISE
+        visits = visits.join(radii, "cell").where(within_reach).drop("radius")
+    return visits
 
 
 def _link_all(points: DataFrame, *group: str) -> DataFrame:
@@ -68,7 +72,7 @@ def _link_all(points: DataFrame, *group: str) -> DataFrame:
     return points.join(splittable(lowest), list(group)).select("id", "root")
 
 
-def _link_large_scopes(points: DataFrame, scope: str, max_distance: float, cells: int, tile_rows: int) -> DataFrame:
+def _link_large_scopes(points: DataFrame, scope: str, max_distance: float, tile_rows: int) -> DataFrame:
     """Compare within cells, and within tiles of large cells.
 
     Two kinds of crowd are linked without any comparing: exact copies, and points so near one centre
@@ -78,16 +82,14 @@ def _link_large_scopes(points: DataFrame, scope: str, max_distance: float, cells
     def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _spanning_links(visitors, residents, max_distance)
 
-    half_reach = math.sqrt(2 * max_distance) / 2
+    reach = math.sqrt(2 * max_distance)
     originals = points.groupBy(scope, "fingerprint").agg(F.min("id").alias("id"), F.min("vector").alias("vector"))
-    routed = _in_cells(materialize(originals, "originals"), cells, half_reach)
-    central = F.col("offset") < half_reach - _ROUNDING_NOISE
-    to_visit = F.when(central, F.array_remove("probes", F.col("cell"))).otherwise(F.col("probes"))
-    visits = routed.withColumn("cell", F.explode(to_visit))
+    visits = meeting_places(materialize(originals, "originals"), reach, math.ceil(tile_rows / _CELLS_PER_TILE))
+    central = F.col("at_home") & (F.col("offset") < reach / 2 - _ROUNDING_NOISE)
     links = [
         _link_all(points, scope, "fingerprint"),
-        _link_all(routed.where(central), scope, "cell"),
-        compare_in_tiles(visits, routed, [scope, "cell"], compare, _LINKS, tile_rows),
+        _link_all(visits.where(central), scope, "cell"),
+        compare_in_tiles(visits.where(~central), visits.where("at_home"), [scope, "cell"], compare, _LINKS, tile_rows),
     ]
     return connected_components(union_all(links)).toDF("id", "root")
 
@@ -98,14 +100,12 @@ def close_groups(points: DataFrame, scope: str, max_distance: float, tile_rows:
     Only points with the same `scope` are linked. A scope of up to `tile_rows` points is settled in one go.
     """
     sizes = materialize(points.groupBy(scope).count().where(F.col("count") > tile_rows), "large-scopes")
-    largest = sizes.agg(F.max("count")).first()[0]
 
     def compare(group: pa.Table) -> pa.Table:
         return _spanning_links(group, group, max_distance)
 
     links = points.join(sizes, scope, "left_anti").groupBy(scope).applyInArrow(compare, _LINKS)
-    if largest is None:
+    if sizes.isEmpty():
         return links
-    cells = min(_CELLS_PER_TILE * math.ceil(largest / tile_rows), kmeans.MAX_CLUSTERS)
     large = points.join(sizes, scope, "left_semi")
-    return links.unionByName(_link_large_scopes(large, scope, max_distance, cells, tile_rows))
+    return links.unionByName(_link_large_scopes(large, scope, max_distance, tile_rows))

@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.schemas import EMBEDDING_WIDTH, VECTOR
@@ -17,6 +17,10 @@ Encoder = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
 DEFAULT_MODEL = "all-MiniLM-L6-v2"
 
 
+class EncoderMismatch(ValueError):
+    """Vectors of different encoders were to be compared, which would give meaningless distances."""
+
+
 class SentenceEncoder:
     """A pretrained model from the `sentence-transformers` package, which executors must have installed."""
 
@@ -65,3 +69,27 @@ def embedded(text: Column, encoder: Encoder) -> Column:
             yield pa.array(units, pa.list_(pa.float32())).take(texts.indices)
 
     return encode(text)
+
+
+def encoder_name(encoder: Encoder) -> str:
+    """The name that is recorded with an encoder's vectors: its `model_name`, or else its own."""
+    return getattr(encoder, "model_name", None) or getattr(encoder, "__name__", type(encoder).__name__)
+
+
+def with_embedding(rows: DataFrame, text: Column, encoder: Encoder) -> DataFrame:
+    """Rows with the `embedding` of a text, and the name of the `encoder` that made it."""
+    return rows.withColumns({"embedding": embedded(text, encoder), "encoder": F.lit(encoder_name(encoder))})
+
+
+def encoders_of(rows: DataFrame) -> set[str | None]:
+    """Up to two of the encoders that made some rows' vectors. None stands for the one that was never recorded."""
+    if "encoder" not in rows.columns:
+        return {None}
+    return {name for (name,) in rows.where(F.col("embedding").isNotNull()).select("encoder").distinct().take(2)}
+
+
+def require_one_encoder(names: set[str | None]) -> None:
+    """Raise `EncoderMismatch` if there are several. The unknown one counts as an encoder of its own."""
+    if len(names) > 1:
+        listed = " and ".join(sorted(name or "an unknown encoder" for name in names))
+        raise EncoderMismatch(f"vectors of {listed} cannot be compared; encode everything with one of them")

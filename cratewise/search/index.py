@@ -1,7 +1,7 @@
 """Approximate search: points are filed in k-means cells, and a query probes only the promising cells.
 
 How many cells that takes depends on the data, so it is measured rather than set. Trial queries are
-answered exactly, and the `margin` is chosen so that nearly all of their answers lie in probed cells.
+answered exactly, and each level's `margin` is chosen so that nearly all of their answers lie in probed cells.
 """
 
 from typing import NamedTuple
@@ -11,68 +11,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratewise.schemas import EMBEDDING_WIDTH
-from cratewise.search import kmeans
+from cratewise.search import cells, kmeans
+from cratewise.search.cells import Children, Probing
 from cratewise.search.neighbours import nearest, nearest_by_shuffle
-from cratewise.search.points import to_unit, unit_vectors
+from cratewise.search.points import sample_points, to_unit, unit_vectors
 from cratewise.search.tiles import TILE_ROWS
 from cratewise.sources.scratch import materialize
 
 RECALL = 0.98
 
 # Comparing a query with this many points costs about as much as shuffling it to one more cell.
-_CELL_ROWS = 2048
-_MIN_CELLS = 16
+CELL_ROWS = 2048
+
 _TRIALS = 256
 
 
-class Cells(NamedTuple):
-    """The centres, how many points each is known to hold at least, and the widest gap worth probing."""
+class Level(NamedTuple):
+    """One split of the tree of cells, and the widest gap that is worth probing in it."""
 
-    centres: np.ndarray
-    known_sizes: np.ndarray
+    split: DataFrame
     margin: float
 
-    def route(self, points: DataFrame, limit: int) -> DataFrame:
-        """Add each point's `cell`, and its `probes` as a query, which go on until `limit` points are sure."""
-        sizes, margin = self.known_sizes, self.margin
+    def probing(self, limit: int) -> Probing:
+        """Probe within the margin, and beyond it until `limit` points are sure."""
+        margin = self.margin
 
-        def probed(gaps: np.ndarray, _: np.ndarray) -> np.ndarray:
+        def probed(gaps: np.ndarray, children: Children, _: np.ndarray) -> np.ndarray:
             order = gaps.argsort(axis=1)
-            short = sizes[order].cumsum(axis=1) - sizes[order] < limit
+            sizes = children.known_sizes[order]
+            short = sizes.cumsum(axis=1) - sizes < limit
             reach = (np.take_along_axis(gaps, order, axis=1) * short).max(axis=1, keepdims=True)
             return gaps <= np.maximum(reach, margin)
 
-        return kmeans.route(points, self.centres, probed)
+        return probed
 
 
-def fit_cells(points: DataFrame, limit: int, vague_queries: bool, recall: float = RECALL) -> Cells:
-    """Cells for stored points, with the margin that finds a `recall` share of the `limit` nearest.
+def build(
+    points: DataFrame,
+    limit: int,
+    vague_queries: bool,
+    recall: float = RECALL,
+    cell_rows: int = CELL_ROWS,
+    fan_out: int = cells.FAN_OUT,
+) -> tuple[DataFrame, list[Level]]:
+    """Stored points with their `cell`, and levels that each find a `recall` share of the `limit` nearest.
 
-    The trials are points themselves. With `vague_queries` the margin must also serve blends of
+    The trials are points themselves. With `vague_queries` the margins must also serve blends of
     points and mere noise, which is what broad and off-topic searches look like.
     """
-    count = int(np.clip(points.count() // _CELL_ROWS, _MIN_CELLS, kmeans.MAX_CLUSTERS))
-    sample = kmeans.sample_for(points, count)
-    if sample.num_rows == 0:
-        return Cells(np.zeros((1, EMBEDDING_WIDTH)), np.zeros(1, np.int64), 0.0)
-    centres = kmeans.members(points, kmeans.propose(sample, count)).means
-    vectors = unit_vectors(sample)
-    known_sizes = np.bincount(kmeans.nearest_centre(vectors, centres), minlength=len(centres))
-    needed = _gaps_to_answers(_trial_queries(vectors[:_TRIALS], vague_queries), points, centres, limit)
-    return Cells(centres, known_sizes, max(float(np.quantile(gaps, recall, method="higher")) for gaps in needed))
-
-
-def _gaps_to_answers(kinds: list[np.ndarray], points: DataFrame, centres: np.ndarray, limit: int) -> list[np.ndarray]:
-    """For each kind of trial, the margins that reach its exact answers. One scan serves all trials."""
-    trials = np.concatenate(kinds)
-    packed = pa.table({"id": np.arange(len(trials)), "vector": [row.tobytes() for row in trials.astype(np.float32)]})
-    answers = nearest(points.sparkSession.createDataFrame(packed), points, limit).select("query_id", "id")
-    # There are `limit` answers for each of a fixed number of trials, however many points there are.
-    found = points.join(F.broadcast(answers), "id").select("query_id", "vector").toArrow()
-    trial = found["query_id"].to_numpy()
-    needed = kmeans.gaps(trials, centres)[trial, kmeans.nearest_centre(unit_vectors(found), centres)]
-    return [needed[trial // len(kinds[0]) == kind] for kind in range(len(kinds))]
+    placed, levels, answers = cells.at_root(points), [], None
+    while len(levels) < cells.LEVELS and (split := cells.split_crowded(placed, cell_rows, fan_out)) is not None:
+        answers = _trial_answers(points, limit, vague_queries) if answers is None else answers
+        # There are `limit` answers for each of a fixed number of trials, however many points there are.
+        tried = placed.join(F.broadcast(answers), "id")
+        needed = cells.with_children(tried, split, _gaps_to_answers, "kind bigint, gap double").toArrow()
+        by_kind = needed.group_by("kind").aggregate([("gap", "list")])["gap_list"].to_pylist()
+        margins = [float(np.quantile(gaps, recall, method="higher")) for gaps in by_kind]
+        levels.append(Level(split, max(margins) if margins else levels[-1].margin))
+        placed = cells.descend(placed, split, cells.home_only)
+    return placed.drop("offset", "at_home"), levels
+
+
+def with_probes(queries: DataFrame, levels: list[Level], limit: int) -> DataFrame:
+    """Rows of stored query points that together list, as `probes`, the cells in which to look for each."""
+    visits = cells.at_root(queries)
+    for level in levels:
+        visits = cells.descend(visits, level.split, level.probing(limit))
+    return visits.select(*queries.columns, F.array("cell").alias("probes"))
+
+
+def _trial_answers(points: DataFrame, limit: int, vague: bool) -> DataFrame:
+    """The `id` of each exact answer, with its `trial` vector and that one's `kind`. One scan serves all trials."""
+    kinds = _trial_queries(unit_vectors(sample_points(points, _TRIALS)), vague)
+    packed = [row.tobytes() for row in np.concatenate(kinds).astype(np.float32)]
+    numbers = np.arange(len(packed))
+    trials = points.sparkSession.createDataFrame(
+        pa.table({"id": numbers, "vector": packed, "kind": numbers // len(kinds[0])})
+    )
+    answers = nearest(trials, points, limit).join(trials.toDF("query_id", "trial", "kind"), "query_id")
+    return materialize(answers.select("id", "trial", "kind"), "trials")
+
+
+def _gaps_to_answers(answers: pa.Table, children: Children) -> pa.Table:
+    """The margin with which each trial would reach the child that holds its answer."""
+    gaps = kmeans.gaps(unit_vectors(pa.table({"vector": answers["trial"]})), children.centres)
+    holding = kmeans.nearest_centre(unit_vectors(answers), children.centres)
+    return pa.table({"kind": answers["kind"], "gap": gaps[np.arange(len(answers)), holding]})
 
 
 def _trial_queries(vectors: np.ndarray, vague: bool) -> list[np.ndarray]:
@@ -92,13 +116,13 @@ def similar_points(points: DataFrame, limit: int, recall: float = RECALL, tile_r
     """
     copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
     filed = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= limit + 1), "filed")
-    cells = fit_cells(filed, limit + 1, vague_queries=False, recall=recall)
-    routed = materialize(cells.route(filed, limit + 1), "routed")
-    hits = nearest_by_shuffle(routed.where(F.col("copy_no") == 1), routed, limit + 1, tile_rows)
+    placed, levels = build(filed, limit + 1, vague_queries=False, recall=recall)
+    queries = with_probes(filed.where(F.col("copy_no") == 1), levels, limit + 1)
+    hits = nearest_by_shuffle(queries, placed, limit + 1, tile_rows)
     lists = (
         hits.groupBy(F.col("query_id").alias("id"))
         .agg(F.sort_array(F.collect_list(F.struct("distance", F.col("id").alias("similar_id")))).alias("hits"))
-        .join(routed.select("id", "fingerprint"), "id")
+        .join(filed.select("id", "fingerprint"), "id")
     )
     others = F.slice(F.filter("hits", lambda hit: hit["similar_id"] != F.col("id")), 1, limit)
     return (

@@ -5,8 +5,7 @@ sample proposes centres, and passes over all points then refine them with sums i
 are exact in any order.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from cratewise.schemas import EMBEDDING_WIDTH, INT, extended
+from cratewise.schemas import EMBEDDING_WIDTH
 from cratewise.search.points import sample_points, unit_vectors
 
-# These bound what is collected and broadcast: 50 MB of sample and 12 MB of centres.
+# These bound what `cluster` collects and broadcasts: 50 MB of sample and 12 MB of centres.
 MAX_SAMPLE = 32_768
 MAX_CLUSTERS = 4096
+SAMPLE_PER_CLUSTER = 32
 
-_SAMPLE_PER_CLUSTER = 32
 _SAMPLE_PASSES = 20
 _FIXED_POINT = 1 << 24
 _VECTORS_AT_ONCE = 2048
@@ -41,30 +39,6 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([gaps(chunk, centres).argmin(axis=1) for chunk in chunks])
 
 
-def route(
-    points: DataFrame, centres: np.ndarray, probed: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Add each point's `cell` (its nearest centre), its `offset` from that centre, and the cells it `probes`.
-
-    `probed` gets the `gaps` of some points and the centres, and flags the cells that each point probes.
-    """
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(pa.table(batch).to_batches(_VECTORS_AT_ONCE) for batch in batches):
-            vectors = unit_vectors(batch)
-            batch_gaps = gaps(vectors, shared.value)
-            cells, flags = batch_gaps.argmin(axis=1), probed(batch_gaps, shared.value)
-            ends = np.concatenate([[0], flags.sum(axis=1).cumsum()]).astype(np.int32)
-            yield (
-                batch.append_column("cell", pa.array(cells, pa.int32()))
-                .append_column("offset", pa.array(np.linalg.norm(vectors - shared.value[cells], axis=1)))
-                .append_column("probes", pa.ListArray.from_arrays(ends, flags.nonzero()[1].astype(np.int32)))
-            )
-
-    return points.mapInArrow(add_cells, extended(points.schema, cell=INT, offset=DoubleType(), probes=ArrayType(INT)))
-
-
 class Clustering(NamedTuple):
     """Centres, each with the fingerprint of one point that always belongs to it, so that none is empty."""
 
@@ -92,7 +66,7 @@ class Members(NamedTuple):
 
 def sample_for(points: DataFrame, clusters: int) -> pa.Table:
     """A sample that is large enough to propose this many clusters."""
-    return sample_points(points, min(clusters * _SAMPLE_PER_CLUSTER, MAX_SAMPLE))
+    return sample_points(points, min(clusters * SAMPLE_PER_CLUSTER, MAX_SAMPLE))
 
 
 def propose(sample: pa.Table, clusters: int) -> Clustering:

@@ -1,7 +1,5 @@
 """A fixed set of named tables, each a list of folders read with a declared schema."""
 
-import hashlib
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -13,6 +11,7 @@ from pyspark.sql.types import StructType
 from cratewise import schemas
 from cratewise.calendars import Calendar
 from cratewise.sources.files import Folder
+from cratewise.sources.layouts import Layout
 
 
 @dataclass(frozen=True)
@@ -29,10 +28,11 @@ class Segment:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie, and the layout in which they are read."""
+    """The columns in which a table is read, where its rows lie, and how new rows are filed."""
 
     schema: StructType
     segments: tuple[Segment, ...] = ()
+    layout: Layout | None = None
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -82,10 +82,15 @@ class Tables:
         segments = self.stored[name].segments if name in self.stored else ()
         return sum(Folder(self.spark, segment.path).size() for segment in segments)
 
-    def state_of(self, *names: str) -> str:
-        """A digest that changes whenever one of these tables does. A supplied frame is never the same twice."""
-        paths = [uuid.uuid4() if name in self._frames else self.stored[name].segments for name in names]
-        return hashlib.sha256(repr(paths).encode()).hexdigest()
+    def parts_for(self, name: str, rows: DataFrame) -> set[str] | None:
+        """The parts of a table in which such rows would lie; None, for all of it, if the table has no layout."""
+        layout = self.stored[name].layout
+        return layout.parts_of(rows) if layout else None
+
+    def read_near(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Those of a table's rows that could match some rows on a key: by its parts, and by the key's range."""
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        return self.read(name, self.parts_for(name, rows)).where(F.col(key).between(lowest, highest))
 
     def __contains__(self, name: str) -> bool:
         return name in self.stored or name in self._frames

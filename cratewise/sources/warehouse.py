@@ -11,24 +11,23 @@ import threading
 import uuid
 from collections.abc import Collection, Mapping
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from cratewise import schemas
 from cratewise.concurrency import together
 from cratewise.sources.files import Folder
+from cratewise.sources.layouts import Layout
 from cratewise.sources.scratch import scratch_folder
 from cratewise.sources.tables import Segment, StoredTable, Tables
 
-MAX_PARTS = 65_536
-
 _PART = "table_part"
-_NEIGHBOUR_BITS = 20
 _PUBLISHING = threading.Lock()
 
 
@@ -50,10 +49,6 @@ class Snapshot(Tables):
         """Where this version keeps a set of files that are not Parquet, such as the rejected rows."""
         return f"{self.warehouse.root}/{self.notes[f'folder:{name}']}"
 
-    def key_part(self, key: str) -> Column:
-        """The part for a numeric key. Neighbours share one, so a batch of recent keys touches few parts."""
-        return F.pmod(F.shiftright(key, _NEIGHBOUR_BITS), F.lit(self.notes["key_parts"]))
-
 
 class Draft(Snapshot):
     """The next version in the making. It reads its own staged writes, so they can be checked first."""
@@ -63,43 +58,46 @@ class Draft(Snapshot):
         self._base = base
 
     def declare(self, name: str, schema: StructType) -> None:
-        """Set a table's layout. Stored files stay as they are and read null for columns they lack."""
-        self.stored[name] = StoredTable(schema, self.stored[name].segments if name in self else ())
+        """Set a table's columns. Stored files stay as they are and read null for columns they lack."""
+        self.stored[name] = replace(self.stored[name], schema=schema) if name in self else StoredTable(schema)
+
+    def lay_out(self, name: str, layout: Layout) -> None:
+        """File a table's rows by a layout from now on. Older folders count as holding any part until rewritten."""
+        table = self.stored[name]
+        if table.layout != layout:
+            self.stored[name] = StoredTable(table.schema, tuple(Segment(old.path) for old in table.segments), layout)
 
     def add_columns(self, name: str, **columns: DataType) -> None:
         """Give a table further optional columns, unless it has them. An absent table starts empty."""
-        layout = self.stored[name].schema if name in self else schemas.TABLES[name]
-        self.declare(name, schemas.extended(layout, **columns))
+        schema = self.stored[name].schema if name in self else schemas.TABLES[name]
+        self.declare(name, schemas.extended(schema, **columns))
 
     def clear(self, name: str, schema: StructType | None = None) -> None:
-        """Make a table empty, in the given or else the standard layout."""
+        """Make a table empty, with the given or else the standard columns, and without a layout."""
         self.stored[name] = StoredTable(schema or schemas.TABLES[name])
 
     def clone(self, source: Tables, *names: str) -> None:
         """Take over tables from elsewhere. The copy shares their files, which are never modified."""
         self.stored.update({name: source.stored[name] for name in names})
 
-    def append(self, name: str, rows: DataFrame, part_by: Column | None = None) -> None:
-        """Add rows, matching columns by name. `part_by` files them so that parts can be read alone."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, matching columns by name and filing them by the table's layout."""
         if name not in self:
             self.declare(name, schemas.TABLES.get(name, rows.schema))
         table = self.stored[name]
-        written = self._write(name, conform(rows, table.schema, schemas.DEFAULTS.get(name, {})), part_by)
-        self.stored[name] = StoredTable(table.schema, table.segments + written)
+        written = self._write(name, conform(rows, table.schema, schemas.DEFAULTS.get(name, {})), table.layout)
+        self.stored[name] = replace(table, segments=table.segments + written)
 
     def append_all(self, rows: Mapping[str, DataFrame]) -> None:
         """`append` to several tables, writing them side by side."""
         together(self.spark, *(partial(self.append, name, frame) for name, frame in rows.items()))
 
-    def replace(
-        self, name: str, rows: DataFrame, part_by: Column | None = None, parts: Collection[str] | None = None
-    ) -> None:
+    def replace(self, name: str, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Put `rows` in the place of whatever `read(name, parts)` returns. Other parts are not touched."""
         if name in self:
-            table = self.stored[name]
-            kept = tuple(segment for segment in table.segments if not segment.may_hold(parts))
-            self.stored[name] = StoredTable(table.schema, kept)
-        self.append(name, rows, part_by)
+            kept = tuple(segment for segment in self.stored[name].segments if not segment.may_hold(parts))
+            self.stored[name] = replace(self.stored[name], segments=kept)
+        self.append(name, rows)
 
     def replace_folder(self, name: str) -> str:
         """A new path for files that take the place of the last set of this name on publishing."""
@@ -118,13 +116,14 @@ class Draft(Snapshot):
                 self.warehouse.record(published)
                 return published
 
-    def _write(self, name: str, rows: DataFrame, part_by: Column | None) -> tuple[Segment, ...]:
+    def _write(self, name: str, rows: DataFrame, layout: Layout | None) -> tuple[Segment, ...]:
         path = self.warehouse.new_folder(name)
-        if part_by is None:
+        if layout is None:
             rows.write.parquet(path)
             return (Segment(path),)
         # Unlike a repartition, a rebalance lets several tasks share a part that is too large for one.
-        rows.withColumn(_PART, part_by).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        filed = rows.withColumn(_PART, F.expr(layout.part)).hint("rebalance", _PART)
+        filed.sortWithinPartitions(_PART, *layout.order).write.partitionBy(_PART).parquet(path)
         return tuple(
             Segment(f"{path}/{entry}", unquote(entry.removeprefix(f"{_PART}=")))
             for entry in Folder(self.spark, path).names()
@@ -133,15 +132,10 @@ class Draft(Snapshot):
 
 
 class Warehouse:
-    """A folder of published versions. A folder that does not exist yet is an empty warehouse.
+    """A folder of published versions. A folder that does not exist yet is an empty warehouse."""
 
-    `key_parts` is how many parts a table that is updated by key may have. More parts mean less
-    rewriting for each update. The first version fixes it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key_parts: int = 256):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._first_notes = {"key_parts": key_parts}
         self._versions = Folder(spark, f"{root}/versions")
         self.root = self._versions.uri.removesuffix("/versions")
 
@@ -165,12 +159,13 @@ class Warehouse:
         """The tables as of one version, by default the newest. Later publishing does not affect it."""
         version = self.current_version() if version is None else version
         if version == 0:
-            return Snapshot(self, 0, {}, self._first_notes)
+            return Snapshot(self, 0, {}, {})
         manifest = json.loads(self._versions.read_text(_manifest_name(version)))
         stored = {
             name: StoredTable(
                 StructType.fromJson(table["schema"]),
                 tuple(Segment(self._absolute(path), part) for path, part in table["segments"]),
+                Layout(layout[0], tuple(layout[1])) if (layout := table.get("layout")) else None,
             )
             for name, table in manifest["tables"].items()
         }
@@ -190,6 +185,7 @@ class Warehouse:
             name: {
                 "schema": table.schema.jsonValue(),
                 "segments": [[s.path.removeprefix(f"{self.root}/"), s.part] for s in table.segments],
+                "layout": table.layout,
             }
             for name, table in snapshot.stored.items()
         }
@@ -212,7 +208,7 @@ def _merged(base: dict, ours: dict, theirs: dict) -> dict:
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any]) -> DataFrame:
-    """Bring rows into a layout. An absent column takes its default or null; null values stay null."""
+    """Give rows the columns of a schema. An absent column takes its default or null; null values stay null."""
     present = set(rows.columns)
     return rows.select(
         *(
@@ -222,14 +218,6 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any]) ->
     )
 
 
-def parts_of(rows: DataFrame, part_by: Column) -> set[str]:
-    """The parts that rows belong to. `part_by` must have few values, as a month or a `key_part` has."""
-    found = rows.select(part_by.cast("string")).distinct().orderBy(1).take(MAX_PARTS + 1)
-    if len(found) > MAX_PARTS:
-        raise ValueError(f"a table may have at most {MAX_PARTS} parts")
-    return {part for (part,) in found}
-
-
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a folder: the newest version if it is a warehouse, else its Parquet files."""
     snapshot = Warehouse(spark, folder).snapshot()
@@ -241,6 +229,6 @@ def scratch_warehouse(source: Tables, *names: str) -> Warehouse:
     warehouse = Warehouse(source.spark, scratch_folder(source.spark, "warehouse"))
     draft = warehouse.draft()
     draft.clone(source, *names)
-    draft.notes.update({key: source.notes[key] for key in ("calendar", "key_parts") if key in source.notes})
+    draft.notes["calendar"] = str(source.calendar)
     draft.publish()
     return warehouse

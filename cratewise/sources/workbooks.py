@@ -34,7 +34,7 @@ _ROWS_PER_BATCH = 10_000
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str = SHEET, pattern: str = "*.xlsx") -> DataFrame:
-    """The export cells of every workbook in a folder, as text, with their file and sheet row.
+    """The export cells of every workbook under a folder, as text, with their relative path and sheet row.
 
     A faulty workbook gives a single row whose `error` is `unreadable`, `no_sheet` or `missing_column`.
     Tasks open the files themselves, because Spark's `binaryFile` source silently skips empty files and
@@ -44,11 +44,12 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str = SHEET, pattern
     filesystem, path = arrow_location(uri)
     files = [
         file
-        for file in filesystem.get_file_info(arrow_fs.FileSelector(path))
+        for file in filesystem.get_file_info(arrow_fs.FileSelector(path, recursive=True))
         if file.is_file and fnmatch.fnmatchcase(file.base_name.lower(), pattern.lower())
     ]
     wanted_tasks = max(spark.sparkContext.defaultParallelism, sum(file.size for file in files) // _BYTES_PER_TASK)
-    names = spark.createDataFrame(pa.table({"name": pa.array([file.base_name for file in files], pa.string())}))
+    relative = [file.path.removeprefix(f"{path}/") for file in files]
+    names = spark.createDataFrame(pa.table({"name": pa.array(relative, pa.string())}))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_filesystem, task_path = arrow_location(uri)

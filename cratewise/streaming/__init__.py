@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
 Late rows count however late they are, so no job has a watermark. A job whose keys grow without bound
-keeps its memory in the table that it maintains, where a batch rewrites only the parts it touches.
+keeps its memory in the table that it maintains, where a batch appends, or rewrites only the parts it touches.
 """

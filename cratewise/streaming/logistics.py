@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cratewise.calendars import month_start
 from cratewise.functions.numbers import share, total
 from cratewise.functions.times import is_on_time, utc_date
 from cratewise.operators import views
+from cratewise.sources.layouts import by_month
 from cratewise.sources.warehouse import Draft, Warehouse
-from cratewise.streaming.sink import fold, maintain
+from cratewise.streaming.sink import RunningTotals, fold, maintain
 
 ROUTE_WINDOWS = "route_windows"
-STOCK_LEVELS = "stock_levels"
 
 
 def route_windows(
@@ -39,13 +38,13 @@ def route_windows(
         return stored.join(changed, ["route", "window_start"], "left_anti").unionByName(changed)
 
     def stage(draft: Draft, changed: DataFrame) -> None:
-        fold(draft, ROUTE_WINDOWS, changed, month_start("window_start"), upsert)
+        fold(draft, ROUTE_WINDOWS, changed, by_month("window_start"), upsert)
 
     return maintain(windows, warehouse, ROUTE_WINDOWS, stage, every)
 
 
 def _latest_levels(levels: DataFrame) -> DataFrame:
-    """Combine partial levels. The window sees one row per product and day, or fewer."""
+    """Combine partial levels. The window sees one row per product and day or batch, or fewer."""
     is_latest = F.col("last_date") == F.max("last_date").over(Window.partitionBy("product_id"))
     return (
         levels.withColumn("pallets", F.when(is_latest, F.col("pallets")))
@@ -59,6 +58,9 @@ def _latest_levels(levels: DataFrame) -> DataFrame:
     )
 
 
+STOCK_LEVELS = RunningTotals("stock_levels", _latest_levels)
+
+
 def stock_levels(storage: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each product's pallets on its latest day, and its storage cost so far."""
 
@@ -72,8 +74,6 @@ def stock_levels(storage: DataFrame, warehouse: Warehouse, every: str | None = N
                 F.sum("daily_cost").alias("cost_to_date"),
             )
         )
-        levels = _latest_levels(days).join(draft["products"], "product_id", "left_semi")
-        part = draft.key_part("product_id")
-        fold(draft, STOCK_LEVELS, levels, part, lambda stored, new: _latest_levels(stored.unionByName(new)))
+        STOCK_LEVELS.add(draft, days.join(draft["products"], "product_id", "left_semi"))
 
-    return maintain(storage, warehouse, STOCK_LEVELS, stage, every)
+    return maintain(storage, warehouse, STOCK_LEVELS.name, stage, every)

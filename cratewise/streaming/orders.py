@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cratewise.calendars import month_start
 from cratewise.functions.times import utc_date, utc_midnight
 from cratewise.jobs import imports
 from cratewise.operators import cleaning, views
 from cratewise.operators.relational import union_all
 from cratewise.operators.sales import resummed, sales_by
+from cratewise.sources.layouts import by_key_range, by_month
 from cratewise.sources.scratch import materialize
-from cratewise.sources.warehouse import Draft, Warehouse, parts_of
-from cratewise.streaming.sink import fold, maintain
+from cratewise.sources.warehouse import Draft, Warehouse
+from cratewise.streaming.sink import RunningTotals, fold, maintain
 
 QUARANTINE = "quarantine"
-REJECT_COUNTS = "reject_counts"
 DAILY_MARGIN = "daily_margin"
 UNSHIPPED = "unshipped_orders"
 DISPATCH_DAYS = "dispatch_days"
@@ -30,7 +29,7 @@ def import_orders(export: DataFrame, warehouse: Warehouse, every: str | None = N
         incoming = imports.receive(batch, draft)
         draft.append_all({QUARANTINE: cleaning.rejects(incoming.rows), imports.FILE_VERDICTS: incoming.verdicts})
         imports.open_order_tables(draft, incoming)
-        parts = parts_of(incoming.orders, draft.key_part("order_id"))
+        parts = draft.parts_for("order_headers", incoming.orders)
         stored = draft.read("order_headers", parts).select("order_id", F.col("source_file").alias("stored_file"))
         superseded = (F.col("stored_file") > F.col("source_file")).eqNullSafe(True)
         current = incoming.orders.join(stored, "order_id", "left").where(~superseded)
@@ -39,14 +38,18 @@ def import_orders(export: DataFrame, warehouse: Warehouse, every: str | None = N
     return maintain(export, warehouse, "import_orders", stage, every)
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id", "outcome").agg(
+        F.sum("row_count").alias("row_count"), F.max("last_file").alias("last_file")
+    )
+
+
+REJECT_COUNTS = RunningTotals("reject_counts", _counted)
+
+
 def count_rejects(export: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep running counts of each customer's export rows by outcome: `clean` or the reject reason."""
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id", "outcome").agg(
-            F.sum("row_count").alias("row_count"), F.max("last_file").alias("last_file")
-        )
-
     def stage(draft: Draft, batch: DataFrame) -> None:
         outcome = F.coalesce("reject_reason", F.lit("clean")).alias("outcome")
         by_file = (
@@ -54,16 +57,16 @@ def count_rejects(export: DataFrame, warehouse: Warehouse, every: str | None = N
             .groupBy("customer_id", outcome, F.col("source_file").alias("last_file"))
             .agg(F.count("*").alias("row_count"))
         )
-        part = F.coalesce(draft.key_part("customer_id"), F.lit(0))
-        fold(draft, REJECT_COUNTS, counted(by_file), part, lambda stored, new: counted(stored.unionByName(new)))
+        REJECT_COUNTS.add(draft, by_file)
 
-    return maintain(export, warehouse, REJECT_COUNTS, stage, every)
+    return maintain(export, warehouse, REJECT_COUNTS.name, stage, every)
 
 
 def daily_margin(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep revenue and margin by day, channel and category current as order lines arrive.
 
     Each batch is joined as an ordinary frame, because a stateful query would lose adaptive skew joins.
+    Only the headers near the batch's order ids are read.
     """
     keys = ("order_date", "channel", "category")
 
@@ -71,8 +74,9 @@ def daily_margin(lines: DataFrame, warehouse: Warehouse, every: str | None = Non
         return stored.unionByName(new).groupBy(*keys).agg(*resummed())
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        sums = sales_by(views.sales(draft.using(order_lines=batch)), *keys)
-        fold(draft, DAILY_MARGIN, sums, month_start("order_date"), add)
+        headers = draft.read_near("order_headers", batch, "order_id")
+        sums = sales_by(views.sales(draft.using(order_lines=batch, order_headers=headers)), *keys)
+        fold(draft, DAILY_MARGIN, sums, by_month("order_date"), add)
 
     return maintain(lines, warehouse, DAILY_MARGIN, stage, every)
 
@@ -92,16 +96,18 @@ def unshipped_orders(
     )
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        events, part = materialize(batch, "batch"), draft.key_part("order_id")
-        is_order = F.col("dispatch_day").isNull()
-        parts = parts_of(events, part)
+        events, is_order = materialize(batch, "batch"), F.col("dispatch_day").isNull()
         draft.declare(DISPATCH_DAYS, sent.schema)
         draft.declare(UNSHIPPED, due.schema)
+        layout = draft.stored[UNSHIPPED].layout or by_key_range("order_id", events)
+        for name in (DISPATCH_DAYS, UNSHIPPED):
+            draft.lay_out(name, layout)
+        parts = layout.parts_of(events)
         days = draft.read(DISPATCH_DAYS, parts).unionByName(events.where(~is_order).select(*sent.columns))
-        draft.replace(DISPATCH_DAYS, days.distinct(), part, parts)
+        draft.replace(DISPATCH_DAYS, days.distinct(), parts)
         in_time_for = F.array(*(F.date_sub("dispatch_day", days) for days in range(DISPATCH_WITHIN_DAYS)))
         served = draft.read(DISPATCH_DAYS, parts).withColumn("order_date", F.explode(in_time_for))
         waiting = draft.read(UNSHIPPED, parts).unionByName(events.where(is_order).select(*due.columns))
-        draft.replace(UNSHIPPED, waiting.join(served, ["order_id", "order_date"], "left_anti"), part, parts)
+        draft.replace(UNSHIPPED, waiting.join(served, ["order_id", "order_date"], "left_anti"), parts)
 
     return maintain(union_all([due, sent]), warehouse, UNSHIPPED, stage, every)

@@ -8,7 +8,8 @@ from cratewise.functions.times import MICROS_PER_MINUTE, micros_between, period_
 from cratewise.operators.audit import failed
 from cratewise.operators.relational import union_all
 from cratewise.questions.models import RECORDED_SQL
-from cratewise.questions.replies import ask_for_sql, is_accepted
+from cratewise.questions.replies import is_accepted, recorded_statements
+from cratewise.sources.layouts import Layout
 from cratewise.sources.scratch import materialize
 from cratewise.sources.warehouse import Draft, Warehouse
 from cratewise.streaming.sink import fold, maintain
@@ -17,7 +18,7 @@ ACCEPTED_RUNS = "accepted_runs"
 REFUSED_RUNS = "refused_runs"
 FAILURE_EPISODES = "failure_episodes"
 
-_EPISODE_PARTS = 16
+_BY_MODEL = Layout("pmod(xxhash64(model), 16)")
 
 
 def screen_questions(runs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,11 +31,10 @@ def screen_questions(runs: DataFrame, warehouse: Warehouse, every: str | None =
             # The range lets the scan skip the files of runs that are older than any in this batch.
             ids = F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
             new = new.join(union_all([draft[ACCEPTED_RUNS], draft[REFUSED_RUNS]]).where(ids), "run_id", "left_anti")
-        replies = ask_for_sql(new, RECORDED_SQL, system_prompt="", keep=keep)
-        screened = materialize(replies.select(*keep, "statement", "verdict"), "runs")
+        screened = materialize(recorded_statements(new).select(*keep, "statement", "verdict"), "runs")
         draft.append_all({ACCEPTED_RUNS: screened.where(is_accepted()), REFUSED_RUNS: screened.where(~is_accepted())})
 
-    responses = runs.select(*keep, "question", "backend", RECORDED_SQL.statuses, RECORDED_SQL.reply)
+    responses = runs.select(*keep, "backend", RECORDED_SQL.statuses, RECORDED_SQL.reply)
     return maintain(responses, warehouse, "screen_questions", stage, every)
 
 
@@ -65,13 +65,15 @@ def failure_episodes(
     """
     gap = gap_minutes * MICROS_PER_MINUTE
 
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _join_spans(stored.unionByName(new), gap)
+
     def stage(draft: Draft, batch: DataFrame) -> None:
         spans = batch.groupBy("model", period_number("asked_at", gap).alias("slot")).agg(
             F.min("asked_at").alias("started_at"),
             F.max("asked_at").alias("ended_at"),
             F.count("*").alias("failure_count"),
         )
-        part = F.pmod(F.xxhash64("model"), F.lit(_EPISODE_PARTS))
-        fold(draft, FAILURE_EPISODES, spans.drop("slot"), part, lambda old, new: _join_spans(old.unionByName(new), gap))
+        fold(draft, FAILURE_EPISODES, spans.drop("slot"), _BY_MODEL, merge)
 
     return maintain(log.where(failed()).select("model", "asked_at"), warehouse, FAILURE_EPISODES, stage, every)

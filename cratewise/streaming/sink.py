@@ -1,15 +1,25 @@
 """Reading arriving files, and applying each micro-batch to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cratewise import schemas
 from cratewise.operators.relational import union_all
+from cratewise.sources.files import Folder
+from cratewise.sources.layouts import Layout
 from cratewise.sources.scratch import materialize, scratch_scope
 from cratewise.sources.tables import Tables
-from cratewise.sources.warehouse import Draft, Warehouse, parts_of
+from cratewise.sources.warehouse import Draft, Warehouse
+
+_CHANGES_KEPT_APART = 100
+
+
+class CheckpointError(RuntimeError):
+    """A stream's checkpoint is not the one from which its tables were built."""
 
 
 def arrivals(spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,13 +44,17 @@ def maintain(
 ) -> StreamingQuery:
     """Start a query that stages each batch and publishes it together with the batch's number.
 
-    After a stop Spark delivers the last batch again, and the number shows whether it already counts.
+    After a stop Spark delivers the last batch again, and the number shows whether it already counts. Numbers
+    mean nothing under another checkpoint, so a stream whose checkpoint was replaced raises `CheckpointError`.
     `every` is an interval such as `"1 minute"`; without it the query ends once it has caught up.
     """
-    progress = f"stream:{name}"
+    progress, owner, checkpoint = f"stream:{name}", f"stream_id:{name}", f"{warehouse.root}/streams/{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = warehouse.draft()
+        query_id = json.loads(Folder(warehouse.spark, checkpoint).read_text("metadata"))["id"]
+        if draft.notes.setdefault(owner, query_id) != query_id:
+            raise CheckpointError(f"the checkpoint {checkpoint} was replaced; restore it, or start a new warehouse")
         if number <= draft.notes.get(progress, -1):
             # A stateful query saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -53,18 +67,40 @@ def maintain(
     return (
         stream.writeStream.foreachBatch(publish)
         .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
 def fold(
-    draft: Draft, name: str, new: DataFrame, part_by: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    draft: Draft, name: str, new: DataFrame, layout: Layout, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Replace the parts of a table that new rows fall in with `merge(stored rows, new rows)`."""
     new = materialize(new, "batch")
     if name not in draft:
         draft.declare(name, new.schema)
-    parts = parts_of(new, part_by)
-    draft.replace(name, merge(draft.read(name, parts), new), part_by, parts)
+    draft.lay_out(name, layout)
+    parts = layout.parts_of(new)
+    draft.replace(name, merge(draft.read(name, parts), new), parts)
+
+
+class RunningTotals(NamedTuple):
+    """A table of totals by a key that every batch touches all over, such as the customer.
+
+    A batch only appends its own totals, and `combine` adds up the rows of each key for a reader. After a hundred
+    batches the table is rewritten in combined form.
+    """
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def add(self, draft: Draft, changes: DataFrame) -> None:
+        """Stage one batch's totals."""
+        draft.append(self.name, self.combine(changes))
+        if len(draft.stored[self.name].segments) > _CHANGES_KEPT_APART:
+            draft.replace(self.name, self.read(draft))
+
+    def read(self, tables: Tables) -> DataFrame:
+        """The current totals, one row for each key."""
+        return self.combine(tables[self.name])

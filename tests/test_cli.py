@@ -55,7 +55,9 @@ def test_dimensions_load_from_csv_feeds(warehouse, tmp_path):
         ("cluster-products --clusters 2", "cluster_centres"),
         ("answer {tables}/question_runs.parquet --statement-seconds 60", "answers"),
         ("evaluate {tables}/question_runs.parquet", "evaluation"),
-        ("join-facts", "joined_sales"),
+        ("load-star-schema {tables}", "refused_order_lines"),
+        ("append-logistics {tables}/deliveries.parquet {tables}/storage_costs.parquet", "quarantined_deliveries"),
+        ("embed-products --encoder spelling --missing", "newly_embedded"),
         ("compact query_audit", "query_audit"),
         ("migrate-audit", "query_audit"),
         ("score-breach-risk 2025-01-01", "breach_scores"),
@@ -78,7 +80,7 @@ def test_products_are_embedded_indexed_and_searched(warehouse, odd_folder, capsy
         assert "ORANGE, Bitter" in capsys.readouterr().out
 
 
-def test_a_live_model_is_asked_and_tested(warehouse, odd_folder, monkeypatch):
+def test_a_live_model_is_asked_and_tested(warehouse, odd_folder, monkeypatch, capsys):
     def canned(request):
         # A made-up reply, in place of the endpoint's.
         yield 200, '{"sql": "SELECT count_if(temp_excursion) AS n FROM v_delivery_performance", "answer": "Three."}'
@@ -87,6 +89,9 @@ def test_a_live_model_is_asked_and_tested(warehouse, odd_folder, monkeypatch):
     live = ["--url", "https://model.invalid", "--model", "large"]
     for question in ("First?", "Second?"):
         assert main(["answer", warehouse.root, "--ask", question, *live]) == 0
+    assert main(["show-answer", warehouse.root, "1"]) == 0
+    shown = capsys.readouterr().out
+    assert [shown.count(part) for part in ("question: First?", "narration: Three.", "|n  |", "|3  |")] == [2, 3, 3, 3]
     assert main(["evaluate", warehouse.root, *live]) == 0
 
     published = warehouse.snapshot()

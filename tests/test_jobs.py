@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from cratewise import schemas
 from cratewise.calendars import Calendar
-from cratewise.jobs import audit_log, imports, loads, summaries
+from cratewise.jobs import audit_log, imports, loads, logistics, run_log, summaries
 from cratewise.operators import views
-from cratewise.operators.quality import ConstraintError, unique_key_violations
+from cratewise.operators.quality import ConstraintError, foreign_key_violations, unique_key_violations
 from cratewise.sources.warehouse import Draft, open_tables
 from tests.comparison import assert_same_rows, row_counts
 from tests.odd_tables import HUGE_ID
-from tests.rows import customer, export_row, frame, header, line, product, records, supplier
+from tests.rows import customer, delivery, export_row, frame, header, line, product, records, stored, supplier
 
 ORDER_TABLES = ("order_headers", "order_lines")
 LOADS = [imports.import_orders, imports.upsert_orders, imports.append_with_new_keys]
@@ -152,22 +152,90 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_unwritten(small_fold
         assert sorted(segment.part for segment in after - before) == ["2025-10-01", "2025-11-01", "2025-12-01"]
 
 
-def test_stored_joins_serve_the_views_until_a_source_changes(odd_folder, warehouse_from):
-    def served_from_copies(tables) -> set[str]:
-        found = views.all_views(tables)
-        return {name for name in found if all("/joined_" in file for file in found[name].inputFiles())}
+FAR_ORDERS = [100, 5 << 20, 261 << 20]
 
+
+@pytest.mark.parametrize("writer", ["import", "reload", "compact"])
+def test_every_writer_leaves_parts_that_an_upsert_need_not_touch(spark, folder_of, warehouse_from, writer):
+    folder = folder_of(
+        products=[product(1, "Blood Orange")],
+        customers=[customer(1)],
+        order_headers=[header(key) for key in FAR_ORDERS],
+        order_lines=[line(n, key) for n, key in enumerate(FAR_ORDERS)],
+        accounting_export=[export_row("a", 4 + n, key) for n, key in enumerate(FAR_ORDERS)],
+    )
+    warehouse = warehouse_from(folder)
+    if writer == "import":
+        before = imports.import_orders(warehouse, warehouse.snapshot()["accounting_export"])
+    elif writer == "reload":
+        before = loads.reload_facts(warehouse, open_tables(spark, folder))
+    else:
+        loads.compact(warehouse, *ORDER_TABLES)
+        before = loads.compact(warehouse, *ORDER_TABLES)
+    after = imports.upsert_orders(warehouse, frame(spark, "accounting_export", [export_row("b", 4, FAR_ORDERS[1])]))
+    for name in ORDER_TABLES:
+        old, new = set(before[name].inputFiles()), set(after[name].inputFiles())
+        assert (len(old & new), len(new - old), after[name].count()) == (2, 1, 3)
+
+
+def test_the_log_keeps_earlier_runs_and_the_cause_of_a_failure(odd_folder, warehouse_from, monkeypatch):
     warehouse = warehouse_from(odd_folder)
-    plain, joined = warehouse.snapshot(), summaries.store_joined_facts(warehouse)
-    for build in views.BUILDERS.values():
-        assert_same_rows(build(joined), build(plain))
-    assert served_from_copies(joined) == set(views.BUILDERS)
-    assert served_from_copies(joined.using(products=plain["products"])) == {views.DELIVERIES}
-
-    assert served_from_copies(imports.import_orders(warehouse, plain["accounting_export"])) == {views.STORAGE}
-    again = summaries.store_joined_facts(warehouse)
-    assert served_from_copies(again) == set(views.BUILDERS)
-    assert again.stored["joined_storage"] == joined.stored["joined_storage"]
+    export = warehouse.snapshot()["accounting_export"]
+    imports.import_orders(warehouse, export, logging.WARNING)
+    monkeypatch.setattr(imports, "receive", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        imports.import_orders(warehouse, export)
+    entries = records(run_log.read_log(warehouse).orderBy("logged_at"))
+    assert [entry["level"] for entry in entries] == ["WARNING"] * 3 + ["INFO", "ERROR"]
+    assert (entries[-2]["event"], entries[-1]["detail"]) == ("start", "ZeroDivisionError: division by zero")
+    assert len({entry["run"] for entry in entries}) == 2
+
+
+def test_logistics_batches_are_numbered_on_and_count_once(spark, folder_of, warehouse_from, caplog):
+    warehouse = warehouse_from(folder_of(products=[product(1)], order_headers=[header(1)], deliveries=[delivery(40)]))
+
+    def append(deliveries: list[dict], storage: list[dict]):
+        feeds = frame(spark, "deliveries", deliveries), frame(spark, "storage_costs", storage)
+        return logistics.append_logistics(warehouse, *feeds)
+
+    early = [delivery(9, temp_excursion=True), delivery(7), delivery(8, order_id=404)]
+    storage = [stored(1, "2024-03-01"), stored(2, "2031-03-01"), stored(3, "2031-03-01", product_id=404)]
+    with caplog.at_level(logging.INFO, "cratewise"):
+        first = append(early, storage)
+    assert "2 deliveries with 1 breaches and 1 storage rows loaded; 3 rows refused" in caplog.text
+    assert append(early, storage).version == first.version
+    second = append([*early, delivery(1)], [])
+
+    numbered = second["deliveries"].select("delivery_id", "source_id", "batch")
+    assert set(row_counts(numbered)) == {(40, None, None), (41, 7, 1), (42, 9, 1), (43, 1, 2)}
+    assert set(first["deliveries"].inputFiles()) < set(second["deliveries"].inputFiles())
+    refused = second[logistics.quarantined("storage_costs")].select("source_id", "reason")
+    assert row_counts(refused) == {(2, "outside_calendar"): 1, (3, "unknown_product"): 1}
+    assert second[logistics.quarantined("deliveries")].count() == 1
+
+
+def test_a_refused_parent_takes_its_rows_along_and_a_stop_changes_nothing(
+    spark, odd_folder, folder_of, warehouse_from, monkeypatch
+):
+    folder = folder_of(
+        suppliers=[supplier(1)],
+        products=[product(1), product(2, supplier_id=404)],
+        customers=[customer(1)],
+        order_headers=[header(1), header(2, 404, "2031-01-01")],
+        order_lines=[line(1), line(2, 2, 2)],
+        deliveries=[delivery(1, 2)],
+    )
+    warehouse, source = warehouse_from(odd_folder), open_tables(spark, folder)
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(loads, "fact_layout", stop)
+        loads.load_star_schema(warehouse, source)
+    assert warehouse.current_version() == 1
+
+    loaded = loads.load_star_schema(warehouse, source)
+    assert [loaded[name].count() for name in schemas.FACTS] == [1, 1, 0, 0] and loaded["dates"].count() == 731
+    assert foreign_key_violations(loaded).isEmpty()
+    (refused,) = records(loaded[loads.refused("order_lines")])
+    assert (refused["qty_cartons"], refused["broken_columns"]) == (34, ["order_id", "product_id"])
 
 
 def test_the_audit_log_migrates_once_and_rolls_back(odd_folder, warehouse_from):

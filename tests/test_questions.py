@@ -7,22 +7,25 @@ import urllib.error
 import urllib.request
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import islice
+from pathlib import Path
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from cratewise import schemas
 from cratewise.jobs import answers, audit_log
-from cratewise.jobs.summaries import with_joined_facts
 from cratewise.operators import views
 from cratewise.plans import audit as audit_plans
 from cratewise.plans import questions as plans
 from cratewise.plans.definitions import sql_for
-from cratewise.questions import narration, prompts
-from cratewise.questions.governed import AccessDenied, GovernedViews, result_listing
+from cratewise.questions import prompts
+from cratewise.questions.governed import AccessDenied, GovernedViews
 from cratewise.questions.models import RECORDED_SQL, ChatEndpoint, plain_narrator
-from cratewise.questions.replies import ask_for_sql
+from cratewise.questions.replies import ask_for_sql, recorded_statements
+from cratewise.questions.results import result_listing, rows_by_statement
 from cratewise.sources.warehouse import open_tables
 from tests.comparison import assert_same_rows, duckdb_table, row_counts
 from tests.rows import audit_record, customer, delivery, frame, header, line, product, records, run, stored
@@ -33,7 +36,7 @@ STAR = {
     "order_headers": [header(1), header(2)],
     "order_lines": [line(1), line(2, 1, 2), line(3, 2)],
     "deliveries": [delivery(1), delivery(2, 2)],
-    "storage_costs": [stored(1, "2024-03-01"), stored(2, "2024-03-02")],
+    "storage_costs": [stored(1, "2024-03-01"), stored(2, "2024-03-15")],
 }
 TOTAL = "SELECT sum(margin) AS total FROM v_sales_margin"
 LISTING = "SELECT order_line_id, brand AS order_line_id FROM v_sales_margin ORDER BY 1 DESC;"
@@ -48,10 +51,9 @@ def star(folder_of) -> str:
     return folder_of(**STAR)
 
 
-@pytest.fixture(params=["joined in advance", "joined on demand"])
-def governed(spark, star, request) -> GovernedViews:
-    tables = open_tables(spark, star)
-    return GovernedViews(with_joined_facts(tables) if request.param == "joined in advance" else tables)
+@pytest.fixture
+def governed(spark, star) -> GovernedViews:
+    return GovernedViews(open_tables(spark, star))
 
 
 def statements(spark, *texts: str):
@@ -110,13 +112,13 @@ def test_results_are_listed_and_failures_stop_nothing(spark, star, tmp_path):
 
 def test_an_error_quotes_no_cell(spark, governed, tmp_path):
     results = governed.run_all(statements(spark, "SELECT product_name::int FROM v_storage_cost"), str(tmp_path))
-    assert results.outcomes.first().error == "failed while running: [CAST_INVALID_INPUT]"
+    assert results.first().error == "failed while running: [CAST_INVALID_INPUT]"
 
 
 def test_a_runaway_statement_is_cancelled(spark, star, tmp_path):
     slow = "SELECT max(hash(id)) AS n FROM range(0, 20000000000, 1, 1)"
     results = GovernedViews(open_tables(spark, star), 3).run_all(statements(spark, slow, TOTAL), str(tmp_path))
-    assert {row.statement: row.figure for row in results.outcomes.collect()} == {slow: None, TOTAL: 1020.0}
+    assert {row.statement: row.figure for row in results.collect()} == {slow: None, TOTAL: 1020.0}
 
 
 def test_recorded_statements_give_what_another_engine_gives(spark, medium_folder):
@@ -227,8 +229,9 @@ def test_every_question_is_answered_narrated_and_audited(spark, folder_of, wareh
     ]
     assert [row["narration"] is None for row in found] == [False] * 3 + [True] * 3
     assert all(part in found[1]["narration"] for part in ("Question 2?", LISTING, "3 | None\n2 | O'Hara\n1 | None"))
-    whole_result = spark.read.parquet(found[1]["result_folder"]).orderBy("position")
-    assert [row.cells for row in whole_result.collect()] == [["3", None], ["2", "O'Hara"], ["1", None]]
+    _, whole_result = answers.read_answer(published, 2)
+    assert whole_result.dtypes == [("order_line_id", "bigint"), ("order_line_id", "string")]
+    assert list(map(tuple, whole_result.collect())) == [(3, None), (2, "O'Hara"), (1, None)]
 
     log = sorted(records(published[audit_log.LOG]), key=lambda row: row["id"])
     assert [(row["id"], row["generated_sql"], row["details"], row["error"] is None) for row in log] == [
@@ -241,7 +244,9 @@ def test_every_question_is_answered_narrated_and_audited(spark, folder_of, wareh
     assert earlier_files < set(published[audit_log.LOG].inputFiles())
 
 
-@pytest.mark.parametrize(("owner", "step"), [(GovernedViews, "run_all"), (audit_log, "stage_records")])
+@pytest.mark.parametrize(
+    ("owner", "step"), [(GovernedViews, "run_all"), (audit_log, "stage_records"), (answers, "_narrated")]
+)
 def test_a_restart_neither_asks_again_nor_audits_twice(spark, star, warehouse_from, monkeypatch, owner, step):
     warehouse, questions = warehouse_from(star), frame(spark, "question_runs", QUESTIONS)
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
@@ -266,9 +271,88 @@ def test_the_model_sees_live_values_and_a_lost_narrator_loses_no_result(spark, s
     assert (answer.figure, answer.narration_outcome, answer.narration) == (680.0, "unavailable", None)
 
 
-def test_a_long_result_is_described_to_the_narrator_rather_than_cut(spark, governed, tmp_path):
-    results = governed.run_all(statements(spark, LISTING), str(tmp_path))
-    assert narration.with_result_texts(results, max_rows=2).first().result_text.endswith("\n(3 rows, too many to show)")
+def test_every_row_of_a_long_result_reaches_the_narrator_in_bounded_requests(spark, star, warehouse_from):
+    def adding_narrator(request):
+        """Answers with the sum of the numbers that it is shown, which must be few and in order."""
+        numbers = [int(text) for text in request["result_text"].split("\n") if text.isdigit()]
+        if len(numbers) > 50 or numbers != sorted(numbers) or (request["question"], request["page"]) == ("Fail?", 7):
+            raise ConnectionError
+        yield 200, json.dumps({"answer": str(sum(numbers))})
+
+    long = "SELECT id AS n FROM range(1, 5001, 1, 7)"
+    questions = frame(spark, "question_runs", [run(1, long), run(2, long, question="Fail?")])
+    limits = answers.Limits(page_rows=50)
+    published = answers.answer_questions(warehouse_from(star), questions, RECORDED_SQL, adding_narrator, limits)
+    found = published[answers.ANSWERS].select("run_id", "row_count", "narration_outcome", "narration")
+    assert set(row_counts(found)) == {(1, 5000, "narrated", str(5000 * 5001 // 2)), (2, 5000, "unavailable", None)}
+
+
+def test_bytes_that_are_no_text_cost_only_their_own_row(spark, star, warehouse_from):
+    def model(request):
+        # Corrupted on purpose: a reply that was cut inside an emoji, and a status that is no number.
+        broken = {3: (200, '{"sql": "\ud83d'), 4: ("fine", b"{}")}
+        yield broken.get(request["run_id"], (200, request["sql_reply"]))
+
+    warehouse = warehouse_from(star)
+    batch = [run(1, "SELECT 1 AS a"), run(2, "SELECT CAST(X'FF' AS STRING) AS a"), run(3), run(4)]
+    for questions in (batch, [run(5, TOTAL)]):
+        published = answers.answer_questions(warehouse, frame(spark, "question_runs", questions), model, plain_narrator)
+    found = records(published[answers.ANSWERS].orderBy("run_id"))
+    assert [row["error"] or row["narration_outcome"] for row in found] == [
+        "narrated",
+        "narrated",
+        "no_statement: bad_reply",
+        "no_statement: unavailable",
+        "narrated",
+    ]
+    assert published[audit_log.LOG].count() == 5
+
+
+def test_a_storage_failure_is_retried_and_a_finished_batch_reads_no_facts(spark, star, warehouse_from):
+    warehouse, stored_rows = warehouse_from(star), Path(star) / "storage_costs.parquet"
+    questions = frame(spark, "question_runs", [run(1, "SELECT count(*) AS n FROM v_storage_cost")])
+    content = stored_rows.read_bytes()
+    # Corrupted on purpose, here and below.
+    stored_rows.write_bytes(b"not Parquet")
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        answers.answer_questions(warehouse, questions, RECORDED_SQL)
+    stored_rows.write_bytes(content)
+    finished = answers.answer_questions(warehouse, questions, RECORDED_SQL)
+    assert finished[answers.ANSWERS].first().figure == 2
+    for name in views.BASE_TABLES:
+        (Path(star) / f"{name}.parquet").write_bytes(b"not Parquet")
+    assert answers.answer_questions(warehouse, questions, RECORDED_SQL).version == finished.version
+
+
+def test_a_statements_filter_and_columns_reach_the_base_scan(governed):
+    result = governed.query("SELECT sum(revenue) FROM v_sales_margin WHERE qty_cartons > 7")
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert "GreaterThan(qty_cartons,7)" in plan and "unit_cost" not in plan
+
+
+def test_model_calls_are_spread_over_tasks_and_recordings_need_no_python(spark):
+    def task_number(_):
+        yield 200, json.dumps({"sql": str(TaskContext.get().partitionId())})
+
+    questions = frame(spark, "question_runs", [run(n) for n in range(1000)]).distinct()
+    calls = row_counts(ask_for_sql(questions, task_number, "", ["run_id"], tasks=5).select("statement"))
+    assert len(calls) == 5 and max(calls.values()) < 300
+    assert "Arrow" not in recorded_statements(questions)._jdf.queryExecution().toString()
+
+
+def test_stored_rows_keep_their_order_and_types(spark, star, warehouse_from):
+    mixed = "SELECT 7, 0.00005D, -1.5, DATE '2024-05-09', ' x', NULL, make_interval(0, 1)"
+    empty, falling = "SELECT margin FROM v_sales_margin WHERE false", "SELECT 9 - id AS n FROM range(0, 9, 1, 4)"
+    questions = frame(spark, "question_runs", [run(1, mixed), run(2, mixed), run(3, empty), run(4, falling), run(5)])
+    published = answers.answer_questions(warehouse_from(star), questions, RECORDED_SQL, plain_narrator)
+    types = ("int", "double", "decimal", "date", "string", "void", "interval")
+    assert set(row_counts(rows_by_statement(published[answers.ANSWERS]).drop("column_names"))) == {
+        (mixed, 2, 1, types, ("7", "0.0001", "-1.5000", "2024-05-09", " x", None, "1 months")),
+        (empty, 1, 0, ("decimal",), ()),
+        *((falling, 1, position, ("bigint",), (str(10 - position),)) for position in range(1, 10)),
+    }
+    assert "matched no rows" in answers.read_answer(published, 3)[0].narration
+    assert answers.read_answer(published, 5)[1] is None
 
 
 def test_evaluation_scores_against_current_figures_and_audits_nothing(spark, star, warehouse_from):
@@ -301,6 +385,16 @@ def test_silent_errors_are_confirmed_against_the_views(spark, folder_of):
         (None, "How many lines?", f"SELECT count(*) {sales}"),
         ("inflating_join", "", f"SELECT sum(a.margin) {sales} a JOIN v_storage_cost b USING (product_name)"),
         ("inflating_join", "", f"SELECT avg(delay_hours) {sales} s LEFT JOIN v_delivery_performance d {by_order}"),
+        ("guessed_value", "", f"{TOTAL} WHERE lower(category) = 'orange'"),
+        (None, "", f"{TOTAL} s WHERE upper(trim(s.category)) IN ('CITRUS') AND lower(region) = 'south'"),
+        (None, "Sales in the different regions?", f"SELECT region, count(*) {sales} GROUP BY region"),
+        (None, "Sales in the different regions?", f"SELECT region, count(*) {sales} GROUP BY 1"),
+        (None, "How many different orders were shipped?", "SELECT count(*) FROM v_delivery_performance"),
+        ("missing_distinct", different, f"SELECT region, count(*) {sales} GROUP BY region"),
+        ("inflating_join", "", f"{TOTAL} a, v_storage_cost b WHERE a.product_name = b.product_name"),
+        ("inflating_join", "", f"{TOTAL} CROSS JOIN v_storage_cost"),
+        ("inflating_join", "", f"SELECT sum(daily_cost) {sales} a JOIN v_storage_cost b ON a.order_date = b.cost_date"),
+        ("inflating_join", "", f"SELECT sum(coalesce(b.daily_cost, 0)) {sales} JOIN v_storage_cost b USING (category)"),
         (None, "", f"SELECT sum(margin) {sales} JOIN v_delivery_performance USING (order_id)"),
         (None, "", f"SELECT count(DISTINCT brand) {sales} JOIN v_storage_cost USING (product_name)"),
     ]

@@ -8,16 +8,19 @@ from collections import Counter, defaultdict
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cratewise.jobs import embeddings
 from cratewise.operators.quality import ConstraintError
 from cratewise.plans import search as plans
 from cratewise.schemas import EMBEDDING_WIDTH
-from cratewise.search import catalogue
-from cratewise.search.encoders import SentenceEncoder, spelling_encoder
-from cratewise.search.neighbours import nearest
+from cratewise.search import catalogue, duplicates, index
+from cratewise.search.encoders import EncoderMismatch, SentenceEncoder, spelling_encoder, with_embedding
+from cratewise.search.neighbours import nearest, nearest_by_shuffle
 from cratewise.search.points import to_points
+from cratewise.sources.scratch import materialize
 from cratewise.sources.warehouse import open_tables
 from tests.comparison import assert_same_rows
 from tests.rows import export_row, frame, product, read_rows, records, vector, write_tables
@@ -155,6 +158,41 @@ def test_duplicate_groups_equal_brute_force(spark, folder, tile_rows):
     assert sorted(map(tuple, found.collect())) == sorted((key, min(group), len(group)) for key, group in groups.items())
 
 
+def made_up_points(spark, count: int, clustered: bool):
+    """Packs of four close vectors: around varieties in nested families, or around unrelated ones."""
+    draw, varieties = np.random.default_rng(count), np.arange(count) // 4
+    vectors = 0.05 * draw.normal(size=(count, EMBEDDING_WIDTH))
+    for share, spread in ((1, 0.25), (4, 0.6), (16, 1.0)) if clustered else ((1, 1.0),):
+        vectors += spread * draw.normal(size=(count, EMBEDDING_WIDTH))[varieties // share]
+    rows = spark.createDataFrame(pa.table({"key": range(count), "embedding": list(vectors.astype(np.float32))}))
+    return materialize(to_points(rows, "key"), "points")
+
+
+def compared_pairs(visits, residents) -> int:
+    sizes = Counter(residents.toArrow()["cell"].to_pylist())
+    return sum(sizes[cell] for cell in visits.toArrow()["cell"].to_pylist())
+
+
+@pytest.mark.parametrize("clustered", [True, False], ids=["clustered", "diffuse"])
+def test_cells_split_further_as_the_catalogue_grows(spark, record_property, clustered):
+    """Where vectors cluster, the comparisons grow far slower than the pairs. Where not, recall still holds."""
+    for_substitutes, for_duplicates = [], []
+    for count in (512, 2048):
+        points = made_up_points(spark, count, clustered)
+        placed, levels = index.build(points, 6, vague_queries=False, cell_rows=24, fan_out=32)
+        queries = index.with_probes(points, levels, 6)
+        for_substitutes.append(compared_pairs(queries.select(F.explode("probes").alias("cell")), placed.select("cell")))
+        visits = duplicates.meeting_places(points, math.sqrt(0.1), cell_rows=24, fan_out=32).select("cell", "at_home")
+        for_duplicates.append(compared_pairs(visits, visits.where("at_home")))
+    record_property("pairs", (for_substitutes, for_duplicates))
+    some = "id % 8 = 0"
+    found = nearest_by_shuffle(queries.where(some), placed, 6)
+    assert found.join(nearest(points.where(some), points, 6), ["query_id", "id"]).count() >= 0.93 * 6 * count / 8
+    assert len(levels) > 1
+    for small, large in (for_substitutes, for_duplicates):
+        assert large < (8 * small if clustered else count**2)
+
+
 def test_embedding_gives_each_text_its_own_unit_vector_and_keeps_other_columns(medium_folder, warehouse_from):
     warehouse = warehouse_from(medium_folder)
     before, after = warehouse.snapshot()["products"], embeddings.embed_products(warehouse, spelling_encoder)["products"]
@@ -189,6 +227,36 @@ def test_vectors_from_elsewhere_replace_only_their_products(spark, folder_of, wa
     assert {row["product_id"]: row["embedding"][0] for row in records(published["products"])} == {1: 1.0, 2: 2.0}
 
 
+def test_only_missing_vectors_are_encoded_and_mixed_ones_are_not_searched(spark, odd_folder, warehouse_from):
+    warehouse, usable = warehouse_from(odd_folder), unit_vectors(odd_folder, "products")
+    stored = {row["product_id"]: row for row in read_rows(odd_folder, "products")}
+    published = embeddings.embed_missing_products(warehouse, spelling_encoder)
+    for row in records(published["products"].withColumn("text", catalogue.description())):
+        text, encoder, old = row.pop("text"), row.pop("encoder"), stored.pop(row["product_id"])
+        if row["product_id"] in usable:
+            assert (row, encoder) == (old, None)
+        else:
+            (alone,) = spelling_encoder([text])
+            assert row == old | {"embedding": pytest.approx(alone / np.linalg.norm(alone), abs=1e-6)}
+            assert encoder == "spelling_encoder"
+    again = embeddings.embed_missing_products(warehouse, lambda _: 1 / 0)
+    assert not stored and again.stored["products"] == published.stored["products"]
+    saved = published["product_searches"]
+    for searches in (saved, with_embedding(saved, F.col("query_text"), spelling_encoder)):
+        with pytest.raises(EncoderMismatch, match="an unknown encoder and spelling_encoder"):
+            catalogue.search(searches, published["products"])
+
+
+def test_an_index_refuses_another_encoder_and_changed_products(odd_folder, warehouse_from):
+    warehouse = warehouse_from(odd_folder)
+    indexed = embeddings.build_index(warehouse)
+    searches = indexed["product_searches"]
+    with pytest.raises(EncoderMismatch):
+        embeddings.search_index(indexed, with_embedding(searches, F.col("query_text"), spelling_encoder))
+    with pytest.raises(embeddings.StaleIndexError):
+        embeddings.search_index(embeddings.normalize_embeddings(warehouse), searches)
+
+
 def test_normalizing_scales_only_what_needs_it_and_only_once(folder, warehouse_from):
     warehouse, usable = warehouse_from(folder), unit_vectors(folder, "products")
     stored = {row["product_id"]: row["embedding"] for row in read_rows(folder, "products")}

@@ -10,13 +10,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cratewise.jobs.imports import FILE_VERDICTS
+from cratewise.jobs.loads import compact
 from cratewise.operators.orders import with_line_totals
 from cratewise.plans.definitions import sql_for
+from cratewise.sources.files import arrow_location
 from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
-from cratewise.streaming import logistics, orders, questions
-from cratewise.streaming.sink import arrivals, replay
+from cratewise.streaming import logistics, orders, questions, sink
+from cratewise.streaming.sink import RunningTotals, arrivals, replay
 from tests.comparison import assert_matches_sql, row_counts
-from tests.rows import arrow_table, audit_record, delivery, export_row, header, instant, read_rows, stored
+from tests.rows import (
+    arrow_table,
+    audit_record,
+    customer,
+    delivery,
+    export_row,
+    header,
+    instant,
+    line,
+    product,
+    read_rows,
+    stored,
+)
 
 
 class Feed(NamedTuple):
@@ -92,7 +106,9 @@ def after_two_crashes(medium_folder, warehouse_from, tmp_path, monkeypatch):
     ],
 )
 def test_a_maintained_table_equals_the_batch_answer(after_two_crashes, medium_folder, plan, job, tables, result):
-    assert_matches_sql(after_two_crashes(job, *tables)[result], medium_folder, sql_for(plan))
+    published = after_two_crashes(job, *tables)
+    table = result.read(published) if isinstance(result, RunningTotals) else published[result]
+    assert_matches_sql(table, medium_folder, sql_for(plan))
 
 
 def test_the_continuous_import_equals_a_rebuild(after_two_crashes, medium_folder):
@@ -122,7 +138,7 @@ def test_a_running_stream_picks_up_new_files(spark, odd_folder, warehouse_from,
         for count, day in enumerate(["2024-05-02", "2024-05-01"], start=1):
             feed.drop(storage_costs=[stored(count, day)])
             query.processAllAvailable()
-            level = warehouse.snapshot()[logistics.STOCK_LEVELS].first()
+            level = logistics.STOCK_LEVELS.read(warehouse.snapshot()).first()
             assert (level.last_date.day, level.pallets, level.row_count) == (2, 12, count)
     finally:
         query.stop()
@@ -138,7 +154,7 @@ def test_streams_share_a_warehouse(small_folder, warehouse_from):
     for query in running:
         query.awaitTermination()
     assert_matches_sql(warehouse.snapshot()[orders.DAILY_MARGIN], small_folder, sql_for("stream_daily_margin"))
-    assert_matches_sql(warehouse.snapshot()[logistics.STOCK_LEVELS], small_folder, sql_for("stream_stock_levels"))
+    assert_matches_sql(logistics.STOCK_LEVELS.read(warehouse.snapshot()), small_folder, sql_for("stream_stock_levels"))
 
 
 def test_an_older_file_that_arrives_late_corrects_nothing(odd_folder, warehouse_from, tmp_path):
@@ -164,3 +180,31 @@ def test_a_late_failure_joins_two_episodes(empty_folder, warehouse_from, tmp_pat
     assert feed.drop(query_audit=failures("10:10", "11:10")).catch_up()[questions.FAILURE_EPISODES].count() == 2
     joined = feed.drop(query_audit=failures("10:40")).catch_up()[questions.FAILURE_EPISODES]
     assert list(row_counts(joined)) == [(None, instant("2025-01-01 10:10"), instant("2025-01-01 11:10"), 3)]
+
+
+def test_running_totals_append_until_they_are_folded(odd_folder, warehouse_from, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "_CHANGES_KEPT_APART", 2)
+    feed = Feed(warehouse_from(odd_folder), tmp_path, logistics.stock_levels, ("storage_costs",))
+    versions = [feed.drop(storage_costs=[stored(n, "2024-05-01")]).catch_up() for n in range(3)]
+    first, second, third = (set(version.stored[logistics.STOCK_LEVELS.name].segments) for version in versions)
+    assert first < second and len(third) == 1
+    assert [logistics.STOCK_LEVELS.read(version).first().pallets for version in versions] == [12, 24, 36]
+
+
+def test_a_batch_of_lines_reads_only_the_headers_near_it(folder_of, warehouse_from, tmp_path):
+    headers = [header(1), header(9 << 20)]
+    warehouse = warehouse_from(folder_of(products=[product(1)], customers=[customer(1)], order_headers=headers))
+    _, far = compact(warehouse, "order_headers").stored["order_headers"].segments
+    # Corrupted on purpose, so that reading the other part would fail.
+    next(Path(arrow_location(far.path)[1]).glob("*.parquet")).write_bytes(b"not Parquet")
+    feed = Feed(warehouse, tmp_path, orders.daily_margin, ("order_lines",))
+    assert feed.drop(order_lines=[line(1)]).catch_up()[orders.DAILY_MARGIN].first().margin == 340
+
+
+def test_a_stream_under_another_checkpoint_fails_instead_of_skipping_batches(odd_folder, warehouse_from, tmp_path):
+    feed = Feed(warehouse_from(odd_folder), tmp_path, logistics.stock_levels, ("storage_costs",))
+    earlier = feed.drop(storage_costs=[stored(1, "2024-05-01")]).catch_up()
+    without_checkpoint = warehouse_from(odd_folder).draft()
+    without_checkpoint.notes.update(earlier.notes)
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        feed._replace(warehouse=without_checkpoint.publish().warehouse).catch_up()

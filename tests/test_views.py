@@ -1,9 +1,9 @@
-"""The views, read through SQL, on figures worked out by hand."""
+"""The views, read through SQL, and reports on them, on figures worked out by hand."""
 
 import datetime as dt
 
 from cratewise.plans import audit, logistics, sales
-from tests.rows import audit_record, customer, delivery, header, line, product, stored
+from tests.rows import audit_record, customer, delivery, header, line, product, stored, supplier
 
 ONE_ORDER = {"products": [product(1)], "customers": [customer(1)], "order_headers": [header(1)]}
 
@@ -52,3 +52,50 @@ def test_the_measured_fanout_is_what_the_join_would_give(spark, small_folder):
     measured = logistics.join_fanout(spark, small_folder)
     totals = measured.selectExpr("sum(pair_rows)", "sum(paired_margin)", "sum(paired_storage_cost)").first()
     assert tuple(totals) == tuple(joined.selectExpr("count(*)", "sum(margin)", "sum(daily_cost)").first())
+
+
+def lines_of(result, *columns: str) -> list[str]:
+    return sorted(" ".join(map(str, row)) for row in result.select(*columns).collect())
+
+
+TWO_YEARS = {
+    "suppliers": [supplier(1), supplier(2)],
+    "products": [product(1)],
+    "customers": [customer(1), customer(2), customer(3)],
+    "order_headers": [header(1, 3, "2024-03-15"), header(2, 2, "2025-02-01"), header(3, 1, "2025-03-31")],
+    "order_lines": [line(1, 1, qty=1), line(2, 2, qty=2), line(3, 2, qty=4), line(4, 3, qty=1)],
+}
+
+
+def test_periods_add_up_and_look_a_year_back(spark, folder_of):
+    periods = sales.sales_by_period(spark, folder_of(**TWO_YEARS)).where("year(period_start) = 2025")
+    shown = ("grain", "period_start", "order_count", "revenue", "margin_pct", "revenue_year_before")
+    assert lines_of(periods, *shown) == [
+        "month 2025-02-01 1 240.00 25.0 None",
+        "month 2025-03-01 1 40.00 25.0 40.00",
+        "quarter 2025-01-01 2 280.00 25.0 40.00",
+        "year 2025-01-01 2 280.00 25.0 40.00",
+    ]
+
+
+def test_customers_rank_by_revenue_and_then_by_id(spark, folder_of):
+    ranking = sales.customer_concentration(spark, folder_of(**TWO_YEARS))
+    assert lines_of(ranking, "rank", "customer_id", "margin", "running_revenue", "running_pct") == [
+        "1 2 60.00 240.00 75.0",
+        "2 1 10.00 280.00 87.5",
+        "3 3 10.00 320.00 100.0",
+    ]
+
+
+def test_a_sale_counts_once_however_many_of_its_shipments_went_wrong(spark, folder_of):
+    warm = [delivery(number, 2, temp_excursion=True) for number in (1, 2)]
+    others = [delivery(3, 1, dt.timedelta(hours=3)), delivery(4, 3, None)]
+    folder = folder_of(**TWO_YEARS, deliveries=warm + others, storage_costs=[stored(1, "2024-03-01")])
+    scorecard = logistics.supplier_scorecard(spark, folder).drop("supplier_name")
+    assert lines_of(scorecard, "*") == ["1 1 320.00 80.00 69.6000 240.00 40.00", "2 0 0.00 0.00 0.0000 0.00 0.00"]
+
+
+def test_a_spell_ends_at_a_gap_or_an_empty_day_and_repeats_add_only_cost(spark, folder_of):
+    days = [stored(n, f"2024-03-{day:02}") for n, day in enumerate([1, 2, 2, 3, 5, 6, 8, 9])]
+    folder = folder_of(products=[product(1)], storage_costs=[*days, stored(20, "2024-03-07", pallets="0.00")])
+    assert lines_of(logistics.stock_past_shelf_life(spark, folder), "*") == ["1 2024-03-01 2024-03-03 3 2 278.4000"]

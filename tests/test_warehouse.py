@@ -14,7 +14,8 @@ from cratewise.concurrency import together
 from cratewise.sources import scratch
 from cratewise.sources.csv_files import read_csv, write_csv
 from cratewise.sources.files import arrow_location
-from cratewise.sources.warehouse import ConflictError, Warehouse, open_tables, parts_of
+from cratewise.sources.layouts import Layout, by_key_range
+from cratewise.sources.warehouse import ConflictError, Warehouse, open_tables
 from tests.comparison import assert_same_rows
 from tests.rows import records
 
@@ -73,19 +74,29 @@ def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
 
 
 def test_replacing_parts_leaves_other_parts_alone(spark, warehouse):
-    tens, draft = F.floor(F.col("id") / 10), warehouse.draft()
-    draft.append("a", spark.range(0, 30, 10), tens)
+    draft = warehouse.draft()
     draft.append("a", spark.range(1, 31, 10))
+    draft.lay_out("a", Layout("id div 10"))
+    draft.append("a", spark.range(0, 30, 10))
+    draft.publish()
+    draft = warehouse.draft()
     untouched = [segment for segment in draft.stored["a"].segments if segment.part in ("0", "2")]
 
-    parts = parts_of(spark.range(15, 16), tens)
-    draft.replace("a", draft.read("a", parts).where(tens != 1), tens, parts)
+    parts = draft.parts_for("a", spark.range(15, 16))
+    draft.replace("a", draft.read("a", parts).where("id div 10 != 1"), parts)
 
     assert ids(draft["a"]) == [0, 1, 20, 21]
-    assert set(untouched) <= set(draft.stored["a"].segments)
+    assert len(untouched) == 2 and set(untouched) <= set(draft.stored["a"].segments)
     assert ids(draft.read("a", {"2"})) == [20, 21]
 
 
+def test_key_ranges_never_wrap_and_widen_for_scattered_keys(spark):
+    dense = by_key_range("id", spark.range(100))
+    assert len(dense.parts_of(spark.range(0, 1000 << 28, 1 << 28))) == 1000
+    scattered = spark.range(5000).select(F.xxhash64("id").alias("id"))
+    assert len(by_key_range("id", scattered).parts_of(scattered)) <= 16
+
+
 def test_defaults_fill_absent_columns_but_not_null_values(spark, warehouse):
     draft = warehouse.draft()
     draft.append("order_headers", spark.sql("SELECT NULL AS status, 7 AS order_id, 'ignored' AS other"))

@@ -106,6 +106,16 @@ def test_faulty_workbooks_are_reported_and_the_rest_load(inbox, folder_of, wareh
     assert imports.read_rejects(published).count() == 2
 
 
+def test_subfolders_are_read_and_an_empty_inbox_is_refused(inbox, folder_of, warehouse_from, tmp_path_factory):
+    warehouse = warehouse_from(folder_of(products=[product(1)], customers=[customer(1)]))
+    (year := tmp_path_factory.mktemp("nested") / "2024").mkdir()
+    with pytest.raises(FileNotFoundError, match="no readable workbook"):
+        imports.import_workbooks(warehouse, str(year.parent))
+    assert warehouse.current_version() == 1
+    (year / "a.xlsx").write_bytes((inbox / "reversed.xlsx").read_bytes())
+    assert imports.import_workbooks(warehouse, str(year.parent))["order_lines"].first().source_file == "2024/a.xlsx"
+
+
 @settings(max_examples=200)
 @given(st.lists(st.text(min_size=1) | st.from_regex(r"(_x[0-9A-F]{4}_?|[\r\n ])+", fullmatch=True), max_size=26))
 def test_any_text_survives_a_sheet(texts):
