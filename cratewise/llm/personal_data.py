@@ -36,13 +36,17 @@ class Disclosure:
 
     A term occurs beside an entity if it lies within `reach` characters of it. It is risky if its disclosure is at
     least `threshold`, on the evidence of `min_support` documents and as many different surroundings, so that neither
-    chance nor copies of one passage make it so. Risky terms are replaced in the documents that mention their entity,
-    or with `everywhere` in all documents. A generalisation keeps `general_chars` characters.
+    chance nor copies of one passage make it so. An identifier, which has a digit and at least `identifier_chars`
+    characters, stands nowhere by chance, and one document is evidence enough.
+
+    Risky terms are replaced in the documents that mention their entity, or with `everywhere` in all documents.
+    A generalisation keeps `general_chars` characters.
     """
 
     threshold: float = 0.9
     reach: int = 60
     min_support: int = 3
+    identifier_chars: int = 8
     general_chars: int = 3
     everywhere: bool = False
 
@@ -161,7 +165,9 @@ def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> D
     pairs = beside.groupBy("entity", "term").agg(
         F.count_distinct("doc_id").alias("with_both"), F.count_distinct("surroundings").alias("surroundings")
     )
-    pairs = materialize(pairs.where(F.least("with_both", "surroundings") >= policy.min_support), "pairs")
+    is_supported = F.least("with_both", "surroundings") >= policy.min_support
+    is_identifier = F.col("term").rlike("[0-9]") & (F.length("term") >= policy.identifier_chars)
+    pairs = materialize(pairs.where(is_supported | is_identifier), "pairs")
     terms = _holders(texts, pairs, policy.general_chars).groupBy("term").agg(F.count("*").alias("with_term"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
     information = F.log(texts.count() / F.col("with_entity"))

@@ -86,6 +86,14 @@ def test_revealing_terms_are_generalised_or_removed(spark, leaky_texts, monkeypa
     assert [found[doc_id]["text"] for doc_id in range(30, len(leaky_texts))] == leaky_texts[30:]
 
 
+def test_an_identifier_beside_an_entity_goes_unless_it_is_known_all_over(spark):
+    texts = ["al@example.com holds account KX204815 on plan BASIC2031. Quote KX204815.", "Order QZ771204 is late."]
+    texts += [f"Plan BASIC2031 suits {prose(1, n)}." for n in range(20)]
+    found = by_id(find_personal_data(documents(spark, texts)))
+    assert found.pop(0)["text"] == "[EMAIL] holds account kx2* on plan BASIC2031. Quote kx2*."
+    assert not any(row["spans"] for row in found.values())
+
+
 @pytest.mark.parametrize(("threshold", "name"), [(0.98, "mar*"), (0.985, "Marwick")])
 def test_the_threshold_applies_to_the_share_of_information(spark, leaky_texts, threshold, name):
     """The name's disclosure is 1 + log(20 / 21) / log(331 / 20), which is 0.9826."""
