@@ -54,18 +54,21 @@ def _stage_batch(draft: Draft, name: str, feed: DataFrame, batch: int) -> DataFr
 
 
 @scratch_scope()
-def append_logistics(warehouse: Warehouse, deliveries: DataFrame, storage: DataFrame) -> Snapshot:
+def append_logistics(
+    warehouse: Warehouse, deliveries: DataFrame, storage: DataFrame, batch: int | None = None
+) -> Snapshot:
     """Append one batch of both kinds of rows, and quarantine those whose order, product or day is unknown.
 
-    A row's own id stays as `source_id`, beside the number of its `batch`. New keys continue without gaps in the
-    order of those ids. A `source_id` that was seen before is skipped, so a repeated batch changes no table.
+    A row's own id stays as `source_id`, beside the number of its `batch`, by default the next. New keys continue
+    without gaps in the order of those ids. An id that was seen before is skipped, so a repeated batch changes nothing.
     """
     draft = warehouse.draft()
-    draft.notes["logistics_batch"] = batch = draft.notes.get("logistics_batch", 0) + 1
+    previous = draft.notes.get("logistics_batch", 0)
+    draft.notes["logistics_batch"] = batch = batch or previous + 1
     feeds = {"deliveries": deliveries, "storage_costs": storage}
     judged = together(draft.spark, *(partial(_stage_batch, draft, *feed, batch) for feed in feeds.items()))
     loaded, is_delivery = F.col("reason").isNull(), F.col("order_id").isNotNull()
     kinds = (loaded & is_delivery, loaded & F.col("temp_excursion"), loaded & ~is_delivery, ~loaded)
     counts = union_all(judged).agg(*map(F.count_if, kinds)).first()
     log.info("%d deliveries with %d breaches and %d storage rows loaded; %d rows refused", *counts)
-    return draft.publish() if any(counts) else warehouse.snapshot(draft.version)
+    return draft.publish() if any(counts) or not previous else warehouse.snapshot(draft.version)
