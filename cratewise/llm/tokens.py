@@ -82,6 +82,7 @@ class _WordwiseEncoder:
         added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         mergeable = 256 + len(parts["model"]["merges"])
         ranks = {token.translate(to_bytes).encode("latin-1"): n for token, n in vocabulary.items() if n < mergeable}
+        self._parts = parts
         self._between = max(chain(vocabulary.values(), added.values())) + 1
         self._encoding = tiktoken.Encoding(
             "wordwise",
@@ -95,7 +96,11 @@ class _WordwiseEncoder:
         starts = _word_starts(block)
         words = binary_array(block.data, starts).dictionary_encode()
         spelled = _BETWEEN_WORDS.encode().join([*words.dictionary.to_numpy(zero_copy_only=False), b""])
-        ids = self._encoding.encode_to_numpy(spelled.decode(), allowed_special="all")
+        try:
+            ids = self._encoding.encode_to_numpy(spelled.decode(), allowed_special="all")
+        except ValueError:
+            # tiktoken's regular expressions give up on a million white-space characters in a row.
+            return _GeneralEncoder(json.dumps(self._parts))(texts)
         ends = np.flatnonzero(ids == self._between)
         used = words.indices.to_numpy()
         counts = (np.diff(ends, prepend=-1) - 1)[used]

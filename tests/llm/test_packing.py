@@ -46,6 +46,11 @@ def test_the_fast_encoder_gives_the_tokenizers_ids(tokenizer, encode, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [true_ids(tokenizer, t) for t in texts]
 
 
+def test_over_a_million_spaces_in_a_row_are_encoded(tokenizer, encode):
+    ids, _ = encode(pa.array([" " * 1_100_000 + "x"]))
+    assert ids.tolist() == true_ids(tokenizer, " ") * 1_099_999 + true_ids(tokenizer, " x")
+
+
 @pytest.mark.parametrize("tokenizer_file", [BYTE_LEVEL, WORD_LEVEL])
 def test_pieces_follow_the_binary_digits_and_join_up_to_the_document(spark, tokenizer_file):
     texts = [*ODD_TEXTS, *(prose(count, count) for count in range(1, 40))]
