@@ -63,14 +63,14 @@ def _encode_page(page: dict, date: str) -> bytes:
     }
     if (original := page["original"]) is None:
         return encode_record(fields, head + page["payload"])
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], date),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return encode_record(fields | reference, head)
+    return encode_record(fields | revisit, head)
 
 
 def _write_archive(folder_uri: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def _members(byte_range: dict) -> Iterator[Member]:
         yield from Archive(file).members(start, byte_range["end"], at_record=start == resume)
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add how far into its file each range's records reach."""
     for batch in batches:
         reaches = [max((member.end for member in _members(row)), default=0) for row in batch.to_pylist()]
@@ -168,9 +168,9 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 16 << 20,
         .repartition(tasks)
     )
     if may_nest:
-        surveyed = byte_ranges.mapInArrow(_survey, "path string, start long, end long, resume long, reach long")
+        measured = byte_ranges.mapInArrow(_add_reach, "path string, start long, end long, resume long, reach long")
         earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        byte_ranges = surveyed.withColumn("resume", F.zeroifnull(F.max("reach").over(earlier))).repartition(tasks)
+        byte_ranges = measured.withColumn("resume", F.zeroifnull(F.max("reach").over(earlier))).repartition(tasks)
     fields = F.col("fields")
     return byte_ranges.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS)).withColumns(
         {
