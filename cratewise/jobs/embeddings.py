@@ -89,7 +89,8 @@ def normalize_embeddings(warehouse: Warehouse, tolerance: float = LENGTH_TOLERAN
     repaired = F.when(action == "scaled", vectors.divided(vector, length)).otherwise(vector)
     old_length = F.when(usable, length).alias("old_length")
     draft.replace(REPAIRS, measured.select("product_id", action.alias("action"), old_length))
-    draft.replace("products", measured.withColumn("embedding", repaired))
+    if not draft[REPAIRS].where(F.col("action") == "scaled").isEmpty():
+        draft.replace("products", measured.withColumn("embedding", repaired))
     return draft.publish()
 
 
