@@ -64,7 +64,7 @@ def read_result(spark: SparkSession, outcome: Row) -> DataFrame:
 
 
 def text_rows(outcomes: DataFrame, render: Render = as_text) -> DataFrame:
-    """All rows of some outcomes' results: `result_folder`, a rising `place`, and `cells` as text."""
+    """The rows of some outcomes' results and of those stored beside them: `result_folder`, `place`, text `cells`."""
     spark = outcomes.sparkSession
 
     def rendered(folder: str, result_schema: str) -> DataFrame:
@@ -79,8 +79,7 @@ def text_rows(outcomes: DataFrame, render: Render = as_text) -> DataFrame:
     filled = outcomes.where(F.col("row_count") > 0)
     shapes = filled.select(F.regexp_replace("result_folder", "/[^/]*$", ""), "result_schema").distinct()
     scans = [rendered(*shape) for shape in shapes.toLocalIterator()]
-    rows = union_all([empty_frame(spark, T.StructType.fromDDL(_TEXT_ROWS)), *scans])
-    return rows.join(filled, "result_folder", "left_semi")
+    return union_all([empty_frame(spark, T.StructType.fromDDL(_TEXT_ROWS)), *scans])
 
 
 def with_positions(rows: DataFrame) -> DataFrame:
