@@ -11,6 +11,9 @@ from cratewise.sources.scratch import scratch_folder, scratch_scope
 
 Options = ParamSpec("Options")
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+_ID_ROW_BYTES = 32
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +51,15 @@ def is_held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
 
 
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = _ID_ROW_BYTES) -> DataFrame:
+    """Prepare a thin stored table for a join with texts, which then stay in place if it measures small enough.
+
+    A table beyond `MAX_BROADCAST_BYTES` is left to an ordinary shuffle join.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def settled(
     step: Callable[Concatenate[DataFrame, Options], DataFrame],
 ) -> Callable[Concatenate[DataFrame, Options], DataFrame]:

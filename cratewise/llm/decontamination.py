@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.llm.blocks import Texts, distinct, list_array, offsets_of, owners_of, ranges, small_batches, split_words
-from cratewise.llm.corpus import document_texts, one_row_per_id, readable, settled
+from cratewise.llm.corpus import broadcast_if_small, document_texts, one_row_per_id, readable, settled
 from cratewise.llm.wu_manber import PatternSet
 from cratewise.operators.ordering import in_order
 from cratewise.sources.scratch import materialize
@@ -130,4 +130,4 @@ def find_contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The documents without any hit, with all their columns."""
     found = find_contamination(documents, benchmark, window_words).where(F.size("hit_words") > 0).select("doc_id")
-    return one_row_per_id(documents).join(found, "doc_id", "left_anti").to(documents.schema)
+    return one_row_per_id(documents).join(broadcast_if_small(found), "doc_id", "left_anti").to(documents.schema)

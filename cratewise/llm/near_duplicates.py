@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cratewise.llm import sketches
 from cratewise.llm.blocks import Texts, list_array, small_batches
-from cratewise.llm.corpus import document_texts, one_row_per_id, settled
+from cratewise.llm.corpus import broadcast_if_small, document_texts, one_row_per_id, settled
 from cratewise.operators.components import connected_components
 from cratewise.operators.relational import splittable
 from cratewise.sources.scratch import materialize
@@ -173,7 +173,8 @@ def _components(representatives: DataFrame, texts: DataFrame, similarity: Simila
     members = materialize(_neighbourhoods(representatives), "neighbourhoods")
     sizes = materialize(members.groupBy("anchor").agg(_blocks(F.col("weight")).alias("blocks")), "sizes")
     involved = representatives.join(members.select("doc_id").union(sizes.select("anchor")), "doc_id", "left_semi")
-    texts = materialize(texts.join(involved.select("doc_id", "n_shingles"), "doc_id"), "candidates")
+    involved = materialize(involved.select("doc_id", "n_shingles"), "involved")
+    texts = materialize(texts.join(broadcast_if_small(involved), "doc_id"), "candidates")
     roots = connected_components(_verify(_seats_beside_anchor(members, sizes), texts, similarity))
 
     crowds = members.join(sizes.where(F.col("blocks") > 1), "anchor", "left_semi")
@@ -210,4 +211,4 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns."""
     dropped = near_duplicate_groups(documents, similarity).where(~F.col("kept")).select("doc_id")
-    return one_row_per_id(documents).join(dropped, "doc_id", "left_anti").to(documents.schema)
+    return one_row_per_id(documents).join(broadcast_if_small(dropped), "doc_id", "left_anti").to(documents.schema)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratewise.llm.corpus import document_texts, one_row_per_id, readable, settled
+from cratewise.llm.corpus import broadcast_if_small, document_texts, one_row_per_id, readable, settled
 from cratewise.llm.expressions import TERM_CHARACTER, let, terms_of
 from cratewise.operators.relational import splittable
 from cratewise.sources.scratch import materialize
@@ -27,6 +27,7 @@ TERM = "term"
 REMOVED = "[REMOVED]"
 
 _MOST_BROADCAST_TERMS = 200_000
+_BYTES_PER_SPAN = 256
 _SPANS = "array<struct<kind string, start long, end long, replacement string>>"
 
 
@@ -181,7 +182,7 @@ def _revealing_spans(texts: DataFrame, mentions: DataFrame, policy: Disclosure)
     risky = materialize(_risky_terms(texts, mentions, policy), "risky-terms")
     if not policy.everywhere:
         exposed = materialize(mentions.join(risky, "entity", "left_semi").select("doc_id").distinct(), "exposed")
-        texts = materialize(texts.join(exposed, "doc_id", "left_semi"), "exposed-texts")
+        texts = materialize(texts.join(broadcast_if_small(exposed), "doc_id", "left_semi"), "exposed-texts")
     held = _holders(texts, risky, policy.general_chars).join(risky, "term")
     if not policy.everywhere:
         held = held.join(mentions, ["doc_id", "entity"], "left_semi")
@@ -221,6 +222,10 @@ def _findings(texts: DataFrame, policy: Disclosure) -> DataFrame:
     )
 
 
+def _with_findings(rows: DataFrame, texts: DataFrame, policy: Disclosure) -> DataFrame:
+    return rows.join(broadcast_if_small(_findings(texts, policy), F.size("spans") * _BYTES_PER_SPAN), "doc_id", "left")
+
+
 def _rewritten(text: Column, cuts: Column) -> Column:
     """The text with its cuts made. It is sliced as bytes, since finding the n-th character means reading up to it."""
 
@@ -244,7 +249,7 @@ def find_personal_data(documents: DataFrame, policy: Disclosure = Disclosure())
     not listed. A null text counts as empty and has no spans. Rows are read by `document_texts`.
     """
     texts = document_texts(documents)
-    return texts.join(_findings(texts, policy), "doc_id", "left").select(
+    return _with_findings(texts, texts, policy).select(
         "doc_id",
         F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
         _rewritten(F.col("text"), F.col("cuts")).alias("text"),
@@ -253,7 +258,7 @@ def find_personal_data(documents: DataFrame, policy: Disclosure = Disclosure())
 
 def sanitise(documents: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     """The documents with all their columns and a sanitised `text`. Texts without spans stay exactly as they are."""
-    rows, cuts = one_row_per_id(documents), _findings(document_texts(documents), policy)
-    joined = rows.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
+    rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
+    joined = _with_findings(rows, document_texts(documents), policy)
     changed = F.col("row").withField("text", _rewritten(F.col("row.text"), F.col("cuts")))
     return joined.select(changed.alias("row")).select("row.*")

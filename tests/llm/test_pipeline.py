@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cratewise.llm import plans
-from cratewise.llm.corpus import document_texts, read_table
+from cratewise.llm.corpus import MAX_BROADCAST_BYTES, broadcast_if_small, document_texts, read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, table, write_corpus
 from tests.rows import read_rows, records
 
@@ -64,6 +64,12 @@ def test_each_id_is_read_once_with_its_greatest_text_made_readable(spark):
     assert by_id(document_texts(corpus)) == {1: {"text": "b"}, 2: {"text": ""}, 3: {"text": f"a{chr(0xFFFD)}"}}
 
 
+def test_a_table_is_broadcast_only_up_to_the_bound(spark):
+    ids = spark.range(8)
+    assert broadcast_if_small(ids, MAX_BROADCAST_BYTES // 8) is not ids
+    assert broadcast_if_small(ids, F.col("id") * MAX_BROADCAST_BYTES) is ids
+
+
 @pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
 def test_a_plan_covers_each_id_of_odd_tables_and_gives_nothing_for_empty_ones(spark, odd_corpus, empty_corpus, plan):
     result = plan(spark, odd_corpus)
