@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Rows without an id
 are left out, rows that share one count once, other columns pass through untouched, and no rows give no rows.
+The first stage also makes the session's Arrow batches small, for itself and all later ones.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -16,9 +17,13 @@ from cratewise.llm.corpus import read_table
 from cratewise.session import build_session
 from cratewise.sources.scratch import materialize
 
+# Spark's default of 64 MB is held several times over by each task, in the JVM and in Python.
+_ARROW_BATCH_BYTES = 3 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learnt from the folder's labelled documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
     labels = plans.training_labels(spark, sf_dir)
     statistics = quality_model.document_statistics(read_table(spark, sf_dir, "documents"))
     model = quality_model.fit_quality_model(statistics, labels)
