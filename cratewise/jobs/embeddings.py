@@ -1,6 +1,7 @@
 """Maintaining the product vectors, their clusters and their search index."""
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from cratewise.search import catalogue, index, kmeans
 from cratewise.search.encoders import Encoder, encoders_of, require_one_encoder, with_embedding
 from cratewise.search.neighbours import nearest_in_cells
 from cratewise.search.points import to_points
-from cratewise.sources.layouts import Layout
+from cratewise.sources.layouts import Layout, by_key_range
 from cratewise.sources.scratch import materialize, scratch_scope
 from cratewise.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -46,14 +47,26 @@ def embed_products(warehouse: Warehouse, encoder: Encoder) -> Snapshot:
     return draft.publish()
 
 
+def _rewrite_products(draft: Draft, changed: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    """Pass the parts of the catalogue that hold a `changed` product through `rewrite`, and keep all other files.
+
+    A catalogue without a layout is rewritten whole this once, into ranges of `product_id`.
+    """
+    if changed.isEmpty():
+        return
+    if not draft.stored["products"].layout:
+        draft.lay_out("products", by_key_range("product_id", draft["products"]))
+    parts = draft.parts_for("products", changed)
+    draft.replace("products", rewrite(draft.read("products", parts)), parts)
+
+
 def _stage_vectors(draft: Draft, vectors_by_id: DataFrame) -> None:
     """Check the `embedding` and `encoder` of some products, and set them by `product_id`."""
     draft.add_columns("products", encoder=TEXT)
-    updates = vectors_by_id.select("product_id", "embedding", "encoder")
+    updates = vectors_by_id.select(F.col("product_id").cast("bigint"), "embedding", "encoder")
     changed = draft["products"].drop("embedding", "encoder").join(updates, "product_id")
     enforce(draft.using(products=changed), "products")
-    if not updates.isEmpty():
-        draft.replace("products", update_by_key(draft["products"], updates, "product_id"))
+    _rewrite_products(draft, updates, lambda products: update_by_key(products, updates, "product_id"))
 
 
 def store_embeddings(warehouse: Warehouse, embeddings: DataFrame, encoder: str | None = None) -> Snapshot:
@@ -85,12 +98,13 @@ def normalize_embeddings(warehouse: Warehouse, tolerance: float = LENGTH_TOLERAN
         .when(F.abs(length - 1) > tolerance, "scaled")
         .otherwise("kept")
     )
-    measured = draft["products"].withColumn("length", vectors.length(vector))
+    measure = {"length": vectors.length(vector)}
+    measured = draft["products"].withColumns(measure)
     repaired = F.when(action == "scaled", vectors.divided(vector, length)).otherwise(vector)
     old_length = F.when(usable, length).alias("old_length")
     draft.replace(REPAIRS, measured.select("product_id", action.alias("action"), old_length))
-    if not draft[REPAIRS].where(F.col("action") == "scaled").isEmpty():
-        draft.replace("products", measured.withColumn("embedding", repaired))
+    scaled = draft[REPAIRS].where(F.col("action") == "scaled")
+    _rewrite_products(draft, scaled, lambda products: products.withColumns(measure).withColumn("embedding", repaired))
     return draft.publish()
 
 

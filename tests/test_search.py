@@ -314,3 +314,29 @@ def test_suggestions_equal_brute_force(spark, request, tables):
         best, key = max((similarity(name, other), -key) for key, other in names.items())
         expected.append((name, typed[name], *((-key, best) if best >= 0.6 else (None, None))))
     assert sorted(map(tuple, plans.suggest_unmatched_products(spark, folder).collect())) == sorted(expected)
+
+
+def test_vector_updates_rewrite_only_the_parts_that_hold_a_changed_product(spark, folder_of, warehouse_from):
+    first, long, missing, unknown = 1, 2**30, 2**40, 2**50
+    before = {first: vector(1.0), long: vector(2.0), missing: None}
+    warehouse = warehouse_from(folder_of(products=[product(key, embedding=values) for key, values in before.items()]))
+    update = frame(spark, "products", [product(key, embedding=vector(0.0, 1.0)) for key in (first, unknown)])
+    jobs = {
+        long: lambda: embeddings.normalize_embeddings(warehouse),
+        missing: lambda: embeddings.embed_missing_products(warehouse, spelling_encoder),
+        first: lambda: embeddings.store_embeddings(warehouse, update),
+    }
+
+    def files() -> dict[int, str]:
+        return dict(warehouse.snapshot()["products"].select("product_id", F.input_file_name()).collect())
+
+    jobs[first]()
+    for changed, job in jobs.items():
+        old = files()
+        job()
+        assert {key for key, path in files().items() if path != old[key]} == {changed}
+
+    stored = records(warehouse.snapshot()["products"].orderBy("product_id"))
+    assert [row["product_id"] for row in stored] == [first, long, missing]
+    assert [row["embedding"] for row in stored[:2]] == [vector(0.0, 1.0), vector(1.0)]
+    assert np.linalg.norm(stored[2]["embedding"]) == pytest.approx(1)
