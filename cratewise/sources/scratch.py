@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,12 @@ from cratewise.sources.files import TemporaryFolder
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _local_root() -> str:
+    """A folder of this process, for local sessions that name none. Their own settings stay as they are."""
+    return f"file:{tempfile.mkdtemp(prefix='cratewise-')}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -19,8 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cratewise-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -125,3 +125,13 @@ def test_csv_reads_back_without_loss(spark, tmp_path):
     rows = spark.createDataFrame(pa.table({"first": cells, "number": range(len(cells)), "last": cells[::-1]}))
     write_csv(rows, str(tmp_path / "rows"))
     assert_same_rows(read_csv(spark, str(tmp_path / "rows"), rows.schema), rows)
+
+
+def test_local_scratch_space_leaves_the_context_as_it_was(spark, monkeypatch):
+    before = spark.sparkContext.getCheckpointDir()
+    with monkeypatch.context() as unset:
+        unset.setattr(spark.conf, "get", lambda *_: None)
+        unset.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+        folder = Path(arrow_location(scratch.scratch_folder(spark, "trial"))[1])
+    assert folder.is_dir() and folder.parent.name.startswith("cratewise-")
+    assert spark.sparkContext.getCheckpointDir() == before
