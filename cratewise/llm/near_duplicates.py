@@ -6,9 +6,11 @@
 3. A neighbourhood is verified in tiles of bounded size, each holding the anchor and some members. A tile
    reports a spanning forest of its links, never the pairs.
 4. Only where a neighbourhood took several tiles and did not end up connected are the members outside its
-   largest component checked against all others, again in tiles.
+   largest component checked against the others, again in tiles. Counting the shingles that only one document
+   has rules out most of those pairs beforehand.
 
-So every candidate pair is either compared or connected anyway, and a crowd of near copies costs linear work.
+So every candidate pair is compared, connected anyway or provably dissimilar. A crowd of near copies costs linear
+work, and so does a crowd that fills one template with too much text of its own.
 """
 
 import math
@@ -31,6 +33,10 @@ from cratewise.sources.scratch import materialize
 
 _SIGNATURES = "doc_id long, n_shingles long, set_digest binary, weight double, bands array<long>"
 
+# A member's standing is 0 for a stray, 1 for a distant stray, 2 within the largest component, and 3 if distant there.
+# For each, the standings that it has to meet: never two within that component, and never two distant ones.
+_STANDINGS_MET = [[0, 1, 2, 3], [0, 2], [0, 1], [0]]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -134,36 +140,42 @@ def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"doc_id": holders, "shingle": np.concatenate(sets).view(np.int64)})
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Documents with too many shingles of their own to be similar to any other of these.
+def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that may be similar to another of these, and whether each is `distant`.
 
-    This removes, without comparing any pairs, the crowds that have nothing in common but boilerplate.
+    A shingle that only one document has enlarges every union and no intersection. The threshold leaves a pair
+    room for a number of such shingles that is proportional to the shared ones. A document that overfills that room
+    alone is similar to none. One that takes more than half is distant, and two distant ones are never similar.
     """
     shingles = texts.mapInArrow(partial(_list_shingles, similarity.shingle_words), "doc_id long, shingle long")
     holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    own = holders.where(F.col("holders") == 1).groupBy("doc_id").count()
-    too_many = 100 * F.col("count") > (100 - similarity.percent) * F.col("n_shingles")
-    return own.join(texts.select("doc_id", "n_shingles"), "doc_id").where(too_many).select("doc_id")
+    counts = holders.where(F.col("holders") == 1).groupBy("doc_id").count()
+    own = F.zeroifnull("count")
+    taken, room = similarity.percent * own, (100 - similarity.percent) * (F.col("n_shingles") - own)
+    measured = texts.select("doc_id", "n_shingles").join(counts, "doc_id", "left")
+    return measured.where(taken <= room).select("doc_id", (2 * taken > room).alias("distant"))
 
 
 def _seats_for_strays(members: DataFrame) -> DataFrame:
-    """Tiles in which each member outside a neighbourhood's largest component meets every other member.
+    """Tiles in which each stray, a member outside its neighbourhood's largest component, meets all it may resemble.
 
-    The strays fill the first blocks. Tile (row, column) holds a stray block and the same or any later block.
+    Each standing fills blocks of its own, and a tile holds two blocks whose standings are to meet.
     """
+    members = materialize(members, "linkable-members")
     components = members.groupBy("anchor", "component").count()
     largest = components.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    stray = F.col("component") != F.col("largest")
-    members = materialize(members.join(splittable(largest), "anchor"), "strays")
-    sizes = members.groupBy("anchor").agg(
-        _blocks(F.when(stray, F.col("weight"))).alias("stray_blocks"),
-        _blocks(F.when(~stray, F.col("weight"))).alias("other_blocks"),
-    )
-    strays, others = F.col("stray_blocks"), F.col("other_blocks")
+    standing = 2 * (F.col("component") == F.col("largest")).cast("int") + F.col("distant").cast("int")
+    members = materialize(members.join(splittable(largest), "anchor").withColumn("standing", standing), "strays")
+    standings = len(_STANDINGS_MET)
+    blocks = F.array(*(_blocks(F.when(F.col("standing") == one, F.col("weight"))) for one in range(standings)))
+    sizes = members.groupBy("anchor").agg(blocks.alias("blocks"))
+    own, other = F.col("standing"), F.col("other")
     return (
-        members.join(splittable(sizes.where(strays > 0)), "anchor")
-        .withColumn("own", F.when(stray, _block_among(strays)).otherwise(strays + _block_among(others)))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.when(stray, strays + others).otherwise(strays) - 1)))
+        members.join(splittable(sizes), "anchor")
+        .withColumn("own", _block_among(F.col("blocks")[own]) * standings + own)
+        .withColumn("other", F.explode(F.lit(_STANDINGS_MET)[own]))
+        .where(F.col("blocks")[other] > 0)
+        .withColumn("met", F.explode(F.sequence(other, F.col("blocks")[other] * standings - 1, F.lit(standings))))
         .select("anchor", "doc_id", F.least("own", "met").alias("row"), F.greatest("own", "met").alias("column"))
     )
 
@@ -182,8 +194,8 @@ def _components(representatives: DataFrame, texts: DataFrame, similarity: Simila
     crowds = materialize(_unconnected(crowds.withColumn("component", F.coalesce("root", "doc_id"))), "crowds")
     if crowds.isEmpty():
         return roots
-    loners = materialize(_loners(texts.join(crowds, "doc_id", "left_semi"), similarity), "loners")
-    seats = _seats_for_strays(crowds.join(loners, "doc_id", "left_anti"))
+    linkable = _linkable(texts.join(crowds, "doc_id", "left_semi"), similarity)
+    seats = _seats_for_strays(crowds.join(linkable, "doc_id"))
     return connected_components(roots.union(_verify(seats, texts, similarity)))
 
 

@@ -80,9 +80,26 @@ def test_no_link_is_lost_in_crowds_that_need_many_tiles(spark):
     assert found == true_groups(texts, 5, 80)
 
 
-def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    seats, verify = [], near_duplicates._verify
-    monkeypatch.setattr(near_duplicates, "_verify", lambda *given: seats.append(given[0].count()) or verify(*given))
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts each verification sends to its tiles."""
+    counts, verify = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", lambda *given: counts.append(given[0].count()) or verify(*given))
+    return counts
+
+
+def test_a_crowd_just_short_of_the_threshold_takes_linear_work_and_loses_no_link(spark, seats):
+    """No two filled templates are similar, but the last, barely filled one is similar to the shorter ones."""
+    template = prose(104, 7)
+    texts = [f"{template} {prose(14 + seed % 10, 1000 + seed)}" for seed in range(400)] + [f"{template} {prose(8, 8)}"]
+    found = by_id(near_duplicate_groups(documents(spark, texts), Similarity(block_documents=8)))
+    assert found == true_groups(texts, 5, 80)
+    assert sum(row["kept"] for row in found.values()) == 241
+    beside_anchors, for_strays = seats
+    assert for_strays < 2 * beside_anchors
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, seats):
     original = words(300, 5)
     texts = [edited(original, 1, seed) for seed in range(10, 1510)] + [prose(30, 6)] * 700
     found = by_id(near_duplicate_groups(documents(spark, texts), Similarity(block_documents=20)))
