@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Rows without an id
 are left out, rows that share one count once, other columns pass through untouched, and no rows give no rows.
-The first stage also makes the session's Arrow batches small, for itself and all later ones.
+Stages that send texts to Python make the session's Arrow batches small, so each can also be run by itself.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -21,9 +21,13 @@ from cratewise.sources.scratch import materialize
 _ARROW_BATCH_BYTES = 3 << 20
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learnt from the folder's labelled documents."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+    _limit_arrow_batches(spark)
     labels = plans.training_labels(spark, sf_dir)
     statistics = quality_model.document_statistics(read_table(spark, sf_dir, "documents"))
     model = quality_model.fit_quality_model(statistics, labels)
@@ -32,11 +36,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group, by five-word shingles and a similarity of at least 0.8."""
+    _limit_arrow_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
+    _limit_arrow_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -48,6 +54,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into sequences with their `token_ids`, shuffled into batches of equal length."""
+    _limit_arrow_batches(spark)
     return packing.bucket_pieces(plans.checksummed_pieces(docs)).select(*plans.SEQUENCE_COLUMNS, "token_ids")
 
 
