@@ -36,8 +36,8 @@ class Disclosure:
     """When a term gives an entity away.
 
     A term occurs beside an entity if it lies within `reach` characters of it. It is risky if its disclosure is at
-    least `threshold`, on the evidence of `min_support` documents and as many different surroundings, so that neither
-    chance nor copies of one passage make it so. An identifier, which has a digit and at least `identifier_chars`
+    least `threshold`, on the evidence of `min_support` documents that differ in wording, so that neither
+    chance nor copies of one document make it so. An identifier, which has a digit and at least `identifier_chars`
     characters, stands nowhere by chance, and one document is evidence enough.
 
     Risky terms are replaced in the documents that mention their entity, or with `everywhere` in all documents.
@@ -157,16 +157,15 @@ def _holders(texts: DataFrame, wanted: DataFrame, chars: int) -> DataFrame:
 
 def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
     """Each `term` or generalisation with an `entity` that it gives away."""
-    beside = mentions.select(
-        "entity",
-        "doc_id",
-        F.xxhash64(terms_of("nearby")).alias("surroundings"),
-        F.explode(_vocabulary("nearby", policy.general_chars)).alias("term"),
+    mentioning = texts.join(broadcast_if_small(mentions.select("doc_id")), "doc_id", "left_semi")
+    wordings = mentioning.select("doc_id", F.xxhash64(terms_of("text")).alias("wording"))
+    beside = mentions.join(wordings, "doc_id").select(
+        "entity", "doc_id", "wording", F.explode(_vocabulary("nearby", policy.general_chars)).alias("term")
     )
     pairs = beside.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id").alias("with_both"), F.count_distinct("surroundings").alias("surroundings")
+        F.count_distinct("doc_id").alias("with_both"), F.count_distinct("wording").alias("wordings")
     )
-    is_supported = F.least("with_both", "surroundings") >= policy.min_support
+    is_supported = F.col("wordings") >= policy.min_support
     is_identifier = F.col("term").rlike("[0-9]") & (F.length("term") >= policy.identifier_chars)
     pairs = materialize(pairs.where(is_supported | is_identifier), "pairs")
     terms = _holders(texts, pairs, policy.general_chars).groupBy("term").agg(F.count("*").alias("with_term"))

@@ -94,6 +94,19 @@ def test_an_identifier_beside_an_entity_goes_unless_it_is_known_all_over(spark):
     assert not any(row["spans"] for row in found.values())
 
 
+def test_a_signature_shared_by_different_texts_goes_but_copies_count_once(spark):
+    footer = "Sent from the market office, which is open on all working days of the week. {} " * 2
+    signed = [f"{prose(20, n)}\n\n{footer.format('Marwick, Qqxton, jo@example.com', '')}" for n in range(3)]
+    copies = [f"{prose(20, 10 + n % 2)}\n\n{footer.format('Zzyburn, 10.1.2.3', '')}" for n in range(10)]
+    unsigned = [f"{prose(20, 20 + n)}\n\n{footer.format('', '')}" for n in range(40)]
+    found = by_id(find_personal_data(documents(spark, [*signed, *copies, *unsigned])))
+    assert [found[doc_id]["text"] for doc_id in sorted(found)] == [
+        *(text.replace("Marwick, Qqxton, jo@example.com", "mar*, [REMOVED], [EMAIL]") for text in signed),
+        *(text.replace("10.1.2.3", "[IP]") for text in copies),
+        *unsigned,
+    ]
+
+
 @pytest.mark.parametrize(("threshold", "name"), [(0.98, "mar*"), (0.985, "Marwick")])
 def test_the_threshold_applies_to_the_share_of_information(spark, leaky_texts, threshold, name):
     """The name's disclosure is 1 + log(20 / 21) / log(331 / 20), which is 0.9826."""
