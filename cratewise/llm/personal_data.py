@@ -5,10 +5,10 @@ much a term t reveals about an entity c. Counting documents,
 
     disclosure = PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c),
 
-which is 1 if t occurs only beside c, and 0 if the two are independent. A term that discloses too much is replaced
-by its generalisation, its first characters, or removed if even those disclose too much.
+which is 1 if t occurs only in documents with c, and 0 if the two are independent. A term that discloses too much is
+replaced by its generalisation, its first characters, or removed if even those disclose too much.
 
-Only Spark's own functions are used, and every step is linear in the length of a text.
+Only Spark's own functions are used, and finding the entities is linear in the length of a text.
 """
 
 from collections.abc import Callable
@@ -28,6 +28,7 @@ REMOVED = "[REMOVED]"
 
 _MOST_BROADCAST_TERMS = 200_000
 _BYTES_PER_SPAN = 256
+_BYTES_PER_TERM = 64
 _SPANS = "array<struct<kind string, start long, end long, replacement string>>"
 
 
@@ -35,7 +36,7 @@ _SPANS = "array<struct<kind string, start long, end long, replacement string>>"
 class Disclosure:
     """When a term gives an entity away.
 
-    A term occurs beside an entity if it lies within `reach` characters of it. It is risky if its disclosure is at
+    A term occurs with an entity if a document holds both, however far apart. It is risky if its disclosure is at
     least `threshold`, on the evidence of `min_support` documents that differ in wording, so that neither
     chance nor copies of one document make it so. An identifier, which has a digit and at least `identifier_chars`
     characters, stands nowhere by chance, and one document is evidence enough.
@@ -45,7 +46,6 @@ class Disclosure:
     """
 
     threshold: float = 0.9
-    reach: int = 60
     min_support: int = 3
     identifier_chars: int = 8
     general_chars: int = 3
@@ -88,24 +88,17 @@ KINDS = {
 }
 
 
-def _matches(text: Column, kind: str, pattern: Column, reach: int = 0) -> Column:
-    """A pattern's matches, each with how far it ends past the previous one and the whole terms around it."""
+def _matches(text: Column, kind: str, pattern: Column) -> Column:
+    """A pattern's matches, each with how far it ends past the previous one."""
 
     def described(values: Column, gaps: Column) -> Column:
         def one(value: Column, number: Column) -> Column:
-            before, after = F.right(gaps[number], F.lit(reach + 1)), F.left(gaps[number + 1], F.lit(reach + 1))
-            nearby = F.concat_ws(
-                " ",
-                F.when(F.length(before) > reach, F.regexp_replace(before, f"^{TERM_CHARACTER}+", "")).otherwise(before),
-                F.when(F.length(after) > reach, F.regexp_replace(after, rf"{TERM_CHARACTER}+\z", "")).otherwise(after),
-            )
             return F.struct(
                 F.lit(kind).alias("kind"),
                 number.alias("number"),
                 value.alias("value"),
                 (F.length(gaps[number]) + F.length(value)).alias("chars"),
                 (F.octet_length(gaps[number]) + F.octet_length(value)).alias("bytes"),
-                nearby.alias("nearby"),
             )
 
         return F.transform(values, one)
@@ -128,9 +121,9 @@ def _by_kind(choice: Callable[[_Kind], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == name, choice(kind)) for name, kind in KINDS.items()))
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
+def _mentions(texts: DataFrame) -> DataFrame:
     """The valid matches of all kinds, each with its `entity`."""
-    found = F.concat(*(_matches(F.col("text"), name, F.lit(kind.pattern), reach) for name, kind in KINDS.items()))
+    found = F.concat(*(_matches(F.col("text"), name, F.lit(kind.pattern)) for name, kind in KINDS.items()))
     value = F.col("value")
     valid = _located(texts.select("doc_id", F.inline(found))).where(_by_kind(lambda kind: kind.is_valid(value)))
     return valid.withColumn("entity", F.concat_ws(":", "kind", _by_kind(lambda kind: kind.identity(value))))
@@ -155,25 +148,53 @@ def _holders(texts: DataFrame, wanted: DataFrame, chars: int) -> DataFrame:
     return held.join(F.broadcast(wanted.select("term")), "term", "left_semi") if few else held
 
 
+def _entity_holders(mentions: DataFrame) -> DataFrame:
+    """Rows of `doc_id`, `entity` and `with_entity`, the number of documents that mention it.
+
+    Entities that stand in just the same documents are given away by the same terms, so one of them stands for all.
+    A list of thousands of addresses is thus paired with its terms once. Sets of documents go by a 128-bit digest.
+    """
+    held = mentions.select("doc_id", "entity").distinct()
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "doc_id")) for half in range(2)))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"), digest.alias("documents"))
+    chosen = entities.groupBy("with_entity", "documents").agg(F.min("entity").alias("entity"))
+    return held.join(chosen.drop("documents"), "entity")
+
+
 def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
-    """Each `term` or generalisation with an `entity` that it gives away."""
-    mentioning = texts.join(broadcast_if_small(mentions.select("doc_id")), "doc_id", "left_semi")
+    """Each `term` or generalisation with an `entity` that it gives away, of those in `_entity_holders`.
+
+    A term shares at most `with_entity` documents with an entity. If more than `most_holders` documents hold it, it
+    cannot reach the threshold, and the pair is never formed. Pairs are formed by document and counted by entity and
+    term, which spreads a frequent entity over all tasks.
+    """
+    chars = policy.general_chars
+    rarity = texts.count() / F.col("with_entity")
+    most_holders = F.ceil(F.col("with_entity") * F.pow(rarity, 1.0 - policy.threshold))
+    is_identifier = F.col("term").rlike("[0-9]") & (F.length("term") >= policy.identifier_chars)
+
+    entities = materialize(_entity_holders(mentions), "entities")
+    mentioning = texts.join(broadcast_if_small(entities.select("doc_id")), "doc_id", "left_semi")
+    mentioning = materialize(mentioning, "mentioning-texts")
+    held = mentioning.select("doc_id", F.explode(_vocabulary("text", chars)).alias("term"))
+    wanted = materialize(held.select("term").distinct(), "wanted-terms")
+    terms = _holders(texts, wanted, chars).groupBy("term").agg(F.count("*").alias("with_term"))
+    may_disclose = F.col("with_term") <= (entities.agg(F.max(most_holders)).first()[0] or 0)
+    terms = terms.where(may_disclose & ((F.col("with_term") >= policy.min_support) | is_identifier))
+    terms = materialize(terms.join(wanted, "term", "left_semi"), "rare-terms")
+
     wordings = mentioning.select("doc_id", F.xxhash64(terms_of("text")).alias("wording"))
-    beside = mentions.join(wordings, "doc_id").select(
-        "entity", "doc_id", "wording", F.explode(_vocabulary("nearby", policy.general_chars)).alias("term")
+    pairs = (
+        held.join(broadcast_if_small(terms, F.octet_length("term") + _BYTES_PER_TERM), "term")
+        .join(entities.join(wordings, "doc_id"), "doc_id")
+        .where(F.col("with_term") <= most_holders)
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("with_both"), F.count_distinct("wording").alias("wordings"))
     )
-    pairs = beside.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id").alias("with_both"), F.count_distinct("wording").alias("wordings")
-    )
-    is_supported = F.col("wordings") >= policy.min_support
-    is_identifier = F.col("term").rlike("[0-9]") & (F.length("term") >= policy.identifier_chars)
-    pairs = materialize(pairs.where(is_supported | is_identifier), "pairs")
-    terms = _holders(texts, pairs, policy.general_chars).groupBy("term").agg(F.count("*").alias("with_term"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
-    counted = pairs.join(splittable(terms), "term").join(splittable(entities), "entity")
-    return counted.where(F.try_divide(mutual_information, information) >= policy.threshold).select("entity", "term")
+    supported = pairs.where((F.col("wordings") >= policy.min_support) | is_identifier)
+    information = F.log(rarity)
+    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
+    return supported.where(F.try_divide(mutual_information, information) >= policy.threshold).select("entity", "term")
 
 
 def _revealing_spans(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
@@ -203,12 +224,17 @@ def _revealing_spans(texts: DataFrame, mentions: DataFrame, policy: Disclosure)
 @settled
 def _findings(texts: DataFrame, policy: Disclosure) -> DataFrame:
     """For each document that has any, its `spans` in order, and `cuts`: the bytes kept before each replacement."""
-    mentions = materialize(_mentions(texts, policy.reach), "mentions")
+    mentions = materialize(_mentions(texts), "mentions")
     masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     spans = masked.unionByName(_revealing_spans(texts, mentions, policy), allowMissingColumns=True)
     in_order = Window.partitionBy("doc_id").orderBy("start", F.array_position(F.lit([*KINDS, TERM]), F.col("kind")))
     covered = F.zeroifnull(F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     ordered = spans.withColumns({"place": F.row_number().over(in_order), "covered": covered})
+    shows_entity = (F.col("first_byte") < F.col("covered")) | (
+        F.lead("start").over(in_order) < F.col("start") + F.least(F.length("value"), F.lit(policy.general_chars))
+    )
+    replacement = F.when((F.col("kind") == TERM) & shows_entity, REMOVED).otherwise(F.col("replacement"))
+    ordered = ordered.withColumn("replacement", replacement)
     adds_cover = F.col("end_byte") > F.col("covered")
 
     def listed(condition: Column, *fields: str) -> Column:

@@ -4,6 +4,7 @@ All addresses, numbers and names here are made up.
 """
 
 import hashlib
+import math
 import random
 import re
 
@@ -107,6 +108,52 @@ def test_a_signature_shared_by_different_texts_goes_but_copies_count_once(spark)
     ]
 
 
+def test_terms_reveal_an_entity_from_several_paragraphs_away(spark):
+    bodies = ["\n\n".join(prose(40, 10 * n + part) for part in range(4)) for n in range(4)]
+    texts = [f"Marwick\n\n{body}\n\njo@example.com" for body in bodies[:3]]
+    texts += [f"10.1.2.3\n\n{bodies[3]}\n\nKX204815", *(f"market {prose(5, 100 + n)}" for n in range(30))]
+    found = by_id(personal_data.sanitise(documents(spark, texts)))
+    assert [found[doc_id]["text"] for doc_id in sorted(found)] == [
+        *(f"mar*\n\n{body}\n\n[EMAIL]" for body in bodies[:3]),
+        f"[IP]\n\n{bodies[3]}\n\nkx2*",
+        *texts[4:],
+    ]
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_revealing_terms_match_a_count_of_all_pairs(spark, threshold):
+    draw = random.Random(1)
+    rows = [[f"w{int(draw.paretovariate(0.5))}" for _ in range(30)] for _ in range(200)]
+    for n in range(40):
+        holders = draw.sample(rows, draw.choice([1, 2, 3, 5, 8, 60]))
+        for row in holders:
+            row += [f"10.0.{n}.{twin}" for twin in range(1 + n % 2)]
+        for row in holders[draw.randint(0, 1) :] + draw.sample(rows, draw.randint(0, 4)):
+            row.insert(0, f"name{n}" if n % 3 else f"account{n}")
+    texts = [" ".join(row) for row in rows + rows[:10] * 2]
+    holding = {}
+    for doc_id, text in enumerate(texts):
+        for word in text.split():
+            holding.setdefault(word, set()).add(doc_id)
+    expected = {
+        (doc_id, term)
+        for entity, with_entity in holding.items()
+        for term, with_term in holding.items()
+        if "." in entity and "." not in term and (both := with_entity & with_term)
+        if len({texts[doc_id] for doc_id in both}) >= 3 or len(term) >= 8
+        if 1 + math.log(len(both) / len(with_term)) / math.log(len(texts) / len(with_entity)) >= threshold
+        for doc_id in both
+    }
+    found = by_id(find_personal_data(documents(spark, texts), Disclosure(threshold)))
+    terms = [(doc_id, span) for doc_id, row in found.items() for span in row["spans"] if span["kind"] == "term"]
+    assert expected and {(doc_id, texts[doc_id][span["start"] : span["end"]]) for doc_id, span in terms} == expected
+
+
+def test_a_generalisation_shows_no_part_of_an_entity(spark):
+    found = by_id(find_personal_data(documents(spark, ["4111111111111111exp", "x5555555555554444", "other"])))
+    assert [found[doc_id]["text"] for doc_id in range(2)] == ["[CARD][REMOVED]", "[REMOVED]"]
+
+
 @pytest.mark.parametrize(("threshold", "name"), [(0.98, "mar*"), (0.985, "Marwick")])
 def test_the_threshold_applies_to_the_share_of_information(spark, leaky_texts, threshold, name):
     """The name's disclosure is 1 + log(20 / 21) / log(331 / 20), which is 0.9826."""
