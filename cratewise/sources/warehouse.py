@@ -2,7 +2,7 @@
 
 Every write goes to a new folder under `data/<table>/`. It reaches readers only when a numbered
 manifest under `versions/` names it, so a job that stops halfway changes nothing for them. Nothing is
-overwritten or deleted. Jobs that change different tables may run at the same time.
+overwritten or deleted. A warehouse takes one writer at a time.
 """
 
 import datetime as dt
@@ -10,7 +10,6 @@ import json
 import threading
 import uuid
 from collections.abc import Collection, Mapping
-from contextlib import suppress
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -31,10 +30,6 @@ _PART = "table_part"
 _PUBLISHING = threading.Lock()
 
 
-class ConflictError(RuntimeError):
-    """Another job changed the same table first. Running the job again builds on that change."""
-
-
 class Snapshot(Tables):
     """The tables of one version."""
 
@@ -55,7 +50,6 @@ class Draft(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.warehouse, base.version, base.stored, base.notes)
-        self._base = base
 
     def declare(self, name: str, schema: StructType) -> None:
         """Set a table's columns. Stored files stay as they are and read null for columns they lack."""
@@ -106,15 +100,12 @@ class Draft(Snapshot):
         return folder
 
     def publish(self) -> Snapshot:
-        """Switch readers to everything staged here in one step, on top of what others published meanwhile."""
-        while True:
-            with _PUBLISHING, suppress(FileExistsError):
-                newest = self.warehouse.snapshot()
-                stored = _merged(self._base.stored, self.stored, newest.stored)
-                notes = _merged(self._base.notes, self.notes, newest.notes)
-                published = Snapshot(self.warehouse, newest.version + 1, stored, notes)
-                self.warehouse.record(published)
-                return published
+        """Switch readers to everything staged here in one step; FileExistsError if the draft's base is outdated."""
+        published = Snapshot(self.warehouse, self.version + 1, self.stored, self.notes)
+        # A local rename overwrites, so two threads must not both find the version's name free.
+        with _PUBLISHING:
+            self.warehouse.record(published)
+        return published
 
     def _write(self, name: str, rows: DataFrame, layout: Layout | None) -> tuple[Segment, ...]:
         path = self.warehouse.new_folder(name)
@@ -200,13 +191,6 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _merged(base: dict, ours: dict, theirs: dict) -> dict:
-    changed = {name: value for name, value in ours.items() if name not in base or value != base[name]}
-    if clashes := [name for name in changed if theirs.get(name) != base.get(name)]:
-        raise ConflictError(f"changed by another job meanwhile: {', '.join(clashes)}")
-    return theirs | changed
-
-
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any]) -> DataFrame:
     """Give rows the columns of a schema. An absent column takes its default or null; null values stay null."""
     present = set(rows.columns)

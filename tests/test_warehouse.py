@@ -1,6 +1,8 @@
 """Publishing, scratch space and CSV files."""
 
 import shutil
+from contextlib import suppress
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +17,7 @@ from cratewise.sources import scratch
 from cratewise.sources.csv_files import read_csv, write_csv
 from cratewise.sources.files import arrow_location
 from cratewise.sources.layouts import Layout, by_key_range
-from cratewise.sources.warehouse import ConflictError, Warehouse, open_tables
+from cratewise.sources.warehouse import Warehouse, open_tables
 from tests.comparison import assert_same_rows
 from tests.rows import records
 
@@ -45,17 +47,34 @@ def test_staged_tables_appear_together_and_old_versions_stay_readable(spark, war
     assert ids(earlier["a"]) == ids(warehouse.snapshot(1)["a"]) == [0, 1]
 
 
-def test_writers_of_different_tables_all_publish_but_not_two_of_the_same(spark, warehouse):
+@pytest.mark.parametrize("name", ["a", "b"])
+def test_an_outdated_draft_is_refused_and_a_new_one_builds_on_what_was_published(spark, warehouse, name):
+    first, outdated = warehouse.draft(), warehouse.draft()
+    first.append("a", spark.range(1))
+    outdated.append(name, spark.range(5, 6))
+    published = first.publish()
+
+    with pytest.raises(FileExistsError):
+        outdated.publish()
+    assert warehouse.current_version() == 1 and warehouse.snapshot().stored == published.stored
+
+    again = warehouse.draft()
+    again.append(name, spark.range(5, 6))
+    again.publish()
+    newest = warehouse.snapshot()
+    assert [key for table in sorted(newest.stored) for key in ids(newest[table])] == [0, 5]
+
+
+def test_only_one_of_several_drafts_of_a_version_is_published(spark, warehouse):
     drafts = {name: warehouse.draft() for name in "abcdef"}
-    rival = warehouse.draft()
-    rival.replace("a", spark.range(5))
-    for name, draft in drafts.items():
-        draft.replace(name, spark.range(1))
-
-    together(spark, *(draft.publish for draft in drafts.values()))
-    with pytest.raises(ConflictError, match="meanwhile: a"):
-        rival.publish()
-    assert {name: ids(warehouse.snapshot()[name]) for name in drafts} == dict.fromkeys(drafts, [0])
+
+    def attempt(name: str) -> str | None:
+        drafts[name].notes["writer"] = name
+        with suppress(FileExistsError):
+            return drafts[name].publish().notes["writer"]
+
+    writers = together(spark, *(partial(attempt, name) for name in drafts))
+    assert [name for name in writers if name] == [warehouse.snapshot().notes["writer"]]
 
 
 def test_the_newest_version_is_found_at_any_length_of_history(warehouse):
