@@ -61,7 +61,8 @@ def _measure(texts: Texts) -> np.ndarray:
         _repeated_triples(ids, owners, len(counts)),
     ]
     byte_shares = (of_bytes + _ADDED_BYTES * _ORDINARY_BYTES) / (sizes + _ADDED_BYTES)
-    word_shares = (of_words + _ADDED_WORDS * _ORDINARY_WORDS) / (counts + _ADDED_WORDS)
+    # A text can have more full stops than words, and a share above 1 has no arcsine.
+    word_shares = np.minimum((of_words + _ADDED_WORDS * _ORDINARY_WORDS) / (counts + _ADDED_WORDS), 1)
     amounts = [counts, (sizes + _ADDED_BYTES) / (counts + _ADDED_WORDS)]
     return np.vstack([np.log1p(amounts), np.arcsin(np.sqrt(np.vstack([byte_shares, word_shares])))]).T
 
