@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cratewise.llm import plans
 from cratewise.llm.corpus import read_table
 from cratewise.llm.quality_model import document_statistics, fit_quality_model
@@ -66,3 +67,25 @@ def test_odd_texts_get_a_score_however_few_labels_there_are(spark, qualities, co
         assert all(0 <= score <= 1 for score in found) and found[0] < 0.5 < found[1]
     else:
         assert set(found) == {constant}
+
+
+@pytest.fixture
+def dotted_folder(tmp_path) -> str:
+    # Made up for the test: a line with leader dots and some junk, both labelled bad, and two good texts.
+    texts = {1: "Contents" + "." * 40 + " 3", 3: "### ### ###", 4: prose(80, 1), 6: prose(90, 2)}
+    return write_corpus(
+        tmp_path,
+        documents=[{"doc_id": doc_id, "text": text} for doc_id, text in texts.items()],
+        labels=[{"doc_id": doc_id, "quality": int(doc_id > 3)} for doc_id in texts],
+    )
+
+
+def test_a_text_with_more_full_stops_than_words_is_learnt_from_and_scored(spark, dotted_folder):
+    found = by_id(plans.quality_scores(spark, dotted_folder))
+    assert all(0 <= row["score"] <= 1 and not row["held_out"] for row in found.values())
+    assert {doc_id: row["predicted"] for doc_id, row in found.items()} == {1: 0, 3: 0, 4: 1, 6: 1}
+
+
+def test_the_quality_filter_drops_a_bad_text_with_more_full_stops_than_words(spark, dotted_folder):
+    kept = corpus_pipeline.filter_quality(spark, read_table(spark, dotted_folder, "documents"), dotted_folder)
+    assert by_id(kept).keys() == {4, 6}
