@@ -12,7 +12,7 @@ from cratewise.functions.parsing import canonical_name
 from cratewise.functions.text import as_text
 from cratewise.functions.vectors import is_well_formed
 from cratewise.operators import views
-from cratewise.operators.relational import aggregate_rows, count_sum, union_all
+from cratewise.operators.relational import aggregate_rows, as_lookup, count_sum, union_all
 from cratewise.sources.tables import Tables
 
 
@@ -59,7 +59,7 @@ def with_broken_links(rows: DataFrame, name: str, parents: Tables) -> DataFrame:
             holds = parents.calendar.covers(link.column).eqNullSafe(True)
         else:
             found = f"found_{link.column}"
-            keys = parents[link.parent].select(F.col(schemas.primary_key(link.parent)).alias(found))
+            keys = as_lookup(parents[link.parent].select(F.col(schemas.primary_key(link.parent)).alias(found)))
             checked, holds = checked.join(keys, F.col(link.column) == F.col(found), "left"), F.col(found).isNotNull()
         broken.append(F.when(~holds, link.column))
     listed = F.sort_array(F.array_compact(F.array(*broken).cast("array<string>")))

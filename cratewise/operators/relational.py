@@ -7,6 +7,24 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LOOKUP_BYTES = 32 << 20
+
+# About what a narrow row takes in a broadcast hash table, apart from its texts.
+_LOOKUP_ROW_BYTES = 64
+
+
+def as_lookup(narrow: DataFrame) -> DataFrame:
+    """Measure the narrow side of a join, which is then broadcast up to `MAX_LOOKUP_BYTES` and else shuffled.
+
+    Spark itself goes by compressed files. By those, millions of keys look small enough for one process to hold,
+    and the names in a table of vectors do not. A session that has turned broadcasts off gets none.
+    """
+    if narrow.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return narrow
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in narrow.dtypes if kind == "string")
+    size = narrow.agg(count_sum(sum(texts, F.lit(_LOOKUP_ROW_BYTES)))).first()[0]
+    return narrow.hint("broadcast" if size <= MAX_LOOKUP_BYTES else "merge")
+
 
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregated frame for a join on its grouping key with facts that may have a hot key.
