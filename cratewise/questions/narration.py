@@ -1,15 +1,15 @@
 """Putting results into words, and checking the words against the results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.text import figures, table_text
-from cratewise.operators.relational import union_all
+from cratewise.operators.relational import splittable, union_all
 from cratewise.questions.models import Model
 from cratewise.questions.prompts import NARRATOR_PROMPT
-from cratewise.questions.replies import ask
+from cratewise.questions.replies import ask, ask_in_series, deal
 from cratewise.questions.results import text_rows, with_positions
 from cratewise.sources.scratch import materialize
 
@@ -20,6 +20,8 @@ PAGE_ROWS = 200
 SUBJECT = ("result_folder", "question", "backend")
 
 _ABOUT = (*SUBJECT, "statement", "row_count", "page", "pages")
+_MESSAGE = "Question: %s\n\nStatement: %s\n\n%s:\n%s"
+_BUNDLE_PAGES, _BUNDLE_QUESTIONS = 25, 4096
 
 
 def narrate(results: DataFrame, narrator: Model, keep: Sequence[str], tasks: int | None = None) -> DataFrame:
@@ -30,7 +32,7 @@ def narrate(results: DataFrame, narrator: Model, keep: Sequence[str], tasks: int
     A `heading` column, if there is one, tells the narrator what the text is.
     """
     message = F.format_string(
-        "Question: %s\n\nStatement: %s\n\n%s:\n%s",
+        _MESSAGE,
         "question",
         F.coalesce("statement", F.lit("(not recorded)")),
         "heading" if "heading" in results.columns else F.lit("Result"),
@@ -46,21 +48,71 @@ def _in_order(value: str, order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
 
-def _pages_of_rows(answers: DataFrame, page_rows: int) -> DataFrame:
-    """One request for each subject and page of its result. An empty result has one page."""
-    subjects = materialize(answers.select(*SUBJECT, "statement", "row_count", "columns").distinct(), "subjects")
+def _runs_of_pages(results: DataFrame, page_rows: int, per_page: int) -> DataFrame:
+    """The `texts` of a few consecutive pages from `page` on, for all pages. An empty result has one page.
+
+    No run crosses a multiple of `per_page`, so the words for it belong on one page of summaries.
+    """
     pages = (
-        with_positions(text_rows(answers))
+        with_positions(text_rows(results))
         .groupBy("result_folder", F.ceil(F.col("position") / page_rows).alias("page"))
         .agg(_in_order("cells", "position").alias("rows"))
     )
-    empty = subjects.where(F.col("row_count") == 0).withColumn("page", F.lit(1))
-    heading = F.when(F.col("pages") > 1, F.format_string("Result, page %d of %d", "page", "pages")).otherwise("Result")
+    empty = results.where(F.col("row_count") == 0).withColumn("page", F.lit(1))
     return (
-        union_all([subjects.join(pages, "result_folder"), empty])
-        .withColumn("pages", F.greatest(F.ceil(F.col("row_count") / page_rows), F.lit(1)))
-        .withColumns({"heading": heading, "result_text": table_text(F.col("columns"), F.coalesce("rows", F.array()))})
-        .select(*_ABOUT, "heading", "result_text")
+        union_all([results.join(pages, "result_folder"), empty])
+        .withColumn("text", F.make_valid_utf8(table_text(F.col("columns"), F.coalesce("rows", F.array()))))
+        .groupBy("result_folder", *(F.ceil(F.col("page") / size) for size in (per_page, _BUNDLE_PAGES)))
+        .agg(F.min("page").alias("page"), _in_order("text", "page").alias("texts"))
+        .select("result_folder", "page", "texts")
+    )
+
+
+def _blocks_of_subjects(subjects: DataFrame) -> DataFrame:
+    """Each result's `subjects` in blocks of about as many as it has pages, up to `_BUNDLE_QUESTIONS`.
+
+    Every block gets one copy of the result, which comes to a page for each subject.
+    """
+    counts = subjects.groupBy("result_folder").count()
+    blocks = F.ceil(F.col("count") / F.least("pages", F.lit(_BUNDLE_QUESTIONS)))
+    asked = F.struct(*(F.make_valid_utf8(name).alias(name) for name in ("question", "backend")))
+    return (
+        subjects.join(splittable(counts), "result_folder")
+        .withColumn("block", F.pmod(F.xxhash64(*SUBJECT), blocks))
+        .groupBy("result_folder", "statement", "row_count", "pages", "block")
+        .agg(F.collect_list(asked).alias("subjects"))
+    )
+
+
+def _page_requests(about: dict, texts: list[str]) -> Iterator[dict]:
+    for page, text in enumerate(texts, about["page"]):
+        heading = f"Result, page {page} of {about['pages']}" if about["pages"] > 1 else "Result"
+        message = _MESSAGE % (about["question"], about["statement"], heading, text)
+        yield about | {"page": page, "heading": heading, "result_text": text, "message": message}
+
+
+def _unpack(bundle: dict) -> Iterator[tuple[dict, Iterator[dict]]]:
+    shared = {name: bundle[name] for name in _ABOUT if name in bundle}
+    for subject in bundle["subjects"]:
+        yield shared | subject, _page_requests(shared | subject, bundle["texts"])
+
+
+def _narrate_pages(answers: DataFrame, narrator: Model, page_rows: int, per_page: int, tasks: int | None) -> DataFrame:
+    """Make one request for each subject and page, and give the words for each run of pages, a line to a page.
+
+    Blocks of subjects meet runs of pages, so the pairs of a subject and a page never exist as rows.
+    """
+    pages = F.greatest(F.ceil(F.col("row_count") / page_rows), F.lit(1)).alias("pages")
+    subjects = materialize(answers.select(*SUBJECT, "statement", "row_count", pages).distinct(), "subjects")
+    results = answers.select("result_folder", "result_schema", "row_count", "columns").distinct()
+    runs = _runs_of_pages(results, page_rows, per_page).hint("merge")
+    bundles = deal(_blocks_of_subjects(subjects).join(runs, "result_folder"), ("result_folder", "block", "page"), tasks)
+    about = subjects.withColumn("page", F.col("pages")).select(*_ABOUT).schema
+    error = F.array_min("replies.error")
+    return ask_in_series(bundles, _unpack, about, narrator, NARRATOR_PROMPT, "answer").select(
+        *_ABOUT,
+        F.coalesce(error, F.lit(NARRATED)).alias("narration_outcome"),
+        F.when(error.isNull(), F.array_join("replies.text", "\n")).alias("narration"),
     )
 
 
@@ -84,16 +136,17 @@ def narrate_stored(
     The narrator sees every row, at most `page_rows` in one request. Its words for several pages are put before it
     again, as many at a time, until one text is left. If any request fails, the subject gets no narration.
     """
-    requests, finished = _pages_of_rows(answers, page_rows), []
+    per_page = max(page_rows, 2)
+    telling, finished = _narrate_pages(answers, narrator, page_rows, per_page, tasks), []
     while True:
-        told = materialize(narrate(requests, narrator, _ABOUT, tasks), "narrations")
+        told = materialize(telling, "narrations")
         failed = F.col("narration_outcome") != NARRATED
         finished.append(told.where(failed | (F.col("pages") == 1)))
         unfinished = told.where(F.col("pages") > 1).join(told.where(failed), list(SUBJECT), "left_anti")
         if unfinished.isEmpty():
             outcome = (F.min(name).alias(name) for name in ("narration_outcome", "narration"))
             return union_all(finished).groupBy(*SUBJECT).agg(*outcome)
-        requests = _pages_of_summaries(unfinished, max(page_rows, 2))
+        telling = narrate(_pages_of_summaries(unfinished, per_page), narrator, _ABOUT, tasks)
 
 
 def check_grounded(narrated: DataFrame, narration: str, rows: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Asking a model once for every row of a table."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cratewise import schemas
 from cratewise.functions.json_text import json_string
@@ -21,6 +24,7 @@ LOCAL_ATTEMPTS, HOSTED_ATTEMPTS = 1, 5
 
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 _CALL = pa.schema([("attempts", pa.int32()), ("status", pa.int32()), ("reply", pa.string())])
+_SERIES_AT_ONCE = 256
 
 
 def _storable(status: object, reply: object) -> Response:
@@ -44,15 +48,28 @@ def _call(model: Model, request: Request) -> dict:
     return dict(zip(_CALL.names, (attempts, *_storable(status, reply))))
 
 
+def _text(status: Column, reply: Column, reply_key: str) -> Column:
+    return F.when(status.eqNullSafe(OK), json_string(reply, reply_key))
+
+
+def _error(status: Column, reply: Column, text: Column) -> Column:
+    return (
+        F.when(~status.eqNullSafe(OK), "unavailable")
+        .when(F.coalesce(reply, F.lit("")) == "", "empty_reply")
+        .when(text.isNull(), "bad_reply")
+    )
+
+
 def _read_replies(calls: DataFrame, reply_key: str) -> DataFrame:
     """From each call's last `status` and `reply`, add either its `text` or an `error`."""
-    reached = F.col("status").eqNullSafe(OK)
-    error = (
-        F.when(~reached, "unavailable")
-        .when(F.coalesce("reply", F.lit("")) == "", "empty_reply")
-        .when(F.col("text").isNull(), "bad_reply")
-    )
-    return calls.withColumn("text", F.when(reached, json_string(F.col("reply"), reply_key))).withColumn("error", error)
+    last = F.col("status"), F.col("reply")
+    return calls.withColumn("text", _text(*last, reply_key)).withColumn("error", _error(*last, F.col("text")))
+
+
+def deal(rows: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Spread rows over the tasks that will call a model, with their text columns made valid UTF-8."""
+    readable = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(readable).repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def ask(
@@ -75,13 +92,42 @@ def ask(
             calls = pa.RecordBatch.from_pylist([_call(model, row | constants) for row in batch.to_pylist()], _CALL)
             yield pa.record_batch(batch.select(keep).columns + calls.columns, names=keep + _CALL.names)
 
-    readable = {name: F.make_valid_utf8(name) for name, kind in requests.dtypes if kind == "string"}
-    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    dealt = requests.withColumns(readable).repartition(tasks, *keep)
+    dealt = deal(requests, keep, tasks)
     layout = schemas.extended(dealt.select(*keep).schema, attempts=schemas.INT, status=schemas.INT, reply=schemas.TEXT)
     return _read_replies(dealt.mapInArrow(call_all, layout), reply_key)
 
 
+def ask_in_series(
+    bundles: DataFrame,
+    unpack: Callable[[dict], Iterable[tuple[dict, Iterable[dict]]]],
+    about: StructType,
+    model: Model,
+    system_prompt: str,
+    reply_key: str,
+) -> DataFrame:
+    """`ask` for requests that share long texts, and are therefore only put together in the task that sends them.
+
+    `unpack` turns a row of `bundles` into series of requests, each with its values for the columns of `about`.
+    Returns a row for each series: those columns, and its `replies` in order, each a `text` or an `error`.
+    """
+    constants = {"system_prompt": system_prompt, "reply_key": reply_key}
+    layout = to_arrow_schema(about).append(pa.field("calls", pa.list_(pa.struct(_CALL))))
+
+    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for n in range(len(batch)) for row in batch.slice(n, 1).to_pylist())
+        series = (
+            values | {"calls": [_call(model, request | constants) for request in requests]}
+            for row in rows
+            for values, requests in unpack(row)
+        )
+        while called := list(islice(series, _SERIES_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(called, layout)
+
+    read = F.transform("calls", lambda call: call.withField("text", _text(call.status, call.reply, reply_key)))
+    replies = F.transform(read, lambda call: call.withField("error", _error(call.status, call.reply, call.text)))
+    return bundles.mapInArrow(call_all, from_arrow_schema(layout)).select(*about.names, replies.alias("replies"))
+
+
 def _screened(replies: DataFrame) -> DataFrame:
     verdict = F.coalesce("error", screen_verdict(F.col("statement")))
     return replies.withColumnRenamed("text", "statement").withColumn("verdict", verdict)

@@ -49,3 +49,26 @@ def test_a_million_parent_keys_are_not_broadcast_however_small_their_files(spark
     checked.write.parquet(str(tmp_path / "checked"))
     assert "Broadcast" not in written_plans[-1]
     assert row_counts(checked.select("delivery_id", "broken_columns")) == {(1, ()): 1, (2, ("order_id",)): 1}
+
+
+def test_a_long_result_is_not_shuffled_once_for_every_question(spark, folder_of, warehouse_from, monkeypatch):
+    def adding_narrator(request):
+        """Adds up the numbers that it is shown, and the number in the question."""
+        numbers = re.findall(r"(?m)^(?:Question: Question )?([0-9]+)", request["message"])
+        yield 200, json.dumps({"answer": str(sum(map(int, numbers)))})
+
+    frames, copies = type(spark.range(0)), []
+    repartition = frames.repartition
+
+    def counted(rows, *args):
+        copies.append(rows.where(F.to_json(F.struct("*")).contains("1234")).count())
+        return repartition(rows, *args)
+
+    monkeypatch.setattr(frames, "repartition", counted)
+    questions = frame(spark, "question_runs", [run(n, "SELECT id AS n FROM range(2000)") for n in range(3)])
+    warehouse, limits = warehouse_from(folder_of(**STAR)), answers.Limits(page_rows=30)
+    published = answers.answer_questions(warehouse, questions, RECORDED_SQL, adding_narrator, limits)
+    found = published[answers.ANSWERS].select("run_id", "narration")
+    requests = 67 + 3 + 1
+    assert row_counts(found) == {(n, str(sum(range(2000)) + n * requests)): 1 for n in range(3)}
+    assert sum(copies) == 1
