@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.schemas import EMBEDDING_WIDTH, VECTOR
+from cratewise.search.points import in_slices
 
 Encoder = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
 
@@ -54,14 +55,14 @@ def spelling_encoder(texts: list[str]) -> np.ndarray:
 
 
 def embedded(text: Column, encoder: Encoder) -> Column:
-    """Each text's vector scaled to length 1, encoded a batch at a time. Null text has no vector.
+    """Each text's vector scaled to length 1, encoded a few hundred at a time. Null text has no vector.
 
     A vector without direction comes out as NaNs, which the warehouse refuses and searches skip.
     """
 
     @F.arrow_udf(VECTOR)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch.dictionary_encode()
             raw = encoder(texts.dictionary.to_pylist()) if len(texts.dictionary) else []
             with np.errstate(invalid="ignore"):

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratewise.search.points import unit_vectors
+from cratewise.search.points import in_slices, unit_vectors
 from cratewise.search.tiles import TILE_ROWS, compare_in_tiles
 
 # Up to this many queries (12 MB of vectors) are sent to the points; more meet them through a shuffle.
@@ -69,7 +69,7 @@ def _scan(queries: pa.Table, points: DataFrame, limit: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, vectors, probed_cell, probing_query = shared.value
         best = _HITS.empty_table()
-        for batch in batches:
+        for batch in in_slices(batches):
             cells, hits = batch["cell"].to_numpy(), [best]
             for cell in np.intersect1d(cells, probed_cell):
                 asking = probing_query[probed_cell == cell]

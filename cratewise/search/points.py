@@ -5,7 +5,8 @@ far more cheaply than an array, and a `fingerprint` that is equal for equal dire
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,18 @@ from pyspark.sql.types import BinaryType
 
 from cratewise.schemas import EMBEDDING_WIDTH, extended
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
+# So many vectors take 1.5 MB in double precision.
+VECTORS_AT_ONCE = 512
+
+
+def in_slices(batches: Iterable[Rows]) -> Iterator[Rows]:
+    """All rows, `VECTORS_AT_ONCE` at a time, so that a task's working memory does not follow Spark's batch size."""
+    for batch in batches:
+        for start in range(0, len(batch), VECTORS_AT_ONCE):
+            yield batch.slice(start, VECTORS_AT_ONCE)
+
 
 def to_unit(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1, in double precision."""
@@ -33,7 +46,7 @@ def to_points(frame: DataFrame, key: str, *keep: str, vector: str = "embedding")
     sized = frame.where(F.array_size(vector) == EMBEDDING_WIDTH).select(F.col(key).alias("id"), *keep, vector)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             values = batch[vector].flatten().to_numpy(zero_copy_only=False)
             matrix = values.astype(np.float32, copy=False).reshape(-1, EMBEDDING_WIDTH)
             usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)

@@ -340,3 +340,19 @@ def test_vector_updates_rewrite_only_the_parts_that_hold_a_changed_product(spark
     assert [row["product_id"] for row in stored] == [first, long, missing]
     assert [row["embedding"] for row in stored[:2]] == [vector(0.0, 1.0), vector(1.0)]
     assert np.linalg.norm(stored[2]["embedding"]) == pytest.approx(1)
+
+
+def test_a_large_batch_of_products_is_encoded_a_few_hundred_at_a_time(spark):
+    def frugal_encoder(texts):
+        if len(texts) > 512:
+            raise MemoryError
+        return spelling_encoder(texts)
+
+    products = frame(spark, "products", [product(n, f"Lime {n}") for n in range(1300)]).coalesce(1)
+    texts = dict(products.select("product_id", catalogue.description()).collect())
+    wanted = (0, 511, 512, 1299)
+    searches = frame(spark, "product_searches", [{"search_id": n, "query_text": texts[n]} for n in wanted])
+    found = hit_lists(catalogue.search_by_text(searches, products, frugal_encoder), "search_id", "product_id")
+    points = {n: v / np.linalg.norm(v) for n, v in zip(texts, spelling_encoder(list(texts.values())))}
+    for n in wanted:
+        assert [key for _, key in found[n]] == [key for _, key in ranked(points[n], points)[:5]]
