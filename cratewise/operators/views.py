@@ -91,28 +91,58 @@ def storage(tables: Tables) -> DataFrame:
     return with_product(dated_storage(tables), tables)
 
 
+def _as_sales_view(joined: DataFrame) -> DataFrame:
+    return joined.withColumns(line_amounts() | day_attributes("order_date")).select(*COLUMNS[SALES])
+
+
+def _as_delivery_view(joined: DataFrame, grace_hours: float = GRACE_HOURS) -> DataFrame:
+    timing = {"delay_hours": delay_hours(), "on_time": is_on_time(grace_hours)}
+    return joined.withColumns(timing).select(*COLUMNS[DELIVERIES])
+
+
+def _as_storage_view(joined: DataFrame) -> DataFrame:
+    return joined.withColumns({"daily_cost": daily_cost(), **day_attributes("cost_date")}).select(*COLUMNS[STORAGE])
+
+
 def sales_margin(tables: Tables) -> DataFrame:
     """`v_sales_margin`: one row per sale."""
-    return sales(tables).withColumns(day_attributes("order_date")).select(*COLUMNS[SALES])
+    return _as_sales_view(sales(tables))
 
 
 def delivery_performance(tables: Tables, grace_hours: float = GRACE_HOURS) -> DataFrame:
     """`v_delivery_performance`: one row per shipment whose order and customer exist, of any date."""
-    return (
+    joined = (
         tables["deliveries"]
         .join(tables["order_headers"].select("order_id", "customer_id", "order_date"), "order_id")
         .join(tables["customers"].select("customer_id", "channel", "region"), "customer_id")
-        .withColumns({"delay_hours": delay_hours(), "on_time": is_on_time(grace_hours)})
-        .select(*COLUMNS[DELIVERIES])
     )
+    return _as_delivery_view(joined, grace_hours)
 
 
 def storage_cost(tables: Tables) -> DataFrame:
     """`v_storage_cost`: one row per storage row, so normally per product and day."""
-    return storage(tables).withColumns(day_attributes("cost_date")).select(*COLUMNS[STORAGE])
+    return _as_storage_view(storage(tables))
 
 
 BUILDERS = {SALES: sales_margin, DELIVERIES: delivery_performance, STORAGE: storage_cost}
+FROM_JOINED = {SALES: _as_sales_view, DELIVERIES: _as_delivery_view, STORAGE: _as_storage_view}
+
+
+def joined_rows(tables: Tables, name: str) -> DataFrame:
+    """All rows of a view without the columns that `FROM_JOINED` derives, to be stored for many readers.
+
+    No reader's filter narrows these joins and every side grows with the business, so none is broadcast.
+    """
+    products = tables["products"].select("product_id", "product_name", "category", "brand").hint("merge")
+    if name == STORAGE:
+        return dated_storage(tables).select(*schemas.STORAGE_COSTS.names).join(products, "product_id").drop("brand")
+    customers = tables["customers"].select("customer_id", "channel", "region", "city").hint("merge")
+    headers = tables["order_headers"].select("order_id", "customer_id", "order_date")
+    orders = headers.join(customers, "customer_id").drop("customer_id").hint("merge")
+    if name == DELIVERIES:
+        return tables["deliveries"].select(*schemas.DELIVERIES.names).join(orders, "order_id").drop("city")
+    lines = tables["order_lines"].select(*schemas.ORDER_LINES.names).join(orders, "order_id")
+    return lines.where(tables.calendar.covers("order_date")).join(products, "product_id").drop("product_id")
 
 
 def all_views(tables: Tables) -> dict[str, DataFrame]:

@@ -8,8 +8,8 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import islice
 
@@ -24,7 +24,7 @@ from cratewise.concurrency import AT_ONCE, together
 from cratewise.operators import views
 from cratewise.questions.results import write_result
 from cratewise.sources.files import Folder
-from cratewise.sources.scratch import scratch_folder
+from cratewise.sources.scratch import scratch_folder, scratch_scope
 from cratewise.sources.tables import Tables
 
 _SESSION_RULES = {
@@ -47,6 +47,9 @@ _OUTAGE = re.compile(
 _BAD_VALUE = re.compile(r"SQLSTATE: (?:2[123]|P0)")
 _ERROR_CONDITION = re.compile(r"\[[A-Z][A-Z_.]+\]")
 
+# From this many readers on, storing a view's joined rows costs less than joining them for each reader.
+READERS_TO_SHARE = 4
+
 _STATEMENTS_PER_PAGE = 1000
 _OUTCOMES = pa.schema(
     {
@@ -74,9 +77,33 @@ class GovernedViews:
         self.spark = tables.spark
         self._time_limit, self._at_once = time_limit_seconds, at_once
         self._session = _restricted_session(self.spark)
+        self._tables = Tables(self._session, tables.stored, tables.notes)
+        self._shared: set[str] = set()
         self.views = views.all_views(tables)
-        for name, view in views.all_views(Tables(self._session, tables.stored, tables.notes)).items():
-            view.createTempView(name)
+        for name in self.views:
+            views.register(self._tables, name)
+
+    @contextmanager
+    def sharing(self, names: Iterable[str]) -> Iterator[None]:
+        """Join some views once, for all that read them within a block. The block is a `scratch_scope`."""
+        lazy = {name: self.views[name] for name in names if name not in self._shared}
+        with scratch_scope():
+            try:
+                together(self.spark, *(partial(self._share, name) for name in lazy))
+                yield
+            finally:
+                self.views.update(lazy)
+                self._shared.difference_update(lazy)
+                for name in lazy:
+                    views.register(self._tables, name)
+
+    def _share(self, name: str) -> None:
+        joined, path = views.joined_rows(self._tables, name), f"{scratch_folder(self.spark, name)}/rows"
+        joined.write.parquet(path)
+        own, shown = (session.read.schema(joined.schema).parquet(path) for session in (self.spark, self._session))
+        self.views[name] = views.FROM_JOINED[name](own)
+        views.FROM_JOINED[name](shown).createOrReplaceTempView(name)
+        self._shared.add(name)
 
     def query(self, statement: str) -> DataFrame:
         """A SELECT's lazy result. Raises `AccessDenied`, or Spark's own error, before anything has run."""
@@ -93,14 +120,16 @@ class GovernedViews:
 
         Gives a row per statement: its `result_id`, and either an `error` or the outcome of `write_result`. An outage
         of storage or the cluster is raised instead. Tasks cannot submit SQL, so the texts are fetched a page at a
-        time; result rows never leave the executors.
+        time; result rows never leave the executors. A view that several statements name is joined only once.
         """
         results, outcomes = Folder(self.spark, folder).create().uri, scratch_folder(self.spark, "outcomes")
         waiting = statements.select(result_id(), F.make_valid_utf8("statement")).distinct().toLocalIterator()
-        while page := list(islice(waiting, _STATEMENTS_PER_PAGE)):
-            attempts = (partial(self._attempt, *row, results) for row in page)
-            done = pa.Table.from_pylist(together(self.spark, *attempts, at_once=self._at_once), _OUTCOMES)
-            self.spark.createDataFrame(done).coalesce(1).write.parquet(outcomes, mode="append")
+        with ExitStack() as shared:
+            while page := list(islice(waiting, _STATEMENTS_PER_PAGE)):
+                shared.enter_context(self.sharing(_often_named([text for _, text in page])))
+                attempts = (partial(self._attempt, *row, results) for row in page)
+                done = pa.Table.from_pylist(together(self.spark, *attempts, at_once=self._at_once), _OUTCOMES)
+                self.spark.createDataFrame(done).coalesce(1).write.parquet(outcomes, mode="append")
         return self.spark.read.schema(from_arrow_schema(_OUTCOMES)).parquet(outcomes)
 
     def _attempt(self, identifier: str, statement: str, folder: str) -> dict:
@@ -145,6 +174,11 @@ def result_id() -> Column:
     return F.sha2("statement", 256).alias("result_id")
 
 
+def _often_named(statements: list[str]) -> list[str]:
+    """The views that are worth sharing among some statements. A wrong guess changes their cost, not their results."""
+    return [name for name in views.COLUMNS if sum(name in text.lower() for text in statements) >= READERS_TO_SHARE]
+
+
 def _is_outage(message: str) -> bool:
     """Whether a failure lies with storage or the cluster, so that the same statement may well succeed later."""
     return bool(_OUTAGE.search(message)) and not _BAD_VALUE.search(message)

@@ -72,3 +72,21 @@ def test_a_long_result_is_not_shuffled_once_for_every_question(spark, folder_of,
     requests = 67 + 3 + 1
     assert row_counts(found) == {(n, str(sum(range(2000)) + n * requests)): 1 for n in range(3)}
     assert sum(copies) == 1
+
+
+@pytest.fixture
+def asked_folder(folder_of) -> str:
+    """Four different statements on the sales, of which the first gives the true margin of 1020."""
+    runs = [run(n, f"SELECT sum(margin) + {n} AS m FROM v_sales_margin", eval_case="total_margin") for n in range(4)]
+    return folder_of(**STAR, question_runs=runs)
+
+
+def joins_of_sales(written: list[str]) -> int:
+    """Only the order lines themselves have both a product id and a price."""
+    return len(re.findall(r"FileScan parquet \[\S*product_id#\S*unit_price#", "".join(written)))
+
+
+def test_stored_answers_come_from_one_join_of_the_sales(spark, asked_folder, written_plans):
+    cells = plans.stored_answer_rows(spark, asked_folder).select("cells")
+    assert row_counts(cells) == {((f"{1020 + n}.0000",),): 1 for n in range(4)}
+    assert joins_of_sales(written_plans) == 1
