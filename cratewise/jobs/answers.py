@@ -18,7 +18,7 @@ from cratewise.jobs import audit_log
 from cratewise.operators.ordering import largest_key
 from cratewise.operators.relational import splittable
 from cratewise.questions import narration, prompts, scoring
-from cratewise.questions.governed import GovernedViews, result_id
+from cratewise.questions.governed import READERS_TO_SHARE, GovernedViews, result_id
 from cratewise.questions.models import Model
 from cratewise.questions.replies import ask_for_sql, is_accepted
 from cratewise.questions.results import read_result
@@ -126,19 +126,22 @@ def answer_questions(
 
     The table `answers` gets each run's `outcome` (`no_statement`, `refused`, `failed` or `answered`),
     and for an answered one the folder with its whole result. A narrator's failure costs only the words.
-    Statements run on the lazy views, and a step that has nothing to do reads no facts.
+    The prompt and the statements of a batch share one join of each view. A few questions use the lazy views,
+    and a step that has nothing to do reads no facts.
     """
     tables = warehouse.snapshot()
     governed = GovernedViews(tables, limits.statement_seconds, limits.statements_at_once)
-    if REPLIES not in tables or not _not_in(tables, REPLIES, questions).isEmpty():
-        generate_sql(warehouse, questions, model, prompts.live_prompt(governed.views), limits.model_tasks)
-
-    draft = warehouse.draft()
-    if (replies := _pending(draft, REPLIES, OUTCOMES)) is not None:
-        ran = governed.run_all(replies.where(is_accepted()), warehouse.new_folder(RESULTS))
-        draft.append(OUTCOMES, _with_outcomes(replies, ran).select(*_OUTCOME))
-        audit_log.stage_records(draft, draft[OUTCOMES])
-        draft.publish()
+    unasked = _not_in(tables, REPLIES, questions).limit(READERS_TO_SHARE).count()
+    with governed.sharing(prompts.LISTED_COLUMNS.values() if unasked == READERS_TO_SHARE else ()):
+        if REPLIES not in tables or unasked:
+            generate_sql(warehouse, questions, model, prompts.live_prompt(governed.views), limits.model_tasks)
+
+        draft = warehouse.draft()
+        if (replies := _pending(draft, REPLIES, OUTCOMES)) is not None:
+            ran = governed.run_all(replies.where(is_accepted()), warehouse.new_folder(RESULTS))
+            draft.append(OUTCOMES, _with_outcomes(replies, ran).select(*_OUTCOME))
+            audit_log.stage_records(draft, draft[OUTCOMES])
+            draft.publish()
 
     draft = warehouse.draft()
     if (outcomes := _pending(draft, OUTCOMES, ANSWERS)) is not None:

@@ -90,3 +90,17 @@ def test_stored_answers_come_from_one_join_of_the_sales(spark, asked_folder, wri
     cells = plans.stored_answer_rows(spark, asked_folder).select("cells")
     assert row_counts(cells) == {((f"{1020 + n}.0000",),): 1 for n in range(4)}
     assert joins_of_sales(written_plans) == 1
+
+
+def test_the_prompt_of_a_batch_reads_the_joined_views(spark, asked_folder, written_plans, monkeypatch):
+    scanned, live_prompt = [], answers.prompts.live_prompt
+
+    def recorded(shown):
+        scanned.extend(shown[views.SALES].inputFiles() + shown[views.DELIVERIES].inputFiles())
+        return live_prompt(shown)
+
+    monkeypatch.setattr(answers.prompts, "live_prompt", recorded)
+    log = plans.append_audit_records(spark, asked_folder)
+    assert row_counts(log.select("id", "failed")) == {(n, False): 1 for n in range(1, 5)}
+    assert scanned and not any(asked_folder in path for path in scanned)
+    assert joins_of_sales(written_plans) == 1
