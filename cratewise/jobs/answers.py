@@ -173,14 +173,16 @@ def evaluate_answers(
     """
     draft = warehouse.draft()
     governed = GovernedViews(draft, limits.statement_seconds, limits.statements_at_once)
-    targets = materialize(scoring.gold_metrics(governed.views).toDF("eval_case", "target"), "targets")
-    tests = questions.join(targets, "eval_case", "left_semi").distinct()
-    prompt, keep = prompts.live_prompt(governed.views), ("run_id", "model", "eval_case")
-    replies = materialize(ask_for_sql(tests, model, prompt, keep, limits.model_tasks), "replies")
-    ran = governed.run_all(replies.where(is_accepted()), scratch_folder(draft.spark, RESULTS))
-    scored = _with_outcomes(replies, ran).join(targets, "eval_case")
-    scored = scored.withColumn("hit", scoring.hits(F.col("figure"), F.col("target"), tolerance))
-    draft.replace(EVALUATION, scoring.pass_rates(scored, ["model"], ["eval_case", "target"]))
-    draft.replace(MISSES, scored.where(~F.col("hit")).select(*_MISS))
+    # The targets and the prompt read these views whatever the statements will be.
+    with governed.sharing(prompts.LISTED_COLUMNS.values()):
+        targets = materialize(scoring.gold_metrics(governed.views).toDF("eval_case", "target"), "targets")
+        tests = questions.join(targets, "eval_case", "left_semi").distinct()
+        prompt, keep = prompts.live_prompt(governed.views), ("run_id", "model", "eval_case")
+        replies = materialize(ask_for_sql(tests, model, prompt, keep, limits.model_tasks), "replies")
+        ran = governed.run_all(replies.where(is_accepted()), scratch_folder(draft.spark, RESULTS))
+        scored = _with_outcomes(replies, ran).join(targets, "eval_case")
+        scored = scored.withColumn("hit", scoring.hits(F.col("figure"), F.col("target"), tolerance))
+        draft.replace(EVALUATION, scoring.pass_rates(scored, ["model"], ["eval_case", "target"]))
+        draft.replace(MISSES, scored.where(~F.col("hit")).select(*_MISS))
     log.info("%d test runs missed; the table %s lists them", draft[MISSES].count(), MISSES)
     return draft.publish()

@@ -104,3 +104,9 @@ def test_the_prompt_of_a_batch_reads_the_joined_views(spark, asked_folder, writt
     assert row_counts(log.select("id", "failed")) == {(n, False): 1 for n in range(1, 5)}
     assert scanned and not any(asked_folder in path for path in scanned)
     assert joins_of_sales(written_plans) == 1
+
+
+def test_targets_and_misses_come_from_one_join_of_the_sales(spark, asked_folder, written_plans):
+    misses = plans.evaluation_misses(spark, asked_folder).select("run_id", "target")
+    assert row_counts(misses) == {(n, 1020): 1 for n in (1, 2, 3)}
+    assert joins_of_sales(written_plans) == 1
