@@ -110,3 +110,24 @@ def test_targets_and_misses_come_from_one_join_of_the_sales(spark, asked_folder,
     misses = plans.evaluation_misses(spark, asked_folder).select("run_id", "target")
     assert row_counts(misses) == {(n, 1020): 1 for n in (1, 2, 3)}
     assert joins_of_sales(written_plans) == 1
+
+
+def test_listed_statements_share_one_join_of_the_sales(spark, asked_folder, written_plans):
+    listed = plans.run_governed_sql(spark, asked_folder).select("row_text")
+    assert row_counts(listed) == {(f"{1020 + n}.00",): 1 for n in range(4)}
+    assert joins_of_sales(written_plans) == 1
+
+
+def test_shared_views_hold_the_same_rows_and_show_no_files(spark, odd_folder):
+    governed = GovernedViews(open_tables(spark, odd_folder))
+
+    def contents() -> list:
+        results = (governed.query(f"SELECT * FROM {name}") for name in views.COLUMNS)
+        return [(result.dtypes, row_counts(result)) for result in results]
+
+    lazy = contents()
+    with governed.sharing(views.COLUMNS):
+        assert contents() == lazy
+        with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
+            governed.query("SELECT _metadata.file_path FROM v_sales_margin")
+    assert contents() == lazy
