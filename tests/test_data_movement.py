@@ -131,3 +131,9 @@ def test_shared_views_hold_the_same_rows_and_show_no_files(spark, odd_folder):
         with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
             governed.query("SELECT _metadata.file_path FROM v_sales_margin")
     assert contents() == lazy
+
+
+def test_pass_rates_come_from_one_join_of_the_sales(spark, asked_folder, written_plans):
+    rates = plans.evaluate_answers(spark, asked_folder).select("eval_case", "runs", "passed")
+    assert row_counts(rates) == {("total_margin", 4, 1): 1, (None, 4, 1): 1}
+    assert joins_of_sales(written_plans) == 1
