@@ -12,7 +12,7 @@ from cratewise.concurrency import together
 from cratewise.jobs.run_log import RunLog, logged_run
 from cratewise.operators import cleaning, export_files
 from cratewise.operators.ordering import assign_keys, in_order, largest_key
-from cratewise.operators.relational import count_sum, union_all
+from cratewise.operators.relational import as_lookup, count_sum, union_all
 from cratewise.sources import workbooks
 from cratewise.sources.csv_files import read_csv, write_csv
 from cratewise.sources.layouts import by_key_range
@@ -28,6 +28,7 @@ FAULTY_WORKBOOKS = "faulty_workbooks"
 MERGE_ACTIONS = "merge_actions"
 
 _UNMATCHED_NAMES_SHOWN = 10
+_FILE_ORDER = ["order_id", "source_file"]
 _PROVENANCE = {
     "order_headers": {"source_file": schemas.TEXT},
     "order_lines": {"source_file": schemas.TEXT, "source_row": schemas.INT},
@@ -45,13 +46,23 @@ class Incoming:
 
     def lines(self, orders: DataFrame, *carried: str) -> DataFrame:
         """Some orders' lines, with their `carried` columns and a `line_no` that rises with file and sheet row."""
-        starts = orders.select("order_id", "source_file", "line_offset", *carried)
-        return (
-            self.rows.where(cleaning.is_clean())
-            .join(starts, ["order_id", "source_file"])
-            .withColumn("line_no", F.col("line_offset") + F.col("source_row"))
-            .select("line_no", *schemas.ORDER_LINES.names[1:], "source_file", "source_row", *carried)
-        )
+        clean = self.rows.where(cleaning.is_clean())
+        if carried:
+            chosen = clean.join(as_lookup(orders.select(*_FILE_ORDER, "line_offset", *carried)), _FILE_ORDER)
+        else:
+            chosen = self._rows_of(orders, clean)
+        line_no = (F.col("line_offset") + F.col("source_row")).alias("line_no")
+        return chosen.select(line_no, *schemas.ORDER_LINES.names[1:], "source_file", "source_row", *carried)
+
+    def _rows_of(self, orders: DataFrame, clean: DataFrame) -> DataFrame:
+        """Pick rows by their file. Only a file that gives some of its orders but not all is matched order by order."""
+        taken = orders.groupBy("source_file", "line_offset").agg(F.sum("clean_rows").alias("taken"))
+        whole = (F.col("taken") == F.col("clean_rows")).alias("whole")
+        files = taken.join(self.verdicts.hint("merge"), "source_file").select("source_file", "line_offset", whole)
+        files = as_lookup(materialize(files, "files"))
+        rows = clean.join(files, "source_file")
+        wanted = orders.join(files, "source_file").where(~F.col("whole")).select(*_FILE_ORDER).hint("merge")
+        return rows.where("whole").unionByName(rows.where(~F.col("whole")).join(wanted, _FILE_ORDER, "left_semi"))
 
 
 def receive(export: DataFrame, tables: Tables) -> Incoming:

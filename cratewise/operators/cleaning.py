@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratewise import schemas
 from cratewise.functions import parsing
-from cratewise.operators.relational import splittable
+from cratewise.operators.relational import as_lookup, splittable
 
 # What a missing value adds to a row's reason. Clerks filter on these texts, leading bars included.
 REJECT_LABELS = {"qty_cartons": "null_qty", "product_id": "|unmatched_product", "order_date": "|bad_date"}
@@ -31,7 +31,7 @@ def match_products(rows: DataFrame, products: DataFrame, name: str = "product")
     """Add a name's `canon`, and the `product_id` of the only product with that canonical name, if any."""
     unambiguous = catalogue_names(products).where(F.col("product_count") == 1).drop("product_count")
     named = rows.withColumn("canon", parsing.canonical_name(F.col(name)))
-    return named.join(splittable(unambiguous), "canon", "left")
+    return named.join(as_lookup(splittable(unambiguous)), "canon", "left")
 
 
 def reject_reason(labels: Mapping[str, str] = REJECT_LABELS) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cratewise.calendars import Calendar
 from cratewise.operators.cleaning import catalogue_names, is_clean
+from cratewise.operators.relational import as_lookup
 
 FAULTS = (
     "rows_without_order",
@@ -48,7 +49,7 @@ def file_orders(rows: DataFrame, customers: DataFrame, calendar: Calendar) -> Da
     customer, day = F.when(clean, F.col("customer_id")), F.when(clean, F.col("order_date"))
     no_money = F.col("unit_price").isNull() | F.col("unit_cost").isNull()
     return (
-        rows.join(customers.select("customer_id", F.lit(True).alias("known")), "customer_id", "left")
+        rows.join(as_lookup(customers.select("customer_id", F.lit(True).alias("known"))), "customer_id", "left")
         .groupBy("source_file", "order_id")
         .agg(
             F.min(customer).alias("customer_id"),
@@ -97,7 +98,7 @@ def latest_orders(orders: DataFrame, accepted_files: DataFrame) -> DataFrame:
     told = F.struct("source_file", "customer_id", "order_date", "clean_rows", *of_file)
     return (
         orders.where(_is_order())
-        .join(accepted_files, "source_file")
+        .join(as_lookup(accepted_files), "source_file")
         .groupBy("order_id")
         .agg(F.max(told).alias("latest"))
         .select("order_id", "latest.*")

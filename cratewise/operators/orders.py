@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratewise import schemas
 from cratewise.functions.numbers import int_div
 from cratewise.operators.ordering import in_order
+from cratewise.operators.relational import as_lookup
 from cratewise.operators.sales import sales_by
 from cratewise.operators.views import line_amounts
 from cratewise.sources.tables import Tables
@@ -47,7 +48,7 @@ def imported_lines(tables: Tables) -> DataFrame:
     headers = tables["order_headers"].select(*schemas.ORDER_HEADERS.names)
     return (
         tables["order_lines"]
-        .join(headers, "order_id")
+        .join(as_lookup(headers), "order_id")
         .select("source_file", "source_row", "order_line_id", *headers.columns, *schemas.ORDER_LINES.names[2:])
     )
 

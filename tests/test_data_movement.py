@@ -137,3 +137,23 @@ def test_pass_rates_come_from_one_join_of_the_sales(spark, asked_folder, written
     rates = plans.evaluate_answers(spark, asked_folder).select("eval_case", "runs", "passed")
     assert row_counts(rates) == {("total_margin", 4, 1): 1, (None, 4, 1): 1}
     assert joins_of_sales(written_plans) == 1
+
+
+RESENT = [
+    export_row("a", 4, 100),
+    export_row("a", 5, 101),
+    export_row("b", 4, 101),
+    export_row("b", 5, 102),
+    export_row("c", 4, 103),
+    export_row("d", 4, 103),
+]
+
+
+def test_a_short_list_of_names_goes_to_the_export_rows_whatever_its_tables_size(
+    spark, folder_of, warehouse_from, written_plans
+):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        published = imports.import_orders(warehouse_from(folder_of(**STAR)), frame(spark, "accounting_export", RESENT))
+    lines = published["order_lines"].select("order_line_id", "source_file", "order_id")
+    assert row_counts(lines) == dict.fromkeys([(1, "a", 100), (3, "b", 101), (4, "b", 102), (6, "d", 103)], 1)
+    assert not re.search(r"SortMergeJoin \[(canon#|order_id#\w+, source_file#.*Inner)", "".join(written_plans))
