@@ -237,14 +237,16 @@ def stage_merge(draft: Draft, incoming: Incoming, orders: DataFrame, parts: set[
     headers, lines = draft.read("order_headers", parts), draft.read("order_lines", parts)
     next_id = draft.notes.get("next_line_id") or largest_key(draft["order_lines"], "order_line_id") + 1
     sheet_row = ["order_id", "source_file", "source_row"]
+    sent_again = lines.join(as_lookup(incoming.verdicts.select("source_file")), "source_file", "left_semi")
     new_lines = (
         incoming.lines(orders)
-        .join(lines.select(*sheet_row, "order_line_id"), sheet_row, "left")
+        .join(as_lookup(sent_again.select(*sheet_row, "order_line_id")), sheet_row, "left")
         .withColumn("order_line_id", F.coalesce("order_line_id", F.col("line_no") + (next_id - 1)))
     )
+    replaced = as_lookup(orders.select("order_id"))
 
     def swap(name: str, stored: DataFrame, new: DataFrame) -> None:
-        kept = stored.join(orders, "order_id", "left_anti")
+        kept = stored.join(replaced, "order_id", "left_anti")
         draft.replace(name, union_all([kept, new]), parts)
 
     together(draft.spark, lambda: swap("order_headers", headers, orders), lambda: swap("order_lines", lines, new_lines))
@@ -258,7 +260,7 @@ def upsert_orders(warehouse: Warehouse, export: DataFrame, log_level: int = logg
         draft = warehouse.draft()
         incoming = _take_in(draft, export, entries)
         parts = draft.parts_for("order_headers", incoming.orders)
-        stored = draft.read("order_headers", parts).select("order_id", F.lit("updated").alias("action"))
+        stored = as_lookup(draft.read("order_headers", parts).select("order_id", F.lit("updated").alias("action")))
         actions = incoming.orders.select("order_id").join(stored, "order_id", "left").fillna({"action": "inserted"})
         draft.replace(MERGE_ACTIONS, actions)
         stage_merge(draft, incoming, incoming.orders, parts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratewise import schemas
 from cratewise.jobs import exports, imports, loads, run_log
 from cratewise.operators import cleaning, export_files, orders
-from cratewise.operators.relational import union_all
+from cratewise.operators.relational import as_lookup, union_all
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import open_tables, scratch_warehouse
 
@@ -97,7 +97,7 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     action = F.coalesce("action", F.lit("kept")).alias("action")
     return (
         orders.with_line_totals(merged)
-        .join(merged[imports.MERGE_ACTIONS], "order_id", "left")
+        .join(as_lookup(merged[imports.MERGE_ACTIONS]), "order_id", "left")
         .select("order_id", "customer_id", "order_date", "source", "status", action, "line_count", "revenue")
     )
 

@@ -157,3 +157,12 @@ def test_a_short_list_of_names_goes_to_the_export_rows_whatever_its_tables_size(
     lines = published["order_lines"].select("order_line_id", "source_file", "order_id")
     assert row_counts(lines) == dict.fromkeys([(1, "a", 100), (3, "b", 101), (4, "b", 102), (6, "d", 103)], 1)
     assert not re.search(r"SortMergeJoin \[(canon#|order_id#\w+, source_file#.*Inner)", "".join(written_plans))
+
+
+def test_a_small_merge_shuffles_no_lines_to_match_them(spark, folder_of, warehouse_from, written_plans):
+    warehouse, export = warehouse_from(folder_of(**STAR)), [*RESENT, export_row("e", 4, 2)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        published = imports.upsert_orders(warehouse, frame(spark, "accounting_export", export))
+    expected = {(1, None): 2, (2, "e"): 1, (100, "a"): 1, (101, "b"): 1, (102, "b"): 1, (103, "d"): 1}
+    assert row_counts(published["order_lines"].select("order_id", "source_file")) == expected
+    assert not re.search("SortMergeJoin.*Left(Anti|Outer)", "".join(written_plans))
