@@ -1,6 +1,7 @@
 """Reading arriving files, and applying each micro-batch to a warehouse exactly once."""
 
 import json
+import threading
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ from cratewise.sources.warehouse import Draft, Warehouse
 
 _CHANGES_KEPT_APART = 100
 
+# A warehouse takes one writer at a time, so the streams of an application take turns at it.
+_TURNS: dict[str, threading.Lock] = {}
+
 
 class CheckpointError(RuntimeError):
     """A stream's checkpoint is not the one from which its tables were built."""
@@ -64,8 +68,12 @@ def maintain(
         draft.notes[progress] = number
         draft.publish()
 
+    def publish_in_turn(batch: DataFrame, number: int) -> None:
+        with _TURNS.setdefault(warehouse.root, threading.Lock()):
+            publish(batch, number)
+
     return (
-        stream.writeStream.foreachBatch(publish)
+        stream.writeStream.foreachBatch(publish_in_turn)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
