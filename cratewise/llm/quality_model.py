@@ -154,7 +154,8 @@ def fit_quality_model(
     `shrinkage`, so it can be inverted however few examples there are. Of contradicting labels the lower counts.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    moments = _moments(statistics.select("doc_id", "statistics").join(known, "doc_id"))
+    # Labels grow with the corpus, yet compress so well that Spark would gather millions of them to broadcast.
+    moments = _moments(statistics.select("doc_id", "statistics").join(known.hint("merge"), "doc_id"))
     counts = moments[:, 0, 0]
     averages = moments / np.maximum(counts, 1)[:, None, None]
     means = averages[:, 0, 1:]

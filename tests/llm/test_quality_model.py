@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cratewise.llm import plans
+from cratewise.llm import plans, quality_model
 from cratewise.llm.corpus import read_table
 from cratewise.llm.quality_model import document_statistics, fit_quality_model
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, write_corpus
@@ -89,3 +89,21 @@ def test_a_text_with_more_full_stops_than_words_is_learnt_from_and_scored(spark,
 def test_the_quality_filter_drops_a_bad_text_with_more_full_stops_than_words(spark, dotted_folder):
     kept = corpus_pipeline.filter_quality(spark, read_table(spark, dotted_folder, "documents"), dotted_folder)
     assert by_id(kept).keys() == {4, 6}
+
+
+def test_a_million_labels_are_not_broadcast_however_small_their_files(spark, tmp_path, monkeypatch):
+    joins, moments = [], quality_model._moments
+
+    def recorded(examples):
+        examples.collect()
+        joins.append(examples._jdf.queryExecution().executedPlan().toString())
+        return moments(examples)
+
+    monkeypatch.setattr(quality_model, "_moments", recorded)
+    labels = spark.range(1_000_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    statistics = document_statistics(documents(spark, ["### ### ###", prose(80, 1)]))
+    model = fit_quality_model(statistics, read_table(spark, str(tmp_path), "labels"))
+    found = by_id(statistics.select("doc_id", model.score(F.col("statistics")).alias("score")))
+    assert found[0]["score"] < 0.5 < found[1]["score"]
+    assert len(joins) == 1 and "Broadcast" not in joins[0]
