@@ -9,7 +9,7 @@ import re
 import threading
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice
 
@@ -24,7 +24,7 @@ from cratewise.concurrency import AT_ONCE, together
 from cratewise.operators import views
 from cratewise.questions.results import write_result
 from cratewise.sources.files import Folder
-from cratewise.sources.scratch import scratch_folder, scratch_scope
+from cratewise.sources.scratch import materialize, scratch_folder, scratch_scope
 from cratewise.sources.tables import Tables
 
 _SESSION_RULES = {
@@ -123,13 +123,15 @@ class GovernedViews:
         time; result rows never leave the executors. A view that several statements name is joined only once.
         """
         results, outcomes = Folder(self.spark, folder).create().uri, scratch_folder(self.spark, "outcomes")
-        waiting = statements.select(result_id(), F.make_valid_utf8("statement")).distinct().toLocalIterator()
-        with ExitStack() as shared:
-            while page := list(islice(waiting, _STATEMENTS_PER_PAGE)):
-                shared.enter_context(self.sharing(_often_named([text for _, text in page])))
-                attempts = (partial(self._attempt, *row, results) for row in page)
-                done = pa.Table.from_pylist(together(self.spark, *attempts, at_once=self._at_once), _OUTCOMES)
-                self.spark.createDataFrame(done).coalesce(1).write.parquet(outcomes, mode="append")
+        texts = statements.select(result_id(), F.make_valid_utf8("statement").alias("statement")).distinct()
+        with scratch_scope():
+            batch = materialize(texts, "statements")
+            with self.sharing(_often_named(batch)):
+                waiting = batch.toLocalIterator()
+                while page := list(islice(waiting, _STATEMENTS_PER_PAGE)):
+                    attempts = (partial(self._attempt, *row, results) for row in page)
+                    done = pa.Table.from_pylist(together(self.spark, *attempts, at_once=self._at_once), _OUTCOMES)
+                    self.spark.createDataFrame(done).coalesce(1).write.parquet(outcomes, mode="append")
         return self.spark.read.schema(from_arrow_schema(_OUTCOMES)).parquet(outcomes)
 
     def _attempt(self, identifier: str, statement: str, folder: str) -> dict:
@@ -174,9 +176,10 @@ def result_id() -> Column:
     return F.sha2("statement", 256).alias("result_id")
 
 
-def _often_named(statements: list[str]) -> list[str]:
-    """The views that are worth sharing among some statements. A wrong guess changes their cost, not their results."""
-    return [name for name in views.COLUMNS if sum(name in text.lower() for text in statements) >= READERS_TO_SHARE]
+def _often_named(batch: DataFrame) -> list[str]:
+    """The views that are worth sharing in a whole batch. A wrong guess changes its cost, not its results."""
+    readers = batch.agg(*(F.count_if(F.lower("statement").contains(name)) for name in views.COLUMNS)).first()
+    return [name for name, count in zip(views.COLUMNS, readers) if count >= READERS_TO_SHARE]
 
 
 def _is_outage(message: str) -> bool:

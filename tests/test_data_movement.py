@@ -118,6 +118,13 @@ def test_listed_statements_share_one_join_of_the_sales(spark, asked_folder, writ
     assert joins_of_sales(written_plans) == 1
 
 
+def test_statements_on_different_pages_share_one_join_of_the_sales(spark, asked_folder, written_plans, monkeypatch):
+    monkeypatch.setattr("cratewise.questions.governed._STATEMENTS_PER_PAGE", 2)
+    listed = plans.run_governed_sql(spark, asked_folder).select("row_text")
+    assert row_counts(listed) == {(f"{1020 + n}.00",): 1 for n in range(4)}
+    assert joins_of_sales(written_plans) == 1
+
+
 def test_shared_views_hold_the_same_rows_and_show_no_files(spark, odd_folder):
     governed = GovernedViews(open_tables(spark, odd_folder))
 
