@@ -173,8 +173,8 @@ def evaluate_answers(
     """
     draft = warehouse.draft()
     governed = GovernedViews(draft, limits.statement_seconds, limits.statements_at_once)
-    # The targets and the prompt read these views whatever the statements will be.
-    with governed.sharing(prompts.LISTED_COLUMNS.values()):
+    # The targets read every view in full, whatever the statements will be.
+    with governed.sharing(governed.views):
         targets = materialize(scoring.gold_metrics(governed.views).toDF("eval_case", "target"), "targets")
         tests = questions.join(targets, "eval_case", "left_semi").distinct()
         prompt, keep = prompts.live_prompt(governed.views), ("run_id", "model", "eval_case")

@@ -17,7 +17,7 @@ from cratewise.questions.models import RECORDED_SQL
 from cratewise.sources.tables import Tables
 from cratewise.sources.warehouse import open_tables
 from tests.comparison import row_counts
-from tests.rows import customer, delivery, export_row, frame, header, line, product, run
+from tests.rows import customer, delivery, export_row, frame, header, line, product, run, stored
 from tests.sessions import configured
 
 STAR = {
@@ -146,6 +146,15 @@ def test_pass_rates_come_from_one_join_of_the_sales(spark, asked_folder, written
     assert joins_of_sales(written_plans) == 1
 
 
+def test_the_storage_target_and_its_statements_share_one_join(spark, folder_of, written_plans):
+    statements = [f"SELECT sum(daily_cost) + {n} AS paid FROM v_storage_cost" for n in range(3)]
+    runs = [run(n, statement, eval_case="storage_cost") for n, statement in enumerate(statements)]
+    folder = folder_of(**STAR, storage_costs=[stored(1, "2024-03-15")], question_runs=runs)
+    rates = plans.evaluate_answers(spark, folder).select("eval_case", "runs", "passed")
+    assert row_counts(rates) == {("storage_cost", 3, 1): 1, (None, 3, 1): 1}
+    assert len([plan for plan in written_plans if "Join" in plan and "pallets_stored#" in plan]) == 1
+
+
 RESENT = [
     export_row("a", 4, 100),
     export_row("a", 5, 101),
