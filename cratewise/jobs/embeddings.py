@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cratewise.functions import vectors
 from cratewise.operators.quality import enforce
 from cratewise.operators.relational import update_by_key
-from cratewise.schemas import EMBEDDING_WIDTH, TEXT
+from cratewise.schemas import EMBEDDING_WIDTH, PRODUCTS, TEXT
 from cratewise.search import catalogue, index, kmeans
-from cratewise.search.encoders import Encoder, encoders_of, require_one_encoder, with_embedding
+from cratewise.search.encoders import Encoder, encoders_of, made_by, require_one_encoder, sole_encoder, with_embedding
 from cratewise.search.neighbours import nearest_in_cells
 from cratewise.search.points import to_points
 from cratewise.sources.layouts import Layout, by_key_range
@@ -40,7 +40,7 @@ class StaleIndexError(RuntimeError):
 def embed_products(warehouse: Warehouse, encoder: Encoder) -> Snapshot:
     """Give every product the unit vector of its description. Misshapen vectors stop the publishing."""
     draft = warehouse.draft()
-    draft.add_columns("products", encoder=TEXT)
+    draft.declare("products", made_by(draft.stored["products"].schema if "products" in draft else PRODUCTS, encoder))
     draft.replace("products", with_embedding(draft["products"], catalogue.description(), encoder))
     enforce(draft, "products")
     log.info("embedded %d products", draft["products"].count())
@@ -61,8 +61,14 @@ def _rewrite_products(draft: Draft, changed: DataFrame, rewrite: Callable[[DataF
 
 
 def _stage_vectors(draft: Draft, vectors_by_id: DataFrame) -> None:
-    """Check the `embedding` and `encoder` of some products, and set them by `product_id`."""
+    """Check the `embedding` and `encoder` of some products, and set them by `product_id`.
+
+    A catalogue that names one encoder for all vectors is rewritten whole this once, with that name in each row.
+    """
+    earlier = "products" in draft and sole_encoder(draft["products"])
     draft.add_columns("products", encoder=TEXT)
+    if earlier:
+        draft.replace("products", draft["products"].withColumn("encoder", F.lit(earlier)))
     updates = vectors_by_id.select(F.col("product_id").cast("bigint"), "embedding", "encoder")
     changed = draft["products"].drop("embedding", "encoder").join(updates, "product_id")
     enforce(draft.using(products=changed), "products")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cratewise.schemas import EMBEDDING_WIDTH, VECTOR
 from cratewise.search.points import in_slices
@@ -82,8 +83,23 @@ def with_embedding(rows: DataFrame, text: Column, encoder: Encoder) -> DataFrame
     return rows.withColumns({"embedding": embedded(text, encoder), "encoder": F.lit(encoder_name(encoder))})
 
 
+def made_by(schema: StructType, encoder: Encoder) -> StructType:
+    """The same columns, with the encoder of all their vectors named in the metadata of `embedding`."""
+    named = {"encoder": encoder_name(encoder)}
+    return StructType(
+        [StructField(f.name, f.dataType, f.nullable, named) if f.name == "embedding" else f for f in schema]
+    )
+
+
+def sole_encoder(rows: DataFrame) -> str | None:
+    """The encoder that `made_by` named for all rows, unless each has an `encoder` of its own."""
+    return None if "encoder" in rows.columns else rows.schema["embedding"].metadata.get("encoder")
+
+
 def encoders_of(rows: DataFrame) -> set[str | None]:
     """Up to two of the encoders that made some rows' vectors. None stands for the one that was never recorded."""
+    if sole := sole_encoder(rows):
+        rows = rows.withColumn("encoder", F.lit(sole))
     if "encoder" not in rows.columns:
         return {None}
     return {name for (name,) in rows.where(F.col("embedding").isNotNull()).select("encoder").distinct().take(2)}

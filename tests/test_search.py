@@ -247,6 +247,16 @@ def test_only_missing_vectors_are_encoded_and_mixed_ones_are_not_searched(spark,
             catalogue.search(searches, published["products"])
 
 
+def test_an_embedded_catalogue_remembers_its_encoder_through_later_updates(spark, folder_of, warehouse_from):
+    warehouse = warehouse_from(folder_of(products=[product(1), product(2)]))
+    embeddings.embed_products(warehouse, spelling_encoder)
+    foreign = frame(spark, "products", [product(2, embedding=vector(1.0))])
+    with pytest.raises(EncoderMismatch, match="an unknown encoder and spelling_encoder"):
+        catalogue.search(foreign.withColumnRenamed("product_id", "search_id"), warehouse.snapshot()["products"])
+    updated = embeddings.store_embeddings(warehouse, foreign)["products"]
+    assert dict(updated.select("product_id", "encoder").collect()) == {1: "spelling_encoder", 2: None}
+
+
 def test_an_index_refuses_another_encoder_and_changed_products(odd_folder, warehouse_from):
     warehouse = warehouse_from(odd_folder)
     indexed = embeddings.build_index(warehouse)
