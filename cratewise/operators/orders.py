write_export_workbooks: name each line's workbook without a shuffle

Symptom: Exporting 0.03 GB of tables wrote 251 MB of shuffle data and read 264 MB.
Evidence: Every line was shuffled four times; one pass of 55 MB, with a sort-merge join, served only to fetch its workbook's name by order id.
Fix: Look the name up in spans of order ids, about one row per workbook, broadcast only while they measure under the lookup limit. Ids dated in several months keep the join by id.
Effect: at 1 GB of input CPU 1360 -> 1363 s, shuffle 2.11 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.72 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7070 -> 6535 s, shuffle 16.31 -> 11.32 GB, spill 0.21 -> 0.21 GB, read 3.88 -> 4.17 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1405 -> 1503 s, shuffle 2.86 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.46 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 471 -> 357 MB.

@@ -1,6 +1,6 @@
 """Orders as such: their provenance, their days and their flat export form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise import schemas
@@ -9,6 +9,8 @@ from cratewise.operators.ordering import in_order
 from cratewise.operators.relational import as_lookup
 from cratewise.operators.sales import sales_by
 from cratewise.operators.views import line_amounts
+from cratewise.sources.layouts import by_key_range
+from cratewise.sources.scratch import materialize
 from cratewise.sources.tables import Tables
 
 
@@ -63,6 +65,30 @@ def flatten(tables: Tables) -> DataFrame:
     )
 
 
+def _place_lines(lines: DataFrame, orders: DataFrame, month: Column) -> DataFrame:
+    """Give each line the `stem` of its order's workbook, and whether that order is `oversized`.
+
+    A workbook holds consecutive orders of one month, so its first and last id stand for all of them and the lines
+    need no shuffle. These spans are cut by key range, so that a line is compared only with those near its id.
+    """
+    # An id that is dated in several months has several workbooks, of which a line's month would find only one.
+    if not orders.groupBy("order_id").count().where(F.col("count") > 1).isEmpty():
+        return lines.join(orders.select("order_id", "stem", "oversized"), "order_id")
+    key_range = F.expr(by_key_range("order_id", orders).part)
+    keys = {"_month": F.coalesce(month, F.lit("")), "_key_range": key_range}
+    spans = (
+        orders.withColumns(keys | {"_month": F.coalesce("month", F.lit(""))})
+        .groupBy(*keys, "stem", "oversized")
+        .agg(F.min("order_id").alias("_first"), F.max("order_id").alias("_last"))
+    )
+    return (
+        lines.withColumns(keys)
+        .join(as_lookup(materialize(spans, "workbook-spans")), list(keys))
+        .where(F.col("order_id").between(F.col("_first"), F.col("_last")))
+        .select(*lines.columns, "stem", "oversized")
+    )
+
+
 def assign_workbooks(lines: DataFrame, capacity: int, target: int) -> DataFrame:
     """Name a `workbook` for each flat line: one month each, near `target` lines and never over `capacity`.
 
@@ -71,17 +97,16 @@ def assign_workbooks(lines: DataFrame, capacity: int, target: int) -> DataFrame:
     """
     if 2 * target > capacity:
         raise ValueError("a workbook may run to twice the target, which must fit the capacity")
-    month = F.col("order_date").cast("string").substr(1, 7).alias("month")
-    size = F.col("size")
-    orders = in_order(lines.groupBy(month, "order_id").agg(F.count("*").alias("size")), ["month", "order_id"], "size")
+    month = F.col("order_date").cast("string").substr(1, 7)
+    size, is_oversized = F.col("size"), F.col("oversized")
+    sizes = lines.groupBy(month.alias("month"), "order_id").agg(F.count("*").alias("size"))
+    orders = in_order(sizes, ["month", "order_id"], "size")
     shared = F.format_string("orders_%s_%06d", "month", int_div(F.col("running") - size, target))
     own = F.format_string("orders_%s_order_%d", "month", "order_id")
-    placed = lines.join(
-        orders.rows.select("order_id", "size", F.when(size <= target, shared).otherwise(own).alias("stem")),
-        "order_id",
-    )
+    stem = F.when(size <= target, shared).otherwise(own)
+    placed = _place_lines(lines, orders.rows.withColumns({"stem": stem, "oversized": size > capacity}), month)
     if orders.total > capacity and not orders.rows.where(size > capacity).isEmpty():
-        oversized = in_order(placed.where(size > capacity), ["order_id", "order_line_id"]).rows
+        oversized = in_order(placed.where(is_oversized), ["order_id", "order_line_id"]).rows
         piece = F.format_string("%s_%06d", "stem", int_div(F.col("position") - 1, target))
-        placed = placed.where(size <= capacity).unionByName(oversized.withColumn("stem", piece).drop("position"))
+        placed = placed.where(~is_oversized).unionByName(oversized.withColumn("stem", piece).drop("position"))
     return placed.select(F.concat("stem", F.lit(".xlsx")).alias("workbook"), *lines.columns)

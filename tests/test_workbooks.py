@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -18,7 +18,8 @@ from cratewise.sources.files import arrow_location
 from cratewise.sources.warehouse import open_tables
 from cratewise.sources.workbooks import read_workbooks
 from tests.comparison import assert_same_rows, duckdb_table, row_counts
-from tests.rows import customer, header, line, product, records
+from tests.rows import customer, frame, header, line, product, records
+from tests.sessions import configured
 
 LINE = ("2024-03-15", 1, "Fruit 1", 10, "RM 5", 4, 100)
 
@@ -150,6 +151,60 @@ def test_only_an_order_that_cannot_fit_is_split(spark, folder_of):
     assert {order for order in sizes if sum(order in book for book in books.values()) > 1} == {1, 4}
 
 
+@pytest.mark.parametrize("step", [1, 2**50], ids=["dense", "scattered"])
+def test_lines_learn_their_workbook_without_a_shuffle(spark, monkeypatch, step):
+    looked_up, as_lookup = [], orders.as_lookup
+
+    def counted(spans):
+        looked_up.append(spans.count())
+        return as_lookup(spans)
+
+    monkeypatch.setattr(orders, "as_lookup", counted)
+    lines = spark.range(6000).selectExpr(f"id % 3000 * {step} AS order_id", "make_date(2024, id % 2 + 1, 9) order_date")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        placed = orders.assign_workbooks(lines, capacity=2000, target=1000)
+        assert "hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert list(row_counts(placed.select("workbook")).values()) == [1000] * 6
+    assert sum(looked_up) < 40
+
+
+ODD_ORDERS = [
+    *[(7, None)] * 2,
+    (None, "2024-01-05"),
+    *[(-(2**62), "2024-01-05")] * 2,
+    *[(2, "2024-01-31")] * 4,
+    (3, "2024-01-01"),
+    (3, "2024-01-02"),
+    (1, "2024-02-01"),
+    (2**62, "2024-02-01"),
+]
+ODD_WORKBOOKS = {
+    ("orders_null_000000.xlsx", 7): 2,
+    ("orders_2024-01_000001.xlsx", -(2**62)): 2,
+    ("orders_2024-01_order_2.xlsx", 2): 4,
+    ("orders_2024-01_000003.xlsx", 3): 2,
+    ("orders_2024-02_000003.xlsx", 1): 1,
+    ("orders_2024-02_000004.xlsx", 2**62): 1,
+}
+
+
+@pytest.mark.parametrize("threshold", ["1", "-1"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    ("dated", "expected"),
+    [
+        (ODD_ORDERS, ODD_WORKBOOKS),
+        ([(1, "2024-01-05"), (1, "2024-02-05")], {(f"orders_2024-0{n}_000000.xlsx", 1): 2 for n in (1, 2)}),
+        ([], {}),
+    ],
+    ids=["odd", "one id in two months", "empty"],
+)
+def test_workbooks_of_undated_repeated_and_far_apart_orders(spark, dated, expected, threshold):
+    lines = frame(spark, "order_headers", [header(order, day=day) for order, day in dated])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        placed = orders.assign_workbooks(lines, capacity=6, target=3)
+        assert row_counts(placed.select("workbook", "order_id")) == Counter(expected)
+
+
 def test_messy_workbooks_import_as_the_original_lines(folder_of, warehouse_from):
     folder = folder_of(
         products=[product(1, "Pink Pomelo 4kg"), product(2, "Fig")],
