reload_after_stop: let Parquet statistics prune the scans after a load

Symptom: Reloading 3.9 million fact rows three times, with one stop, read 56.0 million rows.
Evidence: Besides the scan for repeated keys, each load read all staged rows again to count nulls (9.7 million rows in all), and all orders and lines again for the next ids (5.3 million).
Fix: Give both scans a filter that reaches Parquet: count only rows that break a rule, and seek the largest id from the last noted one, reading the whole table only if ids have shrunk.
Effect: at 1 GB of input CPU 784 -> 765 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.39 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2970 -> 3111 s, shuffle 20.95 -> 20.95 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 14.31 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 793 -> 775 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.41 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -292,6 +292,11 @@ def append_with_new_keys(warehouse: Warehouse, export: DataFrame, log_level: int
 
 
 def record_next_ids(draft: Draft) -> None:
-    """Note the first order id and line id above all staged ones."""
-    draft.notes["next_order_id"] = largest_key(draft["order_headers"], "order_id") + 1
-    draft.notes["next_line_id"] = largest_key(draft["order_lines"], "order_line_id") + 1
+    """Note the first order id and line id above all staged ones.
+
+    Ids seldom shrink, so the search starts at the last one noted, which lets Parquet skip the older rows.
+    """
+    for note, name in (("next_order_id", "order_headers"), ("next_line_id", "order_lines")):
+        rows, key, noted = draft[name], schemas.primary_key(name), draft.notes.get(note)
+        newest = largest_key(rows.where(F.col(key) >= noted - 1), key) if noted else 0
+        draft.notes[note] = (newest or largest_key(rows, key)) + 1

@@ -1,6 +1,8 @@
 """Data-quality checks. All report what they find; only `enforce` raises."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -242,7 +244,10 @@ def constraint_violations(frame: DataFrame, table: str, vectors: bool = True) ->
             vector = F.col(field.name)
             rule = f"{field.name} does not hold {schemas.EMBEDDING_WIDTH} finite numbers"
             rules[rule] = vector.isNotNull() & ~is_well_formed(vector)
-    by_row = aggregate_rows(frame, [{"rule": F.lit(r), "row_count": F.count_if(broken)} for r, broken in rules.items()])
+    # As a filter, the tests for nulls reach Parquet, which skips every row group whose statistics show none.
+    faulty = frame.where(reduce(or_, rules.values()))
+    counts = [{"rule": F.lit(rule), "row_count": F.count_if(broken)} for rule, broken in rules.items()]
+    by_row = aggregate_rows(faulty, counts)
     key = schemas.primary_key(table)
     repeats = repeated_keys(frame, f"{key} repeats", key).groupBy("rule").agg(F.sum("row_count").alias("row_count"))
     return by_row.unionByName(repeats).where(F.col("row_count") > 0).withColumn("table_name", F.lit(table))

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cratewise.jobs import answers, imports
+from cratewise.jobs import answers, imports, loads
 from cratewise.operators import views
 from cratewise.operators.quality import with_broken_links
 from cratewise.plans import questions as plans
@@ -182,3 +182,23 @@ def test_a_small_merge_shuffles_no_lines_to_match_them(spark, folder_of, warehou
     expected = {(1, None): 2, (2, "e"): 1, (100, "a"): 1, (101, "b"): 1, (102, "b"): 1, (103, "d"): 1}
     assert row_counts(published["order_lines"].select("order_id", "source_file")) == expected
     assert not re.search("SortMergeJoin.*Left(Anti|Outer)", "".join(written_plans))
+
+
+def test_a_reload_reads_its_staged_rows_little_more_than_once(spark, empty_folder, warehouse_from, monkeypatch):
+    frames, scanned = type(spark.range(0)), []
+    collect = frames.collect
+
+    def counted(rows):
+        result, leaves = collect(rows), rows._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = (leaves.apply(n) for n in range(leaves.size()) if "parquet" in leaves.apply(n).nodeName())
+        scanned.extend(scan.metrics().apply("numOutputRows").value() for scan in scans)
+        return result
+
+    alike = frame(spark, "order_headers", [header(0)]).drop("order_id")
+    source = open_tables(spark, empty_folder).using(order_headers=spark.range(100_000).toDF("order_id").join(alike))
+    warehouse = warehouse_from(empty_folder)
+    loads.reload_facts(warehouse, source)
+    monkeypatch.setattr(frames, "collect", counted)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert loads.reload_facts(warehouse, source).notes["next_order_id"] == 100_000
+    assert 100_000 <= sum(scanned) < 150_000

@@ -137,6 +137,26 @@ def test_faulty_facts_are_not_published(spark, odd_folder, folder_of, warehouse_
     assert reloaded.notes["next_order_id"] == 42
 
 
+def test_a_refusal_counts_every_null_and_repeat(spark, empty_folder, folder_of, warehouse_from):
+    lines = [line(1), line(2, None), line(2, price=None), line(None), line(None, price=None)]
+    with pytest.raises(ConstraintError) as refusal:
+        loads.reload_facts(warehouse_from(empty_folder), open_tables(spark, folder_of(order_lines=lines)))
+    assert set(str(refusal.value).split("; ")) == {
+        "order_lines.order_line_id is null in 2 rows",
+        "order_lines.order_id is null in 1 rows",
+        "order_lines.unit_price is null in 2 rows",
+        "order_lines.order_line_id repeats in 4 rows",
+    }
+
+
+def test_next_ids_follow_each_reload_up_and_down(spark, empty_folder, folder_of, warehouse_from):
+    warehouse = warehouse_from(empty_folder)
+    for ids in ([3, 7], [3, 7], [7, 90], [5], [], [-9, -4], [-4, 0]):
+        folder = folder_of(order_headers=[header(n) for n in ids], order_lines=[line(2 * n) for n in ids])
+        notes, last = loads.reload_facts(warehouse, open_tables(spark, folder)).notes, max(ids, default=0)
+        assert (notes["next_order_id"], notes["next_line_id"]) == (last + 1, 2 * last + 1)
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_months_unwritten(small_folder, warehouse_from):
     warehouse = warehouse_from(small_folder)
     tables, is_earlier = warehouse.snapshot(), F.col("order_date") < dt.date(2025, 10, 15)
