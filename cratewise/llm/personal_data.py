op10: count over the corpus only terms that can still reveal an entity

Symptom: Finding personal data shuffled 27 MB for 0.10 GB of text and 247 MB for 0.51 GB, a growth power of 1.31.
Evidence: Every word of every text with an entity was a candidate. Those 473,974 terms were too many for the early filter, so the counts of all terms in the corpus were shuffled (172 MB).
Fix: Score pairs first within the texts that mention an entity, once per wording. Other texts can only lower a score, so just the 10,455 terms that pass are counted over the whole corpus and scored again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 697 -> 604 s, shuffle 0.19 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4057 -> 3287 s, shuffle 2.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 25.73 -> 19.59 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 373 -> 185 MB; with hot keys, at 0.6 GB of input CPU 372 -> 336 s, shuffle 0.09 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.61 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 106 MB.

@@ -161,40 +161,62 @@ def _entity_holders(mentions: DataFrame) -> DataFrame:
     return held.join(chosen.drop("documents"), "entity")
 
 
-def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
-    """Each `term` or generalisation with an `entity` that it gives away, of those in `_entity_holders`.
+def _has_support(documents: str, policy: Disclosure) -> Column:
+    """Whether a count of documents is evidence enough against a `term`."""
+    is_identifier = (F.length("term") >= policy.identifier_chars) & F.col("term").rlike("[0-9]")
+    return (F.col(documents) >= policy.min_support) | is_identifier
+
+
+def _supported_pairs(texts: DataFrame, mentions: DataFrame, rarity: Column, policy: Disclosure) -> DataFrame:
+    """Each `entity` and `term` that occur together often enough, counted over the texts that mention any entity.
 
-    A term shares at most `with_entity` documents with an entity. If more than `most_holders` documents hold it, it
-    cannot reach the threshold, and the pair is never formed. Pairs are formed by document and counted by entity and
-    term, which spreads a frequent entity over all tasks.
+    A term shares at most `with_entity` documents with an entity. If those are too few to support it, or more than
+    `most_holders` documents hold it, the pair is never formed. Pairs are formed by document, once for all its copies,
+    and counted by entity and term, which spreads a frequent entity over all tasks.
     """
     chars = policy.general_chars
-    rarity = texts.count() / F.col("with_entity")
     most_holders = F.ceil(F.col("with_entity") * F.pow(rarity, 1.0 - policy.threshold))
-    is_identifier = F.col("term").rlike("[0-9]") & (F.length("term") >= policy.identifier_chars)
 
     entities = materialize(_entity_holders(mentions), "entities")
-    mentioning = texts.join(broadcast_if_small(entities.select("doc_id")), "doc_id", "left_semi")
-    mentioning = materialize(mentioning, "mentioning-texts")
-    held = mentioning.select("doc_id", F.explode(_vocabulary("text", chars)).alias("term"))
-    wanted = materialize(held.select("term").distinct(), "wanted-terms")
-    terms = _holders(texts, wanted, chars).groupBy("term").agg(F.count("*").alias("with_term"))
+    by_document = entities.groupBy("doc_id").agg(F.max("with_entity").alias("most_shared"))
+    mentioning = materialize(texts.join(broadcast_if_small(by_document), "doc_id"), "mentioning-texts")
+    held = mentioning.select("doc_id", "most_shared", F.explode(_vocabulary("text", chars)).alias("term"))
+    terms = held.groupBy("term").agg(F.count("*").alias("with_term"))
     may_disclose = F.col("with_term") <= (entities.agg(F.max(most_holders)).first()[0] or 0)
-    terms = terms.where(may_disclose & ((F.col("with_term") >= policy.min_support) | is_identifier))
-    terms = materialize(terms.join(wanted, "term", "left_semi"), "rare-terms")
-
-    wordings = mentioning.select("doc_id", F.xxhash64(terms_of("text")).alias("wording"))
-    pairs = (
-        held.join(broadcast_if_small(terms, F.octet_length("term") + _BYTES_PER_TERM), "term")
-        .join(entities.join(wordings, "doc_id"), "doc_id")
-        .where(F.col("with_term") <= most_holders)
+    terms = materialize(terms.where(may_disclose & _has_support("with_term", policy)), "rare-terms")
+
+    witnesses = (
+        entities.join(mentioning.select("doc_id", F.xxhash64(terms_of("text")).alias("wording")), "doc_id")
+        .groupBy("entity", "with_entity", "wording")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    return (
+        held.where(_has_support("most_shared", policy))
+        .join(broadcast_if_small(terms, F.octet_length("term") + _BYTES_PER_TERM), "term")
+        .join(witnesses, "doc_id")
+        .where((F.col("with_term") <= most_holders) & _has_support("with_entity", policy))
         .groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("wording").alias("wordings"))
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("wordings"))
+        .where(_has_support("wordings", policy))
     )
-    supported = pairs.where((F.col("wordings") >= policy.min_support) | is_identifier)
+
+
+def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
+    """Each `term` or generalisation with an `entity` that it gives away, of those in `_entity_holders`.
+
+    Texts without an entity can only raise `with_term`, which lowers a disclosure. Pairs are therefore scored without
+    them first, and only the terms that pass are counted over the whole corpus and scored again.
+    """
+    rarity = texts.count() / F.col("with_entity")
     information = F.log(rarity)
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    return supported.where(F.try_divide(mutual_information, information) >= policy.threshold).select("entity", "term")
+    discloses = F.try_divide(mutual_information, information) >= policy.threshold
+
+    suspects = _supported_pairs(texts, mentions, rarity, policy).where(discloses)
+    suspects = materialize(suspects.select("entity", "term", "with_entity", "with_both"), "suspect-pairs")
+    wanted = materialize(suspects.select("term").distinct(), "wanted-terms")
+    in_corpus = _holders(texts, wanted, policy.general_chars).groupBy("term").agg(F.count("*").alias("with_term"))
+    return suspects.join(in_corpus, "term").where(discloses).select("entity", "term")
 
 
 def _revealing_spans(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:

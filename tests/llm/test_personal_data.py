@@ -149,6 +149,37 @@ def test_revealing_terms_match_a_count_of_all_pairs(spark, threshold):
     assert expected and {(doc_id, texts[doc_id][span["start"] : span["end"]]) for doc_id, span in terms} == expected
 
 
+def test_only_terms_that_may_disclose_are_counted_over_the_corpus(spark, monkeypatch):
+    asked, holders = [], personal_data._holders
+
+    def recorded(texts, wanted, chars):
+        asked.extend(row["term"] for row in wanted.collect())
+        return holders(texts, wanted, chars)
+
+    monkeypatch.setattr(personal_data, "_holders", recorded)
+    texts = [f"Marwick sells {fruit} today jo@example.com" for fruit in ("figs", "limes", "plums")]
+    texts += ["al@example.com has KX204815 today", *["10.1.2.3 is down today"] * 5, *["market sells all"] * 30]
+    found = by_id(find_personal_data(documents(spark, texts)))
+    assert [found[doc_id]["text"] for doc_id in (0, 3, 4)] == [
+        "mar* sells figs today [EMAIL]",
+        "[EMAIL] has kx2* today",
+        "[IP] is down today",
+    ]
+    assert set(asked) == {"marwick", "mar*", "sells", "sel*", "jo", "jo*", "kx204815"}
+
+
+def test_null_and_repeated_rows_lend_no_support_but_copies_count_as_holders(spark):
+    signed = [f"Marwick {fruit} jo@example.com" for fruit in ("fig", "lime", *["plum"] * 20)]
+    rows = [(n, f"Zzyburn {word} 10.1.2.3") for n, word in [(-1, "a"), (-1, "b"), (-2, "c"), (None, "d")]]
+    rows += [(-3, None), (-4, ""), *enumerate([*signed, "Marwick", *["market fig lime plum"] * 100])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(find_personal_data(table))
+    expected = ["", "", "Zzyburn c [IP]", "Zzyburn b [IP]", "mar* fig [EMAIL]"]
+    assert [found[doc_id]["text"] for doc_id in range(-4, 1)] == expected
+    assert len(found) == len(rows) - 2
+    assert find_personal_data(table.limit(0)).isEmpty()
+
+
 def test_a_generalisation_shows_no_part_of_an_entity(spark):
     found = by_id(find_personal_data(documents(spark, ["4111111111111111exp", "x5555555555554444", "other"])))
     assert [found[doc_id]["text"] for doc_id in range(2)] == ["[CARD][REMOVED]", "[REMOVED]"]
