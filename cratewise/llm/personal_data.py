op10: find risky terms again in the texts that were already set aside

Symptom: Shuffle still rose from 7 to 57 MB for five times the text, a power of 1.23 with no floor for small runs.
Evidence: To locate risky terms, the whole corpus was scanned and joined once more, and the chosen texts were stored, split into terms again and, at the larger size, shuffled (18 MB).
Fix: Reuse the stored texts and rare terms of the documents with an entity. The lookup of document ids now carries their terms, under the same 64 MB broadcast limit, so texts are joined once instead of twice.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 697 -> 604 s, shuffle 0.19 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4057 -> 3287 s, shuffle 2.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 25.73 -> 19.59 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 373 -> 185 MB; with hot keys, at 0.6 GB of input CPU 372 -> 336 s, shuffle 0.09 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.61 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 106 MB.

@@ -141,13 +141,17 @@ def _vocabulary(text: Column | str, chars: int) -> Column:
     )
 
 
-def _holders(texts: DataFrame, wanted: DataFrame, chars: int) -> DataFrame:
-    """Rows of `doc_id` and `term`, at least for the `wanted` terms. If those are few, no others are shuffled."""
-    held = texts.select("doc_id", F.explode(_vocabulary("text", chars)).alias("term"))
+def _narrowed(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those rows whose `term` is `wanted`. If such terms are few, no others are shuffled."""
     few = wanted.count() <= _MOST_BROADCAST_TERMS
     return held.join(F.broadcast(wanted.select("term")), "term", "left_semi") if few else held
 
 
+def _holders(texts: DataFrame, wanted: DataFrame, chars: int) -> DataFrame:
+    """Rows of `doc_id` and `term`, at least for the `wanted` terms."""
+    return _narrowed(texts.select("doc_id", F.explode(_vocabulary("text", chars)).alias("term")), wanted)
+
+
 def _entity_holders(mentions: DataFrame) -> DataFrame:
     """Rows of `doc_id`, `entity` and `with_entity`, the number of documents that mention it.
 
@@ -167,52 +171,70 @@ def _has_support(documents: str, policy: Disclosure) -> Column:
     return (F.col(documents) >= policy.min_support) | is_identifier
 
 
-def _supported_pairs(texts: DataFrame, mentions: DataFrame, rarity: Column, policy: Disclosure) -> DataFrame:
-    """Each `entity` and `term` that occur together often enough, counted over the texts that mention any entity.
+def _most_holders(rarity: Column, policy: Disclosure) -> Column:
+    """A term shares at most `with_entity` documents with an entity. Held by more than this many, it is not risky."""
+    return F.ceil(F.col("with_entity") * F.pow(rarity, 1.0 - policy.threshold))
 
-    A term shares at most `with_entity` documents with an entity. If those are too few to support it, or more than
-    `most_holders` documents hold it, the pair is never formed. Pairs are formed by document, once for all its copies,
-    and counted by entity and term, which spreads a frequent entity over all tasks.
-    """
-    chars = policy.general_chars
-    most_holders = F.ceil(F.col("with_entity") * F.pow(rarity, 1.0 - policy.threshold))
 
+class _Mentioning(NamedTuple):
+    """Stored tables, by `doc_id`, of the documents that mention an entity. `with_term` counts only those documents."""
+
+    entities: DataFrame
+    texts: DataFrame
+    rare_terms: DataFrame
+
+
+def _mentioning(texts: DataFrame, mentions: DataFrame, rarity: Column, policy: Disclosure) -> _Mentioning:
+    """Set aside the documents with an entity, and those of their terms that are neither too common nor unsupported."""
     entities = materialize(_entity_holders(mentions), "entities")
     by_document = entities.groupBy("doc_id").agg(F.max("with_entity").alias("most_shared"))
-    mentioning = materialize(texts.join(broadcast_if_small(by_document), "doc_id"), "mentioning-texts")
-    held = mentioning.select("doc_id", "most_shared", F.explode(_vocabulary("text", chars)).alias("term"))
+    texts = materialize(texts.join(broadcast_if_small(by_document), "doc_id"), "mentioning-texts")
+    held = texts.select("doc_id", "most_shared", F.explode(_vocabulary("text", policy.general_chars)).alias("term"))
     terms = held.groupBy("term").agg(F.count("*").alias("with_term"))
-    may_disclose = F.col("with_term") <= (entities.agg(F.max(most_holders)).first()[0] or 0)
+    may_disclose = F.col("with_term") <= (entities.agg(F.max(_most_holders(rarity, policy))).first()[0] or 0)
     terms = materialize(terms.where(may_disclose & _has_support("with_term", policy)), "rare-terms")
+    rare_terms = (
+        held.where(_has_support("most_shared", policy))
+        .join(broadcast_if_small(terms, F.octet_length("term") + _BYTES_PER_TERM), "term")
+        .select("doc_id", "term", "with_term")
+    )
+    return _Mentioning(entities, texts.drop("most_shared"), materialize(rare_terms, "held-rare-terms"))
+
 
+def _supported_pairs(mentioning: _Mentioning, rarity: Column, policy: Disclosure) -> DataFrame:
+    """Each `entity` and rare `term` that occur together often enough, and in how many documents (`with_both`).
+
+    Pairs are formed by document, once for all its copies, and counted by entity and term, which spreads a frequent
+    entity over all tasks.
+    """
+    wordings = mentioning.texts.select("doc_id", F.xxhash64(terms_of("text")).alias("wording"))
     witnesses = (
-        entities.join(mentioning.select("doc_id", F.xxhash64(terms_of("text")).alias("wording")), "doc_id")
+        mentioning.entities.join(wordings, "doc_id")
         .groupBy("entity", "with_entity", "wording")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
+    # The terms compress so well that Spark would take millions of rows for small enough to broadcast.
     return (
-        held.where(_has_support("most_shared", policy))
-        .join(broadcast_if_small(terms, F.octet_length("term") + _BYTES_PER_TERM), "term")
+        mentioning.rare_terms.hint("merge")
         .join(witnesses, "doc_id")
-        .where((F.col("with_term") <= most_holders) & _has_support("with_entity", policy))
+        .where((F.col("with_term") <= _most_holders(rarity, policy)) & _has_support("with_entity", policy))
         .groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("wordings"))
         .where(_has_support("wordings", policy))
     )
 
 
-def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
+def _risky_terms(texts: DataFrame, mentioning: _Mentioning, rarity: Column, policy: Disclosure) -> DataFrame:
     """Each `term` or generalisation with an `entity` that it gives away, of those in `_entity_holders`.
 
     Texts without an entity can only raise `with_term`, which lowers a disclosure. Pairs are therefore scored without
     them first, and only the terms that pass are counted over the whole corpus and scored again.
     """
-    rarity = texts.count() / F.col("with_entity")
     information = F.log(rarity)
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     discloses = F.try_divide(mutual_information, information) >= policy.threshold
 
-    suspects = _supported_pairs(texts, mentions, rarity, policy).where(discloses)
+    suspects = _supported_pairs(mentioning, rarity, policy).where(discloses)
     suspects = materialize(suspects.select("entity", "term", "with_entity", "with_both"), "suspect-pairs")
     wanted = materialize(suspects.select("term").distinct(), "wanted-terms")
     in_corpus = _holders(texts, wanted, policy.general_chars).groupBy("term").agg(F.count("*").alias("with_term"))
@@ -221,20 +243,21 @@ def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> D
 
 def _revealing_spans(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> DataFrame:
     """The occurrences of risky terms, with their `replacement`."""
-    risky = materialize(_risky_terms(texts, mentions, policy), "risky-terms")
-    if not policy.everywhere:
-        exposed = materialize(mentions.join(risky, "entity", "left_semi").select("doc_id").distinct(), "exposed")
-        texts = materialize(texts.join(broadcast_if_small(exposed), "doc_id", "left_semi"), "exposed-texts")
-    held = _holders(texts, risky, policy.general_chars).join(risky, "term")
-    if not policy.everywhere:
-        held = held.join(mentions, ["doc_id", "entity"], "left_semi")
+    rarity = texts.count() / F.col("with_entity")
+    mentioning = _mentioning(texts, mentions, rarity, policy)
+    risky = materialize(_risky_terms(texts, mentioning, rarity, policy), "risky-terms")
+    if policy.everywhere:
+        held = _holders(texts, risky, policy.general_chars).join(risky, "term")
+    else:
+        texts, held = mentioning.texts, _narrowed(mentioning.rare_terms, risky)
+        held = held.join(risky, "term").join(mentions, ["doc_id", "entity"], "left_semi")
     held = materialize(held.select("doc_id", "term").distinct(), "held-terms")
 
     is_general = F.col("term").endswith("*")
-    any_term = F.array_join(F.collect_list("term"), "|")
-    pattern = F.concat(F.lit(f"(?iu)(?<!{TERM_CHARACTER})(?:"), any_term, F.lit(f")(?!{TERM_CHARACTER})"))
-    searched = texts.join(held.where(~is_general).groupBy("doc_id").agg(pattern.alias("pattern")), "doc_id")
-    found = _located(searched.select("doc_id", F.inline(_matches(F.col("text"), TERM, F.col("pattern")))))
+    sought = held.where(~is_general).groupBy("doc_id").agg(F.array_join(F.collect_list("term"), "|").alias("terms"))
+    sought = broadcast_if_small(materialize(sought, "sought-terms"), F.octet_length("terms") + _BYTES_PER_TERM)
+    pattern = F.concat(F.lit(f"(?iu)(?<!{TERM_CHARACTER})(?:"), "terms", F.lit(f")(?!{TERM_CHARACTER})"))
+    found = _located(texts.join(sought, "doc_id").select("doc_id", F.inline(_matches(F.col("text"), TERM, pattern))))
     hides_enough = F.col("still_risky").isNull() & (F.length("value") > policy.general_chars)
     return (
         found.withColumn("term", _generalised(F.lower("value"), policy.general_chars))

@@ -9,10 +9,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cratewise.llm import personal_data, plans
 from cratewise.llm.personal_data import Disclosure, find_personal_data
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, texts_in
+from tests.sessions import NO_BROADCAST, configured
 
 
 def digits(value: str) -> list[int]:
@@ -168,6 +170,22 @@ def test_only_terms_that_may_disclose_are_counted_over_the_corpus(spark, monkeyp
     assert set(asked) == {"marwick", "mar*", "sells", "sel*", "jo", "jo*", "kx204815"}
 
 
+def test_risky_terms_are_found_again_without_a_scan_of_the_corpus(spark, leaky_texts, tmp_path, monkeypatch):
+    documents(spark, leaky_texts).withColumnRenamed("text", "body").write.parquet(str(tmp_path / "corpus"))
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        written.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    with configured(spark, NO_BROADCAST):
+        found = find_personal_data(spark.read.parquet(str(tmp_path / "corpus")).withColumnRenamed("body", "text"))
+    assert by_id(found)[0]["text"].endswith(" mar*")
+    # To find the entities, to set aside the texts that have one, and to count terms.
+    assert len(re.findall(r"FileScan parquet \[\S*body#", "".join(written))) == 3
+
+
 def test_null_and_repeated_rows_lend_no_support_but_copies_count_as_holders(spark):
     signed = [f"Marwick {fruit} jo@example.com" for fruit in ("fig", "lime", *["plum"] * 20)]
     rows = [(n, f"Zzyburn {word} 10.1.2.3") for n, word in [(-1, "a"), (-1, "b"), (-2, "c"), (None, "d")]]
